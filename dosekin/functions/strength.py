@@ -110,15 +110,16 @@ def scale_to_container(converted: str, fill: str, rules: str) -> Column:
         per_unit = filed["denominator_unit"]
         scaled = F.coalesce((per_unit == fill_unit) & (fill_amount != 0), F.lit(False))
         one = F.lit(1.0)
-        content = F.when(scaled, F.coalesce(fill_rule["to_value"], fill_amount)).otherwise(one)
+        content = F.when(scaled, F.coalesce(fill_rule["to_value"], fill_amount))
         counts = F.coalesce(filed["numerator_count"], one) * F.try_divide(
             one, F.coalesce(ingredient["corrected_denominator"], one)
         )
-        amount = (ingredient["corrected_value"] * (ingredient["factor"] * counts)) * content
+        amount = (ingredient["corrected_value"] * (ingredient["factor"] * counts)) * F.coalesce(content, one)
         unit = F.concat_ws("/", ingredient["converted_unit"], F.when(scaled, "").otherwise(per_unit))
         return F.struct(
             ingredient.alias("converted"),
             scaled.alias("scaled"),
+            content.alias("corrected_fill"),
             let(amount, lambda value: F.when(is_finite(value), value)).alias("amount"),
             unit.alias("amount_unit"),
             F.when(scaled, fill_rule["rule_id"]).alias("fill_rule"),

@@ -72,6 +72,13 @@ def resolved_listings(
     return resolve_concepts(materialize(linked, "linked"))
 
 
+def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
+    """Listings with their own concept and what the terminology says about it."""
+    packages, products, rules, ndc_map, relations, names = inputs
+    linked = linked_listings(packages, products, rules, ndc_map, *carry)
+    return enrich_packages(linked, concept_facts(ndc_map, relations, names))
+
+
 def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     """Listings with their concept, published form and route, and ``equivalence_key``."""
     packages, products, rules, ndc_map, relations, names = inputs

@@ -76,11 +76,13 @@ def resolve_concepts(listings: DataFrame) -> DataFrame:
 
     Listings of one presentation agree on a concept first by brand, then by substance. The result
     fills in a missing ``rxcui``. Related concepts have neighbouring ids and so mostly share a bucket
-    of ten; an id ending in 9 follows the consensus into the next bucket.
+    of ten; an id ending in 9 follows the consensus into the next bucket. Listings without a
+    strength take no part.
     """
     listings = listings.withColumn("brand_key", F.lower("brand"))
+    takes_part = F.isnotnull("strength_key")
     votes = materialize(
-        listings.where(F.col("strength_key").isNotNull())
+        listings.where(takes_part)
         .groupBy(*BRAND_PEERS, "substance", "rxcui")
         .agg(F.count("*").alias("n_listings")),
         "votes",
@@ -91,9 +93,10 @@ def resolve_concepts(listings: DataFrame) -> DataFrame:
 
     own, consensus = F.col("rxcui"), F.col("substance_rxcui")
     borderline = (F.abs(own % 10) == 9) & F.try_subtract(consensus, own).between(1, 10)
+    resolved = F.when(own.isNull() | borderline, consensus).when(takes_part, own)
     return (
         listings.transform(lookup, by_brand, BRAND_PEERS, match_nulls=True)
         .transform(lookup, by_substance, SUBSTANCE_PEERS, match_nulls=True)
-        .withColumn("resolved_rxcui", F.when(own.isNull() | borderline, consensus).otherwise(own))
+        .withColumn("resolved_rxcui", resolved)
         .withColumn("concept_bucket", F.expr("resolved_rxcui DIV 10"))
     )

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# What spreadsheet exports put in a cell that has no value.
-NULL_MARKERS = ("", "N/A", "NA", "NULL")
+from dosekin.functions.csv_text import NULL_MARKERS
 
 DIALECT = {
     "header": True,

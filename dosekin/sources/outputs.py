@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dosekin.errors import OutputError
 from dosekin.sources.csv_files import DIALECT
@@ -27,16 +28,21 @@ def choose_output(
     return str(output)
 
 
-def write_csv_table(rows: DataFrame, location: str) -> None:
-    """Write UTF-8 CSV parts with a header and empty nulls. Part names follow the row order."""
+def write_csv_table(rows: DataFrame, location: str) -> int:
+    """Write UTF-8 CSV with a header and empty nulls, and return the number of rows.
+
+    Each task writes a part of its own; the parts' names follow the order of the rows.
+    """
     _require_replaceable(rows.sparkSession, location)
-    rows.write.csv(location, mode="overwrite", lineSep="\n", **DIALECT)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.csv(location, mode="overwrite", lineSep="\n", **DIALECT)
+    return written.get["n_rows"]
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
+def write_table(rows: DataFrame, location: str, rows_per_file: int = 0) -> DataFrame:
+    """Write a Parquet table and return it as stored. By default, each task writes one file."""
     _require_replaceable(rows.sparkSession, location)
-    rows.write.parquet(location, mode="overwrite")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

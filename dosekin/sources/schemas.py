@@ -95,8 +95,8 @@ RULES = Table(
     position="rule_id",
 )
 
-CATALOG = Table(
-    "catalog",
+OLD_CATALOG = Table(
+    "old_catalog",
     {
         "ndc": "string",
         "equivalence_code": "string",
@@ -105,6 +105,7 @@ CATALOG = Table(
         "measure": "string",
     },
 )
+NEW_CATALOG = replace(OLD_CATALOG, name="new_catalog")
 
 RELEASES = Table(
     "catalog_release",

@@ -1,8 +1,12 @@
 """Find input tables, check their columns and give them their declared types.
 
-A job's ``source`` is either a folder that holds the tables under their own names, or a mapping
-from table names to locations. A location is a Parquet, ORC or headed CSV file or folder, an RxNorm
-``.RRF`` file, or ``table:<name>`` for a table or view in the session's catalog.
+A job's ``source`` is either a folder that holds the tables under their own names, or a mapping from
+table names to locations, in which ``"*"`` may name a folder for all other tables. A location is
+
+- a Parquet, ORC or headed CSV file, or a folder of them,
+- an RxNorm ``.RRF`` file,
+- ``table:<name>`` for a table or view in the session's catalog, or
+- ``standard`` for the correction rules that come with the library.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,23 +15,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
+from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.functions.numbers import parse_id
-from dosekin.sources.csv_files import NULL_MARKERS, read_csv_table
+from dosekin.sources.csv_files import read_csv_table
 from dosekin.sources.files import SharedPath
 from dosekin.sources.rxnorm import RRF_FILES, read_rrf
-from dosekin.sources.schemas import Table
+from dosekin.sources.schemas import RULES, Table
+from dosekin.sources.standard_rules import standard_rules
 
 Source = str | Mapping[str, str]
 
+OTHER_TABLES = "*"
 CATALOG_PREFIX = "table:"
+STANDARD_RULES = "standard"
 
 
 def locate(spark: SparkSession, source: Source, table: Table) -> str:
     """Where ``table`` lies in ``source``."""
     if isinstance(source, Mapping):
-        if table.name not in source:
+        if table.name in source:
+            return str(source[table.name])
+        if OTHER_TABLES not in source:
             raise InputError(f"input {table.name}: no location given")
-        return str(source[table.name])
+        source = source[OTHER_TABLES]
     names = [f"{table.name}{suffix}" for suffix in (".parquet", ".orc", ".csv", "")]
     if table.name in RRF_FILES:
         names.append(RRF_FILES[table.name][0])
@@ -75,9 +85,19 @@ def read_location(
     )
 
 
+def is_parquet_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a folder to which Parquet files can be added."""
+    if location.startswith(CATALOG_PREFIX):
+        return False
+    path = SharedPath(spark, location)
+    return path.is_folder() and _file_format(path) == "parquet"
+
+
 def _open(
     spark: SparkSession, location: str, table: Table, null_markers: Sequence[str]
 ) -> DataFrame:
+    if table.name == RULES.name and location == STANDARD_RULES:
+        return standard_rules(spark)
     if location.startswith(CATALOG_PREFIX):
         name = location.removeprefix(CATALOG_PREFIX)
         if not spark.catalog.tableExists(name):

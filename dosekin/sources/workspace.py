@@ -44,11 +44,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_and_measure(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and evaluate one aggregate during the same pass."""
+def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, and also return the values of some aggregates from the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")), name)
-    return table, observation.get["value"]
+    named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
+    table = materialize(rows.observe(observation, *(measure.alias(key) for key, measure in named.items())), name)
+    values = observation.get
+    return table, [values[key] for key in named]
 
 
 @atexit.register
