@@ -26,8 +26,9 @@ def fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inside, after = (F.regexp_extract(field, rf'\A"({_QUOTED})"?(?s)(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))

@@ -188,9 +188,10 @@ def directory_only_classes(listings: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return (
         equivalence_keys(unmapped, rules)
-        .where(F.col("strength_key").isNotNull())
         .groupBy("equivalence_key")
-        .agg(F.count("*").alias("n_packages"), F.count_distinct("supplier").alias("n_suppliers"))
+        .agg(F.count("equivalence_key").alias("n_packages"), F.count_distinct("supplier").alias("n_suppliers"))
+        # Drops the null key. A filter on the key itself would be pushed down and parse everything again.
+        .where("n_packages > 0")
         .transform(assign_codes)
         .select("equivalence_key", "equivalence_code", "n_packages", "n_suppliers")
     )

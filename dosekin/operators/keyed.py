@@ -21,6 +21,7 @@ def lookup(
     leaves the hot key in one task. Null-safe equality hashes differently from a plain key, so it
     gives the join shuffles of its own. A side that turns out to be small is still broadcast.
 
+    Two lookups in a row on the same keys would share a shuffle again: join their tables first.
     Null keys match each other only with ``match_nulls``.
     """
     if not match_nulls:

@@ -60,7 +60,7 @@ def join_status_indicators(
     rows: DataFrame, statuses: DataFrame, keys: Sequence[str] = QUARTER_KEY
 ) -> DataFrame:
     """Add ``status_indicator`` where the code has one. Repeated statuses multiply rows."""
-    return lookup(rows, statuses.select(*keys, F.col("si").alias("status_indicator")), keys)
+    return rows.join(statuses.select(*keys, F.col("si").alias("status_indicator")), list(keys), "left")
 
 
 def merge_pricing(

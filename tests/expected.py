@@ -1,5 +1,6 @@
 """Expected results from outside Spark, and the comparison with them."""
 
+import csv
 import hashlib
 import math
 from collections.abc import Iterable, Sequence
@@ -36,6 +37,15 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def read_csv_parts(folder: Path) -> list[dict[str, str]]:
+    """The records of a published CSV folder, in the order of its parts."""
+    records = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order. Doubles may differ in their last digits only."""
     if isinstance(actual, DataFrame):
