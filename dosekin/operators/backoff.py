@@ -58,6 +58,7 @@ class BackoffModel:
         )
         # Whole numbers add up to the same in any order, which keeps predictions repeatable.
         evidence = F.round(-F.log1p(-confidence) * 1e6).cast("bigint").alias("evidence")
+        # There is one reliability per context, whatever the number of examples.
         votes = tallies.join(F.broadcast(reliabilities), "context")
         return cls(contexts, votes.select("context", "value", "label", evidence))
 

@@ -64,14 +64,6 @@ def linked_listings(
     return attach_own_concept(listings, ndc_map)
 
 
-def resolved_listings(
-    packages: DataFrame, products: DataFrame, rules: DataFrame, ndc_map: DataFrame, *carry: str
-) -> DataFrame:
-    """Profiled listings with their own concept, their peers' consensus and their bucket."""
-    linked = linked_listings(packages, products, rules, ndc_map, *carry)
-    return resolve_concepts(materialize(linked, "linked"))
-
-
 def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     """Listings with their own concept and what the terminology says about it."""
     packages, products, rules, ndc_map, relations, names = inputs
@@ -79,20 +71,21 @@ def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     return enrich_packages(linked, concept_facts(ndc_map, relations, names))
 
 
+def classify_listings(enriched: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the peers' consensus and the resulting ``equivalence_key`` to enriched listings."""
+    return equivalence_keys(resolve_concepts(enriched), rules)
+
+
 def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     """Listings with their concept, published form and route, and ``equivalence_key``."""
-    packages, products, rules, ndc_map, relations, names = inputs
-    return (
-        resolved_listings(packages, products, rules, ndc_map, *carry)
-        .transform(enrich_packages, concept_facts(ndc_map, relations, names))
-        .transform(equivalence_keys, rules)
-    )
+    return classify_listings(enriched_listings(inputs, *carry).drop("terminology_description"), inputs.rules)
 
 
 def build_catalog(inputs: CatalogInputs, include_key: bool = False) -> DataFrame:
     """One publishable row per listing. Listings that cannot be coded stay, with a null code."""
     return (
-        keyed_listings(inputs, *DISPLAY_COLUMNS)
+        enriched_listings(inputs, *DISPLAY_COLUMNS)
+        .transform(classify_listings, inputs.rules)
         .transform(assign_codes)
         .transform(describe_packages)
         .transform(standardize_attributes)
@@ -115,6 +108,7 @@ def enrich_packages(listings: DataFrame, facts: DataFrame) -> DataFrame:
             }
         )
         .withColumn("terminology_description", F.coalesce(patched, "concept_text"))
+        .drop("dose_form", "dose_form_group", "concept_text")
     )
 
 

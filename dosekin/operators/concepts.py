@@ -72,14 +72,14 @@ def consensus_concept(votes: DataFrame, peers: list[str], concept: str, winner:
 
 
 def resolve_concepts(listings: DataFrame) -> DataFrame:
-    """Add the peers' consensus, ``resolved_rxcui`` and ``concept_bucket`` to stored listings.
+    """Add the peers' consensus, ``resolved_rxcui`` and ``concept_bucket`` to listings with their own concept.
 
     Listings of one presentation agree on a concept first by brand, then by substance. The result
     fills in a missing ``rxcui``. Related concepts have neighbouring ids and so mostly share a bucket
     of ten; an id ending in 9 follows the consensus into the next bucket. Listings without a
     strength take no part.
     """
-    listings = listings.withColumn("brand_key", F.lower("brand"))
+    listings = materialize(listings, "linked").withColumn("brand_key", F.lower("brand"))
     takes_part = F.isnotnull("strength_key")
     votes = materialize(
         listings.where(takes_part)

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import valid_ndc
+from dosekin.operators.concepts import distinct_candidates
 from dosekin.operators.graphs import linked_groups, shortest_paths
 from dosekin.operators.keyed import lookup
-from dosekin.operators.terminology import (
-    first_name,
-    first_target,
-    mapped_concepts,
-    select_relations,
-)
+from dosekin.operators.terminology import first_name, first_target, mapped_concepts, select_relations
 from dosekin.sources.workspace import materialize
 
 # The edges that lead from a drug towards what it is made of.
@@ -64,6 +60,18 @@ def current_concepts(relations: DataFrame) -> DataFrame:
     )
 
 
+def stale_mappings(ndc_map: DataFrame, relations: DataFrame) -> DataFrame:
+    """The links from package codes to reformulated concepts, and whether the current one is linked too."""
+    links = distinct_candidates(ndc_map)
+    up_to_date = links.selectExpr("ndc", "rxcui AS current_rxcui", "true AS already_linked")
+    return (
+        lookup(links, current_concepts(relations), ["rxcui"], how="inner")
+        .transform(lookup, up_to_date, ["ndc", "current_rxcui"])
+        .fillna({"already_linked": False})
+        .select("ndc", "rxcui", "current_rxcui", "already_linked")
+    )
+
+
 def ambiguous_concept_groups(ndc_map: DataFrame) -> DataFrame:
     """Group the concepts that compete, directly or through others, for the same packages."""
     links = ndc_map.select(valid_ndc("ndc").alias("ndc"), "rxcui").dropna()

@@ -40,9 +40,13 @@ def first_per_key(
     apart the rows of a key that differ.
     """
     values = [name for name in rows.columns if name not in keys and name not in totals]
-    return rows.groupBy(*keys).agg(
-        *(F.min_by(name, order).alias(name) for name in values),
-        *(total.alias(name) for name, total in totals.items()),
+    return (
+        rows.select("*", (F.col(order) if isinstance(order, str) else order).alias("row_order"))
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"min_by(`{name}`, row_order) AS `{name}`") for name in values),
+            *(aggregate.alias(name) for name, aggregate in totals.items()),
+        )
     )
 
 

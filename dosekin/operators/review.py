@@ -3,13 +3,13 @@
 Most operators take the keyed listings of :func:`dosekin.operators.catalog.keyed_listings`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.codes import CODE_LENGTH
 from dosekin.functions.strength import LIST_SEPARATOR, rules_taken
 from dosekin.operators.catalog import assign_codes
-from dosekin.operators.keyed import lookup, most_frequent, top_per_key, total
+from dosekin.operators.keyed import first_per_key, lookup, most_frequent, top_per_key, total
 from dosekin.operators.ordered import with_successor
 from dosekin.operators.strengths import measure_containers
 from dosekin.sources.workspace import materialize
@@ -202,19 +202,21 @@ def review_sample(listings: DataFrame, per_route: int = 50) -> DataFrame:
     members = materialize(coded(listings).select("ndc", key, route), "members")
     shared = members.groupBy(key).count().where(F.col("count") > 1).select(key)
     matched = lookup(members, shared, [key], how="left_semi")
-    drawn = top_per_key(matched, [route], F.sha2("ndc", 256), per_route)
-    weights = matched.groupBy(route).agg(_sampling_weight(per_route).alias("weight"))
+    draws = (
+        top_per_key(matched, [route], F.sha2("ndc", 256), per_route)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("ndc", route)).alias("draws"))
+    )
+    weights = matched.groupBy(route).agg(F.greatest(F.count("*") / per_route, F.lit(1.0)).alias("weight"))
 
-    # Each member meets only the few drawn listings of its class and is reduced on the spot.
-    partner = F.coalesce(F.min(F.when(F.col("other") > F.col("ndc"), F.col("other"))), F.min("other"))
+    # Each member applies to the drawn listing before it in the ring, and the nearest one wins.
+    earlier_draws = F.filter("draws", lambda draw: draw["ndc"] < F.col("partner_ndc"))
+    nearness = F.struct(F.col("partner_ndc") <= F.col("ndc"), "partner_ndc")
     return (
-        lookup(members.select(key, F.col("ndc").alias("other")), drawn, [key], how="inner")
-        .groupBy("ndc", key, route)
-        .agg(partner.alias("partner_ndc"))
+        lookup(members.selectExpr(key, "ndc AS partner_ndc"), draws, [key], how="inner")
+        .withColumn("draw", F.coalesce(F.array_max(earlier_draws), F.array_max("draws")))
+        .select("draw.*", key, "partner_ndc")
+        .transform(first_per_key, ["ndc"], nearness)
         .transform(lookup, weights, [route], match_nulls=True)
         .select("ndc", "partner_ndc", key, route, "weight")
     )
-
-
-def _sampling_weight(sample_size: int) -> Column:
-    return F.greatest(F.count("*") / sample_size, F.lit(1.0))

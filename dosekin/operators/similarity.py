@@ -55,18 +55,15 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    numbered = materialize(
-        texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id()), "texts"
-    )
+    encoded = _encode(texts)
 
     def side(name: str) -> DataFrame:
-        return numbered.selectExpr(f"id AS id_{name}", f"text AS text_{name}")
+        return encoded.selectExpr(f"id AS id_{name}", f"text AS text_{name}", f"grams AS grams_{name}")
 
     return (
-        _candidates(_rarest_grams(numbered, threshold), threshold)
+        _candidates(encoded, threshold)
         .transform(lookup, side("a"), ["id_a"])
         .transform(lookup, side("b"), ["id_b"])
-        .withColumns({"grams_a": trigrams("text_a"), "grams_b": trigrams("text_b")})
         .select("text_a", "text_b", jaccard("grams_a", "grams_b").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -93,31 +90,38 @@ def similar_owners(rows: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text's number of grams, a 64-bit ``sketch`` of them, and its ``prefix`` of rarest ones.
-
-    A partner can lack only so many of a text's grams, so the first two that they share lie within
-    that many plus two. An empty gram closes every list, for pairs that share just one.
-    """
-    grams = texts.select("id", F.explode(trigrams("text")).alias("gram"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    n_missable = F.floor(F.count("*") * (1 - threshold) + TOLERANCE).cast("int")
+def _encode(texts: DataFrame) -> DataFrame:
+    """Each distinct text with an ``id``, its ``grams`` as numbers, rarest first, and a 64-bit ``sketch`` of them."""
+    # Generated ids differ between attempts of a task, so they are stored before they are used.
+    serial = F.monotonically_increasing_id()
+    numbered = materialize(texts.select("text").distinct().withColumn("id", serial), "texts")
+    grams = numbered.select("id", F.explode(trigrams("text")).alias("gram"))
+    # The top bits hold the frequency on a log scale, so a gram's number also sorts it by rarity.
+    number = F.shiftleft(F.floor(F.log2("count") * 4), 55) + serial
+    vocabulary = materialize(grams.groupBy("gram").count().select("gram", number.alias("number")), "vocabulary")
     return (
-        lookup(grams, materialize(grams.groupBy("gram").count(), "gram_counts"), ["gram"])
+        lookup(grams, vocabulary, ["gram"])
         .groupBy("id")
         .agg(
-            F.count("*").alias("size"),
-            F.expr("bit_xor(shiftleft(1L, hash(gram)))").alias("sketch"),
-            F.slice(F.array_append(by_rarity, ""), 1, n_missable + 2).alias("prefix"),
+            F.sort_array(F.collect_list("number")).alias("grams"),
+            F.expr("bit_xor(shiftleft(1L, hash(number)))").alias("sketch"),
         )
-        .transform(materialize, "prefixes")
+        .join(numbered, "id")
+        .transform(materialize, "encoded_texts")
     )
 
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The id pairs that share two prefix grams and that no cheap bound rules out."""
+def _candidates(encoded: DataFrame, threshold: float) -> DataFrame:
+    """The id pairs that share two rare grams and that no cheap bound rules out.
+
+    A partner can lack only so many of a text's grams, so the first two that they share lie within
+    that many plus two. One more gram, common to all texts, serves the pairs that share just one.
+    """
+    n_missable = F.floor(F.col("size") * (1 - threshold) + TOLERANCE).cast("int")
     signatures = (
-        prefixes.select("*", F.posexplode("prefix").alias("place", "second"))
+        encoded.withColumn("size", F.array_size("grams"))
+        .withColumn("prefix", F.slice(F.array_append("grams", -1), 1, n_missable + 2))
+        .select("*", F.posexplode_outer("prefix").alias("place", "second"))
         .withColumn("first", F.explode(F.slice("prefix", 1, F.col("place"))))
         .selectExpr("xxhash64(first, second)", "id", "size", "sketch", "size - place + 1")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import normalize_ndc
+from dosekin.operators.concepts import distinct_candidates
 from dosekin.operators.keyed import first_per_key, lookup, most_frequent, top_per_key, total
 from dosekin.operators.releases import CODE
 from dosekin.operators.timeline import Calendar
@@ -87,6 +88,26 @@ def supplier_exit_impact(packages: DataFrame) -> DataFrame:
     )
 
 
+def ingredient_exposure(packages: DataFrame, ndc_map: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Per ingredient, the packages, classes and suppliers that its recall could touch.
+
+    ``ingredients`` traces concepts to ingredients. Every concept that is mapped to a package counts,
+    not only the chosen one, since a recall had better reach too far than not far enough.
+    """
+    return (
+        lookup(distinct_candidates(ndc_map), packages, ["ndc"], how="inner")
+        .transform(lookup, ingredients, ["rxcui"], how="inner")
+        .groupBy("ingredient_rxcui", "ingredient", CODE, "supplier")
+        .agg(F.count_distinct("ndc").alias("n_packages"))
+        .groupBy("ingredient_rxcui", "ingredient")
+        .agg(
+            F.sum("n_packages").alias("n_packages"),
+            F.count_distinct(CODE).alias("n_classes"),
+            F.count_distinct("supplier").alias("n_suppliers"),
+        )
+    )
+
+
 def deprecated_replacements(releases: DataFrame) -> DataFrame:
     """For each package that has lost its code, a current one, if possible from its own supplier."""
     calendar = Calendar.of(releases, "release_date")

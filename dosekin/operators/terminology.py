@@ -58,8 +58,10 @@ def lookup_brand_name(relations: DataFrame, names: DataFrame) -> DataFrame:
 
 def concept_dose_forms(relations: DataFrame, names: DataFrame) -> DataFrame:
     """Each concept's dose form and group. The first edge counts even if it leads to no name."""
-    groups = lookup_dose_form_group(relations, names)
-    return lookup(lookup_dose_form(relations, names), groups, ["dose_form_rxcui"])
+    forms = first_name(names, "DF", "dose_form_rxcui", "dose_form").join(
+        lookup_dose_form_group(relations, names), "dose_form_rxcui", "full"
+    )
+    return lookup(first_target(relations, "dose_form_of", "rxcui", "dose_form_rxcui"), forms, ["dose_form_rxcui"])
 
 
 def lookup_description(concepts: DataFrame, relations: DataFrame, names: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def concept_candidates(spark: SparkSession, source: Source) -> DataFrame:
 
 def resolve_concepts(spark: SparkSession, source: Source) -> DataFrame:
     """Show how peer consensus fills in or repairs each listing's concept, and its bucket."""
-    resolved = catalog.resolved_listings(*read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP))
+    linked = catalog.linked_listings(*read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP))
+    resolved = concepts.resolve_concepts(linked)
     return resolved.select("ndc", "rxcui", "brand_rxcui", "substance_rxcui", "resolved_rxcui", "concept_bucket")
 
 

@@ -80,7 +80,6 @@ def forecast_payment_limits(spark: SparkSession, source: Source) -> DataFrame:
 def _report_accuracy(rows: DataFrame, prediction: str, truth: str, scored: Column) -> DataFrame:
     is_right = scored & (F.col(prediction) == F.col(truth))
     stored, (n_right, n_scored) = materialize_and_measure(rows, prediction, F.count_if(is_right), F.count_if(scored))
-    logger.info(
-        "%s is right for %d of %d held-out rows (%.1f%%)", prediction, n_right, n_scored, 100 * n_right / (n_scored or 1)
-    )
+    percent = 100 * n_right / (n_scored or 1)
+    logger.info("%s is right for %d of %d held-out rows (%.1f%%)", prediction, n_right, n_scored, percent)
     return stored

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
 from dosekin.operators import billing, limits, pricing, reports
+from dosekin.operators.directory import conform_directory
 from dosekin.operators.pricing import DEFAULT_MARKUP
 from dosekin.operators.releases import current_packages
 from dosekin.operators.timeline import Calendar, on_latest_day
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
 from dosekin.sources.report_files import read_delivery
-from dosekin.sources.schemas import CROSSWALK, DELIVERIES, LIMITS, RELEASES, STATUSES
+from dosekin.sources.schemas import CROSSWALK, DELIVERIES, LIMITS, PACKAGES, PRODUCTS, RELEASES, STATUSES
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import Source, read_table, read_tables
 from dosekin.sources.workspace import materialize, materialize_and_measure
@@ -153,6 +154,13 @@ def infer_billing_codes(spark: SparkSession, source: Source) -> DataFrame:
     return billing.infer_billing_codes(on_latest_day(crosswalk, "effective_date"), current_packages(releases))
 
 
+def package_size_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find packages whose size in the latest crosswalk contradicts the directory, and so their unit price."""
+    crosswalk, packages, products = read_tables(spark, source, CROSSWALK, PACKAGES, PRODUCTS)
+    listings = conform_directory(packages, products)
+    return billing.package_size_conflicts(on_latest_day(crosswalk, "effective_date"), listings)
+
+
 def crosswalk_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Report the packages that entered, left or changed billing codes from quarter to quarter."""
     return billing.crosswalk_changes(read_table(spark, source, CROSSWALK))

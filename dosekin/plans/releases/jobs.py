@@ -16,11 +16,16 @@ from dosekin.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
-def diff_catalogs(spark: SparkSession, old: str, new: str, output: str | None = None) -> DataFrame:
-    """Compare any two catalogs, given as tables or headed CSV, and write the changes as CSV."""
-    old_catalog = read_location(spark, old, OLD_CATALOG, null_markers=())
+def diff_catalogs(
+    spark: SparkSession, old: str, new: str, output: str | None = None, old_code_column: str = releases.CODE
+) -> DataFrame:
+    """Compare any two catalogs, given as tables or headed CSV, and write the changes as CSV.
+
+    ``old_code_column`` names the code's column in an old catalog that another tool published.
+    """
+    old_catalog = read_location(spark, old, OLD_CATALOG.renaming(releases.CODE, old_code_column), null_markers=())
     new_catalog = read_location(spark, new, NEW_CATALOG, null_markers=())
-    return _report_changes(old_catalog, new_catalog, output)
+    return _report_changes(old_catalog.toDF(*new_catalog.columns), new_catalog, output)
 
 
 def diff_releases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

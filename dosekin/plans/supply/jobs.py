@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.operators import supply
+from dosekin.operators.hierarchy import concept_ingredients
 from dosekin.operators.releases import current_packages
-from dosekin.sources.schemas import PACKAGES, RELEASES
+from dosekin.sources.schemas import CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP, PACKAGES, RELEASES
 from dosekin.sources.tables import Source, read_table, read_tables
 
 
@@ -23,6 +24,13 @@ def supplier_exit_impact(spark: SparkSession, source: Source) -> DataFrame:
     return supply.supplier_exit_impact(current_packages(read_table(spark, source, RELEASES), "supplier"))
 
 
+def ingredient_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the current packages, classes and suppliers that a recall of each ingredient could touch."""
+    releases, ndc_map, *terminology = read_tables(spark, source, RELEASES, NDC_MAP, CONCEPT_RELATIONS, CONCEPT_NAMES)
+    ingredients = concept_ingredients(ndc_map, *terminology)
+    return supply.ingredient_exposure(current_packages(releases, "supplier"), ndc_map, ingredients)
+
+
 def deprecated_replacements(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a current substitute for every package that has left the catalog."""
     return supply.deprecated_replacements(read_table(spark, source, RELEASES))

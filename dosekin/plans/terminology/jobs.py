@@ -45,6 +45,11 @@ def current_concepts(spark: SparkSession, source: Source) -> DataFrame:
     return hierarchy.current_concepts(read_table(spark, source, CONCEPT_RELATIONS))
 
 
+def stale_mappings(spark: SparkSession, source: Source) -> DataFrame:
+    """List the package codes that are still mapped to a reformulated concept, with its replacement."""
+    return hierarchy.stale_mappings(*read_tables(spark, source, NDC_MAP, CONCEPT_RELATIONS))
+
+
 def ambiguous_concept_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the concepts that compete for the same packages."""
     return hierarchy.ambiguous_concept_groups(read_table(spark, source, NDC_MAP))

@@ -11,7 +11,7 @@ from dosekin.sources.files import SharedPath
 from dosekin.sources.workspace import scratch_location
 
 # What Spark itself leaves in an output folder, finished or not.
-_SPARK_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 
 def choose_output(

@@ -70,19 +70,15 @@ def read_location(
 ) -> DataFrame:
     """Read the declared columns of ``table`` by name, in any case and order, ignoring the rest."""
     rows = _open(spark, str(location), table, null_markers)
-    found = {name.lower(): (F.col(f"`{name}`"), data_type) for name, data_type in rows.dtypes}
-    is_text = all(data_type == "string" for _, data_type in found.values())
-    if table.position and table.position not in found and is_text and rows.inputFiles():
-        found[table.position] = (_file_position(rows), "bigint")
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    is_text = {data_type for _, data_type in rows.dtypes} == {"string"}
+    if table.position and table.position not in rows.columns and is_text and rows.inputFiles():
+        rows = rows.withColumn(table.position, _file_position(rows))
+    found = dict(rows.dtypes)
     missing = [name for name in table.columns if name not in found and name not in table.optional]
     if missing:
         raise InputError(f"input {table.name}: {location} lacks column {', '.join(missing)}")
-    return rows.select(
-        [
-            _convert(*found.get(name, (F.lit(None), "void")), data_type).alias(name)
-            for name, data_type in table.columns.items()
-        ]
-    )
+    return rows.select([_typed(name, found.get(name), data_type) for name, data_type in table.columns.items()])
 
 
 def is_parquet_folder(spark: SparkSession, location: str) -> bool:
@@ -133,12 +129,13 @@ def _file_position(rows: DataFrame) -> Column:
     return F.shiftleft(rank, 42) + F.input_file_block_start() + row_in_task + 1
 
 
-def _convert(value: Column, found_type: str, data_type: str) -> Column:
-    """Cast to the declared type. Text that does not fit it becomes null."""
+def _typed(name: str, found_type: str | None, data_type: str) -> Column | str:
+    """A column in its declared type. Text that does not fit the type becomes null."""
     if found_type == data_type:
-        return value
+        return name
+    value = F.col(name) if found_type else F.lit(None)
     if found_type == "string" and data_type == "bigint":
-        return parse_id(value)
-    if found_type == "string" and data_type == "date":
+        value = parse_id(value)
+    elif found_type == "string" and data_type == "date":
         value = F.regexp_replace(value, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-    return value.try_cast(data_type)
+    return value.try_cast(data_type).alias(name)

@@ -5,14 +5,18 @@ prune to its own columns and tells the optimizer its true size.
 """
 
 import atexit
+import logging
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dosekin.errors import JobError
 from dosekin.sources.files import OwnFolder, SharedPath
 
+logger = logging.getLogger(__name__)
+
 _workspaces: dict[str, OwnFolder] = {}
 
 
@@ -57,4 +61,8 @@ def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tu
 def clear_workspace() -> None:
     """Remove this run's intermediate tables. Results that were not saved become unreadable."""
     while _workspaces:
-        _workspaces.popitem()[1].remove()
+        _, folder = _workspaces.popitem()
+        try:
+            folder.remove()
+        except (Py4JError, ConnectionError):
+            logger.warning("Could not remove the intermediate tables in %s", folder)

@@ -22,15 +22,18 @@ def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str
     A folder of Parquet files is a landing area: it is read in place, and files added later are
     picked up by the next run. Any other input is a fixed backlog, which is cut into files once.
     """
-    location = locate(spark, source, table)
-    rows = read_location(spark, location, table)
+    folder = location = locate(spark, source, table)
     if not is_parquet_folder(spark, location):
-        location = f"{output}/_backlog/{table.name}"
-        if not SharedPath(spark, f"{location}/_SUCCESS").exists():
-            write_table(rows, location, rows_per_file=math.ceil(rows.count() / n_batches))
-    n_files = SharedPath(spark, location).count("[^_.]*")
-    files_per_batch = min(max(n_files // n_batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+        folder = f"{output}/_backlog/{table.name}"
+        if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
+            backlog = read_location(spark, location, table)
+            write_table(backlog, folder, rows_per_file=math.ceil(backlog.count() / n_batches))
+    n_files = SharedPath(spark, folder).count("[^_.]*")
+    if n_files and folder == location:
+        # A stream would read a missing column as nulls; this names it instead.
+        read_location(spark, location, table)
+    files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or 1
+    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def process_available(

@@ -8,6 +8,8 @@ NBSP = "\N{NO-BREAK SPACE}"
 R1, R2, R3, R4 = "2024-08-06", "2025-01-01", "2025-02-04", "2025-05-06"
 Q1, Q2, Q3, Q4 = "2024-07-01", "2024-10-01", "2025-01-01", "2025-07-01"
 VIAL = "10 mL in 1 VIAL"
+BOX = f"25 VIAL in 1 BOX (1-1-1) / {VIAL}"
+TABLET = ("TABLET", "ORAL")
 A, B, C, D, E, F = (f"11111-0001-0{number}" for number in range(1, 7))
 
 PRODUCTS = [
@@ -15,8 +17,8 @@ PRODUCTS = [
     product(1, "11111-001", supplier="ACME LABS INC", schedule="CIII"),
     product(3, "2222-0002", strength=".05", unit="g/10mL", brand="ZOLEX", supplier="Acme Lab Inc", schedule="CI"),
     product(4, "33333-0003", strength="4.99", brand=None, generic=None, supplier="Acme Labs Inc."),
-    product(5, "44444-004", "ALPHA; BETA HYDROCHLORIDE", "325; 2", "mg/1; ug/1", "TABLET", "ORAL", "o'duo-2go", "Beta, and Alpha"),
-    product(6, "44444-005", "ALPHA; BETA; GAMMA", "1;2", "mg/1; meq ;mg/1", "TABLET", "ORAL", "", "one, two and three"),
+    product(5, "44444-004", "AL; BE HYDROCHLORIDE", "325; 2", "mg/1; ug/1", *TABLET, "o'duo-2go", "Be, and Al"),
+    product(6, "44444-005", "ALPHA; BETA; GAMMA", "1;2", "mg/1; meq ;mg/1", *TABLET, "", "one, two and three"),
     product(7, "44444-006", None, None, None, None, None, None, None, None),
     product(8, "44444-007", strength="trace", supplier="AB"),
     product(9, "44444-008", unit="mg/0mL", supplier="A.B."),
@@ -31,7 +33,7 @@ PRODUCTS = [
 
 PACKAGES = [
     (2, "11111-001", A, "1 mL in 1 VIAL", "2020-01-01", "2020-01-31", "N", "2025-01-06 00:00:00"),
-    (1, "11111-001", "11111-001-01", f"25 VIAL in 1 BOX (1-1-1) / {VIAL}", "2020-02-01", "2020-03-01", None, "2025-01-05 23:59:59"),
+    (1, "11111-001", "11111-001-01", BOX, "2020-02-01", "2020-03-01", None, "2025-01-05 23:59:59"),
     (3, "11111-001", "11111-001-02", "10 mL in 1 SYRINGE, GLASS", "2020-03-03", None, "N", "2025-01-07 10:00:00"),
     (4, "11111-001", "011111000103", "10 mL in 1 AUTO-INJECTOR", "2020-03-02", "2020-03-02", "Y"),
     (5, "2222-0002", "2222-0002-01", f"{VIAL}, SINGLE-DOSE", "2021-01-01", "2020-01-01", "N", "2025-02-01 00:00:00"),
@@ -196,11 +198,13 @@ CROSSWALK_FILE = report(
 )
 LIMIT_FILE = report(9, LIMIT_HEADER, "J1,,10.6", "J2,,1", "J2,,2", "Q3,,106", "J4 ,,1", "J5,,N/A", ",,3")
 STATUS_FILE = report(5, STATUS_HEADER, "J1,,K", "Q3,,N ", "Q3,,", "J4,,K", "J5,,G")
+SHUFFLED_LIMIT_FILE = report(9, '"Payment Limit",HCPCS Code', "5.3,J1")
+EMPTY_STATUS_FILE = report(5, STATUS_HEADER)
 
 DELIVERIES = [
     (1, "2026-01-01", "2026-01-09 00:00:00", CROSSWALK_FILE, LIMIT_FILE, STATUS_FILE),
-    (2, "2026-01-01", "2026-01-09 00:00:00", CROSSWALK_FILE, report(9, '"Payment Limit",HCPCS Code', "5.3,J1"), STATUS_FILE),
-    (3, "2026-01-01", "2026-01-01 00:00:00", CROSSWALK_FILE, report(9, LIMIT_HEADER, "J2,,50"), report(5, STATUS_HEADER)),
+    (2, "2026-01-01", "2026-01-09 00:00:00", CROSSWALK_FILE, SHUFFLED_LIMIT_FILE, STATUS_FILE),
+    (3, "2026-01-01", "2026-01-01 00:00:00", CROSSWALK_FILE, report(9, LIMIT_HEADER, "J2,,50"), EMPTY_STATUS_FILE),
     (4, "2026-01-01", "2026-02-01 00:00:00", CROSSWALK_FILE, LIMIT_FILE, None),
     (5, "2027-01-01", "2026-02-01 00:00:00", CROSSWALK_FILE, LIMIT_FILE, STATUS_FILE),
     (6, "2026-01-01", "2026-02-01 00:00:00", b"", report(8, LIMIT_HEADER, "J1,,1"), report(5, "HCPCS Code,SI ")),

@@ -23,30 +23,38 @@ def grouped_values() -> dict[str | None, list[float]]:
     return {group: [float(draw.randrange(300)) for _ in range(size)] for group, size in sizes.items()}
 
 
-def test_running_totals_continue_across_ranges(spark, grouped_values):
-    distinct = {group: sorted(set(values)) for group, values in grouped_values.items()}
-    rows = frame(spark, "group string, value double", [(group, v) for group, values in distinct.items() for v in values])
-    assert_same_rows(
-        running_total(rows, ["group"], ["value"], "value").select("group", "value", "total_before", "group_total"),
-        [(group, v, sum(values[:at], 0.0), sum(values)) for group, values in distinct.items() for at, v in enumerate(values)],
-    )
+@pytest.fixture
+def grouped_rows(spark, grouped_values):
+    rows = [(group, value) for group, values in grouped_values.items() for value in values]
+    return frame(spark, "group string, value double", rows)
 
 
-def test_successors_are_found_across_ranges(spark, grouped_values):
-    distinct = {group: sorted(set(values)) for group, values in grouped_values.items()}
-    rows = frame(spark, "group string, value double", [(group, v) for group, values in distinct.items() for v in values])
-    assert_same_rows(
-        with_successor(rows, ["group"], "value").select("group", "value", "next.value"),
-        [(group, *pair) for group, values in distinct.items() for pair in itertools.pairwise([*values, None])],
-    )
+def test_running_totals_continue_across_ranges(grouped_rows, grouped_values):
+    totals = running_total(grouped_rows.distinct(), ["group"], ["value"], "value")
+    expected = [
+        (group, value, float(sum(other for other in set(values) if other < value)), sum(set(values)))
+        for group, values in grouped_values.items()
+        for value in set(values)
+    ]
+    assert_same_rows(totals.select("group", "value", "total_before", "group_total"), expected)
 
 
-def test_medians_are_exact(spark, grouped_values):
-    rows = [(group, value) for group, values in grouped_values.items() for value in values]
-    assert_same_rows(
-        exact_median(frame(spark, "group string, value double", rows), ["group"], "value"),
-        [(group, len(v), min(v), statistics.median(v), max(v)) for group, v in grouped_values.items()],
-    )
+def test_successors_are_found_across_ranges(grouped_rows, grouped_values):
+    successors = with_successor(grouped_rows.distinct(), ["group"], "value")
+    expected = [
+        (group, *pair)
+        for group, values in grouped_values.items()
+        for pair in itertools.pairwise([*sorted(set(values)), None])
+    ]
+    assert_same_rows(successors.select("group", "value", "next.value"), expected)
+
+
+def test_medians_are_exact(grouped_rows, grouped_values):
+    expected = [
+        (group, len(values), min(values), statistics.median(values), max(values))
+        for group, values in grouped_values.items()
+    ]
+    assert_same_rows(exact_median(grouped_rows, ["group"], "value"), expected)
 
 
 def test_shortest_paths_equal_a_breadth_first_search(spark):
@@ -83,9 +91,8 @@ def test_linked_groups_equal_repeated_merging(spark):
 def test_tiles_neither_lose_nor_repeat_pairs(spark):
     left = [("hot", number) for number in range(50)] + [("cold", 1), ("alone", 1), (None, 1)]
     right = [("hot", number) for number in range(20)] + [("cold", 1), ("cold", 1), (None, 1)]
-    joined = tiled_join(
-        frame(spark, "key string, a bigint", left), frame(spark, "key string, b bigint", right), ["key"], rows_per_tile=7
-    )
+    sides = frame(spark, "key string, a bigint", left), frame(spark, "key string, b bigint", right)
+    joined = tiled_join(*sides, ["key"], rows_per_tile=7)
     expected = [(key, a, b) for key, a in left for other, b in right if key == other and key is not None]
     assert_same_rows(joined, expected)
 

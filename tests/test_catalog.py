@@ -141,15 +141,15 @@ def test_codes_ignore_row_order_repeated_links_and_suppliers(spark, odd, tmp_pat
 
 @pytest.mark.parametrize("tables", ["generated", "odd"])
 def test_a_release_cycle_reports_the_difference_of_two_full_builds(request, spark, tables, tmp_path):
-    folder = request.getfixturevalue(tables)
+    folder, build = request.getfixturevalue(tables), statement("build_catalog")
     with connect(folder) as duck:
-        duck.sql(f"CREATE TABLE built AS SELECT *, DATE '2000-02-01' AS release_date FROM ({statement('build_catalog')})")
+        duck.sql(f"CREATE TABLE built AS SELECT *, DATE '2000-02-01' AS release_date FROM ({build})")
         duck.sql(
             """CREATE TABLE earlier AS FROM drug_package
                WHERE listed_at IS NULL OR listed_at < (SELECT date_trunc('month', max(listed_at)) FROM drug_package)"""
         )
         duck.sql("CREATE OR REPLACE VIEW drug_package AS FROM earlier")
-        duck.sql(f"INSERT INTO built SELECT *, DATE '2000-01-01' FROM ({statement('build_catalog')})")
+        duck.sql(f"INSERT INTO built SELECT *, DATE '2000-01-01' FROM ({build})")
         duck.sql("CREATE OR REPLACE VIEW catalog_release AS FROM built")
         expected = duck.sql(statement("diff_releases")).fetchall()
         [(n_published,)] = duck.sql("SELECT count(*) FROM built").fetchall()

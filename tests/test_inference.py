@@ -27,7 +27,11 @@ def commonest_labels(examples) -> dict:
 def directory(*products: tuple[dict, str, int]) -> dict[str, list[tuple]]:
     """Tables for products given as (fields, packaging, number of packages), with codes in that order."""
     codes = [f"11111-{number:04d}" for number in range(len(products))]
-    packages = [(code, f"{code}-{n:02d}", text) for code, (_, text, count) in zip(codes, products) for n in range(count)]
+    packages = [
+        (code, f"{code}-{number:02d}", packaging)
+        for code, (_, packaging, count) in zip(codes, products)
+        for number in range(count)
+    ]
     return {
         "drug_product": [product(row, codes[row], **fields) for row, (fields, _, _) in enumerate(products)],
         "drug_package": [(row, *package) for row, package in enumerate(packages)],
@@ -60,7 +64,11 @@ def test_held_out_labels_are_not_learned_and_unseen_fields_still_get_a_form(spar
     labels = frame(spark, "rxcui bigint, dose_form string", [(1, "Oral Tablet"), (2, "Topical Cream")])
     assert_same_rows(
         predictions.learn_dose_forms(listings, labels),
-        [("held out", "Topical Cream", "Oral Tablet"), ("unlabelled", None, "Oral Tablet"), ("blank", None, "Oral Tablet")],
+        [
+            ("held out", "Topical Cream", "Oral Tablet"),
+            ("unlabelled", None, "Oral Tablet"),
+            ("blank", None, "Oral Tablet"),
+        ],
     )
 
 
@@ -89,7 +97,8 @@ def test_a_reworded_package_gets_the_old_code_and_never_its_own(spark):
         ("2", "large", None, "ALPHA SODIUM AND BETA 5MG/ML INJ 10ML", "5", "mg/mL"),
     ]
     rows = [(ndc, day, *rest) for ndc, *rest in old for day in ("2025-01-01", "2025-02-01")]
-    rows += [("3", "2025-02-01", "own", None, "Beta, Alpha .05G/10Ml Injection 10Ml", ".05", "g/10mL"), ("4", "2025-02-01")]
+    rows.append(("3", "2025-02-01", "own", None, "Beta, Alpha .05G/10Ml Injection 10Ml", ".05", "g/10mL"))
+    rows.append(("4", "2025-02-01"))
     predicted = predictions.learn_provisional_codes(frame(spark, RELEASES.ddl, rows))
     assert_same_rows(predicted, [("3", "own", "large", False), ("4", None, None, False)])
 
@@ -108,9 +117,15 @@ def test_forecasts_beat_the_last_limit_without_seeing_the_target(spark, generate
 
 
 def test_forecasts_follow_a_trend_over_gaps_and_stay_finite(spark):
-    series = {"steady": [1, 2, 4, 8, 16], "gaps": [1, 0, 9, None, None], "wild": [1e-300, 1e300], "new": [None] * 4 + [5]}
+    series = {
+        "steady": [1, 2, 4, 8, 16],
+        "gaps": [1, 0, 9, None, None],
+        "wild": [1e-300, 1e300],
+        "new": [None, None, None, None, 5],
+    }
     rows = [(code, f"202{at}-01-01", limit) for code, limits in series.items() for at, limit in enumerate(limits)]
-    forecasts = predictions.forecast_payment_limits(frame(spark, LIMITS.ddl, [(at, *row) for at, row in enumerate(rows)]))
+    postings = frame(spark, LIMITS.ddl, [(number, *row) for number, row in enumerate(rows)])
+    forecasts = predictions.forecast_payment_limits(postings)
     assert_same_rows(forecasts, [("steady", 8.0, 16.0, 16.0), ("gaps", 9.0, None, 81.0), ("wild", 1e300, None, 1e300)])
 
 

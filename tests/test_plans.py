@@ -33,7 +33,8 @@ def skewed(spark, configure) -> DataFrame:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    return spark.range(60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS key", "md5(string(id)) AS id")
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS key", "md5(string(id)) AS id")
 
 
 def test_an_aggregate_joined_back_has_its_hot_key_split(skewed, plan_of):

@@ -18,6 +18,8 @@ from tests import odd_tables
 from tests.expected import assert_matches_sql, assert_same_rows, connect, read_csv_parts
 from tests.tables import read_rows, write_tables
 
+NO_VALUE = ("", "N/A", "NA", "NULL")
+
 
 class Delivery:
     """A delivery read and merged with Python's own CSV reader and nested loops."""
@@ -25,10 +27,10 @@ class Delivery:
     def __init__(self, row: dict):
         self.id, self.date, self.received_at = row["delivery_id"], row["effective_date"], row["received_at"]
         crosswalk = f"_{self.date.year}_CODE,Short Description,NDC2,Drug Name,PKG SIZE,PKG QTY,BILLUNITSPKG"
-        layouts = {"crosswalk": (9, crosswalk), "limit": (9, "HCPCS Code,Payment Limit"), "status": (5, "HCPCS Code,SI")}
         self.checks, self.records = [], {}
-        for name, (header_record, headings) in layouts.items():
-            self._read(name, row[f"{name}_csv"], header_record, headings.split(","))
+        self._read("crosswalk", row["crosswalk_csv"], 9, crosswalk.split(","))
+        self._read("limit", row["limit_csv"], 9, ["HCPCS Code", "Payment Limit"])
+        self._read("status", row["status_csv"], 5, ["HCPCS Code", "SI"])
 
     def _read(self, name: str, file: bytes | None, header_record: int, headings: list[str]) -> None:
         records = [record for record in csv.reader(io.StringIO((file or b"").decode("latin-1"), newline="")) if record]
@@ -37,7 +39,7 @@ class Delivery:
             self.checks.append((self.id, name, "absent" if file is None else "bad_header", n_missing, None))
             return
         self.checks.append((self.id, name, "ok", 0, len(body)))
-        filled = ({key: cell for key, cell in zip(header, cells) if cell not in ("", "N/A", "NA", "NULL")} for cells in body)
+        filled = ({key: cell for key, cell in zip(header, cells) if cell not in NO_VALUE} for cells in body)
         self.records[name] = [[cells.get(heading) for heading in headings] for cells in filled]
 
     @property
@@ -108,7 +110,8 @@ def test_deliveries_are_merged_or_refused(spark, folder, deliveries, tmp_path):
 def test_streamed_deliveries_replace_older_prices(spark, folder, deliveries, tmp_path):
     table = {}
     for delivery in sorted(deliveries, key=lambda one: (one.received_at, one.id)):
-        for _, code, _, ndc, *_, limit, asp, _, date in sorted(delivery.prices(), key=lambda p: (p[8] is not None, p[8])):
+        by_rising_limit = sorted(delivery.prices(), key=lambda price: (price[8] is not None, price[8]))
+        for _, code, _, ndc, *_, limit, asp, _, date in by_rising_limit:
             if ndc is not None:
                 table[date, code, ndc] = (delivery.id, limit, asp)
     assert_same_rows(stream_price_deliveries(spark, folder, str(tmp_path)), [key + row for key, row in table.items()])

@@ -14,10 +14,10 @@ from tests.tables import frame, read_rows, write_tables
 
 
 def test_two_csv_catalogs_are_compared_as_text(spark, tmp_path):
-    header = "NDC,equivalence_code,Description,Strength,Measure\n"
-    (tmp_path / "old.csv").write_text(f"{header}01,007,X,1,mg\n02,1e3,X,1,mg\n03,a,X,1,mg\n04,a,X,1,mg\n06,,X,,\n")
-    (tmp_path / "new.csv").write_text(f"{header}01,007,X,2,g\n02,1000,X,2,g\n03,a,NA,2,g\n05,c,Z,2,g\n06,,Y,,\n")
-    changes = diff_catalogs(spark, str(tmp_path / "old.csv"), str(tmp_path / "new.csv"), str(tmp_path / "changes"))
+    old, new, texts = tmp_path / "old.csv", tmp_path / "new.csv", "Description,Strength,Measure"
+    old.write_text(f"NDC,Short Code,{texts}\n01,007,X,1,mg\n02,1e3,X,1,mg\n03,a,X,1,mg\n04,a,X,1,mg\n06,,X,,\n")
+    new.write_text(f"ndc,equivalence_code,{texts}\n01,007,X,2,g\n02,1000,X,2,g\n03,a,NA,2,g\n05,c,Z,2,g\n06,,Y,,\n")
+    changes = diff_catalogs(spark, str(old), str(new), str(tmp_path / "changes"), old_code_column="Short Code")
     assert_same_rows(
         changes,
         [
@@ -64,7 +64,10 @@ def test_growth_estimates_are_close_to_the_true_counts(request, spark, tables):
     estimates = approx_catalog_growth(spark, folder).collect()
     assert sorted(row.release_date for row in estimates) == sorted({row["release_date"] for row in rows})
     for day, n_rows, *found in estimates:
-        own, to_date = ([row for row in rows if keep(row["release_date"])] for keep in (day.__eq__, day.__ge__))
-        truths = [len({row[name] for row in part} - {None}) for part in (own, to_date) for name in ("ndc", releases.CODE)]
+        own = [row for row in rows if row["release_date"] == day]
+        to_date = [row for row in rows if row["release_date"] <= day]
+        truths = [
+            len({row[name] for row in part} - {None}) for part in (own, to_date) for name in ("ndc", releases.CODE)
+        ]
         assert n_rows == len(own)
         assert found == pytest.approx(truths, rel=0.05, abs=2)

@@ -20,7 +20,8 @@ from dosekin.sources.workspace import materialize, shared_folder
 from tests.expected import assert_same_rows
 from tests.tables import frame, product
 
-AWKWARD_TEXTS = ["007", ".5", " padded ", 'a "quote", a comma', "two\nlines", "two\r\nlines", "é💊", "back\\", "#1", '""']
+# Deliberately awkward values, made up for the tests.
+AWKWARD_TEXTS = ["007", ".5", " padded ", 'a "quote", a comma', "a\nb", "a\r\nb", "é💊", "back\\", "#1", '""']
 
 
 def test_published_csv_reads_back_unchanged(spark, tmp_path):
@@ -47,7 +48,8 @@ def test_directory_exports_load_without_losing_a_character(spark, tmp_path, newl
         loaded.select("package_row", "product_row", "raw_ndc", "packaging"),
         [(row, 7, text, text) for row, text in enumerate(kept, 1)],
     )
-    assert read_table(spark, str(tmp_path / "tables"), PACKAGES).first().startmarketingdate == datetime.date(2024, 2, 29)
+    stored = read_table(spark, str(tmp_path / "tables"), PACKAGES)
+    assert stored.first().startmarketingdate == datetime.date(2024, 2, 29)
 
 
 def test_positions_follow_the_file_even_when_it_is_split(spark, tmp_path, configure):
