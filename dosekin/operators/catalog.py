@@ -11,7 +11,7 @@ from dosekin.operators.concepts import attach_own_concept, resolve_concepts
 from dosekin.operators.directory import count_package_units
 from dosekin.operators.keyed import lookup
 from dosekin.operators.strengths import profile_listings
-from dosekin.operators.terminology import concept_facts
+from dosekin.operators.terminology import concept_dose_forms, concept_facts
 from dosekin.sources.workspace import materialize
 
 # The listing columns that decide a class, and those that only its published row needs.
@@ -65,27 +65,29 @@ def linked_listings(
 
 
 def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
-    """Listings with their own concept and what the terminology says about it."""
+    """Listings with their own concept and the form, route and description that it gives them."""
     packages, products, rules, ndc_map, relations, names = inputs
     linked = linked_listings(packages, products, rules, ndc_map, *carry)
     return enrich_packages(linked, concept_facts(ndc_map, relations, names))
 
 
-def classify_listings(enriched: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the peers' consensus and the resulting ``equivalence_key`` to enriched listings."""
-    return equivalence_keys(resolve_concepts(enriched), rules)
-
-
 def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
-    """Listings with their concept, published form and route, and ``equivalence_key``."""
-    return classify_listings(enriched_listings(inputs, *carry).drop("terminology_description"), inputs.rules)
+    """Listings with their concept, published form and route, and ``equivalence_key``, but no description."""
+    packages, products, rules, ndc_map, relations, names = inputs
+    return (
+        linked_listings(packages, products, rules, ndc_map, *carry)
+        .transform(resolve_forms, concept_dose_forms(relations, names).drop("dose_form_rxcui", "group_rxcui"))
+        .transform(resolve_concepts)
+        .transform(equivalence_keys, rules)
+    )
 
 
 def build_catalog(inputs: CatalogInputs, include_key: bool = False) -> DataFrame:
     """One publishable row per listing. Listings that cannot be coded stay, with a null code."""
     return (
         enriched_listings(inputs, *DISPLAY_COLUMNS)
-        .transform(classify_listings, inputs.rules)
+        .transform(resolve_concepts)
+        .transform(equivalence_keys, inputs.rules)
         .transform(assign_codes)
         .transform(describe_packages)
         .transform(standardize_attributes)
@@ -93,23 +95,23 @@ def build_catalog(inputs: CatalogInputs, include_key: bool = False) -> DataFrame
     )
 
 
+def resolve_forms(listings: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join the ``facts`` of each listing's own concept, and settle ``dosage_form`` and ``dosage_route``."""
+    return lookup(listings, facts, ["rxcui"]).withColumns(
+        {
+            "dosage_form": forms.resolve_dosage_form("dose_form", "container"),
+            "dosage_route": forms.resolve_route("form_class", "dose_form_group"),
+        }
+    )
+
+
 def enrich_packages(listings: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``dosage_form``, ``dosage_route`` and ``terminology_description`` by own concept.
 
     Where the container stands in for a vague dose form, it does so in the description too.
     """
-    patched = F.replace("concept_text", "dose_form", "dosage_form")
-    return (
-        lookup(listings, facts, ["rxcui"])
-        .withColumns(
-            {
-                "dosage_form": forms.resolve_dosage_form("dose_form", "container"),
-                "dosage_route": forms.resolve_route("form_class", "dose_form_group"),
-            }
-        )
-        .withColumn("terminology_description", F.coalesce(patched, "concept_text"))
-        .drop("dose_form", "dose_form_group", "concept_text")
-    )
+    patched = F.coalesce(F.replace("concept_text", "dose_form", "dosage_form"), "concept_text")
+    return resolve_forms(listings, facts).withColumn("terminology_description", patched).drop("concept_text")
 
 
 def equivalence_keys(listings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,16 +4,14 @@ Votes are counted by aggregation and joined back, never with a window: a single
 group can hold a large share of all listings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import normalize_ndc
 from dosekin.operators.keyed import lookup, most_frequent
 from dosekin.sources.workspace import materialize
 
-PRESENTATION = ["form_class", "strength_key"]
-BRAND_PEERS = [*PRESENTATION, "brand_key"]
-SUBSTANCE_PEERS = [*PRESENTATION, "substance"]
+PRESENTATION = ("form_class", "strength_key")
 
 
 def distinct_candidates(ndc_map: DataFrame) -> DataFrame:
@@ -30,12 +28,9 @@ def attach_concepts(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
 
 def attach_support(candidates: DataFrame) -> DataFrame:
     """Add ``support``: how many candidates pair the same concept with the same presentation."""
-    keys = ["rxcui", *PRESENTATION]
-    # Counting the strength key gives listings without one no support.
-    support = candidates.groupBy(*keys).agg(F.count("strength_key").alias("support"))
-    return lookup(candidates, support, keys, how="inner", match_nulls=True).select(
-        "ndc", "rxcui", "support"
-    )
+    claims = candidates.withColumn("claim", _peer_group("rxcui"))
+    support = claims.groupBy("claim").agg(F.count("*").alias("support"))
+    return lookup(claims, support, ["claim"]).selectExpr("ndc", "rxcui", "coalesce(support, 0) AS support")
 
 
 def choose_concept(supported: DataFrame) -> DataFrame:
@@ -58,7 +53,7 @@ def attach_own_concept(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
     return listings.join(chosen, "ndc", "left")
 
 
-def consensus_concept(votes: DataFrame, peers: list[str], concept: str, winner: str) -> DataFrame:
+def consensus_concept(votes: DataFrame, peers: str, concept: str, winner: str) -> DataFrame:
     """For each peer group, the member ``concept`` that is most frequent in the whole table.
 
     Each row of ``votes`` stands for ``n_listings`` listings.
@@ -66,7 +61,7 @@ def consensus_concept(votes: DataFrame, peers: list[str], concept: str, winner:
     frequencies = votes.groupBy(concept).agg(F.sum("n_listings").alias("frequency"))
     return (
         lookup(votes, frequencies, [concept], how="inner")
-        .groupBy(*peers)
+        .groupBy(peers)
         .agg(most_frequent(concept, "frequency").alias(winner))
     )
 
@@ -79,24 +74,30 @@ def resolve_concepts(listings: DataFrame) -> DataFrame:
     of ten; an id ending in 9 follows the consensus into the next bucket. Listings without a
     strength take no part.
     """
-    listings = materialize(listings, "linked").withColumn("brand_key", F.lower("brand"))
+    peers = {"brand_peers": _peer_group(F.lower("brand").alias("brand")), "substance_peers": _peer_group("substance")}
+    listings = materialize(listings, "linked").withColumns(peers)
     takes_part = F.isnotnull("strength_key")
     votes = materialize(
-        listings.where(takes_part)
-        .groupBy(*BRAND_PEERS, "substance", "rxcui")
-        .agg(F.count("*").alias("n_listings")),
-        "votes",
+        listings.where(takes_part).groupBy(*peers, "rxcui").agg(F.count("*").alias("n_listings")), "votes"
     )
-    by_brand = consensus_concept(votes, BRAND_PEERS, "rxcui", "brand_rxcui")
-    second_votes = lookup(votes, by_brand, BRAND_PEERS, how="inner", match_nulls=True)
-    by_substance = consensus_concept(second_votes, SUBSTANCE_PEERS, "brand_rxcui", "substance_rxcui")
+    by_brand = consensus_concept(votes, "brand_peers", "rxcui", "brand_rxcui")
+    second_votes = lookup(votes, by_brand, ["brand_peers"], how="inner")
+    by_substance = consensus_concept(second_votes, "substance_peers", "brand_rxcui", "substance_rxcui")
 
     own, consensus = F.col("rxcui"), F.col("substance_rxcui")
     borderline = (F.abs(own % 10) == 9) & F.try_subtract(consensus, own).between(1, 10)
-    resolved = F.when(own.isNull() | borderline, consensus).when(takes_part, own)
     return (
-        listings.transform(lookup, by_brand, BRAND_PEERS, match_nulls=True)
-        .transform(lookup, by_substance, SUBSTANCE_PEERS, match_nulls=True)
-        .withColumn("resolved_rxcui", resolved)
+        listings.transform(lookup, by_brand, ["brand_peers"])
+        .transform(lookup, by_substance, ["substance_peers"])
+        .withColumn("resolved_rxcui", F.when(own.isNull() | borderline, consensus).when(takes_part, own))
         .withColumn("concept_bucket", F.expr("resolved_rxcui DIV 10"))
+        .drop(*peers)
     )
+
+
+def _peer_group(shared: Column | str) -> Column:
+    """What listings of one presentation with the same ``shared`` value have in common.
+
+    Inside a struct, nulls equal each other. Listings without a strength belong to no group.
+    """
+    return F.when(F.isnotnull("strength_key"), F.struct(shared, *PRESENTATION))

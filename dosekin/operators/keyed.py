@@ -7,28 +7,23 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    match_nulls: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
     """Join ``table`` to ``rows`` in the one shape in which adaptive execution can split hot keys.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and no
     later operator relies on the join's partitioning. An aggregate that is joined back on its own
     key fails the first condition, a join followed by a grouping on its key the second, and either
-    leaves the hot key in one task. Null-safe equality hashes differently from a plain key, so it
-    gives the join shuffles of its own. A side that turns out to be small is still broadcast.
+    leaves the hot key in one task. Null-safe equality partitions differently from a plain key, so
+    adding it gives the join shuffles of its own. A side that is small is still broadcast.
 
     Two lookups in a row on the same keys would share a shuffle again: join their tables first.
     Null keys match each other only with ``match_nulls``.
     """
-    if not match_nulls:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     renamed = {key: f"lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{renamed[key]}`" for key in keys))
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    comparisons = ("<=>",) if match_nulls else ("=", "<=>")
+    matches = " AND ".join(f"`{key}` {comparison} `{renamed[key]}`" for comparison in comparisons for key in keys)
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
 def first_per_key(

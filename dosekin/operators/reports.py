@@ -85,12 +85,8 @@ def read_report(deliveries: DataFrame, report: Report) -> DataFrame:
     delivery = ("delivery_id", "effective_date")
     return (
         deliveries.where(_n_missing(report) == 0)
-        .withColumn("positions", _positions(report))
-        .select(*delivery, "positions", F.posexplode(_records(report)).alias("index", "record"))
-        .withColumn("record_no", F.col("index") + (1 - report.header_record))
-        .where("record_no > 0")
-        .withColumn("cells", _cells("record", "positions"))
-        .select(*delivery, "record_no", *(_value(report, name) for name in report.headings))
+        .select(*delivery, F.posexplode(_data_cells(report)).alias("index", "cells"))
+        .select(*delivery, F.expr("index + 1 AS record_no"), *(_value(report, name) for name in report.headings))
     )
 
 
@@ -136,12 +132,17 @@ def _check(report: Report, count_records: bool) -> Column:
 
 
 @built_once
-def _cells(record: str, positions: str) -> Column:
-    """The record's fields under the required headings."""
-    return let(
-        csv_text.fields(F.col(record)),
-        lambda fields: F.transform(positions, lambda at: F.get(fields, (at - 1).cast("int"))),
-    )
+def _data_cells(report: Report) -> Column:
+    """For each record after the header, its fields under the required headings."""
+
+    def cells(positions: Column) -> Column:
+        data = F.filter(_records(report), lambda _, index: index >= report.header_record)
+        return F.transform(
+            F.transform(data, csv_text.fields),
+            lambda fields: F.transform(positions, lambda position: F.get(fields, (position - 1).cast("int"))),
+        )
+
+    return let(_positions(report), cells)
 
 
 @built_once
