@@ -12,10 +12,9 @@ from dosekin.operators.ordered import with_successor
 from dosekin.operators.strengths import measure_containers
 from dosekin.sources.workspace import materialize
 
-VALUE_KINDS = ("strength", "denominator", "fill")
-
-# How far a value may move where no hand-kept rule of its kind shows what is usual.
+# How far a value may move, and the odds that it loses digits, where no hand-kept rule shows it.
 DEFAULT_RATIO = 1.05
+DEFAULT_ROUNDING_ODDS = 2
 
 # Hand-kept rules beyond this ratio repair something other than rounding, and set no precedent.
 PRECEDENT_RATIO = 1.1
@@ -23,32 +22,30 @@ PRECEDENT_RATIO = 1.1
 # Values are compared within one kind of rule, substance and unit.
 SCOPE = ["rule_kind", "applies_to", "unit"]
 RULE_KEY = ["rule_kind", "applies_to", "from_value"]
+EVIDENCE = ["n_packages", "n_target_packages", "n_shared_concepts", "confidence"]
 
 
 def learn_correction_rules(listings: DataFrame, rules: DataFrame, ndc_map: DataFrame) -> DataFrame:
     """New strength, denominator and fill rules for a pharmacist to confirm, with their evidence.
 
-    A value is moved to the next higher or lower one of its scope if that is commoner and as close
-    as hand-kept rules of the kind allow. The terminology has a veto: where it maps packages of both
-    values, they must share a concept bucket. Values that a hand-kept rule covers or leads to are
-    left alone, and no proposal ends where another starts, since rules do not chain.
+    Hand-kept rules of each kind teach how far a value may move and how reliably it moves to a
+    rounder one. Two neighbouring values within that distance are merged in the direction that
+    roundness and their numbers of packages favour. The terminology has a veto: where it maps
+    packages of both values, they must share a concept bucket. Values that a hand-kept rule covers
+    or leads to stay as they are, and no proposal ends where another starts, as rules do not chain.
     """
     usages = materialize(_value_usages(listings, rules), "value_usages")
     values = usages.groupBy(*SCOPE, "value").agg(
         F.count("*").alias("n_packages"), F.bool_or("by_rule").alias("by_rule")
     )
-    moves = _moves_to_commoner_neighbour(values).transform(lookup, _tolerances(rules), ["rule_kind"])
-    moves = moves.where(_distance() <= F.coalesce("tolerance", F.lit(math.log(DEFAULT_RATIO))))
-    confidence = F.expr(
-        "n_target_packages / (n_packages + n_target_packages)"
-        " * (n_shared_concepts + 1) / (n_shared_concepts + 2)"
-    )
+    confidence = F.expr("odds / (1 + odds) * (n_shared_concepts + 1) / (n_shared_concepts + 2)")
     proposals = (
-        _check_concepts(moves, usages, ndc_map)
+        _favoured_moves(values, _precedents(rules))
+        .transform(_check_concepts, usages, ndc_map)
         .transform(lookup, rules.select(RULE_KEY), RULE_KEY, how="left_anti")
         .withColumn("confidence", confidence)
         .transform(first_per_key, RULE_KEY, F.struct(-F.col("confidence"), "to_value", "unit"))
-        .select(*RULE_KEY, "to_value", "n_packages", "n_target_packages", "n_shared_concepts", "confidence")
+        .select(*RULE_KEY, "to_value", *EVIDENCE)
         .transform(materialize, "proposals")
     )
     starts = proposals.selectExpr("rule_kind", "applies_to", "from_value AS to_value")
@@ -87,30 +84,39 @@ def _value_usages(listings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _moves_to_commoner_neighbour(values: DataFrame) -> DataFrame:
-    """From the weaker to the stronger of each two neighbours.
+def _precedents(rules: DataFrame) -> DataFrame:
+    """Per kind, the hand-kept rules' widest move, with a small margin, and their odds of losing digits."""
+    n_rounding, n_refining = F.count_if(_digits_lost() > 0), F.count_if(_digits_lost() < 0)
+    return (
+        rules.where(_distance() <= math.log(PRECEDENT_RATIO))
+        .groupBy("rule_kind")
+        .agg(
+            (F.max(_distance()) + 0.001).alias("tolerance"),
+            ((n_rounding + DEFAULT_ROUNDING_ODDS) / (n_refining + 1)).alias("rounding_odds"),
+        )
+    )
 
-    A rule's target is strongest; then the commoner value wins, then the one with fewer digits.
-    """
 
-    def standing(prefix: str) -> Column:
-        value = F.col(f"{prefix}value")
-        digits = F.length(F.regexp_replace(F.format_string("%.11e", value), r"0*e.*", ""))
-        return F.struct(f"{prefix}by_rule", f"{prefix}n_packages", (-digits).alias("roundness"), value)
+def _favoured_moves(values: DataFrame, precedents: DataFrame) -> DataFrame:
+    """The moves between close neighbours whose ``odds`` against the opposite move exceed 1."""
 
-    pair = (standing(""), standing("next."))
+    def move(source: str, target: str) -> Column:
+        return F.struct(
+            F.col(f"{source}value").alias("from_value"),
+            F.col(f"{target}value").alias("to_value"),
+            F.col(f"{source}n_packages").alias("n_packages"),
+            F.col(f"{target}n_packages").alias("n_target_packages"),
+            F.col(f"{source}by_rule").alias("undoes_rule"),
+        )
+
+    odds = F.col("n_target_packages") / F.col("n_packages") * F.pow("rounding_odds", F.signum(_digits_lost()))
     return (
         with_successor(values, SCOPE, "value")
-        .where(F.isnotnull("next"))
-        .withColumns({"weaker": F.least(*pair), "stronger": F.greatest(*pair)})
-        .where("NOT weaker.by_rule")
-        .selectExpr(
-            *SCOPE,
-            "weaker.value AS from_value",
-            "stronger.value AS to_value",
-            "weaker.n_packages AS n_packages",
-            "stronger.n_packages AS n_target_packages",
-        )
+        .select(*SCOPE, F.inline(F.array(move("", "next."), move("next.", ""))))
+        .transform(lookup, precedents, ["rule_kind"])
+        .fillna({"tolerance": math.log(DEFAULT_RATIO), "rounding_odds": DEFAULT_ROUNDING_ODDS})
+        .withColumn("odds", odds)
+        .where((_distance() <= F.col("tolerance")) & (F.col("odds") > 1) & ~F.col("undoes_rule"))
     )
 
 
@@ -118,12 +124,12 @@ def _distance() -> Column:
     return F.abs(F.log("to_value") - F.log("from_value"))
 
 
-def _tolerances(rules: DataFrame) -> DataFrame:
-    """Per kind, the largest relative move that a hand-kept rule makes, rounded up a little."""
-    precedents = rules.where(
-        F.col("rule_kind").isin(*VALUE_KINDS) & (_distance() <= math.log(PRECEDENT_RATIO))
+def _digits_lost() -> Column:
+    """How many fewer significant digits ``to_value`` has than ``from_value``."""
+    before, after = (
+        F.length(F.regexp_replace(F.format_string("%.11e", value), "0*e.*", "")) for value in ("from_value", "to_value")
     )
-    return precedents.groupBy("rule_kind").agg((F.max(_distance()) + 0.001).alias("tolerance"))
+    return before - after
 
 
 def _check_concepts(moves: DataFrame, usages: DataFrame, ndc_map: DataFrame) -> DataFrame:

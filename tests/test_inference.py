@@ -162,6 +162,13 @@ def test_rules_are_not_proposed_for_distant_covered_or_separately_mapped_values(
     )
 
 
+def test_hand_kept_rules_teach_that_the_rounder_value_wins_even_if_it_is_rarer(spark, tmp_path):
+    tables = directory(({}, "29.6 mL in 1 BOTTLE", 3), ({}, "30 mL in 1 BOTTLE", 1))
+    rules = [(number, "fill", f"DRUG {number}", 14.2, None, 15) for number in range(4)]
+    learned = jobs.learn_correction_rules(spark, write_tables(tmp_path, **tables, substance_rule=rules))
+    assert_same_rows(learned, [("fill", "ZOLAMINE", 29.6, 30.0, 3, 1, 0, 1 / 3)])
+
+
 def test_biosimilars_share_a_code_but_other_strengths_and_drugs_do_not(spark, tmp_path):
     # The drug names are made up for the test.
     vial = "1 mL in 1 VIAL"
