@@ -22,6 +22,12 @@ def nth_record(text: Column, number: int) -> Column:
     return F.regexp_extract(text, rf"\A(?:[\r\n]*+{_RECORD}){{{number - 1}}}+[\r\n]*+({_RECORD})", 1)
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes every quoted field that it opens."""
+    closed_field = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
+    return line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+
+
 def fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
 

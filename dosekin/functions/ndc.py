@@ -16,9 +16,7 @@ def normalize_ndc(raw: str) -> Column:
     """
     length = F.length(raw)
     start = F.when(length == 12, 2).otherwise(1)
-    hyphenated = F.concat_ws(
-        "-", F.substring(raw, start, 5), F.substring(raw, start + 5, 4), F.substr(raw, start + 9)
-    )
+    hyphenated = F.concat_ws("-", F.substring(raw, start, 5), F.substring(raw, start + 5, 4), F.substr(raw, start + 9))
     short_segment = (
         F.when(F.substring(raw, 6, 1) != "-", 1).when(F.substring(raw, 10, 1) == "-", 7).otherwise(12)
     )

@@ -82,9 +82,7 @@ def convert_units(ingredients: str, rules: str) -> Column:
         return F.struct(
             filed.alias("filed"),
             F.coalesce(strength["to_value"], filed["strength_value"]).alias("corrected_value"),
-            F.coalesce(denominator["to_value"], filed["denominator_count"]).alias(
-                "corrected_denominator"
-            ),
+            F.coalesce(denominator["to_value"], filed["denominator_count"]).alias("corrected_denominator"),
             F.coalesce(milligrams, unit["to_value"], F.lit(1.0)).alias("factor"),
             F.coalesce(new_unit, filed["numerator_unit"]).alias("converted_unit"),
             strength["rule_id"].alias("strength_rule"),

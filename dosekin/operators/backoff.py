@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosekin.operators.keyed import lookup, most_frequent
+from dosekin.operators.keyed import lookup, most_frequent, total
 from dosekin.sources.workspace import materialize
 
 Contexts = Sequence[Sequence[str]]
@@ -34,7 +34,8 @@ class BackoffModel:
         A context's reliability is the chance that two examples with the same value agree. Thinly
         backed values lean on it, well backed ones on their own majority.
         """
-        count = F.col("count")
+        count, n_others = F.col("count"), F.sum("count") - 1
+        agreement = F.try_divide(F.sum(count * (count - 1.0)) / F.sum(count), n_others)
         tallies = (
             examples.select(F.col(label).alias("label"), _context_values(contexts))
             .groupBy("context", "value", "label")
@@ -43,19 +44,14 @@ class BackoffModel:
             .agg(
                 most_frequent("label", "count").alias("label"),
                 (F.max(count) - 1).alias("n_agreeing"),
-                (F.sum(count) - 1).alias("n_others"),
-                F.try_divide(F.sum(count * (count - 1.0)) / F.sum(count), F.sum(count) - 1).alias(
-                    "agreement"
-                ),
+                n_others.alias("n_others"),
+                agreement.alias("agreement"),
             )
             .transform(materialize, "tallies")
         )
-        reliabilities = tallies.groupBy("context").agg(
-            F.expr("round((coalesce(sum(agreement), 0) + 1) / (count(agreement) + 2), 6) AS reliability")
-        )
-        confidence = (F.col("n_agreeing") + PRIOR_WEIGHT * F.col("reliability")) / (
-            F.col("n_others") + PRIOR_WEIGHT
-        )
+        smoothed = (total("agreement") + 1) / (F.count("agreement") + 2)
+        reliabilities = tallies.groupBy("context").agg((F.floor(smoothed * 1e6) / 1e6).alias("reliability"))
+        confidence = (F.col("n_agreeing") + PRIOR_WEIGHT * F.col("reliability")) / (F.col("n_others") + PRIOR_WEIGHT)
         # Whole numbers add up to the same in any order, which keeps predictions repeatable.
         evidence = F.round(-F.log1p(-confidence) * 1e6).cast("bigint").alias("evidence")
         # There is one reliability per context, whatever the number of examples.

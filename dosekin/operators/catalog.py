@@ -122,9 +122,7 @@ def equivalence_keys(listings: DataFrame, rules: DataFrame) -> DataFrame:
         .distinct()
     )
     drug = F.coalesce(F.col("concept_bucket").cast("string"), "substance")
-    key = codes.equivalence_key(
-        "drug", "dosage_route", "strength_key", "container", "dosage_form", "distinct_brand"
-    )
+    key = codes.equivalence_key("drug", "dosage_route", "strength_key", "container", "dosage_form", "distinct_brand")
     return (
         listings.withColumns({"drug": drug, "brand_key": F.lower("brand")})
         .transform(lookup, distinct_brands, ["brand_key"])

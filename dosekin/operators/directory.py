@@ -98,9 +98,7 @@ def classify_form(listings: DataFrame) -> DataFrame:
 
 def ndc_spellings(packages: DataFrame, ndc_map: DataFrame) -> DataFrame:
     """Every spelling of a package code in either source, with what it conforms to."""
-    directory = packages.select(
-        F.lit("directory").alias("origin"), F.col("ndcpackagecode").alias("raw_ndc")
-    )
+    directory = packages.select(F.lit("directory").alias("origin"), F.col("ndcpackagecode").alias("raw_ndc"))
     terminology = ndc_map.select(F.lit("terminology").alias("origin"), F.col("ndc").alias("raw_ndc"))
     return (
         directory.unionByName(terminology)

@@ -77,9 +77,7 @@ def linked_groups(rows: DataFrame, member: str, key: str) -> DataFrame:
         lookup(memberships, anchors, [key]).groupBy("node", "anchor").agg(F.count("*").alias("n_keys")),
         "links",
     )
-    roots = connected_components(
-        links.where("node != anchor").selectExpr("node AS high", "anchor AS low")
-    )
+    roots = connected_components(links.where("node != anchor").selectExpr("node AS high", "anchor AS low"))
     # Every key has exactly one anchor, so counting it there counts it once.
     members = (
         links.groupBy("node")
@@ -87,9 +85,5 @@ def linked_groups(rows: DataFrame, member: str, key: str) -> DataFrame:
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    sizes = members.groupBy("root").agg(
-        F.count("*").alias("n_members"), F.sum("n_anchored").alias("n_keys")
-    )
-    return lookup(members, sizes, ["root"]).select(
-        F.col("node").alias(member), "root", "n_members", "n_keys"
-    )
+    sizes = members.groupBy("root").agg(F.count("*").alias("n_members"), F.sum("n_anchored").alias("n_keys"))
+    return lookup(members, sizes, ["root"]).select(F.col("node").alias(member), "root", "n_members", "n_keys")

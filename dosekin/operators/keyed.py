@@ -26,9 +26,7 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
     """Keep the row with the smallest ``order`` for each key, plus any named aggregates.
 
     Every task reduces its own rows before the shuffle. ``order`` must not be null, and must tell

@@ -36,17 +36,13 @@ def suggest_concepts(listings: DataFrame, ndc_map: DataFrame, names: DataFrame)
     generics = select_concepts(names, "SCD").select(
         words("str").alias("name_words"), "rxaui", "rxcui", F.col("str").alias("concept_text")
     )
-    wordings = materialize(
-        first_per_key(generics, ["name_words"], "rxaui", n_candidates=F.count("*")), "wordings"
-    )
+    wordings = materialize(first_per_key(generics, ["name_words"], "rxaui", n_candidates=F.count("*")), "wordings")
     profile = ["substance_words", "product_words"]
     candidates = _names_with_substance(targets.select("substance_words").distinct(), wordings)
     scored = tiled_join(targets.select(profile).distinct(), candidates, ["substance_words"]).withColumn(
         "score", jaccard("product_words", "name_words")
     )
-    best = first_per_key(
-        scored, profile, F.struct(-F.col("score"), "rxaui"), n_candidates=F.sum("n_candidates")
-    )
+    best = first_per_key(scored, profile, F.struct(-F.col("score"), "rxaui"), n_candidates=F.sum("n_candidates"))
     return lookup(targets, best, profile, how="inner").select(
         "product_row", "rxcui", "concept_text", "score", "n_candidates"
     )

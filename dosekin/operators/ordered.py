@@ -13,9 +13,7 @@ from dosekin.operators.keyed import lookup
 from dosekin.sources.workspace import materialize
 
 
-def running_total(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: str
-) -> DataFrame:
+def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
     """Add ``total_before``, the ``weight`` of the group's earlier rows, and ``group_total``.
 
     Rows must be distinct in ``groups`` and ``order``: aggregate ties into their weight first.

@@ -49,16 +49,12 @@ def derive_asp(prices: DataFrame, markup: float = DEFAULT_MARKUP) -> DataFrame:
     return prices.withColumn("asp", F.rint(F.col("payment_limit") / (1 + markup) * 1000) / 1000)
 
 
-def join_payment_limits(
-    crosswalk: DataFrame, limits: DataFrame, keys: Sequence[str] = QUARTER_KEY
-) -> DataFrame:
+def join_payment_limits(crosswalk: DataFrame, limits: DataFrame, keys: Sequence[str] = QUARTER_KEY) -> DataFrame:
     """Price a cleaned crosswalk. Unpriced rows drop out, and repeated limits multiply rows."""
     return lookup(crosswalk, limits, keys, how="inner")
 
 
-def join_status_indicators(
-    rows: DataFrame, statuses: DataFrame, keys: Sequence[str] = QUARTER_KEY
-) -> DataFrame:
+def join_status_indicators(rows: DataFrame, statuses: DataFrame, keys: Sequence[str] = QUARTER_KEY) -> DataFrame:
     """Add ``status_indicator`` where the code has one. Repeated statuses multiply rows."""
     return rows.join(statuses.select(*keys, F.col("si").alias("status_indicator")), list(keys), "left")
 

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosekin.functions.ndc import normalize_ndc, valid_ndc
+from dosekin.functions.ndc import is_valid_ndc, normalize_ndc
 from dosekin.functions.text import trim_unicode
 from dosekin.operators.directory import PRODUCT_COLUMNS, conform_directory
 from dosekin.operators.keyed import lookup, total
@@ -89,9 +89,7 @@ def check_terminology(relations: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def ndc_source_overlap(
-    packages: DataFrame, ndc_map: DataFrame, catalog: DataFrame, crosswalk: DataFrame
-) -> DataFrame:
+def ndc_source_overlap(packages: DataFrame, ndc_map: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Count the valid package codes by the combination of sources that know them."""
     sources = {
         "in_directory": packages.select(F.col("ndcpackagecode").alias("raw")),
@@ -102,12 +100,12 @@ def ndc_source_overlap(
     tagged = (codes.withColumn("source", F.lit(name)) for name, codes in sources.items())
     return (
         functools.reduce(DataFrame.unionByName, tagged)
-        .select(valid_ndc("raw").alias("ndc"), "source")
-        .dropna(subset="ndc")
+        .withColumn("ndc", normalize_ndc("raw"))
         .groupBy("ndc")
         .agg(*(F.bool_or(F.col("source") == name).alias(name) for name in sources))
         .groupBy(*sources)
-        .agg(F.count("*").alias("n_ndcs"))
+        .agg(F.count_if(is_valid_ndc(F.col("ndc"))).alias("n_ndcs"))
+        .where("n_ndcs > 0")
     )
 
 

@@ -53,9 +53,7 @@ def diff_catalogs(old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
         return catalog.where(F.isnotnull("ndc")).groupBy("ndc").agg(row)
 
     def change(kind: Column, field: str) -> Column:
-        return F.struct(
-            kind.alias("change_type"), old[field].alias("old_value"), new[field].alias("new_value")
-        )
+        return F.struct(kind.alias("change_type"), old[field].alias("old_value"), new[field].alias("new_value"))
 
     old, new = F.col("old"), F.col("new")
     changes = F.array(
@@ -94,9 +92,7 @@ def check_releases(releases: DataFrame) -> DataFrame:
 def release_churn(releases: DataFrame) -> DataFrame:
     """Count the changes that each release made to the one before it."""
     calendar = Calendar.of(releases, "release_date")
-    states = consecutive_states(
-        releases.where(F.isnotnull(CODE)), "ndc", F.struct(CODE, "description"), calendar
-    )
+    states = consecutive_states(releases.where(F.isnotnull(CODE)), "ndc", F.struct(CODE, "description"), calendar)
     old, new = F.get("old", 0), F.get("new", 0)
     redescribed = old.isNotNull() & new.isNotNull() & diff_descriptions(old, new).isNotNull()
     kinds = ("added", "deprecated", "recoded", "kept")
@@ -129,9 +125,7 @@ def class_transitions(releases: DataFrame) -> DataFrame:
     calendar = Calendar.of(releases, "release_date")
     states = consecutive_states(releases.where(F.isnotnull(CODE)), "ndc", F.col(CODE), calendar)
     moves = states.selectExpr("release_date", "get(old, 0) AS old_code", "get(new, 0) AS new_code")
-    flows = materialize(
-        moves.dropna().groupBy(moves.columns).agg(F.count("*").alias("n_packages")), "flows"
-    )
+    flows = materialize(moves.dropna().groupBy(moves.columns).agg(F.count("*").alias("n_packages")), "flows")
     leaving = flows.groupBy("release_date", "old_code").agg(
         (F.count("*") > 1).alias("divides"), F.sum("n_packages").alias("n_leaving")
     )

@@ -170,9 +170,7 @@ def override_candidates(listings: DataFrame, max_ratio: float = 1.05) -> DataFra
     """
     drug = ["substance", "form_class", "unit_text"]
     # Stored first, since Spark would otherwise parse the strengths again for each filter on them.
-    strengths = materialize(
-        listings.dropna(subset="substance").groupBy(*drug, "strength_key").count(), "strengths"
-    )
+    strengths = materialize(listings.dropna(subset="substance").groupBy(*drug, "strength_key").count(), "strengths")
     amounts = (
         strengths.where(~F.col("strength_key").contains(LIST_SEPARATOR))
         .groupBy(*drug, F.col("strength_key").try_cast("double").alias("amount"))

@@ -26,9 +26,7 @@ def jaccard(left: str, right: str) -> Column:
     return shared / (F.array_size(left) + F.array_size(right) - shared)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 
     The work for such a key is the product of its two row counts, which adaptive execution cannot

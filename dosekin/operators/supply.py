@@ -36,9 +36,7 @@ def find_alternatives(packages: DataFrame, n_listed: int = 5) -> DataFrame:
         .groupBy(CODE)
         .agg(F.sort_array(F.collect_list(F.struct("first_ndc", "supplier"))).alias("leaders"))
     )
-    classes = offered.groupBy(CODE).agg(
-        F.sum("n_offered").alias("n_in_class"), F.count("*").alias("n_suppliers")
-    )
+    classes = offered.groupBy(CODE).agg(F.sum("n_offered").alias("n_in_class"), F.count("*").alias("n_suppliers"))
     others = F.filter("leaders", lambda offer: ~offer["supplier"].eqNullSafe(F.col("supplier")))
     return (
         lookup(packages, offered, [CODE, "supplier"])
@@ -114,9 +112,7 @@ def deprecated_replacements(releases: DataFrame) -> DataFrame:
     coded = releases.where(F.isnotnull(CODE)).select("ndc", "release_date", CODE, "supplier")
     gone = first_per_key(coded, ["ndc"], -F.unix_date("release_date")).where(~calendar.is_latest())
     current = coded.where(calendar.is_latest()).distinct()
-    classes = current.groupBy(CODE).agg(
-        F.count("*").alias("n_candidates"), F.min("ndc").alias("any_ndc")
-    )
+    classes = current.groupBy(CODE).agg(F.count("*").alias("n_candidates"), F.min("ndc").alias("any_ndc"))
     return (
         lookup(gone, classes, [CODE])
         .transform(lookup, offers(current), [CODE, "supplier"])

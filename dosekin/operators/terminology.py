@@ -27,9 +27,7 @@ def mapped_concepts(ndc_map: DataFrame) -> DataFrame:
 def first_target(relations: DataFrame, kind: str, source: str, target: str) -> DataFrame:
     """Where each concept's first edge of one kind leads, as columns ``source`` and ``target``."""
     edges = first_per_key(select_relations(relations, kind), ["rxcui1"], "relation_row")
-    return edges.where(F.col("rxcui1").isNotNull()).select(
-        F.col("rxcui1").alias(source), F.col("rxcui2").alias(target)
-    )
+    return edges.where(F.col("rxcui1").isNotNull()).select(F.col("rxcui1").alias(source), F.col("rxcui2").alias(target))
 
 
 def first_name(names: DataFrame, term_type: str, concept: str, name: str) -> DataFrame:

@@ -19,9 +19,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def create_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("dosekin")
     if master is not None:

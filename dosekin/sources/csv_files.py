@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dosekin.functions.csv_text import NULL_MARKERS
+from dosekin.functions.csv_text import NULL_MARKERS, is_whole_record
 
 DIALECT = {
     "header": True,
@@ -18,24 +18,20 @@ DIALECT = {
 }
 
 
-def read_csv_table(
-    spark: SparkSession, location: str, null_markers: Sequence[str] = NULL_MARKERS
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, location: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text.
 
-    Empty fields and ``null_markers`` are null; without markers, a quoted empty field stays empty
-    text. Values may hold line breaks, so files are not split: large exports should come in parts.
+    Empty fields and ``null_markers`` are null; without markers, a quoted empty field stays empty text.
     """
-    first_line = spark.read.text(location, lineSep="\n").first()
+    lines = spark.read.text(location, lineSep="\n")
+    first_line = lines.first()
     header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
     names = next(csv.reader([header]))
-    schema = StructType(
-        [StructField(name or f"_c{index}", StringType()) for index, name in enumerate(names)]
-    )
+    schema = StructType([StructField(name or f"_c{index}", StringType()) for index, name in enumerate(names)])
     rows = spark.read.csv(
         location,
         schema=schema,
-        multiLine=True,
+        multiLine=not _can_be_split(lines),
         # Spark can compare each file's header with the schema only if all columns have names.
         enforceSchema=not all(names),
         # Naming the line ending stops the parser from rewriting line breaks inside values.
@@ -47,6 +43,14 @@ def read_csv_table(
     if not null_markers:
         return rows
     fields = {name: F.col("`" + name.replace("`", "``") + "`") for name in rows.columns}
-    return rows.select(
-        [F.when(~field.isin(*null_markers), field).alias(name) for name, field in fields.items()]
-    )
+    return rows.select([F.when(~field.isin(*null_markers), field).alias(name) for name, field in fields.items()])
+
+
+def _can_be_split(lines: DataFrame) -> bool:
+    """Whether some file is large enough for several tasks, and no value spans lines.
+
+    Otherwise each file is read by one task, since a task that starts in the middle of a file could
+    not tell a record's end from a line break inside a value.
+    """
+    has_large_file = lines.rdd.getNumPartitions() > len(lines.inputFiles())
+    return has_large_file and lines.where(~is_whole_record(F.col("value"))).isEmpty()

@@ -14,9 +14,7 @@ from dosekin.sources.workspace import scratch_location
 _SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 
-def choose_output(
-    spark: SparkSession, output: str | None, name: str, inputs: Iterable[DataFrame] = ()
-) -> str:
+def choose_output(spark: SparkSession, output: str | None, name: str, inputs: Iterable[DataFrame] = ()) -> str:
     """The caller's output location, which may not hold an input, or else a scratch location."""
     if output is None:
         return scratch_location(spark, name)

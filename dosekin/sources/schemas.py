@@ -151,9 +151,7 @@ LIMITS = Table(
     position="limit_row",
 )
 
-STATUSES = Table(
-    "billing_status", {"hcpcs_code": "string", "effective_date": "date", "si": "string"}
-)
+STATUSES = Table("billing_status", {"hcpcs_code": "string", "effective_date": "date", "si": "string"})
 
 DELIVERIES = Table(
     "price_delivery",

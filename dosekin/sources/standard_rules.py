@@ -1,5 +1,6 @@
 """The correction rules for the public FDA directory, for builds that keep none of their own."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.sources.schemas import RULES
@@ -94,4 +95,6 @@ def standard_rules(spark: SparkSession) -> DataFrame:
         *(("unit", name, None, old, float(factor), new) for name, old, factor, new in UNIT_RULES),
         *(("brand", brand, None, None, None, None) for brand in BRAND_RULES),
     ]
-    return spark.createDataFrame([(number, *rule) for number, rule in enumerate(rules, 1)], RULES.ddl)
+    rows = [dict(zip(RULES.columns, (number, *rule))) for number, rule in enumerate(rules, 1)]
+    # Unlike a list, an Arrow table has a size that Spark knows, so joins broadcast it from the start.
+    return spark.createDataFrame(pa.Table.from_pylist(rows), RULES.ddl)

@@ -89,9 +89,7 @@ def is_parquet_folder(spark: SparkSession, location: str) -> bool:
     return path.is_folder() and _file_format(path) == "parquet"
 
 
-def _open(
-    spark: SparkSession, location: str, table: Table, null_markers: Sequence[str]
-) -> DataFrame:
+def _open(spark: SparkSession, location: str, table: Table, null_markers: Sequence[str]) -> DataFrame:
     if table.name == RULES.name and location == STANDARD_RULES:
         return standard_rules(spark)
     if location.startswith(CATALOG_PREFIX):

@@ -60,6 +60,19 @@ def test_positions_follow_the_file_even_when_it_is_split(spark, tmp_path, config
     assert len({edge.relation_row for edge in edges}) == 300
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+@pytest.mark.parametrize("spans_lines", [False, True])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, spans_lines, newline):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    texts = [text for text in AWKWARD_TEXTS if spans_lines or "\n" not in text] * 20
+    with open(tmp_path / "drug_package.csv", "w", newline="", encoding="utf-8-sig") as file:
+        header = ["PRODUCTNDC", "NDCPACKAGECODE", "PACKAGEDESCRIPTION"]
+        csv.writer(file, lineterminator=newline).writerows([header, *([text, "", text] for text in texts)])
+    packages = read_table(spark, str(tmp_path), PACKAGES)
+    assert [row[1:4] for row in sorted(packages.collect())] == [(text, None, text) for text in texts]
+    assert (packages.rdd.getNumPartitions() == 1) == spans_lines
+
+
 def test_tables_are_read_from_orc_views_and_float_ids(spark, tmp_path):
     links = frame(spark, "RXCUI string, NDC string", [("1010.0", "001"), ("nan", "002")])
     links.write.orc(str(tmp_path / "links"))
