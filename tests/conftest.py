@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Xmn600m",
+            "spark.driver.extraJavaOptions": "-Xmn600m -XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
