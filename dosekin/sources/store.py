@@ -63,6 +63,12 @@ class StoredTable:
         rows = self._read(live)
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
+    def obsolete_folders(self) -> list[str]:
+        """What earlier runs left that the table no longer needs. Removing it is up to the table's owner."""
+        needed = {commit.folder for commit in self._live_commits()}
+        written = (name for name in self._root.names() if name.endswith(("-batch", "-snapshot")))
+        return [f"{self._root}/{name}" for name in written if name not in needed]
+
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows`` in, unless a batch of this name has been merged before."""
         if batch in self.batches:

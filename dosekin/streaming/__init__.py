@@ -2,5 +2,5 @@
 
 Each job handles what has landed, in several micro-batches, and then returns its table. Run again
 with the same ``output``, it continues after the last finished batch. No row is ever too late, so
-there are no watermarks, and what must be remembered lies under ``output`` and not in memory.
+there are no watermarks, and what must be remembered is kept under ``output``.
 """

@@ -118,6 +118,7 @@ def test_a_stored_table_ignores_failed_and_repeated_batches_and_spares_earlier_r
     assert reopen().batches == list("abcdefg")
     assert_same_rows(reopen().read(), [(7,)])
     assert from_earlier_runs <= folders() and len(folders() - from_earlier_runs) == 3
+    assert set(map(Path, table.obsolete_folders())) == folders() - {max(folders())}
 
 
 def test_the_command_line_runs_a_job_and_reports_missing_inputs(spark, odd, tmp_path, capsys):
