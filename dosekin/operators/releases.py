@@ -174,7 +174,7 @@ def code_lineage(releases: DataFrame) -> DataFrame:
 def approx_catalog_growth(releases: DataFrame) -> DataFrame:
     """Estimate the distinct packages and classes per release and to date, in one scan.
 
-    Only one mergeable sketch per release and task is shuffled.
+    Only one mergeable sketch per release and task is shuffled, and the window sees one row per release.
     """
     counted = {"packages": "ndc", "classes": CODE}
     sketches = releases.groupBy("release_date").agg(

@@ -44,38 +44,64 @@ def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = N
 
 
 def concept_candidates(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each listing's candidate concepts, their support, and the one that is chosen."""
+    """Show each listing's candidate concepts, their support, and the one that is chosen.
+
+    One row per listing and concept that the terminology maps to it. ``support`` is how many listings of
+    the same form class and strength have that concept as a candidate; a listing without a usable
+    strength lends and gets none. The best supported is ``chosen``, and the lower id breaks ties.
+    """
     *directory, ndc_map = read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP)
     return concepts.concept_candidates(strengths.profile_listings(*directory), ndc_map)
 
 
 def resolve_concepts(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how peer consensus fills in or repairs each listing's concept, and its bucket."""
+    """Show how peer consensus fills in or repairs each listing's concept, and its bucket.
+
+    One row per listing: its own ``rxcui``, what its brand peers and then its substance peers agree on,
+    and the concept that is finally used. ``concept_bucket``, that id without its last digit, is the
+    drug's part of the class key.
+    """
     linked = catalog.linked_listings(*read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP))
     resolved = concepts.resolve_concepts(linked)
     return resolved.select("ndc", "rxcui", "brand_rxcui", "substance_rxcui", "resolved_rxcui", "concept_bucket")
 
 
 def enrich_packages(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each listing its published dosage form, route and terminology description."""
+    """Give each listing its published dosage form, route and terminology description.
+
+    One row per listing. A concept that was only filled in by consensus is good enough for a code but
+    not for a name, so these columns come from the listing's own concept, or else from the directory.
+    """
     enriched = catalog.enriched_listings(read_catalog_inputs(spark, source))
     return enriched.select("ndc", "dosage_form", "dosage_route", "terminology_description")
 
 
 def assign_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each listing the key of its equivalence class and the short code derived from it."""
+    """Give each listing the key of its equivalence class and the short code derived from it.
+
+    One row per listing; key and code are null without a usable strength. Codes have 35 bits, so group
+    by the key where two classes must never be confused.
+    """
     coded = catalog.assign_codes(catalog.keyed_listings(read_catalog_inputs(spark, source)))
     return coded.select("ndc", "equivalence_key", "equivalence_code")
 
 
 def synthesize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
-    """Compose a description for each codable listing that the terminology does not describe."""
+    """Compose a description for each codable listing that the terminology does not describe.
+
+    The text names each ingredient with its amount per container, then the dosage form and any brand. It
+    is shown as composed, before the house style is applied.
+    """
     enriched = catalog.enriched_listings(read_catalog_inputs(spark, source), "generic_name", "unit_text")
     return catalog.synthesize_descriptions(enriched)
 
 
 def standardize_attributes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each listing's strength, measure, substance and control schedule as published."""
+    """Show each listing's strength, measure, substance and control schedule as published.
+
+    One row per listing. ``strength`` and ``measure`` are parallel lists per container, such as ``325;
+    0.5`` and ``mg; mg/mL``. Schedules CII to CVI become digits.
+    """
     packages, products, rules = read_tables(spark, source, PACKAGES, PRODUCTS, RULES)
     listings = strengths.strength_signature(conform_directory(packages, products), rules)
     published = catalog.standardize_attributes(listings)
@@ -83,7 +109,11 @@ def standardize_attributes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def directory_only_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Form equivalence classes without a terminology, and count their packages and suppliers."""
+    """Form equivalence classes without a terminology, and count their packages and suppliers.
+
+    One row per class. The substance text takes the place of the concept and the form class that of the
+    route, so two spellings of one substance make two classes.
+    """
     packages, products, rules = read_tables(spark, source, PACKAGES, PRODUCTS, RULES)
     return catalog.directory_only_classes(strengths.profile_listings(packages, products, rules), rules)
 

@@ -36,63 +36,108 @@ def load_directory(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def normalize_ndc(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what each spelling of a package code in the directory or terminology conforms to."""
+    """Show what each spelling of a package code in the directory or terminology conforms to.
+
+    One row per ``origin`` and spelling, with its number of rows. Spellings that are not valid
+    afterwards are the ones that will fail to join.
+    """
     return directory.ndc_spellings(*read_tables(spark, source, PACKAGES, NDC_MAP))
 
 
 def conform_directory(spark: SparkSession, source: Source) -> DataFrame:
-    """Join packages to products and keep the first listing of each package code."""
+    """Join packages to products and keep the first listing of each package code.
+
+    First means the lowest package row that has a product, with that product's lowest row. A missing
+    strength reads as ``1`` and a missing unit as ``mL/mL``. ``directory_rejects`` accounts for the
+    rest.
+    """
     return directory.conform_directory(*read_tables(spark, source, PACKAGES, PRODUCTS))
 
 
 def extract_fill(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each package row's innermost container and how much it holds."""
+    """Find each package row's innermost container and how much it holds.
+
+    Only g, h, L, mg and mL are fills. Any other innermost item, such as a tablet, is itself the
+    container. Text that cannot be read gives nulls.
+    """
     packages = directory.clean_packages(read_table(spark, source, PACKAGES))
     return directory.extract_fill(packages).select("package_row", "fill.*")
 
 
 def package_levels(spark: SparkSession, source: Source) -> DataFrame:
-    """Unfold packaging text into one row per level, outermost first."""
+    """Unfold packaging text into one row per level, outermost first.
+
+    A level reads ``quantity`` of ``item`` in ``per_count`` of ``container``. Sections that do not read
+    so are left out, and ``level_no`` has no gaps.
+    """
     return directory.package_levels(read_table(spark, source, PACKAGES))
 
 
 def count_package_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the vials, tablets or other units in each package row."""
+    """Count the vials, tablets or other units in each package row.
+
+    Quantities are multiplied for as long as each level lies inside the one before and counts whole
+    things; a patch's hours count too. Unreadable text gives 1, and missing text null.
+    """
     packages = directory.clean_packages(read_table(spark, source, PACKAGES))
     return directory.count_package_units(packages).select("package_row", "package_count")
 
 
 def classify_form(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce each listing's form, route and container to a coarse form class."""
+    """Reduce each listing's form, route and container to a coarse form class.
+
+    One row per listing. Suppliers file the same product under different forms, so concept votes compare
+    listings by ``form_class``, such as ``INJECTABLE`` or ``INHALANT``.
+    """
     classified = directory.classify_form(directory.extract_fill(conform_directory(spark, source)))
     return classified.select("ndc", "container", "simple_form", "simple_route", "form_class")
 
 
 def ingredient_strengths(spark: SparkSession, source: Source) -> DataFrame:
-    """Unfold each product row's strength and unit lists into one parsed row per ingredient."""
+    """Unfold each product row's strength and unit lists into one parsed row per ingredient.
+
+    ``.5`` with ``g/10mL`` gives the value 0.5, the numerator unit g and the denominator 10 mL. A
+    strength that is not a number is null.
+    """
     return strengths.ingredient_strengths(read_table(spark, source, PRODUCTS))
 
 
 def convert_strength_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply the correction rules to each ingredient and find its factor to a common unit."""
+    """Apply the correction rules to each ingredient and find its factor to a common unit.
+
+    One row per product row and ingredient. A rule must name the product's whole substance text, and the
+    lowest id wins. Masses go to mg; other units change only where a rule says how.
+    """
     return strengths.convert_strength_units(*read_tables(spark, source, PRODUCTS, RULES))
 
 
 def amount_per_container(spark: SparkSession, source: Source) -> DataFrame:
-    """Work out how much of each ingredient one container of each listing holds."""
+    """Work out how much of each ingredient one container of each listing holds.
+
+    One row per listing and ingredient. It is ``scaled`` if the container's fill is in the unit that the
+    strength is stated per; otherwise the amount stays a concentration, as ``amount_unit`` shows.
+    """
     rules = read_table(spark, source, RULES)
     return strengths.amount_per_container(conform_directory(spark, source), rules)
 
 
 def strength_signature(spark: SparkSession, source: Source) -> DataFrame:
-    """Print each listing's amounts so that near-equal strengths get the same text."""
+    """Print each listing's amounts so that near-equal strengths get the same text.
+
+    ``strength_key`` lists the amounts to two places, with a final 9 raised, and goes into the class
+    key. ``unit_text`` lists their units. Both are null if the packaging or any amount is unknown.
+    """
     rules = read_table(spark, source, RULES)
     signed = strengths.strength_signature(conform_directory(spark, source), rules)
     return signed.select("ndc", "strength_key", "unit_text")
 
 
 def directory_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Quarantine the package rows that the catalog drops or cannot code, and say why."""
+    """Quarantine the package rows that the catalog drops or cannot code, and say why.
+
+    ``reason`` is ``bad_ndc``, ``no_product``, ``duplicate`` (of ``kept_row``), ``no_packaging`` or
+    ``bad_strength``. The table at ``output`` also has the source columns, so that rows can be repaired.
+    """
     inputs = read_tables(spark, source, PACKAGES, PRODUCTS, RULES)
     output = choose_output(spark, output, "directory_quarantine", inputs)
     quarantine = write_table(quality.directory_rejects(*inputs), output)
@@ -100,16 +145,28 @@ def directory_rejects(spark: SparkSession, source: Source, output: str | None =
 
 
 def product_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find product codes whose rows disagree, which keeping the first row would hide."""
+    """Find product codes whose rows disagree, which keeping the first row would hide.
+
+    One row per such code, with its numbers of rows and of distinct versions, the row that the catalog
+    keeps, and the columns in which the versions differ.
+    """
     return quality.product_conflicts(read_table(spark, source, PRODUCTS))
 
 
 def ndc_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Count package codes by which of directory, terminology, catalog and crosswalk know them."""
+    """Count package codes by which of directory, terminology, catalog and crosswalk know them.
+
+    One row per combination of sources. Codes are conformed first, invalid ones are left out, and the
+    catalog is the latest release.
+    """
     packages, ndc_map, releases, crosswalk = read_tables(spark, source, PACKAGES, NDC_MAP, RELEASES, CROSSWALK)
     return quality.ndc_source_overlap(packages, ndc_map, on_latest_day(releases, "release_date"), crosswalk)
 
 
 def frequent_packaging(spark: SparkSession, source: Source) -> DataFrame:
-    """List the shapes of packaging text that make up at least 0.5% of the rows."""
+    """List the shapes of packaging text that make up at least 0.5% of the rows.
+
+    A shape is the text without its bracketed codes and with ``#`` for each number. These are the texts
+    that the parsing rules must get right. ``est_rows`` is an exact count.
+    """
     return quality.frequent_packaging(read_table(spark, source, PACKAGES))

@@ -18,35 +18,59 @@ logger = logging.getLogger(__name__)
 
 
 def similar_suppliers(spark: SparkSession, source: Source, threshold: float = 0.7) -> DataFrame:
-    """Find supplier names that are probably spellings of one company."""
+    """Find supplier names that are probably spellings of one company.
+
+    One row per pair of names whose letters and digits share at least ``threshold`` of their trigrams.
+    Such pairs inflate every count of suppliers.
+    """
     return matching.similar_suppliers(read_table(spark, source, PRODUCTS), threshold)
 
 
 def lookalike_classes(spark: SparkSession, source: Source, threshold: float = 0.9) -> DataFrame:
-    """Find current classes that read almost alike: missed equivalents, or hazards of a mix-up."""
+    """Find current classes that read almost alike: missed equivalents, or hazards of a mix-up.
+
+    One row per pair of codes with descriptions that share at least ``threshold`` of their trigrams,
+    with the highest such share.
+    """
     return matching.lookalike_classes(on_latest_day(read_table(spark, source, RELEASES), "release_date"), threshold)
 
 
 def suggest_concepts(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest a generic concept, by name, for each product that the terminology does not map."""
+    """Suggest a generic concept, by name, for each product that the terminology does not map.
+
+    One row per product with a candidate: the generic name that shares the largest part of its words
+    with the product, among those that name its whole substance.
+    """
     packages, products, ndc_map, names = read_tables(spark, source, PACKAGES, PRODUCTS, NDC_MAP, CONCEPT_NAMES)
     return matching.suggest_concepts(conform_directory(packages, products), ndc_map, names)
 
 
 def match_biologics(spark: SparkSession, source: Source) -> DataFrame:
-    """Give biologics that differ only in maker suffix, salt or concept a shared code."""
+    """Give biologics that differ only in maker suffix, salt or concept a shared code.
+
+    One row per coded biologic package, with its catalog code and the wider ``biologic_code``, the
+    number of classes merged into that, and the ``evidence`` that it is a biologic.
+    """
     listings = catalog.keyed_listings(read_catalog_inputs(spark, source), "unit_text", "application_number")
     return biologics.match_biologics(listings)
 
 
 def learn_correction_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """Propose new strength, denominator and fill rules in the manner of the hand-kept ones."""
+    """Propose new strength, denominator and fill rules in the manner of the hand-kept ones.
+
+    One row per proposal, with the columns of a rule, the numbers of packages at both values, the
+    concepts that they share and a ``confidence`` by which to order the review. Nothing is applied.
+    """
     packages, products, rules, ndc_map = read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP)
     return corrections.learn_correction_rules(conform_directory(packages, products), rules, ndc_map)
 
 
 def learn_dose_forms(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn the terminology's dose form from directory fields, and predict it where it is missing."""
+    """Learn the terminology's dose form from directory fields, and predict it where it is missing.
+
+    One row per listing outside the training set: those without a ``label``, and those of every fifth
+    product, on which the accuracy is measured.
+    """
     inputs = read_catalog_inputs(spark, source)
     listings = catalog.linked_listings(
         inputs.packages, inputs.products, inputs.rules, inputs.ndc_map, "product_row", "form", "route", "unit"
@@ -56,13 +80,21 @@ def learn_dose_forms(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def learn_provisional_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn from coded packages to give newly listed ones a provisional code from their text."""
+    """Learn from coded packages to give newly listed ones a provisional code from their text.
+
+    One row per package that is new in the latest release, with the published code beside the
+    prediction. The prediction is null where no older package resembles it.
+    """
     predicted = predictions.learn_provisional_codes(read_table(spark, source, RELEASES))
     return _report_accuracy(predicted, "predicted_code", "actual_code", scored=F.col("scored")).drop("scored")
 
 
 def forecast_payment_limits(spark: SparkSession, source: Source) -> DataFrame:
-    """Forecast each code's limit for the latest quarter from earlier ones, beside the actual limit."""
+    """Forecast each code's limit for the latest quarter from earlier ones, beside the actual limit.
+
+    One row per code with an earlier positive limit. The latest quarter is never learned from, so the
+    logged error is a fair estimate for the next one.
+    """
 
     def median_error(guess: str) -> Column:
         return F.percentile_approx(F.abs(F.log(guess) - F.log("actual_limit")), 0.5).alias(guess)

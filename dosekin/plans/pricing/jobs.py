@@ -26,7 +26,12 @@ logger = logging.getLogger(__name__)
 def merge_pricing(
     spark: SparkSession, source: Source, output: str | None = None, markup: float = DEFAULT_MARKUP
 ) -> DataFrame:
-    """Merge the loaded pricing tables of all quarters into package prices, written as CSV."""
+    """Merge the loaded pricing tables of all quarters into package prices, written as CSV.
+
+    One row per crosswalk row, limit and status of the same code and quarter. Unpriced rows drop out and
+    repeats multiply, as ``pricing_join_audit`` explains. ``asp`` is the limit without ``markup``.
+    Malformed NDCs are kept, with a warning.
+    """
     inputs = read_tables(spark, source, CROSSWALK, LIMITS, STATUSES)
     output = choose_output(spark, output, "prices", inputs)
     return _publish_prices(pricing.merge_pricing(*inputs, markup), output)
@@ -67,33 +72,56 @@ def merge_pricing_reports(
 
 
 def read_crosswalk_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Read every well-formed raw crosswalk past its preamble into clean, typed rows."""
+    """Read every well-formed raw crosswalk past its preamble into clean, typed rows.
+
+    One row per delivery and record after the header, footnotes and repeats included. Cells that should
+    be numbers and are not become null.
+    """
     records = reports.read_report(read_table(spark, source, DELIVERIES), reports.CROSSWALK)
     return pricing.clean_crosswalk(records).select("delivery_id", "record_no", *pricing.CROSSWALK_COLUMNS)
 
 
 def check_price_reports(spark: SparkSession, source: Source) -> DataFrame:
-    """Check that each delivered report is present and has its headings where they belong."""
+    """Check that each delivered report is present and has its headings where they belong.
+
+    One row per delivery and report. ``outcome`` is ``ok``, ``absent`` or ``bad_header``, beside the
+    number of missing headings and, if there are none, of data records.
+    """
     return reports.check_reports(read_table(spark, source, DELIVERIES))
 
 
 def find_malformed_ndcs(spark: SparkSession, source: Source) -> DataFrame:
-    """List the priced package codes that are not 5-4-2, except under billing codes that start with Q."""
+    """List the priced package codes that are not 5-4-2, except under billing codes that start with Q.
+
+    One row per quarter, billing code and NDC, missing ones included, with the number of prices that
+    carry it.
+    """
     return pricing.find_malformed_ndcs(_merged_prices(spark, source))
 
 
 def malformed_ndc_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each quarter's malformed package codes and give ten examples."""
+    """Count each quarter's malformed package codes and give ten examples.
+
+    This is the price merge's warning as a table, for dashboards and alerts.
+    """
     return pricing.malformed_ndc_summary(_merged_prices(spark, source))
 
 
 def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distribution of average sales prices per quarter and payment status."""
+    """Estimate the distribution of average sales prices per quarter and payment status.
+
+    Gives the median and the 90th and 99th percentile. Each is a real price whose rank is off by at most
+    0.01% of the group.
+    """
     return pricing.approx_price_quantiles(_merged_prices(spark, source))
 
 
 def pricing_join_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain which billing codes the price merge drops or multiplies."""
+    """Explain which billing codes the price merge drops or multiplies.
+
+    One row per quarter and crosswalk code. ``finding`` is ``unpriced``, ``padded_key`` if only stray
+    white space keeps a limit from matching, ``multiplied`` by repeated limits or statuses, or ``ok``.
+    """
     return pricing.pricing_join_audit(*read_tables(spark, source, CROSSWALK, LIMITS, STATUSES))
 
 
@@ -118,24 +146,40 @@ def upsert_payment_limits(
 
 
 def price_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how each code's limit moved between its priced quarters, and rank the rises."""
+    """Show how each code's limit moved between its priced quarters, and rank the rises.
+
+    Uses the limits after all revisions, passing over those that are missing or not positive. Rank 1 is
+    the quarter's largest ``change_ratio``, and equal ratios share a rank.
+    """
     return limits.price_changes(read_table(spark, source, LIMITS))
 
 
 def price_periods(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the validity periods from which a code's limit on any day can be looked up."""
+    """Write the validity periods from which a code's limit on any day can be looked up.
+
+    One row per code and run of consecutive quarters with one limit after revisions. Both dates are
+    included, and the end is null while the limit is in force.
+    """
     postings = read_table(spark, source, LIMITS)
     output = choose_output(spark, output, "price_periods", [postings])
     return write_table(limits.price_periods(postings), output)
 
 
 def package_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn limits per billing unit into one comparable price per package and quarter."""
+    """Turn limits per billing unit into one comparable price per package and quarter.
+
+    ``package_price`` is the limit times the package's billing units, and ``unit_price`` divides it by
+    the package's content. Under several billing codes, the lowest unit price counts.
+    """
     return billing.package_prices(*read_tables(spark, source, CROSSWALK, LIMITS))
 
 
 def cheapest_alternative(spark: SparkSession, source: Source) -> DataFrame:
-    """For every currently priced package, find the cheapest interchangeable one and the saving."""
+    """For every currently priced package, find the cheapest interchangeable one and the saving.
+
+    Uses the latest quarter and the latest release. ``price_ratio`` is the cheapest unit price in the
+    class over the package's own, so 0.8 means a saving of a fifth.
+    """
     crosswalk, postings, releases = read_tables(spark, source, CROSSWALK, LIMITS, RELEASES)
     this_quarter = Calendar.of(crosswalk, "effective_date").is_latest()
     prices = billing.package_prices(crosswalk.where(this_quarter), postings.where(this_quarter))
@@ -143,26 +187,42 @@ def cheapest_alternative(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def class_prices_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each class's price range per quarter, by the catalog release in force at the time."""
+    """Track each class's price range per quarter, by the catalog release in force at the time.
+
+    One row per quarter and class, with the lowest, exact median and highest unit price. Packages that
+    had no code in that release share a row with a null code.
+    """
     crosswalk, postings, releases = read_tables(spark, source, CROSSWALK, LIMITS, RELEASES)
     return billing.class_prices_as_of(billing.package_prices(crosswalk, postings), releases)
 
 
 def infer_billing_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest a billing code for packages that the latest crosswalk lacks, from their class."""
+    """Suggest a billing code for packages that the latest crosswalk lacks, from their class.
+
+    The suggestion is the code under which most packages of the class are billed. ``confidence`` is
+    their part of the class's packages that are billed at all.
+    """
     crosswalk, releases = read_tables(spark, source, CROSSWALK, RELEASES)
     return billing.infer_billing_codes(on_latest_day(crosswalk, "effective_date"), current_packages(releases))
 
 
 def package_size_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find packages whose size in the latest crosswalk contradicts the directory, and so their unit price."""
+    """Find packages whose size in the latest crosswalk contradicts the directory, and so their unit price.
+
+    One row per package, billing code and stated size that is more than 1% off, with the packaging text.
+    Either source may be the one at fault.
+    """
     crosswalk, packages, products = read_tables(spark, source, CROSSWALK, PACKAGES, PRODUCTS)
     listings = conform_directory(packages, products)
     return billing.package_size_conflicts(on_latest_day(crosswalk, "effective_date"), listings)
 
 
 def crosswalk_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the packages that entered, left or changed billing codes from quarter to quarter."""
+    """Report the packages that entered, left or changed billing codes from quarter to quarter.
+
+    One row per quarter and package that is ``added``, ``removed`` or ``reassigned``, with its billing
+    codes before and after.
+    """
     return billing.crosswalk_changes(read_table(spark, source, CROSSWALK))
 
 

@@ -29,48 +29,78 @@ def diff_catalogs(
 
 
 def diff_releases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Report the packages that the latest release added, deprecated, recoded or redescribed."""
+    """Report the packages that the latest release added, deprecated, recoded or redescribed.
+
+    A package has up to two rows, one for its code and one for its description, each with the old and
+    the new value. The report is also written to ``output`` as CSV.
+    """
     published = read_table(spark, source, RELEASES)
     calendar = Calendar.of(published, "release_date")
     return _report_changes(published.where(calendar.is_latest(back=1)), published.where(calendar.is_latest()), output)
 
 
 def check_releases(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each release's repeated rows, malformed codes and missing values."""
+    """Count each release's repeated rows, malformed codes and missing values.
+
+    One row per release. ``n_rows`` includes repeats; all other counts take a package once.
+    """
     return releases.check_releases(read_table(spark, source, RELEASES))
 
 
 def release_churn(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how stable the codes are from each release to the next."""
+    """Measure how stable the codes are from each release to the next.
+
+    One row per release after the first. ``stability`` is the part of the packages coded in both
+    releases that kept their code.
+    """
     return releases.release_churn(read_table(spark, source, RELEASES))
 
 
 def code_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the validity periods from which a package's code on any date can be looked up."""
+    """Write the validity periods from which a package's code on any date can be looked up.
+
+    One row per package and run of consecutive releases with one code, from ``valid_from`` until just
+    before ``valid_to``. A release without the package or its code ends a run.
+    """
     published = read_table(spark, source, RELEASES)
     output = choose_output(spark, output, "code_history", [published])
     return write_table(releases.code_history(published), output)
 
 
 def class_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell users who store class codes which classes each release renamed, split or merged."""
+    """Tell users who store class codes which classes each release renamed, split or merged.
+
+    One row per release, old code and different new code. A flow that is both a split and a merge is
+    ``moved``. ``old_share`` is its part of the old class's surviving packages.
+    """
     return releases.class_transitions(read_table(spark, source, RELEASES))
 
 
 def sequential_codes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write a registry of gapless, stable class numbers for systems that cannot store letters."""
+    """Write a registry of gapless, stable class numbers for systems that cannot store letters.
+
+    Codes are numbered by the release that first had them, then alphabetically. Retired codes keep their
+    number, and a new release only adds to the end.
+    """
     published = read_table(spark, source, RELEASES)
     output = choose_output(spark, output, "code_registry", [published])
     return write_table(releases.sequential_codes(published), output)
 
 
 def code_lineage(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the class codes that recoded packages link across releases."""
+    """Group the class codes that recoded packages link across releases.
+
+    One row per code ever published. Its lineage is named by its smallest code, and comes with the
+    numbers of codes and of packages that belong to it.
+    """
     return releases.code_lineage(read_table(spark, source, RELEASES))
 
 
 def approx_catalog_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many packages and classes each release holds, and all releases up to it."""
+    """Estimate how many packages and classes each release holds, and all releases up to it.
+
+    One row per release. ``n_rows`` is exact; the estimates are usually within 2%.
+    """
     return releases.approx_catalog_growth(read_table(spark, source, RELEASES))
 
 

@@ -15,17 +15,29 @@ from dosekin.sources.workspace import materialize
 
 
 def concept_code_spread(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the concepts whose packages are not all interchangeable."""
+    """Find the concepts whose packages are not all interchangeable.
+
+    One row per concept whose own listings fall into several classes, with how many strengths and dosage
+    forms they have, and the largest class and its share.
+    """
     return review.concept_code_spread(keyed_listings(read_catalog_inputs(spark, source)))
 
 
 def concept_match_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure, per route, how well concepts alone would pair interchangeable packages."""
+    """Measure, per route, how well concepts alone would pair interchangeable packages.
+
+    Of the pairs of listings that share a class, ``coverage`` is the part that also share a concept. Of
+    those that share a concept, ``correct_share`` is the part that also share a class.
+    """
     return review.concept_match_rate(keyed_listings(read_catalog_inputs(spark, source)))
 
 
 def code_collisions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Count the classes that share a code at each length, and write those that do at full length."""
+    """Count the classes that share a code at each length, and write those that do at full length.
+
+    One row per code length from 3 to 7. The shorter lengths show how much room is left before published
+    codes begin to collide.
+    """
     inputs = read_catalog_inputs(spark, source)
     output = choose_output(spark, output, "colliding_keys", inputs)
     classes = materialize(review.class_sizes(keyed_listings(inputs)), "classes")
@@ -34,28 +46,48 @@ def code_collisions(spark: SparkSession, source: Source, output: str | None = No
 
 
 def class_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag the classes that may hold different products."""
+    """Flag the classes that may hold different products.
+
+    The key holds neither substance, units nor control schedule, and tiny amounts round to zero. One row
+    per class whose members differ in one of these, or that has such an amount.
+    """
     inputs = read_catalog_inputs(spark, source)
     return review.class_conflicts(keyed_listings(inputs, "unit_text", "dea_schedule"))
 
 
 def class_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how far a fresh build pairs packages as the latest release does, whatever the codes."""
+    """Measure how far a fresh build pairs packages as the latest release does, whatever the codes.
+
+    One row per route, over the packages coded in both. ``kept_share`` is the part of the published
+    pairs that the build keeps together, and ``confirmed_share`` the part of the built pairs that were
+    published.
+    """
     inputs, releases = read_catalog_inputs(spark, source), read_table(spark, source, RELEASES)
     return review.class_agreement(keyed_listings(inputs), current_packages(releases))
 
 
 def rule_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the listings that each hand-kept rule affects, so that dead rules can be retired."""
+    """Count the listings that each hand-kept rule affects, so that dead rules can be retired.
+
+    One row per rule. A rule that always loses to one with a lower id counts as unused.
+    """
     packages, products, rules = read_tables(spark, source, PACKAGES, PRODUCTS, RULES)
     return review.rule_usage(conform_directory(packages, products), rules)
 
 
 def override_candidates(spark: SparkSession, source: Source) -> DataFrame:
-    """Find amounts of one drug within 5% of each other, which may split a class needlessly."""
+    """Find amounts of one drug within 5% of each other, which may split a class needlessly.
+
+    One row per two neighbouring amounts of a single-ingredient drug with one form class and unit.
+    ``suggested_amount`` is the one that more listings have.
+    """
     return review.override_candidates(profile_listings(*read_tables(spark, source, PACKAGES, PRODUCTS, RULES)))
 
 
 def review_sample(spark: SparkSession, source: Source, per_route: int = 50) -> DataFrame:
-    """Draw a repeatable sample of matched pairs from which pharmacists can estimate accuracy."""
+    """Draw a repeatable sample of matched pairs from which pharmacists can estimate accuracy.
+
+    Up to ``per_route`` listings per route, each with a partner from its class. ``weight`` is the number
+    of matched listings for which the pair stands.
+    """
     return review.review_sample(keyed_listings(read_catalog_inputs(spark, source)), per_route)

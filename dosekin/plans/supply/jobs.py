@@ -10,34 +10,57 @@ from dosekin.sources.tables import Source, read_table, read_tables
 
 
 def find_alternatives(spark: SparkSession, source: Source) -> DataFrame:
-    """For every package, count and name interchangeable packages from other suppliers."""
+    """For every package, count and name interchangeable packages from other suppliers.
+
+    ``alternatives`` names one package from each of up to five other suppliers; the counts cover all of
+    them. A package of unknown supplier is never offered as an alternative.
+    """
     return supply.find_alternatives(current_packages(read_table(spark, source, RELEASES), "supplier"))
 
 
 def class_suppliers(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many suppliers offer each class and how concentrated its supply is."""
+    """Show how many suppliers offer each class and how concentrated its supply is.
+
+    One row per class. ``concentration`` is the Herfindahl index of the suppliers' shares of its
+    packages: 1 for a single source, and near 0 for many equal ones.
+    """
     return supply.class_suppliers(current_packages(read_table(spark, source, RELEASES), "supplier"))
 
 
 def supplier_exit_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what would lose all supply, or all competition, if a supplier stopped shipping."""
+    """Show what would lose all supply, or all competition, if a supplier stopped shipping.
+
+    One row per supplier, with the classes that it alone offers, its packages in them, and the classes
+    that it shares with just one other.
+    """
     return supply.supplier_exit_impact(current_packages(read_table(spark, source, RELEASES), "supplier"))
 
 
 def ingredient_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the current packages, classes and suppliers that a recall of each ingredient could touch."""
+    """Count the current packages, classes and suppliers that a recall of each ingredient could touch.
+
+    One row per ingredient that the terminology traces some package of the latest release to.
+    """
     releases, ndc_map, *terminology = read_tables(spark, source, RELEASES, NDC_MAP, CONCEPT_RELATIONS, CONCEPT_NAMES)
     ingredients = concept_ingredients(ndc_map, *terminology)
     return supply.ingredient_exposure(current_packages(releases, "supplier"), ndc_map, ingredients)
 
 
 def deprecated_replacements(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest a current substitute for every package that has left the catalog."""
+    """Suggest a current substitute for every package that has left the catalog.
+
+    Candidates are the current packages with the package's last code, and one from the same supplier is
+    preferred. ``replacement_ndc`` is null if the class has gone as well.
+    """
     return supply.deprecated_replacements(read_table(spark, source, RELEASES))
 
 
 def class_market_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """Find when each class is on the market, which reveals gaps and coming ends of supply."""
+    """Find when each class is on the market, which reveals gaps and coming ends of supply.
+
+    One row per class and unbroken run of days, both ends included; ``period_end`` is null if no end is
+    announced. Samples and spans without a sound start do not count.
+    """
     dated_packages = PACKAGES.requiring("startmarketingdate", "endmarketingdate", "sample_package")
     releases, packages = read_tables(spark, source, RELEASES, dated_packages)
     return supply.class_market_periods(current_packages(releases), packages)

@@ -9,47 +9,82 @@ from dosekin.sources.tables import Source, read_table, read_tables
 
 
 def concept_dose_forms(spark: SparkSession, source: Source) -> DataFrame:
-    """Look up each concept's dose form and dose form group."""
+    """Look up each concept's dose form and dose form group.
+
+    One row per concept that has a dose form edge, with the ids and names of the form and of its first
+    parent. Whatever the terminology lacks is null.
+    """
     return terminology.concept_dose_forms(*read_tables(spark, source, CONCEPT_RELATIONS, CONCEPT_NAMES))
 
 
 def concept_descriptions(spark: SparkSession, source: Source) -> DataFrame:
-    """Choose each mapped concept's display name: trade, else branded, else generic."""
+    """Choose each mapped concept's display name: trade, else branded, else generic.
+
+    ``origin`` says which it was. A generic concept that has a trade name is shown under that name.
+    """
     ndc_map, relations, names = read_tables(spark, source, NDC_MAP, CONCEPT_RELATIONS, CONCEPT_NAMES)
     return terminology.lookup_description(terminology.mapped_concepts(ndc_map), relations, names)
 
 
 def standardize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
-    """Rewrite every branded and generic drug name in the catalog's house style."""
+    """Rewrite every branded and generic drug name in the catalog's house style.
+
+    The style abbreviates hydrochloride, recases units, puts a leading size or duration behind the
+    strength and separates ingredients with semicolons.
+    """
     drugs = terminology.select_concepts(read_table(spark, source, CONCEPT_NAMES), "SBD", "SCD")
     return drugs.select("rxaui", "rxcui", standardize_description("str").alias("description"))
 
 
 def check_terminology(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the repeated, incomplete, ambiguous and nameless edges that a build would follow."""
+    """Count the repeated, incomplete, ambiguous and nameless edges that a build would follow.
+
+    One row per kind of edge. ``n_ambiguous`` concepts have several targets, of which the build takes
+    the first; ``n_unnamed`` edges lead to a concept without any name.
+    """
     return quality.check_terminology(*read_tables(spark, source, CONCEPT_RELATIONS, CONCEPT_NAMES))
 
 
 def concept_ancestors(spark: SparkSession, source: Source) -> DataFrame:
-    """List all broader concepts of each concept, for rolling packages up to groups and classes."""
+    """List all broader concepts of each concept, for rolling packages up to groups and classes.
+
+    One row per concept and ancestor, with the number of edges between them. Concepts in a cycle are
+    ancestors of each other, but never of themselves.
+    """
     return hierarchy.concept_ancestors(read_table(spark, source, CONCEPT_RELATIONS))
 
 
 def concept_ingredients(spark: SparkSession, source: Source) -> DataFrame:
-    """Trace each mapped concept to its active ingredients, so that a recall finds its products."""
+    """Trace each mapped concept to its active ingredients, so that a recall finds its products.
+
+    One row per concept and ingredient, reached through generic names, components and reformulations,
+    with the number of edges on the shortest way.
+    """
     return hierarchy.concept_ingredients(*read_tables(spark, source, NDC_MAP, CONCEPT_RELATIONS, CONCEPT_NAMES))
 
 
 def current_concepts(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each reformulated concept to the one in use today, and flag chains that loop."""
+    """Follow each reformulated concept to the one in use today, and flag chains that loop.
+
+    One row per concept that has a successor. Where the chain never ends, ``in_cycle`` is set and there
+    is no current concept.
+    """
     return hierarchy.current_concepts(read_table(spark, source, CONCEPT_RELATIONS))
 
 
 def stale_mappings(spark: SparkSession, source: Source) -> DataFrame:
-    """List the package codes that are still mapped to a reformulated concept, with its replacement."""
+    """List the package codes that are still mapped to a reformulated concept, with its replacement.
+
+    One row per such link. If the replacement is ``already_linked``, the stale link can simply be
+    dropped. A chain of reformulations that loops has no replacement.
+    """
     return hierarchy.stale_mappings(*read_tables(spark, source, NDC_MAP, CONCEPT_RELATIONS))
 
 
 def ambiguous_concept_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the concepts that compete for the same packages."""
+    """Group the concepts that compete for the same packages.
+
+    One row per mapped concept. Its group is named by its lowest id and holds all concepts that shared
+    package codes lead to. Large groups show where votes decide most.
+    """
     return hierarchy.ambiguous_concept_groups(read_table(spark, source, NDC_MAP))
