@@ -1,7 +1,12 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that start with an underscore or a point.
+DATA_FILES = "[^_.]*"
+
 
 class SharedPath:
     """A location on a Hadoop file system. It handles names and markers, never table data."""
@@ -30,7 +35,8 @@ class SharedPath:
 
     def count(self, pattern: str = "*") -> int:
         """How many entries of this folder match a glob pattern."""
-        return len(self._file_system.globStatus((self / pattern)._path) or ())
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
+        return len(self._file_system.globStatus(SharedPath(self._spark, f"{folder}/{pattern}")._path) or ())
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

@@ -18,7 +18,7 @@ from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.functions.numbers import parse_id
 from dosekin.sources.csv_files import read_csv_table
-from dosekin.sources.files import SharedPath
+from dosekin.sources.files import DATA_FILES, SharedPath
 from dosekin.sources.rxnorm import RRF_FILES, read_rrf
 from dosekin.sources.schemas import RULES, Table
 from dosekin.sources.standard_rules import standard_rules
@@ -71,9 +71,6 @@ def read_location(
     """Read the declared columns of ``table`` by name, in any case and order, ignoring the rest."""
     rows = _open(spark, str(location), table, null_markers)
     rows = rows.toDF(*map(str.lower, rows.columns))
-    is_text = {data_type for _, data_type in rows.dtypes} == {"string"}
-    if table.position and table.position not in rows.columns and is_text and rows.inputFiles():
-        rows = rows.withColumn(table.position, _file_position(rows))
     found = dict(rows.dtypes)
     missing = [name for name in table.columns if name not in found and name not in table.optional]
     if missing:
@@ -100,12 +97,19 @@ def _open(spark: SparkSession, location: str, table: Table, null_markers: Sequen
     path = SharedPath(spark, location)
     if not path.exists():
         raise InputError(f"input {table.name}: {location} does not exist")
+    if path.is_folder() and not path.count(DATA_FILES):
+        raise InputError(f"input {table.name}: {location} holds no files")
+
     file_format = _file_format(path)
     if file_format == "csv":
-        return read_csv_table(spark, location, null_markers)
-    if file_format == "rrf":
-        return read_rrf(spark, table.name, location)
-    return spark.read.load(location, format=file_format)
+        rows = read_csv_table(spark, location, null_markers)
+    elif file_format == "rrf":
+        rows = read_rrf(spark, table.name, location)
+    else:
+        return spark.read.load(location, format=file_format)
+    if table.position and table.position not in map(str.lower, rows.columns):
+        return rows.withColumn(table.position, _file_position(rows))
+    return rows
 
 
 def _file_format(path: SharedPath) -> str:

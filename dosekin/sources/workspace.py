@@ -7,6 +7,7 @@ prune to its own columns and tells the optimizer its true size.
 import atexit
 import logging
 import tempfile
+import threading
 import uuid
 
 from py4j.protocol import Py4JError
@@ -18,6 +19,7 @@ from dosekin.sources.files import OwnFolder, SharedPath
 logger = logging.getLogger(__name__)
 
 _workspaces: dict[str, OwnFolder] = {}
+_workspaces_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """An unused location inside this run's own subfolder of the shared folder."""
     parent = shared_folder(spark)
-    if parent not in _workspaces:
-        folder = SharedPath(spark, parent) / f"dosekin-{uuid.uuid4().hex}"
-        _workspaces[parent] = folder.make_own_folder()
+    with _workspaces_lock:
+        if parent not in _workspaces:
+            _workspaces[parent] = (SharedPath(spark, parent) / f"dosekin-{uuid.uuid4().hex}").make_own_folder()
     return f"{_workspaces[parent]}/{name}-{uuid.uuid4().hex[:12]}"
 
 

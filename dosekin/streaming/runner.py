@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosekin.sources.files import SharedPath
+from dosekin.sources.files import DATA_FILES, SharedPath
 from dosekin.sources.outputs import write_table
 from dosekin.sources.schemas import Table
 from dosekin.sources.tables import Source, is_parquet_folder, locate, read_location
@@ -28,7 +28,7 @@ def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str
         if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
             backlog = read_location(spark, location, table)
             write_table(backlog, folder, rows_per_file=math.ceil(backlog.count() / n_batches))
-    n_files = SharedPath(spark, folder).count("[^_.]*")
+    n_files = SharedPath(spark, folder).count(DATA_FILES)
     if n_files and folder == location:
         # A stream would read a missing column as nulls; this names it instead.
         read_location(spark, location, table)

@@ -79,19 +79,27 @@ def test_tables_are_read_from_orc_views_and_float_ids(spark, tmp_path):
     links.createOrReplaceTempView("links")
     for location in (str(tmp_path / "links"), "table:links"):
         assert_same_rows(read_location(spark, location, NDC_MAP), [("001", 1010), ("002", None)])
-    with pytest.raises(InputError, match="ndc_map"):
-        read_location(spark, "table:nothing", NDC_MAP)
+
+
+def test_inputs_without_content_are_named(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "file.csv").touch()
+    for location in ("table:nothing", tmp_path / "folder", tmp_path / "file.csv"):
+        with pytest.raises(InputError, match="ndc_map"):
+            read_location(spark, location, NDC_MAP)
 
 
 def test_outputs_never_replace_inputs_or_foreign_files(spark, tmp_path):
     stored = write_table(spark.range(3), str(tmp_path / "input"))
     with pytest.raises(OutputError, match="holds the input"):
         choose_output(spark, str(tmp_path / "input"), "unused", [stored])
-    (tmp_path / "notes.txt").write_text("keep me")
-    for location in (tmp_path, tmp_path / "notes.txt"):
+    notes = tmp_path / "drafts [2025]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    for location in (tmp_path, notes.parent, notes):
         with pytest.raises(OutputError, match="not an earlier output"):
             write_csv_table(stored, str(location))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert notes.read_text() == "keep me"
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

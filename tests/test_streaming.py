@@ -60,3 +60,13 @@ def test_rows_without_a_code_or_product_are_quarantined_once(spark, odd, tmp_pat
     quarantine = StoredTable(spark, str(tmp_path / "quarantine"), "package_row bigint, reason string")
     assert quarantine.batches == ["0", "1"]
     assert_same_rows(quarantine.read(), [(15, "no_product"), (17, "no_product"), (18, "bad_ndc"), (19, "bad_ndc")])
+
+
+def test_a_stream_can_start_before_anything_has_landed(spark, odd, tmp_path):
+    (tmp_path / "drug_package").mkdir()
+    source, output = {"drug_package": tmp_path / "drug_package", "*": odd}, str(tmp_path / "output")
+    assert stream_directory_upsert(spark, source, output).isEmpty()
+    for part in range(3):
+        land(tmp_path, ["drug_package"], part)
+    listings = stream_directory_upsert(spark, source, output, n_batches=1)
+    assert_matches_sql(listings, statement("stream_directory_upsert"), odd)
