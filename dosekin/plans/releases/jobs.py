@@ -1,5 +1,6 @@
 """Jobs over the table of all published catalog releases."""
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from dosekin.operators import releases
 from dosekin.operators.timeline import Calendar
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
-from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, RELEASES
+from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, PUBLISHED_CATALOG, RELEASES
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import Source, read_location, read_table
 from dosekin.sources.workspace import materialize
@@ -16,6 +17,17 @@ from dosekin.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
+def add_release(spark: SparkSession, catalog: str, release_date: datetime.date, output: str) -> DataFrame:
+    """File a published catalog under its date in the table of all releases, and return it as stored.
+
+    ``output`` is that table, which other jobs read as ``catalog_release``. Each release is a partition
+    of it, so jobs on the latest one read no other. Filing the same date again replaces that release.
+    """
+    rows = read_location(spark, catalog, PUBLISHED_CATALOG, null_markers=())
+    partition = choose_output(spark, f"{output}/release_date={release_date}", "release", [rows])
+    return write_table(rows.where(F.isnotnull("ndc")), partition)
+
+
 def diff_catalogs(
     spark: SparkSession, old: str, new: str, output: str | None = None, old_code_column: str = releases.CODE
 ) -> DataFrame:

@@ -111,6 +111,7 @@ OLD_CATALOG = Table(
     },
 )
 NEW_CATALOG = replace(OLD_CATALOG, name="new_catalog")
+PUBLISHED_CATALOG = Table("catalog", {**OLD_CATALOG.columns, "supplier": "string"})
 
 RELEASES = Table(
     "catalog_release",

@@ -28,10 +28,9 @@ def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str
         if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
             backlog = read_location(spark, location, table)
             write_table(backlog, folder, rows_per_file=math.ceil(backlog.count() / n_batches))
-    n_files = SharedPath(spark, folder).count(DATA_FILES)
-    if n_files and folder == location:
-        # A stream would read a missing column as nulls; this names it instead.
-        read_location(spark, location, table)
+    # Reading the files as a table also names any missing column, which a stream would fill with nulls.
+    has_files = SharedPath(spark, folder).count(DATA_FILES) > 0
+    n_files = len(read_location(spark, folder, table).inputFiles()) if has_files else 0
     files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or 1
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

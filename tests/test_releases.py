@@ -1,13 +1,22 @@
 """Comparing catalogs and keeping the master table."""
 
+import datetime
+
 import pytest
 
 from dosekin.errors import InputError
 from dosekin.operators import releases
-from dosekin.plans.releases.jobs import approx_catalog_growth, diff_catalogs, diff_releases, upsert_catalog_master
+from dosekin.plans.releases.jobs import (
+    add_release,
+    approx_catalog_growth,
+    diff_catalogs,
+    diff_releases,
+    upsert_catalog_master,
+)
 from dosekin.plans.statements import statement
 from dosekin.sources.schemas import RELEASES
 from dosekin.sources.store import StoredTable
+from dosekin.streaming.alerts import stream_recode_alerts
 from tests import odd_tables
 from tests.expected import assert_matches_sql, assert_same_rows, read_csv_parts
 from tests.tables import frame, read_rows, write_tables
@@ -47,6 +56,15 @@ def test_a_first_release_adds_everything(spark, tmp_path):
     assert_same_rows(diff_releases(spark, folder), [("01", "added", None, "a", None, None, None)])
 
 
+def test_filed_releases_feed_the_batch_and_stream_jobs(spark, tmp_path):
+    catalog = tmp_path / "catalog.csv"
+    for month, code in [(1, "a"), (2, "mistake"), (2, "b")]:
+        catalog.write_text(f"ndc,equivalence_code,supplier,description,strength,measure\n01,{code},Acme,X,1,mg\n")
+        add_release(spark, str(catalog), datetime.date(2026, month, 1), str(tmp_path / "catalog_release"))
+    assert_same_rows(diff_releases(spark, str(tmp_path)), [("01", "recoded", "a", "b", "X", "1", "mg")])
+    assert_same_rows(stream_recode_alerts(spark, str(tmp_path)), [("01", datetime.date(2026, 2, 1), "a", "b", 1)])
+
+
 def test_the_master_takes_late_releases_and_late_rows_and_skips_the_rest(spark, odd, tmp_path):
     early = [row for row in odd_tables.RELEASES[:-1] if row[1] in (odd_tables.R3, odd_tables.R4)]
     master = str(tmp_path / "master")
