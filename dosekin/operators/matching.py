@@ -10,6 +10,9 @@ from dosekin.operators.similarity import jaccard, similar_owners, tiled_join
 from dosekin.operators.terminology import select_concepts
 from dosekin.sources.workspace import materialize
 
+# A word in more names of one substance than this is common there. It affects only the speed.
+MAX_NAMES_PER_RARE_WORD = 20
+
 
 def similar_suppliers(products: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of supplier names that are alike, apart from case, spacing and punctuation."""
@@ -39,10 +42,11 @@ def suggest_concepts(listings: DataFrame, ndc_map: DataFrame, names: DataFrame)
     wordings = materialize(first_per_key(generics, ["name_words"], "rxaui", n_candidates=F.count("*")), "wordings")
     profile = ["substance_words", "product_words"]
     candidates = _names_with_substance(targets.select("substance_words").distinct(), wordings)
-    scored = tiled_join(targets.select(profile).distinct(), candidates, ["substance_words"]).withColumn(
-        "score", jaccard("product_words", "name_words")
+    best = (
+        _contenders(targets.select(profile).distinct(), materialize(candidates, "candidates"))
+        .withColumn("score", jaccard("product_words", "name_words"))
+        .transform(first_per_key, profile, F.struct(-F.col("score"), "rxaui"), n_candidates=F.sum("n_candidates"))
     )
-    best = first_per_key(scored, profile, F.struct(-F.col("score"), "rxaui"), n_candidates=F.sum("n_candidates"))
     return lookup(targets, best, profile, how="inner").select(
         "product_row", "rxcui", "concept_text", "score", "n_candidates"
     )
@@ -75,3 +79,31 @@ def _names_with_substance(substances: DataFrame, wordings: DataFrame) -> DataFra
     )
     holds_all = F.array_size(F.array_except("substance_words", "name_words")) == 0
     return lookup(postings, rarest, ["word"], how="inner").where(holds_all).drop("word")
+
+
+def _contenders(products: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pair each product with those of its substance's names that could score best, rather than with all.
+
+    These are the names that share a rare word with it, and the shortest name for each combination of
+    common words. Any other name shares no more words than that shortest one, so it cannot beat it.
+    The shortest names also carry the counts of those they stand for.
+    """
+    in_substance = ["substance_words", "word"]
+    postings = candidates.withColumn("word", F.explode_outer(F.array_except("name_words", "substance_words")))
+    common = postings.groupBy(in_substance).count().where(F.col("count") > MAX_NAMES_PER_RARE_WORD)
+    postings = lookup(postings, common.selectExpr(*in_substance, "word AS common_word"), in_substance)
+
+    shortness = F.struct(F.array_size("name_words"), "rxaui")
+    shortest = (
+        postings.groupBy(candidates.columns)
+        .agg(F.sort_array(F.collect_list("common_word")).alias("common_words"))
+        .transform(first_per_key, ["substance_words", "common_words"], shortness, n_candidates=F.sum("n_candidates"))
+        .drop("common_words")
+    )
+    sharing_rare_word = (
+        products.withColumn("word", F.explode("product_words"))
+        .transform(lookup, postings.where(F.isnull("common_word")), in_substance, how="inner")
+        .withColumn("n_candidates", F.lit(0))
+        .drop("word", "common_word")
+    )
+    return tiled_join(products, shortest, ["substance_words"]).unionByName(sharing_rare_word)

@@ -1,6 +1,7 @@
-"""The learned jobs, judged on rows that they have not seen."""
+"""Suggestions by name, and the learned jobs, judged on rows that they have not seen."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ from dosekin.plans.inference import jobs
 from dosekin.plans.statements import statement
 from dosekin.sources.schemas import LIMITS, NDC_MAP, PACKAGES, PRODUCTS, RELEASES, RULES
 from dosekin.sources.tables import read_table, read_tables
-from tests.expected import assert_same_rows, connect
+from tests.expected import assert_matches_sql, assert_same_rows, connect
 from tests.tables import frame, product, write_tables
 
 
@@ -38,6 +39,19 @@ def directory(*products: tuple[dict, str, int]) -> dict[str, list[tuple]]:
     }
 
 
+def test_the_best_name_is_found_among_very_many_of_one_substance(spark, tmp_path):
+    draw = random.Random(9)
+
+    def wording() -> str:
+        forms = draw.sample(["oral", "tablet", "coated", "solution", "mg"], draw.randrange(4))
+        return " ".join([*forms, *map(str, draw.sample(range(150), draw.randrange(3)))])
+
+    tables = directory(*(({"form": wording(), "route": None}, "1 VIAL in 1 BOX", 1) for _ in range(200)))
+    names = [(number, number, "RXNORM", "SCD", f"zolamine {wording()}") for number in range(400)]
+    folder = write_tables(tmp_path, **tables, concept_name=names)
+    assert_matches_sql(jobs.suggest_concepts(spark, folder), statement("suggest_concepts"), folder)
+
+
 def test_dose_forms_are_predicted_better_than_by_form_alone(spark, generated):
     with connect(generated) as duck:
         listings = duck.sql(
