@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dosekin.functions.numbers import is_positive
 from dosekin.operators.concepts import distinct_candidates
-from dosekin.operators.keyed import first_per_key, lookup
+from dosekin.operators.keyed import first_per_key, lookup, total
 from dosekin.operators.ordered import with_successor
-from dosekin.operators.strengths import measure_containers
+from dosekin.operators.strengths import measure_containers, strength_signature
 from dosekin.sources.workspace import materialize
 
 # How far a value may move, and the odds that it loses digits, where no hand-kept rule shows it.
@@ -52,6 +52,29 @@ def learn_correction_rules(listings: DataFrame, rules: DataFrame, ndc_map: DataF
     return proposals.join(starts, starts.columns, "left_anti").select(proposals.columns)
 
 
+def preview_rules(listings: DataFrame, rules: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Per substance with a proposed rule, how many listings would change strength and how many strengths remain.
+
+    ``proposals`` has the kind, substance and both values of each rule. Hand-kept rules keep precedence.
+    """
+    last_resort = proposals.select(*RULE_KEY, "to_value", F.lit(2**63 - 1).alias("rule_id"))
+    affected = lookup(listings, proposals.selectExpr("applies_to AS substance").distinct(), ["substance"], "left_semi")
+    return (
+        strength_signature(affected, rules)
+        .selectExpr(*listings.columns, "strength_key AS old_key")
+        .transform(strength_signature, rules.unionByName(last_resort, allowMissingColumns=True))
+        .groupBy("substance", "old_key", "strength_key")
+        .count()
+        .groupBy("substance")
+        .agg(
+            F.sum("count").alias("n_packages"),
+            total("count", ~F.col("old_key").eqNullSafe(F.col("strength_key"))).alias("n_recoded"),
+            F.count_distinct("old_key").alias("n_strengths_before"),
+            F.count_distinct("strength_key").alias("n_strengths_after"),
+        )
+    )
+
+
 def _value_usages(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each listing's strengths, denominators and fill as the build uses them, after the rules."""
 

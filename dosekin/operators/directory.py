@@ -47,6 +47,12 @@ def first_products(products: DataFrame) -> DataFrame:
     return first_per_key(clean_products(products), ["productndc"], "product_row")
 
 
+def before_latest_month(packages: DataFrame) -> DataFrame:
+    """The package rows without those listed in the table's latest calendar month. Undated rows stay."""
+    month = F.trunc(F.to_date("listed_at"), "month")
+    return packages.where(month.isNull() | (month < packages.agg(F.max(month)).scalar()))
+
+
 def join_directory(packages: DataFrame, products: DataFrame) -> DataFrame:
     """Each package row that has a usable code and a product, with that product's columns."""
     coded = clean_packages(packages).where(F.col("ndc").isNotNull())

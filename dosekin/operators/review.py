@@ -3,7 +3,7 @@
 Most operators take the keyed listings of :func:`dosekin.operators.catalog.keyed_listings`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.codes import CODE_LENGTH
@@ -96,6 +96,36 @@ def class_agreement(listings: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def explain_recodes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The listings whose key differs between two builds from the same rules and terminology, and why.
+
+    Both sides carry ``package_row``. The ``cause`` is the earliest stage of the build that differs.
+    """
+
+    def side(listings: DataFrame, name: str) -> DataFrame:
+        stages = F.struct("package_row", "rxcui", "resolved_rxcui", "equivalence_key")
+        return coded(listings).select("ndc", stages.alias(name))
+
+    def differs(field: str) -> Column:
+        return ~F.col(f"old.{field}").eqNullSafe(F.col(f"new.{field}"))
+
+    cause = F.when(differs("package_row"), "relisted").when(differs("rxcui"), "vote").otherwise("consensus")
+    return (
+        side(old, "old")
+        .join(side(new, "new"), "ndc")
+        .where(differs("equivalence_key"))
+        .withColumn("cause", cause)
+        .selectExpr(
+            "ndc",
+            "cause",
+            "old.resolved_rxcui AS old_rxcui",
+            "new.resolved_rxcui AS new_rxcui",
+            "old.equivalence_key AS old_key",
+            "new.equivalence_key AS new_key",
+        )
+    )
+
+
 def class_sizes(listings: DataFrame) -> DataFrame:
     """Each class's key, ``n_packages`` and code."""
     return assign_codes(coded(listings).groupBy("equivalence_key").agg(F.count("*").alias("n_packages")))

@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dosekin.operators import catalog, concepts, strengths
-from dosekin.operators.directory import conform_directory
+from dosekin.operators.directory import before_latest_month, conform_directory
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.plans.releases.jobs import diff_catalogs
 from dosekin.sources.outputs import choose_output, write_csv_table
@@ -35,9 +34,7 @@ def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = N
     """
     inputs = read_catalog_inputs(spark, source, PACKAGES.requiring("listed_at"))
     output = choose_output(spark, output, "release_cycle", inputs)
-    month = F.trunc(F.to_date("listed_at"), "month")
-    latest_month = inputs.packages.agg(F.max(month)).scalar()
-    earlier = inputs._replace(packages=inputs.packages.where(month.isNull() | (month < latest_month)))
+    earlier = inputs._replace(packages=before_latest_month(inputs.packages))
     _publish(catalog.build_catalog(earlier), f"{output}/old")
     _publish(catalog.build_catalog(inputs), f"{output}/new")
     return diff_catalogs(spark, f"{output}/old", f"{output}/new", f"{output}/changes")

@@ -12,7 +12,7 @@ from dosekin.operators.timeline import on_latest_day
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.sources.schemas import CONCEPT_NAMES, LIMITS, NDC_MAP, PACKAGES, PRODUCTS, RELEASES, RULES
 from dosekin.sources.tables import Source, read_table, read_tables
-from dosekin.sources.workspace import materialize_and_measure
+from dosekin.sources.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +65,19 @@ def learn_correction_rules(spark: SparkSession, source: Source) -> DataFrame:
     return corrections.learn_correction_rules(conform_directory(packages, products), rules, ndc_map)
 
 
+def preview_correction_rules(spark: SparkSession, source: Source, min_confidence: float = 0.5) -> DataFrame:
+    """Show what adopting the learned rules of at least ``min_confidence`` would do, before anyone does.
+
+    One row per substance with such a rule. ``n_recoded`` packages would get a new strength and so a new
+    code; that is the price of having fewer distinct strengths afterwards.
+    """
+    packages, products, rules, ndc_map = read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP)
+    listings = conform_directory(packages, products).select("ndc", "packaging", "substance", "strength", "unit")
+    listings = materialize(listings, "listings")
+    proposals = corrections.learn_correction_rules(listings, rules, ndc_map)
+    return corrections.preview_rules(listings, rules, proposals.where(F.col("confidence") >= min_confidence))
+
+
 def learn_dose_forms(spark: SparkSession, source: Source) -> DataFrame:
     """Learn the terminology's dose form from directory fields, and predict it where it is missing.
 

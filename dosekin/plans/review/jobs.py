@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.operators import review
 from dosekin.operators.catalog import keyed_listings
-from dosekin.operators.directory import conform_directory
+from dosekin.operators.directory import before_latest_month, conform_directory
 from dosekin.operators.releases import current_packages
 from dosekin.operators.strengths import profile_listings
 from dosekin.plans.inputs import read_catalog_inputs
@@ -66,6 +66,18 @@ def class_agreement(spark: SparkSession, source: Source) -> DataFrame:
     return review.class_agreement(keyed_listings(inputs), current_packages(releases))
 
 
+def explain_recodes(spark: SparkSession, source: Source) -> DataFrame:
+    """Say why the latest month's listings moved older packages to another class.
+
+    One row per package that ``rebuild_and_diff`` reports as recoded, with its concept and key before
+    and after. It was ``relisted`` by a row that now comes first, another of its candidates won the
+    ``vote``, or its peers reached another ``consensus``.
+    """
+    inputs = read_catalog_inputs(spark, source, PACKAGES.requiring("listed_at"))
+    earlier = inputs._replace(packages=before_latest_month(inputs.packages))
+    return review.explain_recodes(keyed_listings(earlier, "package_row"), keyed_listings(inputs, "package_row"))
+
+
 def rule_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the listings that each hand-kept rule affects, so that dead rules can be retired.
 

@@ -2,16 +2,16 @@
 
 import csv
 import random
-from pathlib import Path
 
 import pytest
 
 from dosekin.errors import InputError
 from dosekin.plans.catalog.jobs import assign_codes, build_catalog, rebuild_and_diff
+from dosekin.plans.review.jobs import explain_recodes
 from dosekin.plans.statements import statement
 from tests.expected import assert_matches_sql, assert_same_rows, connect, read_csv_parts
 from tests.odd_tables import ODD_TABLES
-from tests.tables import TABLES, write_tables
+from tests.tables import TABLES, product, write_tables
 
 PRODUCT_FILE = [
     "PRODUCTNDC PROPRIETARYNAME NONPROPRIETARYNAME DOSAGEFORMNAME ROUTENAME SUBSTANCENAME ACTIVE_NUMERATOR_STRENGTH "
@@ -125,7 +125,7 @@ def test_every_missing_input_is_named_before_anything_is_written(spark, odd, tmp
     source = {"drug_package": tmp_path / "packages.csv", "ndc_map": tmp_path / "nowhere", "*": odd}
     with pytest.raises(InputError, match="drug_package.*ndcpackagecode.*ndc_map.*nowhere"):
         build_catalog(spark, source, str(tmp_path / "catalog"))
-    assert not Path(tmp_path / "catalog").exists()
+    assert not (tmp_path / "catalog").exists()
 
 
 def test_codes_ignore_row_order_repeated_links_and_suppliers(spark, odd, tmp_path, as_if_large):
@@ -157,3 +157,29 @@ def test_a_release_cycle_reports_the_difference_of_two_full_builds(request, spar
     assert_same_rows(rebuild_and_diff(spark, folder, str(tmp_path)), expected)
     assert len(read_csv_parts(tmp_path / "changes")) == len(expected) > 0
     assert len(read_csv_parts(tmp_path / "old") + read_csv_parts(tmp_path / "new")) == n_published
+
+
+def test_recodes_are_traced_to_their_cause(spark, tmp_path):
+    def package(row: int, number: int, listed_at: str | None, packaging: str | None = "1 mL in 1 VIAL") -> tuple:
+        return (row, "11111-001", f"11111-0001-0{number}", packaging, None, None, None, listed_at)
+
+    january, february = "2025-01-31 23:59:59", "2025-02-01 00:00:00"
+    packages = [
+        package(1, 1, january),
+        package(2, 2, None),
+        package(3, 3, february, "3 mL in 1 VIAL"),
+        package(4, 3, january, "2 mL in 1 VIAL"),
+        package(5, 4, february),
+        package(6, 5, january, "4 mL in 1 VIAL"),
+        package(7, 6, january, None),
+    ]
+    ndc_map = [("11111-0001-01", 100), ("11111-0001-01", 200), ("11111-0001-04", 200)]
+    folder = write_tables(tmp_path, drug_package=packages, drug_product=[product(1, "11111-001")], ndc_map=ndc_map)
+    assert_same_rows(
+        explain_recodes(spark, folder),
+        [
+            ("11111-0001-01", "vote", 100, 200, "10INJECTABLE5.0", "20INJECTABLE5.0"),
+            ("11111-0001-02", "consensus", 100, 200, "10INJECTABLE5.0", "20INJECTABLE5.0"),
+            ("11111-0001-03", "relisted", None, None, "ZOLAMINEINJECTABLE10.0", "ZOLAMINEINJECTABLE15.0"),
+        ],
+    )

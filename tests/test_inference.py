@@ -183,6 +183,19 @@ def test_hand_kept_rules_teach_that_the_rounder_value_wins_even_if_it_is_rarer(s
     assert_same_rows(learned, [("fill", "ZOLAMINE", 29.6, 30.0, 3, 1, 0, 1 / 3)])
 
 
+def test_the_preview_counts_what_confident_rules_would_recode(spark, tmp_path):
+    tables = directory(
+        ({}, "30 mL in 1 BOTTLE", 8),
+        ({}, "29.6 mL in 1 BOTTLE", 2),
+        ({}, "60 mL in 1 BOTTLE", 1),
+        ({"strength": "trace"}, None, 1),
+        ({"substance": "UNMAPPED"}, "30 mL in 1 BOTTLE", 1),
+        ({"substance": "UNMAPPED"}, "29.6 mL in 1 BOTTLE", 1),
+    )
+    folder = write_tables(tmp_path, **tables, ndc_map=[("11111-0000-00", 100), ("11111-0001-00", 100)])
+    assert_same_rows(jobs.preview_correction_rules(spark, folder), [("ZOLAMINE", 12, 2, 3, 2)])
+
+
 def test_biosimilars_share_a_code_but_other_strengths_and_drugs_do_not(spark, tmp_path):
     # The drug names are made up for the test.
     vial = "1 mL in 1 VIAL"
