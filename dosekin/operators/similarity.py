@@ -17,7 +17,9 @@ from dosekin.sources.workspace import materialize
 # Keeps rounding in the filters' bounds from dropping a pair that is exactly at the threshold.
 TOLERANCE = 1e-9
 
+# These two affect only the speed.
 ROWS_PER_TILE = 500
+GRAMS_PER_CLASS = 4
 
 
 def jaccard(left: str, right: str) -> Column:
@@ -109,24 +111,43 @@ def _encode(texts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(encoded: DataFrame, threshold: float) -> DataFrame:
-    """The id pairs that share two rare grams and that no cheap bound rules out.
+def _signatures(encoded: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each text's rare grams, chosen so that it has one in common with every similar text.
 
-    A partner can lack only so many of a text's grams, so the first two that they share lie within
-    that many plus two. One more gram, common to all texts, serves the pairs that share just one.
+    Grams are hashed into classes. Of the first ``n_classes + 1`` grams that two texts share, two have
+    the same class, and they lie early in both, since a partner can lack only so many of a text's grams.
+    Longer texts use more classes, which keeps their number of signatures linear. Two texts meet under
+    the shorter one's number. One more gram, common to all, serves those that share just one.
     """
-    n_missable = F.floor(F.col("size") * (1 - threshold) + TOLERANCE).cast("int")
-    signatures = (
+    size, n_classes, place = F.col("size"), F.col("n_classes"), F.col("place")
+
+    def tier(n_grams: Column) -> Column:
+        n_spare = n_grams * min(threshold, 1 - threshold)
+        return F.floor(F.log2(F.greatest(n_spare / GRAMS_PER_CLASS, F.lit(1)))).cast("int")
+
+    def gram_class(gram: str) -> Column:
+        return F.pmod(F.xxhash64(gram), n_classes)
+
+    n_missable = F.floor(size * (1 - threshold) + TOLERANCE).cast("int")
+    return (
         encoded.withColumn("size", F.array_size("grams"))
-        .withColumn("prefix", F.slice(F.array_append("grams", -1), 1, n_missable + 2))
+        .withColumn("tier", F.explode(F.sequence(tier(size * threshold - TOLERANCE), tier(size))))
+        .withColumn("n_classes", F.expr("shiftleft(1, tier)"))
+        .withColumn("prefix", F.slice(F.array_append("grams", -1), 1, n_missable + n_classes + 1))
         .select("*", F.posexplode_outer("prefix").alias("place", "second"))
-        .withColumn("first", F.explode(F.slice("prefix", 1, F.col("place"))))
-        .selectExpr("xxhash64(first, second)", "id", "size", "sketch", "size - place + 1")
+        .withColumn("first", F.explode(F.slice("prefix", 1, place)))
+        .where(gram_class("first") == gram_class("second"))
+        .withColumns({"signature": F.xxhash64("first", "second"), "most_shared": size - place + n_classes})
     )
 
+
+def _candidates(encoded: DataFrame, threshold: float) -> DataFrame:
+    """The id pairs that share a signature and that no cheap bound rules out."""
+    signatures = _signatures(encoded, threshold)
+
     def side(name: str) -> DataFrame:
-        columns = (f"{column}_{name}" for column in ("id", "size", "sketch", "most_shared"))
-        return signatures.toDF("signature", *columns)
+        columns = (f"{column} AS {column}_{name}" for column in ("id", "size", "sketch", "most_shared"))
+        return signatures.selectExpr("signature", *columns)
 
     sizes = F.col("size_a") + F.col("size_b")
     needed = sizes * (threshold / (1 + threshold)) - TOLERANCE

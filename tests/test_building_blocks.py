@@ -105,6 +105,9 @@ def test_similarity_search_finds_every_pair(spark, threshold):
         base = "".join(draw.choices("abcde\n", k=draw.choice([4, 12, 40, 150])))
         texts += [base[:at] + draw.choice("axy") + base[at:] for at in draw.choices(range(len(base)), k=5)]
     rows = [(draw.randrange(150), text) for text in texts + texts[-20:]]
+    # Beginnings of one long text score at and around every threshold, at every length.
+    long_text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=900))
+    rows += [(1000 + length, long_text[:length]) for length in [*range(3, 120), *range(120, 900, 9)]]
 
     grams = [(owner, {text[at : at + 3] for at in range(len(text) - 2)}) for owner, text in rows if len(text or "") > 2]
     best = defaultdict(float)
