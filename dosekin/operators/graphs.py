@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.operators.keyed import lookup, total
-from dosekin.sources.workspace import materialize, materialize_and_measure
+from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longer = lookup(heads, tails, ["middle"], how="inner")
         longer = longer.withColumn("distance", F.col("distance") + length).drop("middle")
         length *= 2
+        previous = paths
         paths, n_longest = shortest(paths.unionByName(longer), length)
+        discard(previous)
     return paths.where("wanted").drop("wanted")
 
 
@@ -52,17 +54,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def parents(links: DataFrame, node: str) -> DataFrame:
         return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("parent"))
 
-    while True:
-        large = lookup(edges, parents(edges, "low"), ["low"]).selectExpr(
+    def contract(links: DataFrame) -> tuple[DataFrame, int]:
+        large = lookup(links, parents(links, "low"), ["low"]).selectExpr(
             "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
         )
         small = lookup(large, parents(large, "high"), ["high"]).selectExpr(
             "if(low = parent, high, low) AS high", "parent AS low", "moved OR low != parent AS moved"
         )
         distinct = small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, (n_moved,) = materialize_and_measure(distinct, "stars", F.count_if("moved"))
-        if not n_moved:
-            return edges.selectExpr("high AS node", "low AS root")
+        stored, (n_moved,) = materialize_and_measure(distinct, "stars", F.count_if("moved"))
+        return stored, n_moved
+
+    stars, n_moved = contract(edges)
+    while n_moved:
+        previous = stars
+        stars, n_moved = contract(stars)
+        discard(previous)
+    return stars.selectExpr("high AS node", "low AS root")
 
 
 def linked_groups(rows: DataFrame, member: str, key: str) -> DataFrame:

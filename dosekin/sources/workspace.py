@@ -9,6 +9,7 @@ import logging
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 _workspaces: dict[str, OwnFolder] = {}
 _workspaces_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,19 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """An unused location inside this run's own subfolder of the shared folder."""
-    parent = shared_folder(spark)
-    with _workspaces_lock:
-        if parent not in _workspaces:
-            _workspaces[parent] = (SharedPath(spark, parent) / f"dosekin-{uuid.uuid4().hex}").make_own_folder()
-    return f"{_workspaces[parent]}/{name}-{uuid.uuid4().hex[:12]}"
+    return str(_scratch_folder(spark, name))
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table that is cheap to read many times."""
     spark = rows.sparkSession
-    location = scratch_location(spark, name)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = _scratch_folder(spark, name)
+    rows.write.parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:
@@ -59,6 +59,11 @@ def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tu
     return table, [values[key] for key in named]
 
 
+def discard(table: DataFrame) -> None:
+    """Free a table that :func:`materialize` returned, once nothing will read it again."""
+    _table_folders.pop(table).remove()
+
+
 @atexit.register
 def clear_workspace() -> None:
     """Remove this run's intermediate tables. Results that were not saved become unreadable."""
@@ -68,3 +73,11 @@ def clear_workspace() -> None:
             folder.remove()
         except (Py4JError, ConnectionError):
             logger.warning("Could not remove the intermediate tables in %s", folder)
+
+
+def _scratch_folder(spark: SparkSession, name: str) -> OwnFolder:
+    parent = shared_folder(spark)
+    with _workspaces_lock:
+        if parent not in _workspaces:
+            _workspaces[parent] = (SharedPath(spark, parent) / f"dosekin-{uuid.uuid4().hex}").make_own_folder()
+    return OwnFolder(spark, f"{_workspaces[parent]}/{name}-{uuid.uuid4().hex[:12]}")

@@ -16,7 +16,7 @@ from dosekin.sources.outputs import choose_output, write_csv_table, write_table
 from dosekin.sources.schemas import CONCEPT_RELATIONS, NDC_MAP, PACKAGES, PRODUCTS
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import read_location, read_table
-from dosekin.sources.workspace import materialize, shared_folder
+from dosekin.sources.workspace import discard, materialize, shared_folder
 from tests.expected import assert_same_rows
 from tests.tables import frame, product
 
@@ -102,9 +102,12 @@ def test_outputs_never_replace_inputs_or_foreign_files(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    file = materialize(spark.range(1), "test").inputFiles()[0]
-    assert SharedPath(spark, file).uri().startswith(SharedPath(spark, shared_folder(spark)).uri())
+def test_intermediate_tables_lie_in_the_shared_folder_until_they_are_discarded(spark):
+    table, other = (materialize(spark.range(1), "test") for _ in range(2))
+    file = SharedPath(spark, table.inputFiles()[0])
+    assert file.uri().startswith(SharedPath(spark, shared_folder(spark)).uri())
+    discard(table)
+    assert not file.exists() and other.count() == 1
 
 
 def test_a_stored_table_ignores_failed_and_repeated_batches_and_spares_earlier_runs(spark, tmp_path):
