@@ -1,5 +1,6 @@
 """Streams give the same result however their rows arrive and wherever they are stopped."""
 
+import itertools
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from dosekin.plans.statements import statement
 from dosekin.sources.files import SharedPath
 from dosekin.sources.store import StoredTable
 from dosekin.streaming.listings import stream_directory_upsert
+from dosekin.streaming.prices import stream_price_deliveries
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.odd_tables import ODD_TABLES
 from tests.tables import TABLES, arrow_table
@@ -24,8 +26,25 @@ def land(folder: Path, tables: list[str], part: int) -> dict[str, Path]:
     return {name: folder / name for name in tables}
 
 
+@pytest.fixture
+def stop_after_commit(monkeypatch):
+    """Make a job fail once, right after the given number of writes to its stored tables."""
+
+    def arrange(last_commit: int) -> None:
+        commits, touch = itertools.count(1), SharedPath.touch
+
+        def touch_then_stop(marker: SharedPath) -> None:
+            touch(marker)
+            if next(commits) == last_commit:
+                raise RuntimeError("stopped for the test")
+
+        monkeypatch.setattr(SharedPath, "touch", touch_then_stop)
+
+    return arrange
+
+
 @pytest.mark.parametrize(
-    ("name", "streamed", "last_marker"),
+    ("name", "streamed", "last_commit"),
     [
         ("stream_directory_upsert", ["drug_package"], 3),
         ("stream_listing_counts", ["drug_package"], 3),
@@ -34,19 +53,11 @@ def land(folder: Path, tables: list[str], part: int) -> dict[str, Path]:
     ],
 )
 def test_a_stream_stopped_within_a_batch_resumes_and_takes_later_files(
-    spark, odd, tmp_path, monkeypatch, name, streamed, last_marker
+    spark, odd, tmp_path, stop_after_commit, name, streamed, last_commit
 ):
     land(tmp_path, streamed, 2)
     source, output = {**land(tmp_path, streamed, 0), "*": odd}, str(tmp_path / "output")
-    markers, touch = [], SharedPath.touch
-
-    def touch_then_stop(path: SharedPath) -> None:
-        touch(path)
-        markers.append(path)
-        if len(markers) == last_marker:
-            raise RuntimeError("stopped for the test")
-
-    monkeypatch.setattr(SharedPath, "touch", touch_then_stop)
+    stop_after_commit(last_commit)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         JOBS[name](spark, source, output)
 
@@ -54,6 +65,15 @@ def test_a_stream_stopped_within_a_batch_resumes_and_takes_later_files(
     assert_matches_sql(JOBS[name](spark, source, output), statement(name), odd)
 
 
+def test_deliveries_are_neither_lost_nor_repeated_by_a_stop(spark, odd, tmp_path, stop_after_commit):
+    in_one_batch = stream_price_deliveries(spark, odd, n_batches=1).collect()
+    stop_after_commit(3)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        stream_price_deliveries(spark, odd, str(tmp_path))
+    assert_same_rows(stream_price_deliveries(spark, odd, str(tmp_path)), in_one_batch)
+    assert_same_rows(StoredTable(spark, str(tmp_path / "quarantine"), "delivery_id bigint").read(), [(4,), (5,), (6,)])
+
+
 def test_rows_without_a_code_or_product_are_quarantined_once(spark, odd, tmp_path):
     for _ in range(2):
         stream_directory_upsert(spark, odd, str(tmp_path), n_batches=2)
