@@ -48,8 +48,8 @@ def code_collisions(spark: SparkSession, source: Source, output: str | None = No
 def class_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the classes that may hold different products.
 
-    The key holds neither substance, units nor control schedule, and tiny amounts round to zero. One row
-    per class whose members differ in one of these, or that has such an amount.
+    A key leaves out units, control schedule and usually the substance, and tiny amounts read as zero.
+    One row per class whose members differ in one of these, or that has such an amount.
     """
     inputs = read_catalog_inputs(spark, source)
     return review.class_conflicts(keyed_listings(inputs, "unit_text", "dea_schedule"))
