@@ -59,6 +59,8 @@ def preview_rules(listings: DataFrame, rules: DataFrame, proposals: DataFrame) -
     """
     last_resort = proposals.select(*RULE_KEY, "to_value", F.lit(2**63 - 1).alias("rule_id"))
     affected = lookup(listings, proposals.selectExpr("applies_to AS substance").distinct(), ["substance"], "left_semi")
+    # Stored, so that the next lookups on the substance do not share this one's shuffle and can be split.
+    affected = materialize(affected, "affected")
     return (
         strength_signature(affected, rules)
         .selectExpr(*listings.columns, "strength_key AS old_key")
