@@ -6,9 +6,11 @@ prune to its own columns and tells the optimizer its true size.
 
 import atexit
 import logging
-import tempfile
+import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -22,16 +24,25 @@ logger = logging.getLogger(__name__)
 _workspaces: dict[str, OwnFolder] = {}
 _workspaces_lock = threading.Lock()
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_single_machine_folder: str | None = None
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def set_single_machine_folder(folder: str | None) -> None:
+    """Name a folder for ``local[...]`` sessions that were started without one, as by a notebook."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single machine may leave it unset."""
+    """The folder that all executors can reach. The library never picks one itself."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
+    if _single_machine_folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        return _single_machine_folder
     raise JobError("set spark.checkpoint.dir to a folder that all executors share")
 
 
@@ -44,7 +55,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table that is cheap to read many times."""
     spark = rows.sparkSession
     folder = _scratch_folder(spark, name)
-    rows.write.parquet(str(folder))
+    with freeing_shuffles(spark):
+        rows.write.parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _table_folders[table] = folder
     return table
@@ -59,9 +71,23 @@ def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tu
     return table, [values[key] for key in named]
 
 
-def discard(table: DataFrame) -> None:
-    """Free a table that :func:`materialize` returned, once nothing will read it again."""
-    _table_folders.pop(table).remove()
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of a write when it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 @atexit.register
