@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dosekin.functions import codes, descriptions, forms
 from dosekin.functions.text import title_case
-from dosekin.operators.concepts import attach_own_concept, resolve_concepts
+from dosekin.operators.concepts import PRESENTATION, attach_own_concept, distinct_candidates, resolve_concepts
 from dosekin.operators.directory import count_package_units
 from dosekin.operators.keyed import lookup
 from dosekin.operators.strengths import profile_listings
@@ -52,16 +52,35 @@ class CatalogInputs(NamedTuple):
     names: DataFrame
 
 
-def linked_listings(
-    packages: DataFrame, products: DataFrame, rules: DataFrame, ndc_map: DataFrame, *carry: str
-) -> DataFrame:
-    """Profiled listings with their own concept. ``carry`` names further listing columns to keep.
+class Terminology(NamedTuple):
+    """What a build needs of the terminology: the distinct links from packages to concepts, and each concept's facts."""
+
+    links: DataFrame
+    facts: DataFrame
+
+    @classmethod
+    def of(cls, inputs: CatalogInputs) -> "Terminology":
+        return cls(distinct_candidates(inputs.ndc_map), concept_facts(inputs.ndc_map, inputs.relations, inputs.names))
+
+    def stored(self) -> "Terminology":
+        """The same as tables, for several builds to share."""
+        return Terminology(materialize(self.links, "concept_links"), materialize(self.facts, "concept_facts"))
+
+
+def stored_listings(packages: DataFrame, products: DataFrame, rules: DataFrame, *carry: str) -> DataFrame:
+    """Profiled listings. ``carry`` names further listing columns to keep.
 
     All text parsing happens once, on the way into a table that the votes then read narrowly.
     """
     profiled = count_package_units(profile_listings(packages, products, rules))
-    listings = materialize(profiled.select(*CLASS_COLUMNS, *carry), "listings")
-    return attach_own_concept(listings, ndc_map)
+    return materialize(profiled.select(*CLASS_COLUMNS, *carry), "listings")
+
+
+def linked_listings(
+    packages: DataFrame, products: DataFrame, rules: DataFrame, ndc_map: DataFrame, *carry: str
+) -> DataFrame:
+    """The :func:`stored_listings` with their own concept."""
+    return attach_own_concept(stored_listings(packages, products, rules, *carry), distinct_candidates(ndc_map))
 
 
 def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
@@ -82,11 +101,19 @@ def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     )
 
 
-def build_catalog(inputs: CatalogInputs, include_key: bool = False) -> DataFrame:
-    """One publishable row per listing. Listings that cannot be coded stay, with a null code."""
+def build_catalog(
+    inputs: CatalogInputs, include_key: bool = False, terminology: Terminology | None = None
+) -> DataFrame:
+    """One publishable row per listing. Listings that cannot be coded stay, with a null code.
+
+    The votes see five columns only. Their outcome and the descriptions join the whole listings once.
+    """
+    links, facts = terminology or Terminology.of(inputs)
+    listings = stored_listings(inputs.packages, inputs.products, inputs.rules, *DISPLAY_COLUMNS)
+    voters = attach_own_concept(listings.select("ndc", "brand", "substance", *PRESENTATION), links)
     return (
-        enriched_listings(inputs, *DISPLAY_COLUMNS)
-        .transform(resolve_concepts)
+        listings.join(resolve_concepts(voters).select("ndc", "rxcui", "concept_bucket"), "ndc")
+        .transform(enrich_packages, facts)
         .transform(equivalence_keys, inputs.rules)
         .transform(assign_codes)
         .transform(describe_packages)

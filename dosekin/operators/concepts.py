@@ -20,10 +20,9 @@ def distinct_candidates(ndc_map: DataFrame) -> DataFrame:
     return links.where(F.col("ndc").isNotNull() & F.col("rxcui").isNotNull()).distinct()
 
 
-def attach_concepts(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
-    """One narrow row per profiled listing and candidate concept."""
-    presentations = listings.select("ndc", *PRESENTATION)
-    return lookup(distinct_candidates(ndc_map), presentations, ["ndc"], how="inner")
+def attach_concepts(listings: DataFrame, links: DataFrame) -> DataFrame:
+    """A stored table of one narrow row per profiled listing and concept among the distinct ``links``."""
+    return materialize(links.join(listings.select("ndc", *PRESENTATION), "ndc"), "candidates")
 
 
 def attach_support(candidates: DataFrame) -> DataFrame:
@@ -40,16 +39,16 @@ def choose_concept(supported: DataFrame) -> DataFrame:
 
 def concept_candidates(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
     """Every candidate of every listing, with its support and whether it is the chosen one."""
-    supported = attach_support(materialize(attach_concepts(listings, ndc_map), "candidates"))
+    supported = attach_support(attach_concepts(listings, distinct_candidates(ndc_map)))
     winners = choose_concept(supported).withColumnRenamed("rxcui", "winner")
-    return lookup(supported, winners, ["ndc"]).select(
+    return supported.join(winners, "ndc").select(
         "ndc", "rxcui", "support", (F.col("rxcui") == F.col("winner")).alias("chosen")
     )
 
 
-def attach_own_concept(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
-    """Add ``rxcui``, the chosen candidate or null. ``listings`` is read three times: store it."""
-    chosen = choose_concept(attach_support(attach_concepts(listings, ndc_map)))
+def attach_own_concept(listings: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``rxcui``, the chosen candidate or null. ``listings`` is read twice: store it."""
+    chosen = choose_concept(attach_support(attach_concepts(listings, links)))
     return listings.join(chosen, "ndc", "left")
 
 
@@ -66,13 +65,13 @@ def consensus_concept(votes: DataFrame, peers: str, concept: str, winner: str) -
     )
 
 
-def resolve_concepts(listings: DataFrame) -> DataFrame:
+def resolve_concepts(listings: DataFrame, show_brand_vote: bool = False) -> DataFrame:
     """Add the peers' consensus, ``resolved_rxcui`` and ``concept_bucket`` to listings with their own concept.
 
     Listings of one presentation agree on a concept first by brand, then by substance. The result
     fills in a missing ``rxcui``. Related concepts have neighbouring ids and so mostly share a bucket
     of ten; an id ending in 9 follows the consensus into the next bucket. Listings without a
-    strength take no part.
+    strength take no part. ``listings`` is stored and shuffled, so it should be narrow.
     """
     peers = {"brand_peers": _peer_group(F.lower("brand").alias("brand")), "substance_peers": _peer_group("substance")}
     listings = materialize(listings, "linked").withColumns(peers)
@@ -86,9 +85,10 @@ def resolve_concepts(listings: DataFrame) -> DataFrame:
 
     own, consensus = F.col("rxcui"), F.col("substance_rxcui")
     borderline = (F.abs(own % 10) == 9) & F.try_subtract(consensus, own).between(1, 10)
+    if show_brand_vote:
+        listings = lookup(listings, by_brand, ["brand_peers"])
     return (
-        listings.transform(lookup, by_brand, ["brand_peers"])
-        .transform(lookup, by_substance, ["substance_peers"])
+        lookup(listings, by_substance, ["substance_peers"])
         .withColumn("resolved_rxcui", F.when(own.isNull() | borderline, consensus).when(takes_part, own))
         .withColumn("concept_bucket", F.expr("resolved_rxcui DIV 10"))
         .drop(*peers)

@@ -11,7 +11,7 @@ from dosekin.plans.releases.jobs import diff_catalogs
 from dosekin.sources.outputs import choose_output, write_csv_table
 from dosekin.sources.schemas import NDC_MAP, PACKAGES, PRODUCTS, RULES
 from dosekin.sources.tables import Source, read_tables
-from dosekin.sources.workspace import materialize
+from dosekin.sources.workspace import discard, materialize_result
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def build_catalog(spark: SparkSession, source: Source, output: str | None = None
     """
     inputs = read_catalog_inputs(spark, source)
     output = choose_output(spark, output, "catalog", inputs)
-    return _publish(catalog.build_catalog(inputs, include_key=debug), output)
+    return _build_and_publish(inputs, output, include_key=debug)
 
 
 def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -35,8 +35,10 @@ def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = N
     inputs = read_catalog_inputs(spark, source, PACKAGES.requiring("listed_at"))
     output = choose_output(spark, output, "release_cycle", inputs)
     earlier = inputs._replace(packages=before_latest_month(inputs.packages))
-    _publish(catalog.build_catalog(earlier), f"{output}/old")
-    _publish(catalog.build_catalog(inputs), f"{output}/new")
+    terminology = catalog.Terminology.of(inputs).stored()
+    for name, own_inputs in (("old", earlier), ("new", inputs)):
+        discard(_build_and_publish(own_inputs, f"{output}/{name}", terminology=terminology))
+    discard(*terminology)
     return diff_catalogs(spark, f"{output}/old", f"{output}/new", f"{output}/changes")
 
 
@@ -59,7 +61,7 @@ def resolve_concepts(spark: SparkSession, source: Source) -> DataFrame:
     drug's part of the class key.
     """
     linked = catalog.linked_listings(*read_tables(spark, source, PACKAGES, PRODUCTS, RULES, NDC_MAP))
-    resolved = concepts.resolve_concepts(linked)
+    resolved = concepts.resolve_concepts(linked, show_brand_vote=True)
     return resolved.select("ndc", "rxcui", "brand_rxcui", "substance_rxcui", "resolved_rxcui", "concept_bucket")
 
 
@@ -115,9 +117,9 @@ def directory_only_classes(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.directory_only_classes(strengths.profile_listings(packages, products, rules), rules)
 
 
-def _publish(rows: DataFrame, output: str) -> DataFrame:
+def _build_and_publish(inputs: catalog.CatalogInputs, output: str, **options) -> DataFrame:
     # Sorting samples its input before it reads it, which would otherwise finish the build twice.
-    stored = materialize(rows, "catalog")
+    stored = materialize_result(lambda: catalog.build_catalog(inputs, **options), "catalog")
     write_csv_table(catalog.order_catalog(stored), output)
     logger.info("Published the catalog to %s", output)
     return stored

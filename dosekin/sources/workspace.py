@@ -9,8 +9,9 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 _workspaces: dict[str, OwnFolder] = {}
 _workspaces_lock = threading.Lock()
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
 _single_machine_folder: str | None = None
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,9 +61,24 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _table_folders[table] = folder
+    _steps.get([]).append(folder)
     return table
 
 
+def materialize_result(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, and free every table that it stored on the way there."""
+    steps = []
+    outer = _steps.set(steps)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows, name)
+    for folder in steps:
+        folder.remove()
+    return result
+
+
 def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:
     """Like :func:`materialize`, and also return the values of some aggregates from the same pass."""
     observation = Observation()
