@@ -41,10 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dosekin").setLevel(options.pop("log_level").upper())
+    checkpoint_dir = options.pop("checkpoint_dir")
+    settings = {"spark.checkpoint.dir": checkpoint_dir} if checkpoint_dir else {}
     if "source" in options:
         options["source"] = parse_source(options["source"])
     try:
-        result = JOBS[job](create_session(master), **options)
+        result = JOBS[job](create_session(master, settings), **options)
         if save:
             result = write_table(result, save)
     except JobError as error:
@@ -58,6 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    shared.add_argument("--checkpoint-dir", help="shared folder for intermediate tables; by default Spark's setting")
     shared.add_argument("--save", metavar="LOCATION", help="also write the result as a Parquet table")
     shared.add_argument("--show", metavar="ROWS", type=int, default=10, help="rows of the result to print")
     shared.add_argument("--log-level", choices=["debug", "info", "warning", "error"], default="info")
@@ -86,9 +89,21 @@ def parse_source(entries: Sequence[str]) -> Source:
     return source
 
 
+class _StoreMapping(argparse.Action):
+    def __call__(self, parser, namespace, entries, option=None):
+        if not all("=" in entry for entry in entries):
+            parser.error(f"{option} takes {self.metavar} entries")
+        setattr(namespace, self.dest, dict(entry.split("=", 1) for entry in entries))
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict:
     if parameter.name == "source":
         return {"nargs": "+", "required": True, "help": "a folder of tables and/or TABLE=LOCATION entries"}
+    if parameter.name == "output":
+        # Without one, a job writes to the workspace, which goes when the command ends.
+        return {"required": True, "help": "where the job publishes or keeps its tables"}
+    if parameter.annotation == releases.Headings:
+        return {"nargs": "+", "metavar": "COLUMN=HEADING", "action": _StoreMapping}
     if parameter.annotation is bool:
         return {"action": "store_true"}
     value_type = OPTION_TYPES.get(parameter.annotation, str)

@@ -83,7 +83,7 @@ def merge_pricing(
 
 
 def merge_deliveries(deliveries: DataFrame, markup: float = DEFAULT_MARKUP) -> DataFrame:
-    """The prices of each delivery whose three raw reports are all in order."""
+    """The prices of each delivery whose three raw reports ``check_layouts`` has found in order."""
     crosswalk = reports.read_report(deliveries.where(reports.all_ok()), reports.CROSSWALK)
     limits = reports.read_report(deliveries, reports.LIMIT)
     statuses = reports.read_report(deliveries, reports.STATUS)

@@ -16,7 +16,7 @@ TEXTS = ("description", "strength", "measure")
 
 MASTER_SCHEMA = (
     "ndc string, equivalence_code string, supplier string, description string, strength string, "
-    "measure string, releases array<date>"
+    "measure string, releases array<date>, merge_number int"
 )
 
 # 2^14 registers give a standard error of about 0.8% in 16 KiB.
@@ -193,18 +193,20 @@ def approx_catalog_growth(releases: DataFrame) -> DataFrame:
     )
 
 
-def master_entries(release: DataFrame) -> DataFrame:
+def master_entries(release: DataFrame, merge_number: int) -> DataFrame:
     """Release rows in the shape of the master table."""
-    return release.select("ndc", CODE, "supplier", *TEXTS, F.array("release_date").alias("releases"))
+    entries = release.select("ndc", CODE, "supplier", *TEXTS, F.array("release_date").alias("releases"))
+    return entries.withColumn("merge_number", F.lit(merge_number))
 
 
 def merge_master_entries(entries: DataFrame) -> DataFrame:
     """One entry per package: its newest values, and all releases that held it.
 
-    Keeping the set of releases rather than their number makes repeats and reordering harmless.
+    Keeping the set of releases rather than their number makes repeats and reordering harmless. Of two
+    entries from one release, the one merged later counts.
     """
     all_releases = F.sort_array(F.array_distinct(F.flatten(F.collect_set("releases"))))
-    newest_first = -F.unix_date(F.array_max("releases"))
+    newest_first = F.struct(-F.unix_date(F.array_max("releases")), -F.coalesce("merge_number", F.lit(0)))
     return first_per_key(entries, ["ndc"], newest_first, releases=all_releases)
 
 
@@ -217,4 +219,4 @@ def describe_master(entries: DataFrame) -> DataFrame:
         last_release.alias("last_release"),
         F.array_size("releases").cast("bigint").alias("n_releases"),
         (last_release == entries.agg(F.max(last_release)).scalar()).alias("is_current"),
-    ).drop("releases")
+    ).drop("releases", "merge_number")

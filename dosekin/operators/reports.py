@@ -32,6 +32,10 @@ class Report:
     def file_column(self) -> str:
         return f"{self.name}_csv"
 
+    @property
+    def layout_column(self) -> str:
+        return f"{self.name}_layout"
+
 
 CROSSWALK = Report(
     "crosswalk",
@@ -58,38 +62,55 @@ STATUS = Report("status", header_record=5, headings={"hcpcs_code": "HCPCS Code",
 REPORTS = (CROSSWALK, LIMIT, STATUS)
 
 
+def check_layouts(deliveries: DataFrame) -> DataFrame:
+    """Read each report's header once, and add where its headings stand. The functions below take these rows."""
+    layouts = F.struct(*(_positions(report).alias(report.layout_column) for report in REPORTS))
+    # Behind a generator, no filter on the layouts makes Spark work them out again.
+    return deliveries.select("*", F.inline_outer(F.array(layouts)))
+
+
 def check_reports(deliveries: DataFrame) -> DataFrame:
     """One row per delivery and report, with its ``outcome``: ``ok``, ``absent`` or ``bad_header``."""
-    checks = F.array(*(_check(report, count_records=True) for report in REPORTS))
-    return deliveries.select("delivery_id", F.inline(checks))
+
+    def check(report: Report) -> Column:
+        n_records = F.array_size(_records(report)).cast("bigint") - report.header_record
+        return F.struct(
+            F.lit(report.name).alias("report"),
+            F.coalesce(_fault(report), F.lit("ok")).alias("outcome"),
+            _n_missing(report).alias("n_missing"),
+            F.when(_fault(report).isNull(), n_records).alias("n_records"),
+        )
+
+    return deliveries.select("delivery_id", F.inline(F.array(*map(check, REPORTS))))
 
 
 def refused_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that cannot be merged, with a ``reason`` such as ``limit: absent``."""
-    checks = F.array(*(_check(report, count_records=False) for report in REPORTS))
-    faults = F.transform(
-        F.filter(checks, lambda check: check["outcome"] != "ok"),
-        lambda check: F.concat_ws(": ", check["report"], check["outcome"]),
-    )
-    return deliveries.where(~all_ok()).withColumn("reason", F.array_join(faults, ", "))
+    faults = (F.concat(F.lit(f"{report.name}: "), _fault(report)) for report in REPORTS)
+    return deliveries.where(~all_ok()).withColumn("reason", F.concat_ws(", ", *faults))
 
 
 @built_once
 def all_ok() -> Column:
     """Whether all three reports of a delivery have their required headings."""
-    return F.greatest(*(_n_missing(report) for report in REPORTS)) == 0
+    return F.coalesce(*map(_fault, REPORTS)).isNull()
 
 
 def read_report(deliveries: DataFrame, report: Report) -> DataFrame:
     """The data records of one report as typed rows, from each delivery in which it is ``ok``."""
     delivery = ("delivery_id", "effective_date")
     return (
-        deliveries.where(_n_missing(report) == 0)
+        deliveries.where(_fault(report).isNull())
         .select(*delivery, F.posexplode(_data_cells(report)).alias("index", "cells"))
-        .select(*delivery, F.expr("index + 1 AS record_no"), *(_value(report, name) for name in report.headings))
+        .select(*delivery, F.expr("index + 1 AS record_no"), *typed_values(report))
     )
 
 
+def typed_values(report: Report) -> list[Column]:
+    """A report's columns, from ``cells``: a record's fields under the required headings."""
+    return [_value(report, name) for name in report.headings]
+
+
 def _text(report: Report) -> Column:
     return F.decode(report.file_column, ENCODING)
 
@@ -105,44 +126,32 @@ def _positions(report: Report) -> Column:
     year = F.year("effective_date").cast("string")
     wanted = F.array(*(F.replace(F.lit(name), F.lit(YEAR), year) for name in report.headings.values()))
     record = F.coalesce(csv_text.nth_record(_text(report), report.header_record), F.lit(""))
-    return let(
+    positions = let(
         let(record, csv_text.fields),
         lambda header: F.transform(wanted, lambda heading: F.array_position(header, heading)),
     )
+    return F.when(F.isnotnull(report.file_column), positions)
 
 
 @built_once
 def _n_missing(report: Report) -> Column:
-    return F.array_size(F.filter(_positions(report), lambda position: position == 0))
+    n_missing = F.array_size(F.filter(report.layout_column, lambda position: position == 0))
+    return F.coalesce(n_missing, F.lit(len(report.headings)))
 
 
 @built_once
-def _check(report: Report, count_records: bool) -> Column:
-    def describe(n_missing: Column) -> Column:
-        outcome = F.when(F.isnull(report.file_column), "absent").when(n_missing > 0, "bad_header")
-        check = F.struct(
-            F.lit(report.name).alias("report"),
-            outcome.otherwise("ok").alias("outcome"),
-            n_missing.alias("n_missing"),
-        )
-        n_records = F.array_size(_records(report)).cast("bigint") - report.header_record
-        return check.withField("n_records", F.when(n_missing == 0, n_records)) if count_records else check
-
-    return let(_n_missing(report), describe)
+def _fault(report: Report) -> Column:
+    return F.when(F.isnull(report.layout_column), "absent").when(_n_missing(report) > 0, "bad_header")
 
 
 @built_once
 def _data_cells(report: Report) -> Column:
     """For each record after the header, its fields under the required headings."""
-
-    def cells(positions: Column) -> Column:
-        data = F.filter(_records(report), lambda _, index: index >= report.header_record)
-        return F.transform(
-            F.transform(data, csv_text.fields),
-            lambda fields: F.transform(positions, lambda position: F.get(fields, (position - 1).cast("int"))),
-        )
-
-    return let(_positions(report), cells)
+    data = F.filter(_records(report), lambda _, index: index >= report.header_record)
+    return F.transform(
+        F.transform(data, csv_text.fields),
+        lambda fields: F.transform(report.layout_column, lambda position: F.get(fields, (position - 1).cast("int"))),
+    )
 
 
 @built_once

@@ -2,23 +2,22 @@
 
 import datetime
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosekin.errors import InputError
 from dosekin.operators import billing, limits, pricing, reports
 from dosekin.operators.directory import conform_directory
+from dosekin.operators.keyed import lookup
 from dosekin.operators.pricing import DEFAULT_MARKUP
 from dosekin.operators.releases import current_packages
 from dosekin.operators.timeline import Calendar, on_latest_day
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
-from dosekin.sources.report_files import read_delivery
+from dosekin.sources.report_files import read_report_files
 from dosekin.sources.schemas import CROSSWALK, DELIVERIES, LIMITS, PACKAGES, PRODUCTS, RELEASES, STATUSES
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import Source, read_table, read_tables
-from dosekin.sources.workspace import materialize, materialize_and_measure
+from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -47,10 +46,13 @@ def merge_pricing_files(
     """
     deliveries = read_table(spark, source, DELIVERIES)
     output = choose_output(spark, output, "delivered_prices", [deliveries])
+    deliveries = materialize(reports.check_layouts(deliveries), "deliveries")
     refused = reports.refused_deliveries(deliveries).select("delivery_id", "effective_date", "reason")
     if n_refused := write_csv_table(refused, f"{output}/refused"):
         logger.warning("Refused %d deliveries; the reasons are in %s/refused", n_refused, output)
-    return _publish_prices(pricing.merge_deliveries(deliveries, markup), f"{output}/prices")
+    prices = _publish_prices(pricing.merge_deliveries(deliveries, markup), f"{output}/prices")
+    discard(deliveries)
+    return prices
 
 
 def merge_pricing_reports(
@@ -63,12 +65,9 @@ def merge_pricing_reports(
     markup: float = DEFAULT_MARKUP,
 ) -> DataFrame:
     """Turn one quarter's three report files into package prices, written as CSV."""
-    files = read_delivery(spark, crosswalk_file, limit_file, status_file, effective_date)
-    output = choose_output(spark, output, "prices", [files])
-    delivery = materialize(files, "delivery")
-    if refusal := reports.refused_deliveries(delivery).select("reason").first():
-        raise InputError(f"the reports cannot be merged ({refusal.reason})")
-    return _publish_prices(pricing.merge_deliveries(delivery, markup).drop("delivery_id"), output)
+    inputs = read_report_files(spark, [crosswalk_file, limit_file, status_file], effective_date)
+    output = choose_output(spark, output, "prices", inputs)
+    return _publish_prices(pricing.merge_pricing(*inputs, markup), output)
 
 
 def read_crosswalk_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +76,7 @@ def read_crosswalk_files(spark: SparkSession, source: Source) -> DataFrame:
     One row per delivery and record after the header, footnotes and repeats included. Cells that should
     be numbers and are not become null.
     """
-    records = reports.read_report(read_table(spark, source, DELIVERIES), reports.CROSSWALK)
+    records = reports.read_report(reports.check_layouts(read_table(spark, source, DELIVERIES)), reports.CROSSWALK)
     return pricing.clean_crosswalk(records).select("delivery_id", "record_no", *pricing.CROSSWALK_COLUMNS)
 
 
@@ -87,7 +86,7 @@ def check_price_reports(spark: SparkSession, source: Source) -> DataFrame:
     One row per delivery and report. ``outcome`` is ``ok``, ``absent`` or ``bad_header``, beside the
     number of missing headings and, if there are none, of data records.
     """
-    return reports.check_reports(read_table(spark, source, DELIVERIES))
+    return reports.check_reports(reports.check_layouts(read_table(spark, source, DELIVERIES)))
 
 
 def find_malformed_ndcs(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,18 +129,32 @@ def upsert_payment_limits(
 ) -> DataFrame:
     """Merge postings and their revisions into a stored table of one limit per code and quarter.
 
-    Under ``output`` lie ``limits`` and, for postings without a code, ``quarantine``. Batches are
-    ranges of ``limit_row``, the order of receipt, and each table records how far it has come, so a
-    rerun continues there.
+    Under ``output`` lie ``limits``, ``quarantine`` for postings without a code, and ``received``,
+    the log of all postings taken so far. A rerun merges whatever the log lacks, in whichever order
+    postings come.
     """
     postings = read_table(spark, source, LIMITS)
     output = choose_output(spark, output, "payment_limits", [postings])
     table = StoredTable(spark, f"{output}/limits", limits.LIMIT_SCHEMA, limits.merge_limit_entries)
     quarantine = StoredTable(spark, f"{output}/quarantine", postings.schema)
-    first, last = postings.agg(F.min("limit_row"), F.max("limit_row")).first()
-    if first is not None:
-        _merge_new_postings(quarantine, postings.where(F.isnull("hcpcs_code")), first, last, n_batches=1)
-        _merge_new_postings(table, limits.limit_entries(postings), first, last, n_batches)
+    received = StoredTable(spark, f"{output}/received", f"{LIMITS.ddl}, batch string")
+
+    def merge_logged(batch: str) -> None:
+        rows = received.read().where(F.col("batch") == batch)
+        quarantine.merge(batch, rows.where(F.isnull("hcpcs_code")))
+        table.merge(batch, limits.limit_entries(rows))
+
+    # A batch is logged first, so after a stop only the last one can be unfinished.
+    if received.batches:
+        merge_logged(received.batches[-1])
+    unseen = lookup(postings, received.read().drop("batch"), postings.columns, how="left_anti", match_nulls=True)
+    share = F.pmod(F.xxhash64("limit_row"), F.lit(n_batches))
+    unseen, (shares,) = materialize_and_measure(unseen, "postings", F.collect_set(share))
+    for number in sorted(shares):
+        batch = str(len(received.batches))
+        received.merge(batch, unseen.where(share == number).withColumn("batch", F.lit(batch)))
+        merge_logged(batch)
+    discard(unseen)
     return table.read().drop("posted_at")
 
 
@@ -239,12 +252,3 @@ def _publish_prices(rows: DataFrame, output: str) -> DataFrame:
     n_prices = write_csv_table(prices, output)
     logger.info("Wrote %d prices to %s", n_prices, output)
     return prices
-
-
-def _merge_new_postings(table: StoredTable, rows: DataFrame, first: int, last: int, n_batches: int) -> None:
-    """Merge the rows after the table's last batch, naming each batch after its last ``limit_row``."""
-    start = int(table.batches[-1]) + 1 if table.batches else first
-    size = max(math.ceil((last + 1 - start) / n_batches), 1)
-    for low in range(start, last + 1, size):
-        high = min(low + size - 1, last)
-        table.merge(str(high), rows.where(F.col("limit_row").between(low, high)))

@@ -2,12 +2,15 @@
 
 import datetime
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosekin.errors import OutputError
 from dosekin.operators import releases
 from dosekin.operators.timeline import Calendar
+from dosekin.sources.files import SharedPath
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
 from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, PUBLISHED_CATALOG, RELEASES
 from dosekin.sources.store import StoredTable
@@ -16,28 +19,48 @@ from dosekin.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# For a catalog that another tool published: the heading under which it has each of our columns.
+Headings = Mapping[str, str] | None
 
-def add_release(spark: SparkSession, catalog: str, release_date: datetime.date, output: str) -> DataFrame:
+
+def add_release(
+    spark: SparkSession, catalog: str, release_date: datetime.date, output: str, columns: Headings = None
+) -> DataFrame:
     """File a published catalog under its date in the table of all releases, and return it as stored.
 
     ``output`` is that table, which other jobs read as ``catalog_release``. Each release is a partition
-    of it, so jobs on the latest one read no other. Filing the same date again replaces that release.
+    of it, so jobs on the latest one read no other. ``columns`` maps our column names to the catalog's
+    headings where they differ.
+
+    A filed release is final, since alerts and stored tables may rest on it. Filing the same rows again
+    changes nothing; other rows are refused, and belong in a new release.
     """
-    rows = read_location(spark, catalog, PUBLISHED_CATALOG, null_markers=())
+    rows = read_location(spark, catalog, PUBLISHED_CATALOG, null_markers=(), headings=columns)
     partition = choose_output(spark, f"{output}/release_date={release_date}", "release", [rows])
-    return write_table(rows.where(F.isnotnull("ndc")), partition)
+    rows = rows.where(F.isnotnull("ndc"))
+    if not SharedPath(spark, f"{partition}/_SUCCESS").exists():
+        return write_table(rows, partition)
+    filed = spark.read.schema(rows.schema).parquet(partition)
+    if filed.agg(_digest()).first() != rows.agg(_digest()).first():
+        raise OutputError(f"another release is filed under {release_date}; file the correction under a later date")
+    return filed
 
 
 def diff_catalogs(
-    spark: SparkSession, old: str, new: str, output: str | None = None, old_code_column: str = releases.CODE
+    spark: SparkSession,
+    old: str,
+    new: str,
+    output: str | None = None,
+    old_columns: Headings = None,
+    new_columns: Headings = None,
 ) -> DataFrame:
     """Compare any two catalogs, given as tables or headed CSV, and write the changes as CSV.
 
-    ``old_code_column`` names the code's column in an old catalog that another tool published.
+    ``old_columns`` and ``new_columns`` map our column names to each catalog's headings where they differ.
     """
-    old_catalog = read_location(spark, old, OLD_CATALOG.renaming(releases.CODE, old_code_column), null_markers=())
-    new_catalog = read_location(spark, new, NEW_CATALOG, null_markers=())
-    return _report_changes(old_catalog.toDF(*new_catalog.columns), new_catalog, output)
+    old_catalog = read_location(spark, old, OLD_CATALOG, null_markers=(), headings=old_columns)
+    new_catalog = read_location(spark, new, NEW_CATALOG, null_markers=(), headings=new_columns)
+    return _report_changes(old_catalog, new_catalog, output)
 
 
 def diff_releases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -119,19 +142,27 @@ def approx_catalog_growth(spark: SparkSession, source: Source) -> DataFrame:
 def upsert_catalog_master(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge each release into a stored table of all packages ever published.
 
-    The table records its releases with their row counts. A rerun with the same ``output`` therefore
-    merges only the releases that are new, were interrupted, or have gained late rows.
+    The table records its releases with a digest of their rows. A rerun with the same ``output``
+    therefore merges only the releases that are new, were interrupted, or come with other rows than
+    last time. Such rows are added to the release, and replace what it said about the same packages.
     """
     published = read_table(spark, source, RELEASES)
     output = choose_output(spark, output, "catalog_master", [published])
     # A release touches nearly every package, so each one might as well rewrite the table.
     master = StoredTable(spark, output, releases.MASTER_SCHEMA, releases.merge_master_entries, snapshot_every=1)
-    for release_date, n_rows in sorted(published.groupBy("release_date").count().collect()):
-        release = published.where(F.col("release_date") == release_date)
-        master.merge(f"{release_date}_{n_rows}", releases.master_entries(release))
+    for release_date, digest in sorted(published.groupBy("release_date").agg(_digest()).dropna().collect()):
+        versions = [batch.split("_")[1] for batch in master.batches if batch.startswith(f"{release_date}_")]
+        if versions[-1:] != [digest]:
+            release, number = published.where(F.col("release_date") == release_date), len(master.batches)
+            master.merge(f"{release_date}_{digest}_{number}", releases.master_entries(release, number))
     return releases.describe_master(master.read())
 
 
+def _digest() -> Column:
+    """Aggregate: a name for some rows that does not depend on their order."""
+    return F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")).cast("string")
+
+
 def _report_changes(old: DataFrame, new: DataFrame, output: str | None) -> DataFrame:
     output = choose_output(new.sparkSession, output, "changes", [old, new])
     changes = materialize(releases.diff_catalogs(old, new), "changes")

@@ -1,56 +1,135 @@
-"""Headed UTF-8 CSV, read and written without changing a character of any value."""
+"""CSV files, read and written without changing a character of any value.
+
+Spark's CSV reader needs one line ending and one column order for all files, and in multi-line mode
+follows other rules than otherwise. So files are read as lines here, and one parser sees every record.
+"""
 
 import csv
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS, is_whole_record
 
-DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+_PLACE_BITS = 42
 
 
-def read_csv_table(spark: SparkSession, location: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, with every column as text.
+def read_csv_table(
+    spark: SparkSession,
+    location: str | list[str],
+    null_markers: Sequence[str] = NULL_MARKERS,
+    position: str | None = None,
+    first_rank: int = 0,
+) -> DataFrame:
+    """Read headed UTF-8 CSV files, with every column as text.
 
-    Empty fields and ``null_markers`` are null; without markers, a quoted empty field stays empty text.
+    Each file is read by its own header, in which order and case do not matter; one with other
+    columns than the first file is refused. Unnamed columns, blank lines and repeats of the header
+    are skipped. Empty fields and ``null_markers`` are null; without markers, a quoted empty field
+    stays empty text. If the files lack the column ``position``, it is their :func:`file_position`.
     """
-    lines = spark.read.text(location, lineSep="\n")
-    first_line = lines.first()
-    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
-    names = next(csv.reader([header]))
-    schema = StructType([StructField(name or f"_c{index}", StringType()) for index, name in enumerate(names)])
-    rows = spark.read.csv(
-        location,
-        schema=schema,
-        multiLine=not _can_be_split(lines),
-        # Spark can compare each file's header with the schema only if all columns have names.
-        enforceSchema=not all(names),
-        # Naming the line ending stops the parser from rewriting line breaks inside values.
-        lineSep="\r\n" if header.endswith("\r") else "\n",
-        # With the default, a quoted empty field would be null too.
-        nullValue="\0",
-        **DIALECT,
+    lines = _read_lines(spark, location, "UTF-8", first_rank)
+    layouts = (
+        lines.where(_is_visible("line"))
+        .groupBy("file")
+        .agg(F.min_by(_without_return("line"), "position").alias("header"), F.bool_or(_opens_value()).alias("spans"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"), F.bool_or("spans").alias("spans"))
+        .collect()
     )
-    if not null_markers:
-        return rows
-    fields = {name: F.col("`" + name.replace("`", "``") + "`") for name in rows.columns}
-    return rows.select([F.when(~field.isin(*null_markers), field).alias(name) for name, field in fields.items()])
+    tables = []
+    for header, files, spans_lines in sorted(layouts, key=lambda layout: layout.files):
+        own_lines = lines.where(F.col("file").isin(files)) if len(layouts) > 1 else lines
+        records = _to_records(own_lines, spans_lines).where(_is_visible("record") & (F.col("record") != header))
+        tables.append(_parse(records, _headings(header, files[0]), null_markers, position))
+        if others := set(map(str.lower, tables[0].columns)) ^ set(map(str.lower, tables[-1].columns)):
+            raise InputError(f"{files[0]} differs from the files before it in column {', '.join(sorted(others))}")
+    return functools.reduce(DataFrame.unionByName, tables) if tables else spark.range(0).drop("id")
 
 
-def _can_be_split(lines: DataFrame) -> bool:
-    """Whether some file is large enough for several tasks, and no value spans lines.
+def read_csv_records(spark: SparkSession, location: str, encoding: str) -> DataFrame:
+    """The ``position`` and unparsed text of each ``record``. Lines end in LF or CRLF; empty ones are skipped."""
+    lines = _read_lines(spark, location, encoding, first_rank=0)
+    return _to_records(lines, spans_lines=not lines.where(_opens_value()).isEmpty())
 
-    Otherwise each file is read by one task, since a task that starts in the middle of a file could
-    not tell a record's end from a line break inside a value.
+
+def file_position(rows: DataFrame, first_rank: int = 0) -> Column:
+    """A number that rises with file name and with place in the file, however files are split.
+
+    It is the file's rank, the split's byte offset and the row's number in its task. A row takes
+    at least one byte, so the rows of one split never reach the next split's offset.
     """
-    has_large_file = lines.rdd.getNumPartitions() > len(lines.inputFiles())
-    return has_large_file and lines.where(~is_whole_record(F.col("value"))).isEmpty()
+    rank = F.array_position(F.lit(sorted(rows.inputFiles())).cast("array<string>"), F.input_file_name()) - 1
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return F.shiftleft(rank + first_rank, _PLACE_BITS) + F.input_file_block_start() + row_in_task
+
+
+def _read_lines(spark: SparkSession, location: str | list[str], encoding: str, first_rank: int) -> DataFrame:
+    lines = spark.read.text(location, lineSep="\n")
+    line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    position = file_position(lines, first_rank)
+    return lines.select(F.input_file_name().alias("file"), position.alias("position"), line.alias("line"))
+
+
+def _to_records(lines: DataFrame, spans_lines: bool) -> DataFrame:
+    whole = _join_continued_lines(lines) if spans_lines else lines
+    return whole.select("position", _without_return("line").alias("record")).where("record != ''")
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Rejoin the lines of each record. Whether a line starts inside quotes depends on all before it in its file."""
+    so_far = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    opens, keeps_open, is_open = F.col("opens"), F.col("keeps_open"), F.col("is_open")
+    # A line either keeps the state, flips it, or ends the same way whichever state it starts in.
+    correction = F.last(F.when(opens == keeps_open, F.col("n_flips") + opens.cast("int")), ignorenulls=True)
+    file_start = F.shiftleft(F.shiftright("position", _PLACE_BITS), _PLACE_BITS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    unclosed = F.raise_error(F.concat("file", F.lit(" ends inside a quoted value")))
+    return (
+        lines.withColumns({"opens": _opens_value(), "keeps_open": ~is_whole_record(F.concat(F.lit('"'), "line"))})
+        .withColumn("n_flips", F.count_if(opens & ~keeps_open).over(so_far))
+        .withColumn("is_open", (F.col("n_flips") + F.coalesce(correction.over(so_far), F.lit(0))) % 2 == 1)
+        .withColumn("number", file_start + F.count_if(~is_open).over(so_far) - (~is_open).cast("int"))
+        .groupBy("file", "number")
+        .agg(F.when(F.bool_and(is_open), unclosed).otherwise(F.array_join(in_order, "\n")).alias("line"))
+        .withColumnRenamed("number", "position")
+    )
+
+
+def _headings(header: str, file: str) -> list[str]:
+    try:
+        return next(csv.reader([header], strict=True))
+    except csv.Error as error:
+        raise InputError(f"{file} does not start with a header line: {error}") from error
+
+
+def _parse(records: DataFrame, headings: list[str], null_markers: Sequence[str], position: str | None) -> DataFrame:
+    schema = ", ".join(f"_{index} string" for index in range(len(headings)))
+    # With the default null value, a quoted empty field would be null too.
+    values = F.from_csv("record", schema, DIALECT | {"nullValue": "\0"})
+    parsed = records.select("position", F.inline_outer(F.array(values)))
+    columns = {}
+    for index, heading in enumerate(headings):
+        field = F.col(f"_{index}")
+        if heading:
+            columns.setdefault(heading.lower(), F.when(~field.isin(*null_markers), field).alias(heading))
+    if position:
+        columns.setdefault(position, F.col("position").alias(position))
+    return parsed.select(*columns.values())
+
+
+def _opens_value() -> Column:
+    return F.col("line").contains('"') & ~is_whole_record(F.col("line"))
+
+
+def _without_return(line: str) -> Column:
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+
+
+def _is_visible(text: str) -> Column:
+    return F.col(text).rlike(r"\S")

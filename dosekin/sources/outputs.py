@@ -1,5 +1,6 @@
 """Publish results. A rerun replaces an earlier output, whole or partial, and nothing else."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,21 +9,26 @@ from pyspark.sql import functions as F
 from dosekin.errors import OutputError
 from dosekin.sources.csv_files import DIALECT
 from dosekin.sources.files import SharedPath
+from dosekin.sources.tables import input_locations
 from dosekin.sources.workspace import scratch_location
 
 # What Spark itself leaves in an output folder, finished or not.
 _SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
+# What follows the root of a partitioned table in the location of one of its files.
+_PARTITIONED_FILE = re.compile(r"(?<=/)(?:[^/=]+=[^/]*/)+[^/=]+\.[^/=]+/\Z")
 
 
 def choose_output(spark: SparkSession, output: str | None, name: str, inputs: Iterable[DataFrame] = ()) -> str:
-    """The caller's output location, which may not hold an input, or else a scratch location."""
+    """The caller's output location, which may neither hold an input nor lie inside one, or else a scratch location."""
     if output is None:
         return scratch_location(spark, name)
-    folder = SharedPath(spark, output).uri().rstrip("/") + "/"
-    for rows in inputs:
-        for file in rows.inputFiles()[:1]:
-            if f"{SharedPath(spark, file).uri()}/".startswith(folder):
-                raise OutputError(f"output {output} holds the input {file}")
+    folder = _as_prefix(spark, str(output))
+    for location in (location for rows in inputs for location in input_locations(rows)):
+        source = _as_prefix(spark, location)
+        if source.startswith(folder):
+            raise OutputError(f"output {output} holds the input {location}")
+        if folder.startswith(_PARTITIONED_FILE.sub("", source)):
+            raise OutputError(f"output {output} lies inside the input {location}")
     return str(output)
 
 
@@ -33,7 +39,8 @@ def write_csv_table(rows: DataFrame, location: str) -> int:
     """
     _require_replaceable(rows.sparkSession, location)
     written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.csv(location, mode="overwrite", lineSep="\n", **DIALECT)
+    writer = rows.observe(written, F.count("*").alias("n_rows")).write
+    writer.csv(location, mode="overwrite", header=True, lineSep="\n", **DIALECT)
     return written.get["n_rows"]
 
 
@@ -44,6 +51,12 @@ def write_table(rows: DataFrame, location: str, rows_per_file: int = 0) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _as_prefix(spark: SparkSession, location: str) -> str:
+    """The absolute form with single slashes and a final one, so that a folder is a prefix of all within it."""
+    is_plain = re.match(r"file:/|\w+://[^/]", location) and "/." not in location
+    return re.sub("/+", "/", f"{location if is_plain else SharedPath(spark, location).uri()}/")
+
+
 def _require_replaceable(spark: SparkSession, location: str) -> None:
     path = SharedPath(spark, location)
     if path.exists() and (not path.is_folder() or path.count() > path.count(_SPARK_FILES)):

@@ -1,33 +1,38 @@
-"""Three pricing report files as one delivery."""
+"""Pricing reports that lie in files of their own."""
 
 import datetime
-import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
+from dosekin.functions.csv_text import fields
+from dosekin.operators.reports import ENCODING, REPORTS, YEAR, Report, typed_values
+from dosekin.sources.csv_files import read_csv_records
 from dosekin.sources.files import SharedPath
 
 
-def read_delivery(
-    spark: SparkSession, crosswalk: str, limits: str, statuses: str, effective_date: datetime.date
-) -> DataFrame:
-    """A ``price_delivery`` row that holds the three files. Executors read them, not the caller."""
-    locations = {"crosswalk_csv": crosswalk, "limit_csv": limits, "status_csv": statuses}
-    paths = [SharedPath(spark, location) for location in locations.values()]
+def read_report_files(spark: SparkSession, files: Sequence[str], effective_date: datetime.date) -> list[DataFrame]:
+    """The typed rows of a quarter's crosswalk, limit and status files, given in that order."""
+    paths = [SharedPath(spark, file) for file in files]
     missing = [str(path) for path in paths if not path.exists() or path.is_folder()]
     if missing:
         raise InputError(f"no such report file: {', '.join(missing)}")
+    return [read_report_file(spark, str(path), report, effective_date) for path, report in zip(paths, REPORTS)]
 
-    files = (
-        spark.read.load(str(location), format="binaryFile").select(F.col("content").alias(column))
-        for column, location in locations.items()
-    )
-    together = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), files)
-    return together.agg(
-        F.lit(1).cast("bigint").alias("delivery_id"),
-        F.lit(effective_date).alias("effective_date"),
-        F.localtimestamp().alias("received_at"),
-        *(F.max(column).alias(column) for column in locations),
+
+def read_report_file(spark: SparkSession, file: str, report: Report, effective_date: datetime.date) -> DataFrame:
+    """The records after a report's header as typed rows. Only the preamble and the header are collected."""
+    records = read_csv_records(spark, file, ENCODING)
+    head = records.orderBy("position").limit(report.header_record).select("position", fields(F.col("record"))).collect()
+    header_position, header = head[-1] if len(head) == report.header_record else (None, [])
+    headings = [heading.replace(YEAR, str(effective_date.year)) for heading in report.headings.values()]
+    if missing := [heading for heading in headings if heading not in header]:
+        raise InputError(f"{report.name}: bad_header, as record {report.header_record} of {file} lacks {missing}")
+    return (
+        records.where(F.col("position") > header_position)
+        .select(fields(F.col("record")).alias("fields"))
+        .select(F.array(*(F.get("fields", header.index(heading)) for heading in headings)).alias("cells"))
+        .select(F.lit(effective_date).alias("effective_date"), *typed_values(report))
     )

@@ -24,11 +24,6 @@ class Table:
         """The same table for a job that cannot do without some optional columns."""
         return replace(self, optional=self.optional - set(columns))
 
-    def renaming(self, column: str, heading: str) -> "Table":
-        """The same table for a source in which one column has another heading."""
-        renamed = {heading.lower() if name == column else name: kind for name, kind in self.columns.items()}
-        return replace(self, columns=renamed)
-
 
 PACKAGES = Table(
     "drug_package",

@@ -4,11 +4,21 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dosekin.sources.files import OwnFolder, SharedPath
 
+# An appended table folds this many folders of one size into one. Both numbers are part of the stored layout.
+FOLD = 4
+N_BUCKETS = 8
+
+
+def by_quarter_and_bucket(day: str, key: str) -> Column:
+    """A partitioning for tables that are looked up by a date and a key."""
+    return F.concat_ws("_", F.trunc(day, "quarter"), F.pmod(F.xxhash64(key), F.lit(N_BUCKETS)))
+
 
 class _Commit(NamedTuple):
     """A finished write. Its marker is an empty file named ``<folder>.<batch>``."""
@@ -17,8 +27,10 @@ class _Commit(NamedTuple):
     batch: str
 
     @property
-    def is_snapshot(self) -> bool:
-        return self.folder.endswith("-snapshot")
+    def n_batches(self) -> int:
+        """How many batches the folder holds, counting back from its own."""
+        number, _, kind = self.folder.split("-")
+        return {"batch": 1, "fold": _fold_size(int(number) + 1), "snapshot": int(number) + 1}[kind]
 
 
 class StoredTable:
@@ -27,9 +39,13 @@ class StoredTable:
     Each batch goes to a new folder and counts only once its marker exists, so an interrupted write
     is invisible and a repeated one is skipped.
 
-    ``combine`` reduces any mix of stored and new rows to one row per key; without it, batches are
-    appended. Most batches are stored on their own and combined when the table is read, so a batch
-    costs what it holds. Every ``snapshot_every``-th one rewrites the table to keep reads cheap.
+    ``combine`` reduces any mix of stored and new rows to one row per key. Most batches are stored on
+    their own and combined when the table is read, so a batch costs what it holds. Every
+    ``snapshot_every``-th one rewrites the table to keep reads cheap.
+
+    Without ``combine``, batches are appended and folded like the digits of a counter, so that both the
+    number of folders and the rewrites of a row grow with the logarithm of the number of batches.
+    ``partition`` divides each folder, for :meth:`read_near`.
     """
 
     def __init__(
@@ -39,12 +55,14 @@ class StoredTable:
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 16,
+        partition: Column | None = None,
     ):
         self._spark = spark
         self._root = SharedPath(spark, location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._combine = combine
         self._snapshot_every = snapshot_every
+        self._partition = partition
         self._commits = [_Commit(*name.split(".", 1)) for name in (self._root / "_commits").names()]
         self._written_here: dict[str, OwnFolder] = {}
 
@@ -59,47 +77,64 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table after all batches merged so far."""
-        live = self._live_commits()
+        live = self._live_folders()
         rows = self._read(live)
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Of an appended table, only the partitions into which some of ``rows`` would fall."""
+        wanted = {f"part={value}" for (value,) in rows.select(self._partition).distinct().collect()}
+        stored = ((folder, part) for folder in self._live_folders() for part in (self._root / folder).names())
+        return self._read([f"{folder}/{part}" for folder, part in stored if part in wanted])
+
     def obsolete_folders(self) -> list[str]:
         """What earlier runs left that the table no longer needs. Removing it is up to the table's owner."""
-        needed = {commit.folder for commit in self._live_commits()}
-        written = (name for name in self._root.names() if name.endswith(("-batch", "-snapshot")))
-        return [f"{self._root}/{name}" for name in written if name not in needed]
+        written = {name for name in self._root.names() if name.endswith(("-batch", "-fold", "-snapshot"))}
+        return [f"{self._root}/{name}" for name in sorted(written.difference(self._live_folders()))]
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows`` in, unless a batch of this name has been merged before."""
         if batch in self.batches:
             return
-        live = self._live_commits()
-        is_snapshot = self._combine is not None and len(live) >= self._snapshot_every
-        rows = rows.select(self.columns)
-        if is_snapshot:
-            rows = self._read(live).unionByName(rows)
+        live, number = self._live_folders(), len(self._commits)
         if self._combine:
-            rows = self._combine(rows)
+            kind = "snapshot" if len(live) >= self._snapshot_every else "batch"
+        else:
+            kind = "fold" if _fold_size(number + 1) > 1 else "batch"
+        commit = _Commit(f"{number:09d}-{uuid.uuid4().hex[:8]}-{kind}", batch)
 
-        kind = "snapshot" if is_snapshot else "batch"
-        commit = _Commit(f"{len(self._commits):09d}-{uuid.uuid4().hex[:8]}-{kind}", batch)
+        rows = rows.select(self.columns)
+        if kind != "batch":
+            rows = self._read(self._live_folders(since=number + 1 - commit.n_batches)).unionByName(rows)
+        rows = (self._combine(rows) if self._combine else rows).to(self._schema)
+        if self._partition is not None:
+            writer = rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part")
+        else:
+            writer = (rows.hint("rebalance") if kind == "fold" else rows).write
         folder = self._written_here[commit.folder] = (self._root / commit.folder).make_own_folder()
-        rows.to(self._schema).write.parquet(str(folder), mode="append")
+        writer.parquet(str(folder), mode="append")
         (self._root / f"_commits/{commit.folder}.{batch}").touch()
         self._commits.append(commit)
-        if is_snapshot:
-            self._remove_own_folders(keep=[*live, commit])
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the batches after it."""
-        snapshots = [index for index, commit in enumerate(self._commits) if commit.is_snapshot]
-        return self._commits[max(snapshots, default=0) :]
+        # Free space, sparing the previous version for its readers and all of earlier runs.
+        for name in self._written_here.keys() - {*live, commit.folder}:
+            self._written_here.pop(name).remove()
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        folders = [f"{self._root}/{commit.folder}" for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _live_folders(self, since: int = 0) -> list[str]:
+        """The folders that together hold each batch from a number on exactly once."""
+        folders, number = [], len(self._commits) - 1
+        while number >= since:
+            folders.append(self._commits[number].folder)
+            number -= self._commits[number].n_batches
+        return folders
 
-    def _remove_own_folders(self, keep: list[_Commit]) -> None:
-        """Free space, sparing the previous version for its readers and all of earlier runs."""
-        for name in self._written_here.keys() - {commit.folder for commit in keep}:
-            self._written_here.pop(name).remove()
+    def _read(self, folders: list[str]) -> DataFrame:
+        locations = (f"{self._root}/{folder}" for folder in folders)
+        rows = self._spark.read.schema(self._schema).parquet(*locations, recursiveFileLookup=True)
+        # The optimizer removes a join with a side that it knows to be empty.
+        return rows if folders else rows.limit(0)
+
+
+def _fold_size(n_batches: int) -> int:
+    """The largest power of ``FOLD`` that divides a number of batches."""
+    return FOLD * _fold_size(n_batches // FOLD) if n_batches % FOLD == 0 else 1

@@ -10,6 +10,9 @@ table names to locations, in which ``"*"`` may name a folder for all other table
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.functions.numbers import parse_id
-from dosekin.sources.csv_files import read_csv_table
+from dosekin.sources.csv_files import file_position, read_csv_table
 from dosekin.sources.files import DATA_FILES, SharedPath
 from dosekin.sources.rxnorm import RRF_FILES, read_rrf
 from dosekin.sources.schemas import RULES, Table
@@ -29,6 +32,15 @@ OTHER_TABLES = "*"
 CATALOG_PREFIX = "table:"
 STANDARD_RULES = "standard"
 
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class NewFiles(NamedTuple):
+    """Some files of a folder, and how many others were read before them."""
+
+    locations: list[str]
+    n_earlier: int
+
 
 def locate(spark: SparkSession, source: Source, table: Table) -> str:
     """Where ``table`` lies in ``source``."""
@@ -66,27 +78,49 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
 
 
 def read_location(
-    spark: SparkSession, location: str, table: Table, null_markers: Sequence[str] = NULL_MARKERS
+    spark: SparkSession,
+    location: str,
+    table: Table,
+    null_markers: Sequence[str] = NULL_MARKERS,
+    headings: Mapping[str, str] | None = None,
+    only: NewFiles | None = None,
 ) -> DataFrame:
-    """Read the declared columns of ``table`` by name, in any case and order, ignoring the rest."""
-    rows = _open(spark, str(location), table, null_markers)
-    rows = rows.toDF(*map(str.lower, rows.columns))
-    found = dict(rows.dtypes)
-    missing = [name for name in table.columns if name not in found and name not in table.optional]
+    """Read the declared columns of ``table`` by name, in any case and order, ignoring the rest.
+
+    ``headings`` says under which other name the source has a column.
+    """
+    if unknown := set(headings or ()) - set(table.columns):
+        raise InputError(f"input {table.name} has no column {', '.join(sorted(unknown))}")
+    headings = {name: (headings or {}).get(name, name).lower() for name in table.columns}
+    rows = _open(spark, str(location), table, null_markers, only)
+    found = {name.lower(): data_type for name, data_type in rows.dtypes}
+    missing = [heading for name, heading in headings.items() if heading not in found and name not in table.optional]
     if missing:
         raise InputError(f"input {table.name}: {location} lacks column {', '.join(missing)}")
-    return rows.select([_typed(name, found.get(name), data_type) for name, data_type in table.columns.items()])
+    rows = rows.select(
+        [_typed(heading, found.get(heading), table.columns[name]).alias(name) for name, heading in headings.items()]
+    )
+    if not str(location).startswith(CATALOG_PREFIX):
+        _locations[rows] = str(location)
+    return rows
+
 
+def input_locations(rows: DataFrame) -> list[str]:
+    """The file or folder that a table was read from, or else all files that it reads."""
+    return [_locations[rows]] if rows in _locations else [unquote(file) for file in rows.inputFiles()]
 
-def is_parquet_folder(spark: SparkSession, location: str) -> bool:
-    """Whether a location is a folder to which Parquet files can be added."""
+
+def folder_format(spark: SparkSession, location: str) -> str | None:
+    """The format of the files in a folder; none for any other kind of location."""
     if location.startswith(CATALOG_PREFIX):
-        return False
+        return None
     path = SharedPath(spark, location)
-    return path.is_folder() and _file_format(path) == "parquet"
+    return _file_format(path) if path.is_folder() else None
 
 
-def _open(spark: SparkSession, location: str, table: Table, null_markers: Sequence[str]) -> DataFrame:
+def _open(
+    spark: SparkSession, location: str, table: Table, null_markers: Sequence[str], only: NewFiles | None
+) -> DataFrame:
     if table.name == RULES.name and location == STANDARD_RULES:
         return standard_rules(spark)
     if location.startswith(CATALOG_PREFIX):
@@ -101,15 +135,14 @@ def _open(spark: SparkSession, location: str, table: Table, null_markers: Sequen
         raise InputError(f"input {table.name}: {location} holds no files")
 
     file_format = _file_format(path)
+    files, first_rank = only or ([location], 0)
     if file_format == "csv":
-        rows = read_csv_table(spark, location, null_markers)
-    elif file_format == "rrf":
+        return read_csv_table(spark, files, null_markers, table.position, first_rank)
+    if file_format == "rrf":
         rows = read_rrf(spark, table.name, location)
-    else:
-        return spark.read.load(location, format=file_format)
-    if table.position and table.position not in map(str.lower, rows.columns):
-        return rows.withColumn(table.position, _file_position(rows))
-    return rows
+        is_numbered = not table.position or table.position in map(str.lower, rows.columns)
+        return rows if is_numbered else rows.withColumn(table.position, file_position(rows) + 1)
+    return spark.read.load(files, format=file_format, **({"basePath": location} if only else {}))
 
 
 def _file_format(path: SharedPath) -> str:
@@ -120,24 +153,13 @@ def _file_format(path: SharedPath) -> str:
     return next((name for name in ("csv", "orc", "rrf") if name in suffixes), "parquet")
 
 
-def _file_position(rows: DataFrame) -> Column:
-    """A number that rises with file name and with place in the file, however files are split.
-
-    It is the file's rank, the split's byte offset and the row's number in its task. A record takes
-    at least one byte, so the rows of one split never reach the next split's offset.
-    """
-    rank = F.array_position(F.lit(sorted(rows.inputFiles())), F.input_file_name()) - 1
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return F.shiftleft(rank, 42) + F.input_file_block_start() + row_in_task + 1
-
-
-def _typed(name: str, found_type: str | None, data_type: str) -> Column | str:
+def _typed(heading: str, found_type: str | None, data_type: str) -> Column:
     """A column in its declared type. Text that does not fit the type becomes null."""
+    value = F.col("`" + heading.replace("`", "``") + "`") if found_type else F.lit(None)
     if found_type == data_type:
-        return name
-    value = F.col(name) if found_type else F.lit(None)
+        return value
     if found_type == "string" and data_type == "bigint":
         value = parse_id(value)
     elif found_type == "string" and data_type == "date":
         value = F.regexp_replace(value, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-    return value.try_cast(data_type).alias(name)
+    return value.try_cast(data_type)

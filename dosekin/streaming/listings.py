@@ -7,10 +7,9 @@ from dosekin.functions.ndc import normalize_ndc, valid_ndc
 from dosekin.functions.packaging import flatten_kit
 from dosekin.operators.directory import first_products
 from dosekin.operators.keyed import first_per_key, lookup
-from dosekin.operators.timeline import Calendar
 from dosekin.sources.outputs import choose_output
 from dosekin.sources.schemas import PACKAGES, PRODUCTS
-from dosekin.sources.store import StoredTable
+from dosekin.sources.store import StoredTable, by_quarter_and_bucket
 from dosekin.sources.tables import Source, read_table
 from dosekin.sources.workspace import materialize
 from dosekin.streaming.runner import DEFAULT_BATCHES, process_available, read_arrivals
@@ -65,18 +64,18 @@ def stream_listing_counts(
         .select(F.date_sub(day, F.weekday(day)).alias("week_start"), valid_ndc("ndcpackagecode").alias("ndc"))
     )
     counts = StoredTable(spark, f"{output}/counts", COUNTS_SCHEMA, _add_counts)
-    seen = StoredTable(spark, f"{output}/seen", arrivals.schema)
+    seen = StoredTable(spark, f"{output}/seen", arrivals.schema, partition=by_quarter_and_bucket("week_start", "ndc"))
 
     def count(rows: DataFrame, batch: str) -> None:
         codes = rows.groupBy("week_start", "ndc").agg(F.count("*").alias("n_rows"))
-        known = seen.read().where(Calendar.of(rows, "week_start").includes()).withColumn("known", F.lit(True))
+        known = seen.read_near(rows).withColumn("known", F.lit(True))
         is_new = F.isnotnull("ndc") & F.isnull("known")
         tallied = codes.join(known, ["week_start", "ndc"], "left").withColumns(
             {"labeler": F.substring("ndc", 1, 5), "n_ndcs": is_new.cast("bigint")}
         )
         # In this order, a repeated batch never finds its own codes among the known ones.
         counts.merge(batch, tallied)
-        seen.merge(batch, tallied.where(is_new).sortWithinPartitions("week_start"))
+        seen.merge(batch, tallied.where(is_new))
 
     process_available(arrivals, output, count)
     return counts.read()

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from dosekin.operators import pricing, reports
 from dosekin.operators.keyed import lookup
-from dosekin.operators.timeline import Calendar
 from dosekin.sources.outputs import choose_output
 from dosekin.sources.schemas import CROSSWALK, DELIVERIES, LIMITS
-from dosekin.sources.store import StoredTable
+from dosekin.sources.store import StoredTable, by_quarter_and_bucket
 from dosekin.sources.tables import Source
 from dosekin.streaming.runner import DEFAULT_BATCHES, process_available, read_arrivals
 
@@ -30,7 +29,7 @@ def stream_price_deliveries(
     deliveries with their files and the reason, ``quarantine``.
     """
     output = choose_output(spark, output, "price_stream")
-    arrivals = read_arrivals(spark, source, DELIVERIES, output, n_batches)
+    arrivals = reports.check_layouts(read_arrivals(spark, source, DELIVERIES, output, n_batches))
     prices = StoredTable(spark, f"{output}/prices", DELIVERED_SCHEMA, _latest_prices)
     quarantine = StoredTable(spark, f"{output}/quarantine", f"{DELIVERIES.ddl}, reason string")
 
@@ -50,12 +49,13 @@ def stream_price_join(
 
     Either side may come any time later, so both are remembered for good. They are kept as tables
     under ``output`` rather than in the state store of a stream-stream join, which could neither
-    forget them nor split a hot billing code. A batch reads back only the quarters that it touches,
-    and appends each pair to ``prices`` when the later of its two rows arrives.
+    forget them nor split a hot billing code. A new row reads back only the other side's partition for
+    its quarter and code. A batch appends each pair to ``prices`` when the later of its two rows arrives.
     """
     output = choose_output(spark, output, "price_join")
-    links = StoredTable(spark, f"{output}/crosswalk", LINK_SCHEMA)
-    postings = StoredTable(spark, f"{output}/limits", POSTING_SCHEMA)
+    partition = by_quarter_and_bucket("effective_date", "hcpcs_code")
+    links = StoredTable(spark, f"{output}/crosswalk", LINK_SCHEMA, partition=partition)
+    postings = StoredTable(spark, f"{output}/limits", POSTING_SCHEMA, partition=partition)
     prices = StoredTable(spark, f"{output}/prices", JOINED_SCHEMA)
     crosswalk = pricing.clean_crosswalk(read_arrivals(spark, source, CROSSWALK, output, n_batches))
     limits = read_arrivals(spark, source, LIMITS, output, n_batches)
@@ -64,16 +64,16 @@ def stream_price_join(
     )
 
     def join(rows: DataFrame, batch: str) -> None:
-        touched = Calendar.of(rows, "effective_date").includes()
-        old_links, new_links = links.read().where(touched), rows.where("is_link").select(links.columns)
-        old_limits, new_limits = postings.read().where(touched), rows.where("NOT is_link").select(postings.columns)
+        new_links = rows.where("is_link").select(links.columns)
+        new_limits = rows.where("NOT is_link").select(postings.columns)
+        old_links, old_limits = links.read_near(new_limits), postings.read_near(new_links)
         pairs = pricing.join_payment_limits(new_links, old_limits.unionByName(new_limits)).unionByName(
             pricing.join_payment_limits(old_links, new_limits)
         )
         # In this order, a repeated batch never finds its own rows among the old ones.
         prices.merge(batch, pricing.derive_asp(pairs))
-        links.merge(batch, new_links.sortWithinPartitions("effective_date"))
-        postings.merge(batch, new_limits.sortWithinPartitions("effective_date"))
+        links.merge(batch, new_links)
+        postings.merge(batch, new_limits)
 
     process_available(arrivals.where(F.isnotnull("hcpcs_code")), output, join)
     return prices.read()

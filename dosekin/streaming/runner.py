@@ -5,34 +5,67 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosekin.errors import InputError
 from dosekin.sources.files import DATA_FILES, SharedPath
-from dosekin.sources.outputs import write_table
+from dosekin.sources.outputs import choose_output, write_table
 from dosekin.sources.schemas import Table
-from dosekin.sources.tables import Source, is_parquet_folder, locate, read_location
+from dosekin.sources.store import StoredTable
+from dosekin.sources.tables import NewFiles, Source, folder_format, locate, read_location
+from dosekin.sources.workspace import discard, materialize
 
 DEFAULT_BATCHES = 3
 
 # Caps a micro-batch, and so the work that a stop can cost, when the backlog is large.
 MAX_FILES_PER_BATCH = 10_000
 
+FILE_SCHEMA = "path string, length bigint, modificationTime timestamp"
+_NO_WAY_BACK = "A stream cannot take rows back: restore them, or start again with a new output"
+
 
 def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str, n_batches: int) -> DataFrame:
-    """Stream a table in about ``n_batches`` micro-batches, with its declared schema.
+    """Stream what is new in a table in about ``n_batches`` micro-batches, with its declared schema.
 
-    A folder of Parquet files is a landing area: it is read in place, and files added later are
-    picked up by the next run. Any other input is a fixed backlog, which is cut into files once.
+    A folder is a landing area: each run takes the files that have been added, and old ones may be
+    cleared away. Of a single file or a catalog table, each run takes the rows that have been added.
+    A run that finds a taken file or row changed fails. Parquet folders are streamed in place; from
+    all other inputs, the new rows are first added to a backlog under ``output``.
     """
-    folder = location = locate(spark, source, table)
-    if not is_parquet_folder(spark, location):
-        folder = f"{output}/_backlog/{table.name}"
-        if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
-            backlog = read_location(spark, location, table)
-            write_table(backlog, folder, rows_per_file=math.ceil(backlog.count() / n_batches))
-    # Reading the files as a table also names any missing column, which a stream would fill with nulls.
-    has_files = SharedPath(spark, folder).count(DATA_FILES) > 0
-    n_files = len(read_location(spark, folder, table).inputFiles()) if has_files else 0
-    files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or 1
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    location = locate(spark, source, table)
+    file_format = folder_format(spark, location)
+    taken = StoredTable(spark, f"{output}/_taken/{table.name}", FILE_SCHEMA)
+    # A stop before the intake is recorded leaves a part of the backlog that the next run replaces, unread.
+    backlog, intake = f"{output}/_backlog/{table.name}", str(len(taken.batches))
+
+    def add_to_backlog(rows: DataFrame) -> None:
+        write_table(rows, f"{backlog}/{intake}", rows_per_file=math.ceil(rows.count() / n_batches))
+
+    if file_format is None:
+        rows = read_location(spark, location, table)
+        if taken.batches:
+            known = spark.read.schema(table.ddl).parquet(*(f"{backlog}/{batch}" for batch in taken.batches))
+            if not known.exceptAll(rows).isEmpty():
+                raise InputError(f"input {table.name}: rows of {location} have changed or gone. {_NO_WAY_BACK}")
+            rows = rows.exceptAll(known)
+        if not taken.batches or not rows.isEmpty():
+            add_to_backlog(rows)
+            taken.merge(intake, taken.read().limit(0))
+    else:
+        files = materialize(_new_files(spark, location, taken.read()), "new_files")
+        if paths := sorted(row.path for row in files.select("path").collect()):
+            # Reading the files as a table also names any missing column, which a stream would fill with nulls.
+            rows = read_location(spark, location, table, only=NewFiles(paths, taken.read().count()))
+            choose_output(spark, output, table.name, [rows])
+            if file_format != "parquet":
+                add_to_backlog(rows)
+            taken.merge(intake, files)
+        discard(files)
+
+    in_place = file_format == "parquet"
+    n_files = len(paths) if in_place else SharedPath(spark, f"{backlog}/{taken.batches[-1]}").count(DATA_FILES)
+    files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark passes over a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(location if in_place else f"{backlog}/*")
 
 
 def process_available(
@@ -62,3 +95,11 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _new_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(known.columns)
+    new = listed.join(known, known.columns, "left_anti")
+    if changed := new.join(known, "path", "left_semi").first():
+        raise InputError(f"{changed.path} has changed since it was taken in. {_NO_WAY_BACK}")
+    return new

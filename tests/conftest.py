@@ -1,9 +1,11 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from dosekin.session import create_session
+from dosekin.sources.files import SharedPath
 from tests.odd_tables import ODD_TABLES
 from tests.tables import write_tables
 
@@ -65,3 +67,20 @@ def configure(spark):
 def as_if_large(configure):
     """Keep small inputs spread over many tasks, and never broadcast them."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stop_after_commit(monkeypatch):
+    """Make a job fail once, right after the given number of writes to its stored tables."""
+
+    def arrange(last_commit: int) -> None:
+        commits, touch = itertools.count(1), SharedPath.touch
+
+        def touch_then_stop(marker: SharedPath) -> None:
+            touch(marker)
+            if next(commits) == last_commit:
+                raise RuntimeError("stopped for the test")
+
+        monkeypatch.setattr(SharedPath, "touch", touch_then_stop)
+
+    return arrange

@@ -11,6 +11,7 @@ import pytest
 from dosekin.errors import InputError
 from dosekin.plans.pricing import jobs
 from dosekin.plans.statements import statement
+from dosekin.sources.report_files import read_report_files
 from dosekin.sources.schemas import LIMITS
 from dosekin.sources.store import StoredTable
 from dosekin.streaming.prices import stream_price_deliveries
@@ -147,11 +148,19 @@ def test_the_markup_can_be_changed(spark, odd):
     assert {row.asp for row in prices.collect()} == {5.3}
 
 
-def test_limits_continue_after_the_last_merged_posting(spark, odd, tmp_path):
-    early = write_tables(tmp_path / "early", billing_limit=[row for row in odd_tables.LIMITS if row[0] <= 2])
+def test_report_files_are_read_as_rows(spark, report_files, capsys):
+    for rows in read_report_files(spark, report_files, datetime.date(2026, 4, 1)):
+        rows.explain()
+    assert not re.search("SinglePartition|binaryFile", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("last_commit", [1, 2])
+def test_postings_count_once_in_any_order_and_after_a_stop(spark, odd, tmp_path, stop_after_commit, last_commit):
     output = str(tmp_path / "stored")
-    jobs.upsert_payment_limits(spark, early, output, n_batches=5)
-    jobs.upsert_payment_limits(spark, odd, output, n_batches=2)
+    jobs.upsert_payment_limits(spark, write_tables(tmp_path / "some", billing_limit=odd_tables.LIMITS[::-2]), output)
+    stop_after_commit(last_commit)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        jobs.upsert_payment_limits(spark, odd, output, n_batches=2)
     assert_matches_sql(jobs.upsert_payment_limits(spark, odd, output), statement("upsert_payment_limits"), odd)
     assert_same_rows(StoredTable(spark, f"{output}/quarantine", LIMITS.ddl).read().select("limit_row"), [(13,)])
 

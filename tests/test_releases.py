@@ -4,7 +4,8 @@ import datetime
 
 import pytest
 
-from dosekin.errors import InputError
+from dosekin.cli import main
+from dosekin.errors import InputError, OutputError
 from dosekin.operators import releases
 from dosekin.plans.releases.jobs import (
     add_release,
@@ -25,8 +26,9 @@ from tests.tables import frame, read_rows, write_tables
 def test_two_csv_catalogs_are_compared_as_text(spark, tmp_path):
     old, new, texts = tmp_path / "old.csv", tmp_path / "new.csv", "Description,Strength,Measure"
     old.write_text(f"NDC,Short Code,{texts}\n01,007,X,1,mg\n02,1e3,X,1,mg\n03,a,X,1,mg\n04,a,X,1,mg\n06,,X,,\n")
-    new.write_text(f"ndc,equivalence_code,{texts}\n01,007,X,2,g\n02,1000,X,2,g\n03,a,NA,2,g\n05,c,Z,2,g\n06,,Y,,\n")
-    changes = diff_catalogs(spark, str(old), str(new), str(tmp_path / "changes"), old_code_column="Short Code")
+    new.write_text(f"Pkg. No,Class,{texts}\n01,007,X,2,g\n02,1000,X,2,g\n03,a,NA,2,g\n05,c,Z,2,g\n06,,Y,,\n")
+    old_columns, new_columns = {releases.CODE: "Short Code"}, {"ndc": "Pkg. No", releases.CODE: "Class"}
+    changes = diff_catalogs(spark, str(old), str(new), str(tmp_path / "changes"), old_columns, new_columns)
     assert_same_rows(
         changes,
         [
@@ -56,11 +58,38 @@ def test_a_first_release_adds_everything(spark, tmp_path):
     assert_same_rows(diff_releases(spark, folder), [("01", "added", None, "a", None, None, None)])
 
 
-def test_filed_releases_feed_the_batch_and_stream_jobs(spark, tmp_path):
-    catalog = tmp_path / "catalog.csv"
-    for month, code in [(1, "a"), (2, "mistake"), (2, "b")]:
+def test_a_catalog_with_other_headings_is_filed_from_the_command_line(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("NDC,Short Code,Maker,Description,Strength,Measure\n01,a,Acme,X,1,mg\n")
+    job = ["add_release", "--catalog", str(tmp_path / "old.csv"), "--output", str(tmp_path / "releases")]
+    columns = ["--columns", "equivalence_code=Short Code", "supplier=Maker"]
+    assert main([*job, "--release-date", "2026-01-01", *columns]) == 0
+    filed = spark.read.parquet(str(tmp_path / "releases")).select("ndc", releases.CODE, "supplier")
+    assert_same_rows(filed, [("01", "a", "Acme")])
+    assert main([*job, "--release-date", "2026-02-01", "--columns", "code=Short Code"]) == 1
+
+
+def test_equal_halves_and_corrections_of_a_release_reach_the_master(spark, tmp_path):
+    def merge(ndc: str, code: str) -> list[tuple]:
+        source = write_tables(tmp_path / "source", catalog_release=[(ndc, "2025-01-01", code)])
+        master = upsert_catalog_master(spark, source, str(tmp_path / "master"))
+        return sorted(master.select("ndc", releases.CODE).collect())
+
+    merge("01", "a")
+    assert merge("02", "b") == [("01", "a"), ("02", "b")]
+    assert merge("02", "c") == [("01", "a"), ("02", "c")]
+    assert merge("02", "b") == [("01", "a"), ("02", "b")]
+
+
+def test_filed_releases_are_final_and_feed_the_batch_and_stream_jobs(spark, tmp_path):
+    def file(month: int, code: str) -> None:
+        catalog = tmp_path / "catalog.csv"
         catalog.write_text(f"ndc,equivalence_code,supplier,description,strength,measure\n01,{code},Acme,X,1,mg\n")
         add_release(spark, str(catalog), datetime.date(2026, month, 1), str(tmp_path / "catalog_release"))
+
+    for month, code in [(1, "a"), (2, "b"), (2, "b")]:
+        file(month, code)
+    with pytest.raises(OutputError, match="another release is filed under 2026-02-01"):
+        file(2, "c")
     assert_same_rows(diff_releases(spark, str(tmp_path)), [("01", "recoded", "a", "b", "X", "1", "mg")])
     assert_same_rows(stream_recode_alerts(spark, str(tmp_path)), [("01", datetime.date(2026, 2, 1), "a", "b", 1)])
 

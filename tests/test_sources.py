@@ -3,13 +3,15 @@
 import csv
 import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from dosekin.cli import main
-from dosekin.errors import InputError, OutputError
+from dosekin.errors import InputError, JobError, OutputError
 from dosekin.plans.directory.jobs import load_directory
+from dosekin.sources import workspace
 from dosekin.sources.csv_files import read_csv_table
 from dosekin.sources.files import SharedPath
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
@@ -73,6 +75,28 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, c
     assert (packages.rdd.getNumPartitions() == 1) == spans_lines
 
 
+@pytest.mark.parametrize("last_value", ["z", "two\r\nlines\n\nand\r"])
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+def test_mixed_line_endings_and_blank_lines_read_alike_at_any_size(spark, tmp_path, configure, split_bytes, last_value):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    endings = ["\n", "\r\n", "\n \t\n", "\r\n\r\n"]
+    rows = [(str(number), f'{number}" long') for number in range(200)]
+    body = "".join(f"{a},{b}{endings[int(a) % 4]}" for a, b in rows)
+    (tmp_path / "1.csv").write_text(f'a,b\r\n{body}"x""","{last_value}"', newline="")
+    (tmp_path / "2.csv").write_text(f"a,b\n{body}", newline="")
+    assert_same_rows(read_csv_table(spark, str(tmp_path)), [*rows, *rows, ('x"', last_value)])
+
+
+def test_each_file_is_read_by_its_own_header_or_refused_by_name(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",ndc,rxcui\n0,001,10\n")
+    (tmp_path / "2.csv").write_text(",RXCUI,NDC\n0,20,002\n")
+    assert_same_rows(read_location(spark, str(tmp_path), NDC_MAP), [("001", 10), ("002", 20)])
+    for content in ("ndc,concept\n003,30\n", "ndc,rxcui\r003,30\r", 'ndc,rxcui\n"003,30\n004,40\n'):
+        (tmp_path / "3.csv").write_text(content, newline="")
+        with pytest.raises(Exception, match="3.csv"):
+            read_location(spark, str(tmp_path), NDC_MAP).collect()
+
+
 def test_tables_are_read_from_orc_views_and_float_ids(spark, tmp_path):
     links = frame(spark, "RXCUI string, NDC string", [("1010.0", "001"), ("nan", "002")])
     links.write.orc(str(tmp_path / "links"))
@@ -102,6 +126,52 @@ def test_outputs_never_replace_inputs_or_foreign_files(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_an_output_inside_a_partitioned_input_is_refused(spark, tmp_path):
+    root = str(tmp_path / "ndc_map")
+    frame(spark, NDC_MAP.ddl, [("001", 1), ("002", 2)]).write.partitionBy("rxcui").parquet(root)
+    for rows in (read_location(spark, root, NDC_MAP), spark.read.parquet(root)):
+        for inside in ("rxcui=1", "rxcui=2", "rxcui=3", "results"):
+            with pytest.raises(OutputError, match="the input"):
+                choose_output(spark, f"{root}/{inside}", "unused", [rows])
+        assert choose_output(spark, f"{root}_checked", "unused", [rows])
+
+
+def test_no_folder_is_picked_for_a_session_that_names_none(monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    for folder, master in [(None, "local[8]"), ("/scratch", "local-cluster[2,1,1024]"), ("/scratch", "yarn")]:
+        monkeypatch.setattr(workspace, "_single_machine_folder", folder)
+        with pytest.raises(JobError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
+    assert shared_folder(session("local[8]")) == "/scratch"
+
+
+def test_a_stored_result_frees_its_steps_and_nothing_else(spark):
+    earlier, steps = materialize(spark.range(2), "earlier"), []
+
+    def build():
+        steps.append(materialize(earlier.where("id > 0"), "step"))
+        return steps[0].union(earlier)
+
+    assert workspace.materialize_result(build, "result").count() == 3
+    assert earlier.count() == 2 and not SharedPath(spark, steps[0].inputFiles()[0]).exists()
+
+
+def test_an_appended_table_keeps_few_folders_and_reads_only_the_partitions_asked_for(spark, tmp_path):
+    def reopen() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), "id bigint", partition=F.col("id") % 3)
+
+    table = reopen()
+    for number in range(50):
+        table.merge(str(number), spark.range(number, number + 1, numPartitions=1))
+    assert_same_rows(reopen().read(), [(number,) for number in range(50)])
+    assert len(list(tmp_path.glob("0*"))) == 5 and not reopen().obsolete_folders()
+    near = reopen().read_near(spark.range(100, 101))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {"part=1"}
+    assert_same_rows(near, [(number,) for number in range(1, 50, 3)])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_they_are_discarded(spark):
     table, other = (materialize(spark.range(1), "test") for _ in range(2))
     file = SharedPath(spark, table.inputFiles()[0])
@@ -134,7 +204,14 @@ def test_a_stored_table_ignores_failed_and_repeated_batches_and_spares_earlier_r
 
 def test_the_command_line_runs_a_job_and_reports_missing_inputs(spark, odd, tmp_path, capsys):
     crosswalk = f"billing_crosswalk={odd}/billing_crosswalk.parquet"
-    assert main(["merge_pricing", "--source", odd, crosswalk, "--markup", "1", "--save", str(tmp_path)]) == 0
-    assert spark.read.parquet(str(tmp_path)).where("asp = 5.3").count() > 0
-    assert main(["merge_pricing", "--source", crosswalk]) == 1
+    job = ["merge_pricing", "--output", str(tmp_path / "prices")]
+    assert main([*job, "--source", odd, crosswalk, "--markup", "1", "--save", str(tmp_path / "saved")]) == 0
+    assert spark.read.parquet(str(tmp_path / "saved")).where("asp = 5.3").count() > 0
+    assert main([*job, "--source", crosswalk]) == 1
     assert "billing_limit: no location given" in capsys.readouterr().err
+
+
+def test_a_publishing_job_needs_an_output_on_the_command_line(odd, capsys):
+    with pytest.raises(SystemExit):
+        main(["build_catalog", "--source", odd])
+    assert "required: --output" in capsys.readouterr().err

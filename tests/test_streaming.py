@@ -1,48 +1,32 @@
 """Streams give the same result however their rows arrive and wherever they are stopped."""
 
-import itertools
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dosekin.cli import JOBS
+from dosekin.errors import InputError
 from dosekin.plans.statements import statement
-from dosekin.sources.files import SharedPath
 from dosekin.sources.store import StoredTable
-from dosekin.streaming.listings import stream_directory_upsert
+from dosekin.streaming.listings import stream_directory_upsert, stream_listing_counts
 from dosekin.streaming.prices import stream_price_deliveries
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.odd_tables import ODD_TABLES
-from tests.tables import TABLES, arrow_table
+from tests.tables import TABLES, arrow_table, frame
 
 
-def land(folder: Path, tables: list[str], part: int) -> dict[str, Path]:
+def land(folder: Path, tables: list[str], part: int, suffix: str = "parquet") -> dict[str, Path]:
     """Add one of three interleaved parts of each table to its landing folder."""
+    write = pyarrow.csv.write_csv if suffix == "csv" else pq.write_table
     for name in tables:
         (folder / name).mkdir(exist_ok=True)
-        pq.write_table(arrow_table(TABLES[name].ddl, ODD_TABLES[name][part::3]), folder / name / f"{part}.parquet")
+        write(arrow_table(TABLES[name].ddl, ODD_TABLES[name][part::3]), folder / name / f"{part}.{suffix}")
     return {name: folder / name for name in tables}
 
 
-@pytest.fixture
-def stop_after_commit(monkeypatch):
-    """Make a job fail once, right after the given number of writes to its stored tables."""
-
-    def arrange(last_commit: int) -> None:
-        commits, touch = itertools.count(1), SharedPath.touch
-
-        def touch_then_stop(marker: SharedPath) -> None:
-            touch(marker)
-            if next(commits) == last_commit:
-                raise RuntimeError("stopped for the test")
-
-        monkeypatch.setattr(SharedPath, "touch", touch_then_stop)
-
-    return arrange
-
-
 @pytest.mark.parametrize(
     ("name", "streamed", "last_commit"),
     [
@@ -52,16 +36,17 @@ def stop_after_commit(monkeypatch):
         ("stream_price_join", ["billing_crosswalk", "billing_limit"], 5),
     ],
 )
+@pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_a_stream_stopped_within_a_batch_resumes_and_takes_later_files(
-    spark, odd, tmp_path, stop_after_commit, name, streamed, last_commit
+    spark, odd, tmp_path, stop_after_commit, name, streamed, last_commit, suffix
 ):
-    land(tmp_path, streamed, 2)
-    source, output = {**land(tmp_path, streamed, 0), "*": odd}, str(tmp_path / "output")
+    land(tmp_path, streamed, 2, suffix)
+    source, output = {**land(tmp_path, streamed, 0, suffix), "*": odd}, str(tmp_path / "output")
     stop_after_commit(last_commit)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         JOBS[name](spark, source, output)
 
-    land(tmp_path, streamed, 1)
+    land(tmp_path, streamed, 1, suffix)
     assert_matches_sql(JOBS[name](spark, source, output), statement(name), odd)
 
 
@@ -90,3 +75,31 @@ def test_a_stream_can_start_before_anything_has_landed(spark, odd, tmp_path):
         land(tmp_path, ["drug_package"], part)
     listings = stream_directory_upsert(spark, source, output, n_batches=1)
     assert_matches_sql(listings, statement("stream_directory_upsert"), odd)
+
+
+@pytest.mark.parametrize("kind", ["table", "file", "folder"])
+def test_a_stream_takes_added_rows_and_never_ignores_changed_ones(spark, odd, tmp_path, kind):
+    ddl, rows, output = TABLES["drug_package"].ddl, ODD_TABLES["drug_package"], str(tmp_path / "output")
+    file = tmp_path / "landing" / "rows.parquet"
+    file.parent.mkdir()
+    source = {"drug_package": {"table": "table:arriving", "file": file, "folder": file.parent}[kind]}
+
+    def run(content: list[tuple]):
+        frame(spark, ddl, content).createOrReplaceTempView("arriving")
+        pq.write_table(arrow_table(ddl, content), file)
+        return stream_listing_counts(spark, source, output, n_batches=1)
+
+    run(rows[::2])
+    if kind != "folder":
+        assert_matches_sql(run(rows), statement("stream_listing_counts"), odd)
+    with pytest.raises(InputError, match="changed"):
+        run(rows[1:])
+
+
+def test_deliveries_added_to_an_orc_folder_are_taken(spark, odd, tmp_path):
+    source, output = {"price_delivery": tmp_path / "landing"}, str(tmp_path / "output")
+    for part in range(2):
+        deliveries = frame(spark, TABLES["price_delivery"].ddl, ODD_TABLES["price_delivery"][part::2])
+        deliveries.write.orc(str(tmp_path / "landing"), mode="append")
+        prices = stream_price_deliveries(spark, source, output, n_batches=1)
+    assert_same_rows(prices, stream_price_deliveries(spark, odd, n_batches=1).collect())
