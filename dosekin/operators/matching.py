@@ -1,6 +1,6 @@
 """Matching by text where no identifier links two things."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.text import words
@@ -8,10 +8,15 @@ from dosekin.operators.concepts import distinct_candidates
 from dosekin.operators.keyed import first_per_key, lookup
 from dosekin.operators.similarity import jaccard, similar_owners, tiled_join
 from dosekin.operators.terminology import select_concepts
-from dosekin.sources.workspace import materialize
+from dosekin.sources.workspace import discard, materialize
 
-# A word in more names of one substance than this is common there. It affects only the speed.
+# A word in more names of one substance than this is common there.
 MAX_NAMES_PER_RARE_WORD = 20
+# A text is filed under every subset of this many of its common words. Neither number affects any result.
+MAX_FILED_WORDS = 7
+
+PROFILE = ["substance_words", "product_words"]
+NAME = ["name_words", "rxaui", "rxcui", "concept_text"]
 
 
 def similar_suppliers(products: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -40,18 +45,97 @@ def suggest_concepts(listings: DataFrame, ndc_map: DataFrame, names: DataFrame)
         words("str").alias("name_words"), "rxaui", "rxcui", F.col("str").alias("concept_text")
     )
     wordings = materialize(first_per_key(generics, ["name_words"], "rxaui", n_candidates=F.count("*")), "wordings")
-    profile = ["substance_words", "product_words"]
     candidates = _names_with_substance(targets.select("substance_words").distinct(), wordings)
-    best = (
-        _contenders(targets.select(profile).distinct(), materialize(candidates, "candidates"))
-        .withColumn("score", jaccard("product_words", "name_words"))
-        .transform(first_per_key, profile, F.struct(-F.col("score"), "rxaui"), n_candidates=F.sum("n_candidates"))
-    )
-    return lookup(targets, best, profile, how="inner").select(
+    candidates = materialize(candidates, "candidates")
+    discard(wordings)
+    counts = candidates.groupBy("substance_words").agg(F.sum("n_candidates").alias("n_candidates"))
+    best = _best(contenders(targets.select(PROFILE).distinct(), candidates.drop("n_candidates")))
+    return lookup(targets, lookup(best, counts, ["substance_words"]), PROFILE, how="inner").select(
         "product_row", "rxcui", "concept_text", "score", "n_candidates"
     )
 
 
+def contenders(products: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair each product with those of its substance's names that could score best, rather than with all.
+
+    If the best name shares a rare word with the product, it is among the few names with that word.
+    Otherwise they share some set of common words, and no name with that set beats the shortest, so the
+    product looks up the shortest name under each subset of its own. Only where a text has too many
+    common words to list their subsets are names met word by word, as far as the best score so far allows.
+    """
+    in_substance = ["substance_words", "word"]
+
+    def postings(texts: DataFrame, own_words: str) -> DataFrame:
+        return texts.withColumn("word", F.explode_outer(F.array_except(own_words, "substance_words")))
+
+    def by_rarity(texts: DataFrame, own_words: str) -> DataFrame:
+        is_common = F.col("count") > MAX_NAMES_PER_RARE_WORD
+        common = F.sort_array(F.collect_list(F.when(is_common, F.struct("count", "word"))))["word"]
+        return (
+            lookup(postings(texts, own_words), frequencies, in_substance)
+            .groupBy(texts.columns)
+            .agg(F.collect_list(F.when(~is_common, F.col("word"))).alias("rare"), common.alias("common"))
+            .transform(materialize, own_words)
+        )
+
+    def filed(texts: DataFrame, keys: Column) -> DataFrame:
+        return texts.withColumn("key", F.explode_outer(keys)).drop("rare", "common")
+
+    frequencies = postings(names, "name_words").groupBy(in_substance).count()
+    products, names = by_rarity(products, "product_words"), by_rarity(names, "name_words")
+    key, rare, subsets = ["substance_words", "key"], F.col("rare"), _subsets(F.slice("common", 1, MAX_FILED_WORDS))
+    shortness = F.struct(F.array_size("name_words"), "rxaui")
+    shortest = first_per_key(names, ["substance_words", "common"], shortness)
+    index = filed(names, rare).unionByName(first_per_key(filed(shortest, subsets), key, shortness))
+    found = lookup(filed(products, F.concat(rare, subsets)), index, key, how="inner")
+    found = materialize(found.select(*PROFILE, *NAME), "contenders")
+    with_scores = products.join(_best(found).select(*PROFILE, "score"), PROFILE)
+    return found.unionByName(_wordy_contenders(with_scores, shortest))
+
+
+def _wordy_contenders(products: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs with a text beyond ``MAX_FILED_WORDS`` that could reach the product's ``score``.
+
+    Two texts share no more common words than either has left from the rarest one that they share. A
+    product first picks the *shelves* of names with one word, length and remainder for which that is enough.
+    """
+
+    def by_word(texts: DataFrame, side: str) -> DataFrame:
+        return (
+            texts.select("*", F.posexplode("common").alias("place", "word"))
+            .withColumn(f"{side}_size", F.array_size(f"{side}_words"))
+            .withColumn(f"{side}_left", F.array_size("common") - F.col("place"))
+            .withColumn(f"{side}_is_wordy", F.array_size("common") > MAX_FILED_WORDS)
+            .drop("rare", "common", "place")
+        )
+
+    shelf = ["substance_words", "word", "name_size", "name_left", "name_is_wordy"]
+    shelved = by_word(names, "name")
+    most_shared = F.array_size("substance_words") + F.least("product_left", "name_left")
+    return (
+        lookup(by_word(products, "product"), shelved.select(shelf).distinct(), shelf[:2], how="inner")
+        .where("product_is_wordy OR name_is_wordy")
+        .where(most_shared / (F.col("product_size") + F.col("name_size") - most_shared) >= F.col("score"))
+        .transform(materialize, "shelves")
+        .transform(tiled_join, shelved, shelf)
+        .select(*PROFILE, *NAME)
+    )
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    scored = pairs.withColumn("score", jaccard("product_words", "name_words"))
+    return first_per_key(scored, PROFILE, F.struct(-F.col("score"), "rxaui"))
+
+
+def _subsets(some_words: Column) -> Column:
+    """Every subset as text, with a space before each word so that none reads like a single word."""
+
+    def with_and_without(subsets: Column, word: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.concat(subset, F.lit(" "), word)))
+
+    return F.aggregate(some_words, F.array(F.lit("")), with_and_without)
+
+
 def _unmapped_products(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
     fields = ("substance", "strength", "route", "form")
     mapped = distinct_candidates(ndc_map).select("ndc", F.lit(True).alias("mapped")).distinct()
@@ -79,31 +163,3 @@ def _names_with_substance(substances: DataFrame, wordings: DataFrame) -> DataFra
     )
     holds_all = F.array_size(F.array_except("substance_words", "name_words")) == 0
     return lookup(postings, rarest, ["word"], how="inner").where(holds_all).drop("word")
-
-
-def _contenders(products: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pair each product with those of its substance's names that could score best, rather than with all.
-
-    These are the names that share a rare word with it, and the shortest name for each combination of
-    common words. Any other name shares no more words than that shortest one, so it cannot beat it.
-    The shortest names also carry the counts of those they stand for.
-    """
-    in_substance = ["substance_words", "word"]
-    postings = candidates.withColumn("word", F.explode_outer(F.array_except("name_words", "substance_words")))
-    common = postings.groupBy(in_substance).count().where(F.col("count") > MAX_NAMES_PER_RARE_WORD)
-    postings = lookup(postings, common.selectExpr(*in_substance, "word AS common_word"), in_substance)
-
-    shortness = F.struct(F.array_size("name_words"), "rxaui")
-    shortest = (
-        postings.groupBy(candidates.columns)
-        .agg(F.sort_array(F.collect_list("common_word")).alias("common_words"))
-        .transform(first_per_key, ["substance_words", "common_words"], shortness, n_candidates=F.sum("n_candidates"))
-        .drop("common_words")
-    )
-    sharing_rare_word = (
-        products.withColumn("word", F.explode("product_words"))
-        .transform(lookup, postings.where(F.isnull("common_word")), in_substance, how="inner")
-        .withColumn("n_candidates", F.lit(0))
-        .drop("word", "common_word")
-    )
-    return tiled_join(products, shortest, ["substance_words"]).unionByName(sharing_rare_word)
