@@ -1,12 +1,15 @@
-"""Exact Jaccard similarity search over character trigrams, without comparing all pairs.
+"""Jaccard similarity search over character trigrams, without comparing all pairs.
 
-It follows prefix and position filtering (Xiao et al., Efficient Similarity Joins for Near Duplicate
-Detection, 2008). Since there are few distinct trigrams, texts meet on pairs of rare ones rather
-than on single ones. Every filter is lossless, so all qualifying pairs are found.
+Texts meet in MinHash bands (Broder 1997; Indyk and Motwani 1998), and every pair that meets is scored
+exactly. A band hashes many trigrams together, so unlike a single trigram it does not fill up as the
+table grows. No bucket is capped. A pair right at the threshold is missed about once in a thousand
+times, a more similar one far more rarely, and one with equal trigrams never.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +17,12 @@ from dosekin.functions.text import trigrams
 from dosekin.operators.keyed import lookup
 from dosekin.sources.workspace import materialize
 
-# Keeps rounding in the filters' bounds from dropping a pair that is exactly at the threshold.
-TOLERANCE = 1e-9
+# A pair at the threshold meets in each band with at least this chance.
+N_BANDS, CHANCE_PER_BAND = 64, 0.1
+MAX_HASHES_PER_BAND = 32
 
-# These two affect only the speed.
-ROWS_PER_TILE = 500
-GRAMS_PER_CLASS = 4
+# This affects only the speed.
+ROWS_PER_TILE = 2000
 
 
 def jaccard(left: str, right: str) -> Column:
@@ -49,19 +52,33 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of different ``text`` values with a similarity of at least ``threshold``.
+    """The pairs of different ``text`` values with a similarity of at least ``threshold``.
 
     Gives ``text_a``, ``text_b`` and ``similarity``, each pair once, in either order.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    encoded = _encode(texts)
+    # Generated ids differ between attempts of a task, so they are stored before they are used.
+    encoded = (
+        texts.select("text")
+        .distinct()
+        .withColumns({"id": F.monotonically_increasing_id(), "grams": trigrams("text")})
+        .withColumn("bands", minhash_bands("grams", threshold))
+        .transform(materialize, "encoded_texts")
+    )
+
+    def banded(name: str) -> DataFrame:
+        return encoded.selectExpr(f"id AS id_{name}", f"size(grams) AS size_{name}", "explode(bands) AS band")
 
     def side(name: str) -> DataFrame:
         return encoded.selectExpr(f"id AS id_{name}", f"text AS text_{name}", f"grams AS grams_{name}")
 
     return (
-        _candidates(encoded, threshold)
+        tiled_join(banded("a"), banded("b"), ["band"])
+        .where("id_a < id_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+        .select("id_a", "id_b")
+        .distinct()
         .transform(lookup, side("a"), ["id_a"])
         .transform(lookup, side("b"), ["id_b"])
         .select("text_a", "text_b", jaccard("grams_a", "grams_b").alias("similarity"))
@@ -90,76 +107,20 @@ def similar_owners(rows: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _encode(texts: DataFrame) -> DataFrame:
-    """Each distinct text with an ``id``, its ``grams`` as numbers, rarest first, and a 64-bit ``sketch`` of them."""
-    # Generated ids differ between attempts of a task, so they are stored before they are used.
-    serial = F.monotonically_increasing_id()
-    numbered = materialize(texts.select("text").distinct().withColumn("id", serial), "texts")
-    grams = numbered.select("id", F.explode(trigrams("text")).alias("gram"))
-    # The top bits hold the frequency on a log scale, so a gram's number also sorts it by rarity.
-    number = F.shiftleft(F.floor(F.log2("count") * 4), 55) + serial
-    vocabulary = materialize(grams.groupBy("gram").count().select("gram", number.alias("number")), "vocabulary")
-    return (
-        lookup(grams, vocabulary, ["gram"])
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list("number")).alias("grams"),
-            F.expr("bit_xor(shiftleft(1L, hash(number)))").alias("sketch"),
-        )
-        .join(numbered, "id")
-        .transform(materialize, "encoded_texts")
-    )
+def minhash_bands(elements: str, threshold: float) -> Column:
+    """``N_BANDS`` keys for an array, each from as many minima as the threshold allows; null for an empty one."""
+    n_hashes = max(n for n in range(MAX_HASHES_PER_BAND + 1) if threshold**n >= CHANCE_PER_BAND)
+    n_bands = N_BANDS if n_hashes else 1
+    factors = np.random.default_rng(0).integers(1 << 63, size=(n_bands, n_hashes), dtype=np.uint64) * 2 + 1
 
+    @F.arrow_udf("array<long>")
+    def bands(hashes: pa.Array) -> pa.Array:
+        sizes = hashes.value_lengths().fill_null(0).to_numpy()
+        values, starts = hashes.flatten().to_numpy().view(np.uint64), (np.cumsum(sizes) - sizes)[sizes > 0]
+        keys = np.zeros((len(sizes), n_bands), np.uint64)
+        for band, own_factors in enumerate(factors):
+            keys[sizes > 0, band] = sum(np.minimum.reduceat(values * factor, starts) for factor in own_factors)
+        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
+        return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel(), mask=pa.array(sizes == 0))
 
-def _signatures(encoded: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of each text's rare grams, chosen so that it has one in common with every similar text.
-
-    Grams are hashed into classes. Of the first ``n_classes + 1`` grams that two texts share, two have
-    the same class, and they lie early in both, since a partner can lack only so many of a text's grams.
-    Longer texts use more classes, which keeps their number of signatures linear. Two texts meet under
-    the shorter one's number. One more gram, common to all, serves those that share just one.
-    """
-    size, n_classes, place = F.col("size"), F.col("n_classes"), F.col("place")
-
-    def tier(n_grams: Column) -> Column:
-        n_spare = n_grams * min(threshold, 1 - threshold)
-        return F.floor(F.log2(F.greatest(n_spare / GRAMS_PER_CLASS, F.lit(1)))).cast("int")
-
-    def gram_class(gram: str) -> Column:
-        return F.pmod(F.xxhash64(gram), n_classes)
-
-    n_missable = F.floor(size * (1 - threshold) + TOLERANCE).cast("int")
-    return (
-        encoded.withColumn("size", F.array_size("grams"))
-        .withColumn("tier", F.explode(F.sequence(tier(size * threshold - TOLERANCE), tier(size))))
-        .withColumn("n_classes", F.expr("shiftleft(1, tier)"))
-        .withColumn("prefix", F.slice(F.array_append("grams", -1), 1, n_missable + n_classes + 1))
-        .select("*", F.posexplode_outer("prefix").alias("place", "second"))
-        .withColumn("first", F.explode(F.slice("prefix", 1, place)))
-        .where(gram_class("first") == gram_class("second"))
-        .withColumns({"signature": F.xxhash64("first", "second"), "most_shared": size - place + n_classes})
-    )
-
-
-def _candidates(encoded: DataFrame, threshold: float) -> DataFrame:
-    """The id pairs that share a signature and that no cheap bound rules out."""
-    signatures = _signatures(encoded, threshold)
-
-    def side(name: str) -> DataFrame:
-        columns = (f"{column} AS {column}_{name}" for column in ("id", "size", "sketch", "most_shared"))
-        return signatures.selectExpr("signature", *columns)
-
-    sizes = F.col("size_a") + F.col("size_b")
-    needed = sizes * (threshold / (1 + threshold)) - TOLERANCE
-    # Every bit in which the sketches differ takes at least one gram that only one text has.
-    fewest_unshared = F.expr("bit_count(sketch_a ^ sketch_b)")
-    return (
-        tiled_join(side("a"), side("b"), ["signature"])
-        .where(
-            (F.col("id_a") < F.col("id_b"))
-            & (F.least("most_shared_a", "most_shared_b") >= needed)
-            & (fewest_unshared <= sizes - 2 * needed)
-        )
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    return bands(F.transform(elements, lambda element: F.xxhash64(element)))
