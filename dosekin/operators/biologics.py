@@ -14,26 +14,31 @@ from dosekin.operators.keyed import first_per_key, lookup
 from dosekin.operators.review import coded
 from dosekin.sources.workspace import materialize
 
-# Application numbers of biologics licences start with this.
-LICENCE_PREFIX = "BLA"
+# Application numbers start with the first for a biologics licence, and the second for a generic small molecule.
+LICENCE_PREFIX, GENERIC_PREFIX = "BLA", "ANDA"
 
-# Stems of international nonproprietary names for proteins, and whole names of the same kind.
-NAME_STEMS = ("CEPT", "COG", "INSULIN", "INTERFERON", "KIN", "MAB", "PLASE", "POETIN", "STIM", "TROPIN")
+# Endings of international nonproprietary names for proteins, and whole names of the same kind.
+NAME_STEMS = "ACEPT ACOG ERCEPT GRASTIM KINRA LEUKIN MAB MOSTIM OCOG PLOSTIM POETIN TEPLASE TROPIN".split()
+WHOLE_NAMES = ("EPOETIN", "INSULIN", "INTERFERON", "PEGINTERFERON")
 
 # Units of biological activity.
 ACTIVITY_UNITS = ("[IU]", "[USP'U]")
 
-# The four letters by which the makers of one biologic are told apart.
-MAKER_SUFFIX = r"-[A-Z]{4}\b"
+# The four letters by which the makers of one biologic are told apart. A Greek letter names another molecule.
+MAKER_SUFFIX = r"-(?!ALFA|BETA|IOTA|ZETA)[A-Z]{4}\b"
 
 # Salts and qualifiers that follow a name without changing the active molecule.
 SALT_WORDS = ("ACETATE", "CALCIUM", "DIBASIC", "HYDROCHLORIDE", "POTASSIUM", "RECOMBINANT", "SODIUM", "SULFATE")
 
 
-def core_name(name: Column) -> Column:
-    """An ingredient's name in upper case, without maker suffix and trailing salts."""
-    plain = F.regexp_replace(F.upper(trim_unicode(name)), MAKER_SUFFIX, "")
-    return F.regexp_replace(plain, rf"(?:,? (?:{'|'.join(SALT_WORDS)}))+\z", "")
+def core_name(name: Column, is_protein: Column) -> Column:
+    """An ingredient's name in upper case; for a protein, without maker suffix and trailing salts.
+
+    Antibiotics and vitamins are dosed in activity units too, and their salts are different drugs.
+    """
+    plain = F.upper(trim_unicode(name))
+    salts = rf"(?:,? (?:{'|'.join(SALT_WORDS)}))+\z"
+    return F.when(is_protein, F.regexp_replace(F.regexp_replace(plain, MAKER_SUFFIX, ""), salts, "")).otherwise(plain)
 
 
 def match_biologics(listings: DataFrame) -> DataFrame:
@@ -43,15 +48,17 @@ def match_biologics(listings: DataFrame) -> DataFrame:
     what most of their listings say, so packages that share a catalog code also share this one. A
     merged group is biologic if any member has such a licence, name or unit, as ``evidence`` shows.
     """
+    is_protein = F.col("evidence").isin("licence", "name")
     described = (
         coded(listings)
-        .withColumn("core_names", F.transform(F.split("substance", ";"), core_name))
+        .withColumn("evidence", _evidence())
+        .withColumn("core_names", F.transform(F.split("substance", ";"), lambda name: core_name(name, is_protein)))
         .select(
             "ndc",
             "equivalence_key",
             F.array_join(F.sort_array("core_names"), LIST_SEPARATOR).alias("core_substance"),
             _biologic_key().alias("biologic_key"),
-            _evidence().alias("evidence"),
+            "evidence",
         )
         .transform(materialize, "biologic_listings")
     )
@@ -95,10 +102,12 @@ def _biologic_key() -> Column:
 
 def _evidence() -> Column:
     """Why a listing looks biologic. The alphabet orders the reasons from strongest to weakest."""
-    is_named = F.upper("substance").rlike(rf"(?:{'|'.join(NAME_STEMS)})\b")
+    stems, names = "|".join(NAME_STEMS), "|".join(WHOLE_NAMES)
+    is_named = F.upper("substance").rlike(rf"(?:[A-Z]{{2}}(?:{stems})|\b(?:{names}))\b")
     is_dosed = F.exists(F.lit(list(ACTIVITY_UNITS)), lambda unit: F.upper("unit_text").contains(unit))
     return (
         F.when(F.col("application_number").startswith(LICENCE_PREFIX), "licence")
+        .when(F.col("application_number").startswith(GENERIC_PREFIX), None)
         .when(is_named, "name")
         .when(is_dosed, "unit")
     )

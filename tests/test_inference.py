@@ -5,9 +5,10 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from dosekin.operators import corrections, predictions
+from dosekin.operators import corrections, matching, predictions
 from dosekin.operators.directory import conform_directory
 from dosekin.operators.timeline import Calendar
 from dosekin.plans.inference import jobs
@@ -15,7 +16,7 @@ from dosekin.plans.statements import statement
 from dosekin.sources.schemas import LIMITS, NDC_MAP, PACKAGES, PRODUCTS, RELEASES, RULES
 from dosekin.sources.tables import read_table, read_tables
 from tests.expected import assert_matches_sql, assert_same_rows, connect
-from tests.tables import frame, product, write_tables
+from tests.tables import directory, frame, write_tables
 
 
 def commonest_labels(examples) -> dict:
@@ -25,20 +26,6 @@ def commonest_labels(examples) -> dict:
     return {key: min(labels, key=lambda label: (-labels[label], label)) for key, labels in counts.items()}
 
 
-def directory(*products: tuple[dict, str, int]) -> dict[str, list[tuple]]:
-    """Tables for products given as (fields, packaging, number of packages), with codes in that order."""
-    codes = [f"11111-{number:04d}" for number in range(len(products))]
-    packages = [
-        (code, f"{code}-{number:02d}", packaging)
-        for code, (_, packaging, count) in zip(codes, products)
-        for number in range(count)
-    ]
-    return {
-        "drug_product": [product(row, codes[row], **fields) for row, (fields, _, _) in enumerate(products)],
-        "drug_package": [(row, *package) for row, package in enumerate(packages)],
-    }
-
-
 def test_the_best_name_is_found_among_very_many_of_one_substance(spark, tmp_path):
     draw = random.Random(9)
 
@@ -52,6 +39,22 @@ def test_the_best_name_is_found_among_very_many_of_one_substance(spark, tmp_path
     assert_matches_sql(jobs.suggest_concepts(spark, folder), statement("suggest_concepts"), folder)
 
 
+@pytest.mark.parametrize("n_words, most_pairs", [((3, 4), 0.03), ((2, 4, 4, 10), 0.25)])
+def test_many_common_words_of_one_substance_do_not_pair_everything(spark, n_words, most_pairs):
+    draw = random.Random(3)
+    texts = [["z", *sorted(f"w{n}" for n in draw.sample(range(40), draw.choice(n_words)))] for _ in range(1200)]
+    products = spark.createDataFrame([(["z"], text) for text in texts[:600]], matching.PROFILE).distinct()
+    names = [(["z"], text, number, number, "") for number, text in enumerate(texts[600:])]
+    met = defaultdict(set)
+    names = spark.createDataFrame(names, ["substance_words", *matching.NAME])
+    for row in matching.contenders(products, names).collect():
+        met[frozenset(row.product_words)].add(row.rxaui)
+    for own in map(frozenset, texts[:600]):
+        scores = [len(own.intersection(name)) / len(own.union(name)) for name in texts[600:]]
+        assert scores.index(max(scores)) in met[own]
+    assert sum(map(len, met.values())) < most_pairs * 600 * 600
+
+
 def test_dose_forms_are_predicted_better_than_by_form_alone(spark, generated):
     with connect(generated) as duck:
         listings = duck.sql(
@@ -206,7 +209,7 @@ def test_biosimilars_share_a_code_but_other_strengths_and_drugs_do_not(spark, tm
         ({"substance": "ZOLIMUMAB-WXYZ", "strength": "10"}, vial, 1),
         ({"substance": "ZOLIMUMAB-WXYZ"}, "1 mL in 1 SYRINGE", 1),
         ({"substance": "ZEPARIN SODIUM; ZOLASE", "strength": "1; 2", "unit": "[iU]/mL; mg/mL"}, vial, 1),
-        ({"substance": "ZOLASE; ZEPARIN", "strength": "2; 1", "unit": "mg/mL; [iU]/mL"}, vial, 1),
+        ({"substance": "ZOLASE; ZEPARIN SODIUM", "strength": "2; 1", "unit": "mg/mL; [iU]/mL"}, vial, 1),
         ({"substance": "ZOLAMINE", "brand": "Other"}, vial, 1),
         ({"substance": "ZOLIMUMAB", "strength": "trace"}, vial, 1),
     )
@@ -218,5 +221,23 @@ def test_biosimilars_share_a_code_but_other_strengths_and_drugs_do_not(spark, tm
         ("ZOLIMUMAB", "licence", 2, [0, 1, 2]),
         ("ZOLIMUMAB", "name", 1, [3]),
         ("ZOLIMUMAB", "name", 1, [4]),
-        ("ZEPARIN; ZOLASE", "unit", 2, [5, 6]),
+        ("ZEPARIN SODIUM; ZOLASE", "unit", 2, [5, 6]),
+    ]
+
+
+def test_other_molecules_salts_and_plants_are_not_biosimilars(spark, tmp_path):
+    dosed = {"unit": "[iU]/mL"}
+    products = [
+        {"substance": "INTERFERON-ALFA"},
+        {"substance": "INTERFERON-BETA"},
+        {"substance": "HEPARIN CALCIUM", **dosed},
+        {"substance": "HEPARIN SODIUM", **dosed},
+        {"substance": "ALDESLEUKIN"},
+        {"substance": "PENICILLIN G POTASSIUM", "application": "ANDA1", **dosed},
+        {"substance": "PENICILLIN G SODIUM", "application": "ANDA2", **dosed},
+        {"substance": "PUMPKIN SEED"},
     ]
+    tables = directory(*((fields, "1 mL in 1 VIAL", 1) for fields in products))
+    matched = sorted(jobs.match_biologics(spark, write_tables(tmp_path, **tables)).collect())
+    assert [row.core_substance for row in matched] == [fields["substance"] for fields in products[:5]]
+    assert len({row.biologic_code for row in matched}) == 5
