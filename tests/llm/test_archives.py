@@ -76,7 +76,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_foreign_packages_are_read_and_bad_records_keep_their_rows(spark, tmp_path):
-    plain, zipped, revisit = record("response", b"one"), gzip.compress(record("response", b"two")), record("revisit", b"")
+    plain, zipped = record("response", b"one"), gzip.compress(record("response", b"two"))
+    revisit = record("revisit", b"")
     with zipfile.ZipFile(tmp_path / "first.wacz", "w") as package:
         package.writestr("archive/a.warc", plain)
         package.writestr("archive/b.warc.gz", zipped)
@@ -95,7 +96,8 @@ def test_foreign_packages_are_read_and_bad_records_keep_their_rows(spark, tmp_pa
         package.writestr("indexes/index.cdxj", b"!meta 0 {}\n" + b"".join(lines))
     index = read_index(find_packages(spark, str(tmp_path)))
     records = read_records(index).collect()
-    assert {row.url: row.payload for row in records if not row.error} == {"plain": b"one", "zipped": b"two", "again 2": b"two"}
+    payloads = {row.url: row.payload for row in records if not row.error}
+    assert payloads == {"plain": b"one", "zipped": b"two", "again 2": b"two"}
     assert {row.url for row in records if row.error and row.payload is None} == {"cut", "lost", None, "again 3"}
     assert [row.payload for row in read_records(index.where("url = 'again 2'")).collect()] == [b"two"]
 

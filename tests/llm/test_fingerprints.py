@@ -20,7 +20,8 @@ from tests.tables import frame
 def first_level_borders(text: bytes) -> list[int]:
     """Coin tossing, one symbol at a time."""
     starts = [place for place in range(len(text)) if not place or text[place] != text[place - 1]]
-    colours = [text[start] + 1 + (end - start - 1) * int(GOLDEN) for start, end in zip(starts, [*starts[1:], len(text)])]
+    ends = [*starts[1:], len(text)]
+    colours = [text[start] + 1 + (end - start - 1) * int(GOLDEN) for start, end in zip(starts, ends)]
     for _ in range(4):
         bits = [0] + [min(bit for bit in range(64) if (a ^ b) >> bit & 1) for a, b in zip(colours, colours[1:])]
         colours = [2 * bit + (colour >> bit & 1) for bit, colour in zip(bits, colours)]
@@ -67,5 +68,6 @@ def test_odd_documents(spark):
     result = fingerprint_documents(documents(spark, ODD_DOCUMENTS))
     assert_same_rows(result, ((n, fingerprints(pa.array([text or ""])).tobytes().hex()) for n, text in ODD_DOCUMENTS))
     missing = result.selectExpr("fingerprint", "string(NULL) AS missing")
-    assert set(missing.select(likeness("fingerprint", "fingerprint"), likeness(*missing.columns)).collect()) == {(1, None)}
+    compared = missing.select(likeness("fingerprint", "fingerprint"), likeness("fingerprint", "missing"))
+    assert set(compared.collect()) == {(1, None)}
     assert fingerprint_documents(documents(spark, [])).collect() == []

@@ -57,7 +57,8 @@ def test_the_whole_join_loses_no_link(spark, monkeypatch):
 def test_one_document_of_each_group_stays(spark):
     _, _, components = brute_force(corpus(), Similarity())
     kept = remove_near_duplicates(documents(spark, corpus() + ODD_DOCUMENTS))
-    assert_same_rows(ids_and_texts(kept), [*(row for row in corpus() if row[0] in components.values()), *{*ODD_DOCUMENTS}])
+    leaders = [row for row in corpus() if row[0] in components.values()]
+    assert_same_rows(ids_and_texts(kept), [*leaders, *set(ODD_DOCUMENTS)])
 
 
 def test_an_empty_corpus_has_no_groups(spark):

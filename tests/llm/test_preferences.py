@@ -41,8 +41,8 @@ def test_odd_pairs_have_defined_results(spark):
 
 
 def test_random_pairs_with_tied_turns_match_brute_force(spark):
-    chance = random.Random(1)
-    turns = [(n % 60, chance.randrange(5), chance.choice(["user", "assistant"]), chance.choice("aé")) for n in range(400)]
+    chance, roles = random.Random(1), ["user", "assistant"]
+    turns = [(n % 60, chance.randrange(5), chance.choice(roles), chance.choice("aé")) for n in range(400)]
     sides = [[turn for turn in turns if chance.random() < 0.85] for _ in range(2)]
     for conv_id, (n_shared, prompt, *completions, _) in examples(spark, *sides).items():
         said = [[turn[2:] for turn in sorted(set(side)) if turn[0] == conv_id] for side in sides]

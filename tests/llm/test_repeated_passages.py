@@ -26,7 +26,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
 
 def assert_like_brute_force(spark, rows, size, **options):
     found = remove_repeated_passages(documents(spark, rows), size, **options).collect()
-    assert_same_rows(((*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found), brute_force(rows, size))
+    plain = ((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    assert_same_rows(plain, brute_force(rows, size))
 
 
 def test_the_cover_has_every_difference():

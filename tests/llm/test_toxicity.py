@@ -27,7 +27,8 @@ def corpus() -> list[tuple[int, str]]:
     """Every seventh text has a few insults among its ordinary words."""
     chance = random.Random(1)
     texts = [prose(n, chance.choice([8, 60, 300])) for n in range(700)]
-    return [(n, text if n % 7 else f"{text} {', '.join(chance.choices(INSULTS, k=3))}!") for n, text in enumerate(texts)]
+    texts[::7] = (f"{text} {', '.join(chance.choices(INSULTS, k=3))}!" for text in texts[::7])
+    return list(enumerate(texts))
 
 
 @pytest.mark.parametrize("n_vectors, count", [(0, 3), (5, 8), (64, 1), (700, 15), (700, 100)])
