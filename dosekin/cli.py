@@ -96,6 +96,17 @@ class _StoreMapping(argparse.Action):
         setattr(namespace, self.dest, dict(entry.split("=", 1) for entry in entries))
 
 
+class _AppendCatalog(argparse.Action):
+    def __call__(self, parser, namespace, entries, option=None):
+        try:
+            location, day, *columns = entries
+            headings = dict(entry.split("=", 1) for entry in columns)
+            archived = releases.ArchivedCatalog(location, datetime.date.fromisoformat(day), headings)
+        except ValueError:
+            parser.error(f"{option} takes {self.help}")
+        setattr(namespace, self.dest, [*(getattr(namespace, self.dest) or ()), archived])
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict:
     if parameter.name == "source":
         return {"nargs": "+", "required": True, "help": "a folder of tables and/or TABLE=LOCATION entries"}
@@ -104,6 +115,9 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"required": True, "help": "where the job publishes or keeps its tables"}
     if parameter.annotation == releases.Headings:
         return {"nargs": "+", "metavar": "COLUMN=HEADING", "action": _StoreMapping}
+    if parameter.annotation == Sequence[releases.ArchivedCatalog]:
+        usage = "LOCATION DATE [COLUMN=HEADING ...]; give the option once for each catalog"
+        return {"nargs": "+", "required": True, "help": usage, "action": _AppendCatalog}
     if parameter.annotation is bool:
         return {"action": "store_true"}
     value_type = OPTION_TYPES.get(parameter.annotation, str)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from dosekin.functions.reuse import built_once
 
+# The ten-digit layouts, and the digit before which each lacks a zero.
+SHORT_LAYOUTS = {(4, 4, 2): 1, (5, 3, 2): 6, (5, 4, 1): 10}
+
 
 @built_once
 def normalize_ndc(raw: str) -> Column:
@@ -37,3 +40,16 @@ def valid_ndc(raw: str) -> Column:
     """The conformed code if it is valid, else null."""
     ndc = normalize_ndc(raw)
     return F.when(is_valid_ndc(ndc), ndc)
+
+
+@built_once
+def possible_ndcs(raw: str) -> Column:
+    """The 5-4-2 codes that a malformed one could stand for, going by its digits; null if there is none."""
+    runs = F.regexp_extract_all(raw, F.lit("[0-9]+"), 0)
+    digits, layout = F.array_join(runs, ""), F.transform(runs, lambda run: F.length(run))
+    padded = {lengths: F.overlay(digits, F.lit("0"), place, 0) for lengths, place in SHORT_LAYOUTS.items()}
+    readings = F.when(F.length(digits).isin(11, 12), F.array(F.right(digits, F.lit(11))))
+    for lengths, reading in padded.items():
+        readings = readings.when(layout == F.lit(list(lengths)), F.array(reading))
+    readings = readings.when(F.length(digits) == 10, F.array(*padded.values()))
+    return F.transform(readings, lambda reading: F.regexp_replace(reading, "(.{5})(.{4})(..)", "$1-$2-$3"))

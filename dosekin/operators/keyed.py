@@ -1,5 +1,6 @@
 """Joins and selections by key that stay balanced when one key holds a large share of the rows."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,3 +63,9 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``where``; 0 if there are none."""
     summand = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(summand if where is None else F.when(where, summand)), F.lit(0))
+
+
+def stack(tables: dict[str, DataFrame]) -> DataFrame:
+    """Several tables as one, with each row's table name as ``target``."""
+    named = (rows.withColumn("target", F.lit(name)) for name, rows in tables.items())
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), named)

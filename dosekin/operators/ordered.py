@@ -43,6 +43,12 @@ def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add the column ``name``, which counts from ``first`` without gaps. Rows must be distinct in ``order``."""
+    counted = running_total(rows.withColumn("one", F.lit(1)), [], order, "one")
+    return counted.withColumn(name, F.col("total_before") + first).drop("one", "total_before", "group_total")
+
+
 def with_successor(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     """Add ``next``: the group's following row as a struct, or null for its last row.
 

@@ -4,7 +4,7 @@ A delivery is a row that holds three whole files. Files are checked and taken ap
 in parallel, and each is read by its own header.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,17 @@ YEAR = "YYYY"
 
 @dataclass(frozen=True, eq=False)
 class Report:
-    """The layout of one kind of report. ``headings`` maps our column names to the file's."""
+    """The layout of one kind of report. ``headings`` and ``optional`` map our column names to the file's."""
 
     name: str
     header_record: int
     headings: dict[str, str]
     numbers: tuple[str, ...] = ()
+    optional: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def all_headings(self) -> dict[str, str]:
+        return self.headings | self.optional
 
     @property
     def file_column(self) -> str:
@@ -50,6 +55,7 @@ CROSSWALK = Report(
         "billunitspkg": "BILLUNITSPKG",
     },
     numbers=("pkg_size", "pkg_qty", "billunitspkg"),
+    optional={"labeler_name": "LABELER NAME"},
 )
 LIMIT = Report(
     "limit",
@@ -96,9 +102,9 @@ def all_ok() -> Column:
     return F.coalesce(*map(_fault, REPORTS)).isNull()
 
 
-def read_report(deliveries: DataFrame, report: Report) -> DataFrame:
+def read_report(deliveries: DataFrame, report: Report, *carry: str) -> DataFrame:
     """The data records of one report as typed rows, from each delivery in which it is ``ok``."""
-    delivery = ("delivery_id", "effective_date")
+    delivery = ("delivery_id", "effective_date", *carry)
     return (
         deliveries.where(_fault(report).isNull())
         .select(*delivery, F.posexplode(_data_cells(report)).alias("index", "cells"))
@@ -107,8 +113,8 @@ def read_report(deliveries: DataFrame, report: Report) -> DataFrame:
 
 
 def typed_values(report: Report) -> list[Column]:
-    """A report's columns, from ``cells``: a record's fields under the required headings."""
-    return [_value(report, name) for name in report.headings]
+    """A report's columns, from ``cells``: a record's fields under its headings."""
+    return [_value(report, name) for name in report.all_headings]
 
 
 def _text(report: Report) -> Column:
@@ -122,9 +128,9 @@ def _records(report: Report) -> Column:
 
 @built_once
 def _positions(report: Report) -> Column:
-    """Where each required heading stands in the header, from 1; 0 where it does not."""
+    """Where each heading stands in the header, from 1; 0 where it does not."""
     year = F.year("effective_date").cast("string")
-    wanted = F.array(*(F.replace(F.lit(name), F.lit(YEAR), year) for name in report.headings.values()))
+    wanted = F.array(*(F.replace(F.lit(name), F.lit(YEAR), year) for name in report.all_headings.values()))
     record = F.coalesce(csv_text.nth_record(_text(report), report.header_record), F.lit(""))
     positions = let(
         let(record, csv_text.fields),
@@ -135,7 +141,8 @@ def _positions(report: Report) -> Column:
 
 @built_once
 def _n_missing(report: Report) -> Column:
-    n_missing = F.array_size(F.filter(report.layout_column, lambda position: position == 0))
+    required = F.slice(report.layout_column, 1, len(report.headings))
+    n_missing = F.array_size(F.filter(required, lambda position: position == 0))
     return F.coalesce(n_missing, F.lit(len(report.headings)))
 
 
@@ -146,7 +153,7 @@ def _fault(report: Report) -> Column:
 
 @built_once
 def _data_cells(report: Report) -> Column:
-    """For each record after the header, its fields under the required headings."""
+    """For each record after the header, its fields under its headings."""
     data = F.filter(_records(report), lambda _, index: index >= report.header_record)
     return F.transform(
         F.transform(data, csv_text.fields),
@@ -156,7 +163,7 @@ def _data_cells(report: Report) -> Column:
 
 @built_once
 def _value(report: Report, name: str) -> Column:
-    cell = F.col("cells")[list(report.headings).index(name)]
+    cell = F.get("cells", list(report.all_headings).index(name))
     if name in report.numbers:
         return parse_decimal(cell, signed=True).alias(name)
     return F.when(~cell.isin(*csv_text.NULL_MARKERS), cell).alias(name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dosekin.functions.ndc import normalize_ndc
 from dosekin.operators.concepts import distinct_candidates
 from dosekin.operators.keyed import first_per_key, lookup, most_frequent, top_per_key, total
+from dosekin.operators.ordered import running_total
 from dosekin.operators.releases import CODE
 from dosekin.operators.timeline import Calendar
 from dosekin.sources.workspace import materialize
@@ -129,17 +130,7 @@ def deprecated_replacements(releases: DataFrame) -> DataFrame:
 
 def class_market_periods(packages: DataFrame, directory_packages: DataFrame) -> DataFrame:
     """The unbroken periods in which a class has some package, other than a sample, on the market."""
-    spans = (
-        directory_packages.where(~F.col("sample_package").eqNullSafe("Y"))
-        .select(
-            normalize_ndc("ndcpackagecode").alias("ndc"),
-            F.unix_date("startmarketingdate").alias("start"),
-            F.coalesce(F.unix_date("endmarketingdate"), F.lit(NEVER)).alias("stop"),
-        )
-        .where("start <= stop")
-        .transform(lookup, packages.select("ndc", CODE), ["ndc"], how="inner")
-        .transform(materialize, "spans")
-    )
+    spans = materialize(_market_spans(packages.select("ndc", CODE), directory_packages), "spans")
     # The window sees one row per class and day, however many packages the class has.
     by_start = Window.partitionBy(CODE).orderBy("start")
     covered_until = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -159,3 +150,37 @@ def class_market_periods(packages: DataFrame, directory_packages: DataFrame) ->
             F.count_distinct("ndc").alias("n_packages"),
         )
     )
+
+
+def class_shortage_risk(packages: DataFrame, directory_packages: DataFrame) -> DataFrame:
+    """Each marketed class's supply on the ``release_date``, and what is left after all announced ends."""
+    today = F.unix_date("release_date")
+    states = {"now": today.between(F.col("start"), F.col("stop")), "left": F.col("stop") == NEVER}
+    counts = (
+        F.count_distinct(F.when(holds, F.col(column))).alias(f"n_{things}_{state}")
+        for state, holds in states.items()
+        for things, column in (("packages", "ndc"), ("suppliers", "supplier"))
+    )
+    classes = _market_spans(packages, directory_packages).groupBy(CODE).agg(*counts, F.max("stop").alias("stop"))
+    classes = materialize(classes.where("n_packages_now > 0"), "marketed_classes")
+    risk = ["n_suppliers_left", "stop"]
+    levels = running_total(classes.groupBy(risk).count(), [], risk, "count").select(
+        *risk,
+        F.date_from_unix_date(F.nullif("stop", F.lit(NEVER)).cast("int")).alias("supply_ends"),
+        (F.col("total_before") + 1).alias("risk_rank"),
+    )
+    return lookup(classes, levels, risk).drop("stop")
+
+
+def _market_spans(packages: DataFrame, directory_packages: DataFrame) -> DataFrame:
+    """The packages, once for each span in which the directory markets them, from day ``start`` through ``stop``."""
+    return (
+        directory_packages.where(~F.col("sample_package").eqNullSafe("Y"))
+        .select(
+            normalize_ndc("ndcpackagecode").alias("ndc"),
+            F.unix_date("startmarketingdate").alias("start"),
+            F.coalesce(F.unix_date("endmarketingdate"), F.lit(NEVER)).alias("stop"),
+        )
+        .where("start <= stop")
+        .transform(lookup, packages, ["ndc"], how="inner")
+    )

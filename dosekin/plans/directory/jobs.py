@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosekin.operators import directory, quality, strengths
+from dosekin.operators import directory, quality, repairs, strengths
 from dosekin.operators.keyed import lookup
 from dosekin.operators.timeline import on_latest_day
 from dosekin.sources.outputs import choose_output, write_table
@@ -144,6 +144,15 @@ def directory_rejects(spark: SparkSession, source: Source, output: str | None =
     return quarantine.select("package_row", "ndc", "reason", "kept_row")
 
 
+def recover_ndcs(spark: SparkSession, source: Source) -> DataFrame:
+    """Work out which package each malformed terminology or crosswalk code means, to restore its links and prices.
+
+    One row per origin and code as written, with the directory's ``candidates`` for it. Ten bare
+    digits can be padded in three places, so ``ndc`` is set only if exactly one reading is listed.
+    """
+    return repairs.recover_ndcs(*read_tables(spark, source, PACKAGES, NDC_MAP, CROSSWALK))
+
+
 def product_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find product codes whose rows disagree, which keeping the first row would hide.
 

@@ -6,9 +6,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosekin.operators import billing, limits, pricing, reports
+from dosekin.operators import billing, limits, price_loads, pricing, reports
 from dosekin.operators.directory import conform_directory
-from dosekin.operators.keyed import lookup
+from dosekin.operators.keyed import lookup, stack
 from dosekin.operators.pricing import DEFAULT_MARKUP
 from dosekin.operators.releases import current_packages
 from dosekin.operators.timeline import Calendar, on_latest_day
@@ -47,9 +47,7 @@ def merge_pricing_files(
     deliveries = read_table(spark, source, DELIVERIES)
     output = choose_output(spark, output, "delivered_prices", [deliveries])
     deliveries = materialize(reports.check_layouts(deliveries), "deliveries")
-    refused = reports.refused_deliveries(deliveries).select("delivery_id", "effective_date", "reason")
-    if n_refused := write_csv_table(refused, f"{output}/refused"):
-        logger.warning("Refused %d deliveries; the reasons are in %s/refused", n_refused, output)
+    _report_refusals(deliveries, output)
     prices = _publish_prices(pricing.merge_deliveries(deliveries, markup), f"{output}/prices")
     discard(deliveries)
     return prices
@@ -70,6 +68,37 @@ def merge_pricing_reports(
     return _publish_prices(pricing.merge_pricing(*inputs, markup), output)
 
 
+def load_price_deliveries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Add the accepted deliveries to copies of the three billing tables, which the quarterly jobs can then read.
+
+    Where deliveries overlap, the one received last counts. Under ``output`` lie the tables, the
+    ``refused`` deliveries, a ``quarantine`` for records without a code, and the ``records`` parsed so
+    far, so that a rerun parses only new deliveries and forgets no old one. Returns all stored rows,
+    with their table's name as ``target`` and, unless they are original rows, their ``delivery_id``.
+    """
+    deliveries, *originals = read_tables(spark, source, DELIVERIES, CROSSWALK, LIMITS, STATUSES)
+    output = choose_output(spark, output, "billing_tables", [deliveries, *originals])
+    schema = price_loads.delivered_records(reports.check_layouts(deliveries)).schema.toNullable()
+    parsed = StoredTable(spark, f"{output}/records", schema)
+    unseen = deliveries.join(parsed.read().select("delivery_id").distinct(), "delivery_id", "left_anti")
+    unseen = materialize(reports.check_layouts(unseen), "deliveries")
+    _report_refusals(unseen, output)
+    parsed.merge(str(len(parsed.batches)), price_loads.delivered_records(unseen))
+
+    has_code = F.coalesce("hcpcs_code", F.lit("")) != ""
+    write_table(parsed.read().where(~has_code), f"{output}/quarantine")
+    latest = materialize(price_loads.latest_records(parsed.read().where(has_code)), "latest_records")
+    stored = {}
+    for table, original in zip((CROSSWALK, LIMITS, STATUSES), originals):
+        added = latest.where(F.col("target") == table.name)
+        if table is LIMITS:
+            added = price_loads.as_postings(added, original.agg(F.max("limit_row")).first()[0] or 0)
+        rows = original.unionByName(added.select(*table.columns, "delivery_id"), allowMissingColumns=True)
+        stored[table.name] = write_table(rows, f"{output}/{table.name}")
+    discard(unseen, latest)
+    return stack(stored).select(*price_loads.RECORD_COLUMNS)
+
+
 def read_crosswalk_files(spark: SparkSession, source: Source) -> DataFrame:
     """Read every well-formed raw crosswalk past its preamble into clean, typed rows.
 
@@ -243,6 +272,12 @@ def _merged_prices(spark: SparkSession, source: Source) -> DataFrame:
     return pricing.merge_pricing(*read_tables(spark, source, CROSSWALK, LIMITS, STATUSES))
 
 
+def _report_refusals(deliveries: DataFrame, output: str) -> None:
+    refused = reports.refused_deliveries(deliveries).select("delivery_id", "effective_date", "reason")
+    if n_refused := write_csv_table(refused, f"{output}/refused"):
+        logger.warning("Refused %d deliveries; the reasons are in %s/refused", n_refused, output)
+
+
 def _publish_prices(rows: DataFrame, output: str) -> DataFrame:
     """Warn about malformed NDCs, which are kept, and write the prices."""
     prices, (n_malformed,) = materialize_and_measure(rows, "prices", F.count_if(pricing.has_malformed_ndc()))

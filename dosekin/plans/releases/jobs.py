@@ -2,7 +2,8 @@
 
 import datetime
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from dosekin.sources.outputs import choose_output, write_csv_table, write_table
 from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, PUBLISHED_CATALOG, RELEASES
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import Source, read_location, read_table
-from dosekin.sources.workspace import materialize
+from dosekin.sources.workspace import discard, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,12 @@ logger = logging.getLogger(__name__)
 Headings = Mapping[str, str] | None
 
 
+class ArchivedCatalog(NamedTuple):
+    location: str
+    release_date: datetime.date
+    columns: Headings = None
+
+
 def add_release(
     spark: SparkSession, catalog: str, release_date: datetime.date, output: str, columns: Headings = None
 ) -> DataFrame:
@@ -37,13 +44,26 @@ def add_release(
     """
     rows = read_location(spark, catalog, PUBLISHED_CATALOG, null_markers=(), headings=columns)
     partition = choose_output(spark, f"{output}/release_date={release_date}", "release", [rows])
-    rows = rows.where(F.isnotnull("ndc"))
-    if not SharedPath(spark, f"{partition}/_SUCCESS").exists():
-        return write_table(rows, partition)
-    filed = spark.read.schema(rows.schema).parquet(partition)
-    if filed.agg(_digest()).first() != rows.agg(_digest()).first():
-        raise OutputError(f"another release is filed under {release_date}; file the correction under a later date")
-    return filed
+    return _file_release(rows.where(F.isnotnull("ndc")), catalog, partition)
+
+
+def add_releases(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], output: str) -> DataFrame:
+    """File an archive of catalogs, whatever their headers, as one release history, and return that history.
+
+    Each catalog has a location, a date and perhaps its own headings. All are checked before anything is
+    written. Unlike ``add_release``, this reads N/A, NA and NULL as null and keeps one row per package.
+    Rows without an NDC go to ``_quarantine`` in ``output``, which readers of the history do not see.
+    """
+    inputs = [read_location(spark, one.location, PUBLISHED_CATALOG, headings=one.columns) for one in catalogs]
+    output = choose_output(spark, output, "releases", inputs)
+    for one, rows in zip(catalogs, inputs):
+        rows, partition = materialize(rows, "archived_catalog"), f"release_date={one.release_date}"
+        once = rows.dropna(subset="ndc").groupBy("ndc").agg(F.max(F.struct(rows.columns)).alias("row"))
+        _file_release(once.select("row.*"), one.location, f"{output}/{partition}")
+        write_table(rows.where(F.isnull("ndc")), f"{output}/_quarantine/{partition}")
+        discard(rows)
+    history = read_location(spark, output, RELEASES) if catalogs else spark.createDataFrame([], RELEASES.ddl)
+    return history.select("release_date", *history.drop("release_date").columns)
 
 
 def diff_catalogs(
@@ -158,6 +178,17 @@ def upsert_catalog_master(spark: SparkSession, source: Source, output: str | Non
     return releases.describe_master(master.read())
 
 
+def _file_release(rows: DataFrame, origin: str, partition: str) -> DataFrame:
+    spark = rows.sparkSession
+    if not SharedPath(spark, f"{partition}/_SUCCESS").exists():
+        return write_table(rows, partition)
+    filed = spark.read.schema(rows.schema).parquet(partition)
+    if filed.agg(_digest()).first() != rows.agg(_digest()).first():
+        day = partition.rpartition("=")[2]
+        raise OutputError(f"another release is filed under {day}; file {origin} under a later date")
+    return filed
+
+
 def _digest() -> Column:
     """Aggregate: a name for some rows that does not depend on their order."""
     return F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")).cast("string")

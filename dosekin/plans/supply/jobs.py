@@ -4,9 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.operators import supply
 from dosekin.operators.hierarchy import concept_ingredients
+from dosekin.operators.purchases import class_spend, code_purchases
 from dosekin.operators.releases import current_packages
-from dosekin.sources.schemas import CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP, PACKAGES, RELEASES
-from dosekin.sources.tables import Source, read_table, read_tables
+from dosekin.sources.outputs import choose_output, write_table
+from dosekin.sources.schemas import (
+    CONCEPT_NAMES,
+    CONCEPT_RELATIONS,
+    COUNTED_CATALOG,
+    NDC_MAP,
+    PACKAGES,
+    PURCHASES,
+    RELEASES,
+)
+from dosekin.sources.tables import Source, read_location, read_table, read_tables
+from dosekin.sources.workspace import discard, materialize
+
+DATED_PACKAGES = PACKAGES.requiring("startmarketingdate", "endmarketingdate", "sample_package")
 
 
 def find_alternatives(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,6 +74,31 @@ def class_market_periods(spark: SparkSession, source: Source) -> DataFrame:
     One row per class and unbroken run of days, both ends included; ``period_end`` is null if no end is
     announced. Samples and spans without a sound start do not count.
     """
-    dated_packages = PACKAGES.requiring("startmarketingdate", "endmarketingdate", "sample_package")
-    releases, packages = read_tables(spark, source, RELEASES, dated_packages)
+    releases, packages = read_tables(spark, source, RELEASES, DATED_PACKAGES)
     return supply.class_market_periods(current_packages(releases), packages)
+
+
+def class_shortage_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank the classes on the market by how few suppliers remain once all announced end dates have passed.
+
+    One row per class with a package marketed on the day of the latest release. ``supply_ends`` is null
+    if some package has no end. Rank 1 has the fewest suppliers left and, among those, the earliest end.
+    """
+    releases, packages = read_tables(spark, source, RELEASES, DATED_PACKAGES)
+    return supply.class_shortage_risk(current_packages(releases, "supplier", "release_date"), packages)
+
+
+def purchase_spend(spark: SparkSession, purchases: str, catalog: str, output: str | None = None) -> DataFrame:
+    """Code a purchase history, and set each class's yearly spend beside that of its cheapest package alone.
+
+    ``purchases`` has ``ndc``, ``purchase_date``, ``packages`` and ``total``; ``catalog`` is a built one.
+    Under ``output`` lie ``lines``, with their class codes and units, and ``quarantine`` for the lines
+    that cannot be used, with the reason. ``best_spend`` prices all units like those of ``best_ndc``.
+    """
+    inputs = read_location(spark, purchases, PURCHASES), read_location(spark, catalog, COUNTED_CATALOG)
+    output = choose_output(spark, output, "purchases", inputs)
+    lines = materialize(code_purchases(*inputs), "purchase_lines")
+    write_table(lines.where("reason IS NOT NULL").select(*PURCHASES.columns, "reason"), f"{output}/quarantine")
+    accepted = write_table(lines.where("reason IS NULL").drop("reason"), f"{output}/lines")
+    discard(lines)
+    return class_spend(accepted)

@@ -2,12 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosekin.errors import InputError
 from dosekin.functions.descriptions import standardize_description
-from dosekin.operators import hierarchy, quality, terminology
+from dosekin.operators import hierarchy, quality, repairs, terminology
+from dosekin.operators.catalog import stored_listings
+from dosekin.operators.concepts import concept_candidates
+from dosekin.operators.keyed import stack
+from dosekin.operators.ordered import number_rows
+from dosekin.plans.inputs import read_catalog_inputs
+from dosekin.sources.files import SharedPath
+from dosekin.sources.outputs import choose_output, write_table
+from dosekin.sources.rxnorm import RRF_FILES, read_checked_lines
 from dosekin.sources.schemas import CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP
 from dosekin.sources.tables import Source, read_table, read_tables
 
 
+def load_terminology(spark: SparkSession, release: str, output: str | None = None) -> DataFrame:
+    """Load a monthly release's pipe-delimited files into the three tables that a catalog build reads.
+
+    ``release`` is the folder with the files. Under ``output`` lie the tables and ``quarantine``, for
+    lines with a wrong number of fields or an id that is no number. ``relation_row`` is the line's
+    number. Returns all stored rows, with their table's name as ``target``.
+    """
+    tables = (CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP)
+    files = {table.name: f"{release}/{RRF_FILES[table.name][0]}" for table in tables}
+    if missing := [file for file in files.values() if not SharedPath(spark, file).exists()]:
+        raise InputError(f"no such release file: {', '.join(missing)}")
+    lines = {table.name: read_checked_lines(spark, table, files[table.name]) for table in tables}
+    output = choose_output(spark, output, "terminology", lines.values())
+    lines[CONCEPT_RELATIONS.name] = number_rows(lines[CONCEPT_RELATIONS.name], ["position"], CONCEPT_RELATIONS.position)
+    write_table(stack(lines).where("reason IS NOT NULL").select("target", "line", "reason"), f"{output}/quarantine")
+    sound = {table.name: lines[table.name].where("reason IS NULL").select(*table.columns) for table in tables}
+    stored = stack({name: write_table(rows, f"{output}/{name}") for name, rows in sound.items()})
+    return stored.select("target", *stored.drop("target").columns)
+
+
 def concept_dose_forms(spark: SparkSession, source: Source) -> DataFrame:
     """Look up each concept's dose form and dose form group.
 
@@ -81,6 +110,18 @@ def stale_mappings(spark: SparkSession, source: Source) -> DataFrame:
     return hierarchy.stale_mappings(*read_tables(spark, source, NDC_MAP, CONCEPT_RELATIONS))
 
 
+def wrong_ingredient_links(spark: SparkSession, source: Source) -> DataFrame:
+    """Find packages linked to a concept with an ingredient that their label lacks.
+
+    Such a link can give a package another drug's description and code, if it is the ``chosen`` one. One
+    row per link, with the ``foreign_ingredients`` and the best supported candidate that has none.
+    """
+    packages, products, rules, ndc_map, relations, names = read_catalog_inputs(spark, source)
+    listings = stored_listings(packages, products, rules)
+    ingredients = hierarchy.concept_ingredients(ndc_map, relations, names)
+    return repairs.wrong_ingredient_links(concept_candidates(listings, ndc_map), listings, ingredients)
+
+
 def ambiguous_concept_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the concepts that compete for the same packages.
 

@@ -107,6 +107,9 @@ OLD_CATALOG = Table(
 )
 NEW_CATALOG = replace(OLD_CATALOG, name="new_catalog")
 PUBLISHED_CATALOG = Table("catalog", {**OLD_CATALOG.columns, "supplier": "string"})
+COUNTED_CATALOG = Table("catalog", {"ndc": "string", "equivalence_code": "string", "package_count": "bigint"})
+
+PURCHASES = Table("purchases", {"ndc": "string", "purchase_date": "date", "packages": "double", "total": "double"})
 
 RELEASES = Table(
     "catalog_release",
@@ -132,7 +135,9 @@ CROSSWALK = Table(
         "pkg_size": "double",
         "pkg_qty": "double",
         "billunitspkg": "double",
+        "labeler_name": "string",
     },
+    optional=frozenset({"labeler_name"}),
 )
 
 LIMITS = Table(

@@ -31,6 +31,7 @@ Source = str | Mapping[str, str]
 OTHER_TABLES = "*"
 CATALOG_PREFIX = "table:"
 STANDARD_RULES = "standard"
+FORMATS = {"csv": "csv", "txt": "csv", "orc": "orc", "rrf": "rrf"}
 
 _locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -148,9 +149,9 @@ def _open(
 def _file_format(path: SharedPath) -> str:
     """The format that the suffix of the file, or of the files in the folder, shows."""
     if path.is_folder():
-        return next((name for name in ("csv", "orc") if path.count(f"*.{name}*")), "parquet")
+        return next((name for suffix, name in FORMATS.items() if path.count(f"{DATA_FILES}.{suffix}*")), "parquet")
     suffixes = str(path).lower().rsplit("/", 1)[-1].split(".")[1:]
-    return next((name for name in ("csv", "orc", "rrf") if name in suffixes), "parquet")
+    return next((name for suffix, name in FORMATS.items() if suffix in suffixes), "parquet")
 
 
 def _typed(heading: str, found_type: str | None, data_type: str) -> Column:

@@ -120,6 +120,35 @@ def test_streamed_deliveries_replace_older_prices(spark, folder, deliveries, tmp
     assert_same_rows(quarantine, [(delivery.id,) for delivery in deliveries if delivery.is_refused])
 
 
+def test_deliveries_load_once_in_any_order_and_after_a_stop(spark, folder, deliveries, tmp_path, stop_after_commit):
+    latest = {}
+    for one in sorted((one for one in deliveries if not one.is_refused), key=lambda one: (one.received_at, one.id)):
+        records = [("billing_crosswalk", code, ndc, size, None, None) for code, _, ndc, _, size, *_ in one.crosswalk()]
+        records += [("billing_limit", code, None, None, number(cell), None) for code, cell in one.records["limit"]]
+        records += [("billing_status", code, None, None, None, cell) for code, cell in one.records["status"]]
+        own = defaultdict(list)
+        for record in filter(lambda record: record[1], records):
+            own[one.date, record[:3]].append((one.id, *record))
+        latest |= own
+
+    output, some = str(tmp_path / "tables"), str(tmp_path / "some")
+    spark.read.parquet(f"{folder}/price_delivery.parquet").where("delivery_id % 2 = 0").write.parquet(some)
+    stop_after_commit(1)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        jobs.load_price_deliveries(spark, {"price_delivery": some, "*": folder}, output)
+    loaded = jobs.load_price_deliveries(spark, folder, output)
+    added = loaded.dropna(subset="delivery_id")
+    columns = ["delivery_id", "target", "hcpcs_code", "ndc2", "pkg_size", "payment_limit", "si"]
+    assert_same_rows(added.select(columns), [row for rows in latest.values() for row in rows])
+
+    originals = [read_rows(folder, f"billing_{name}") for name in ("limit", "crosswalk", "status")]
+    numbers = [row.limit_row for row in added.where("target = 'billing_limit'").collect()]
+    assert len(set(numbers)) == len(numbers) and min(numbers) > max(row["limit_row"] for row in originals[0])
+    assert loaded.where("delivery_id IS NULL").count() == sum(map(len, originals))
+    assert len(read_csv_parts(tmp_path / "tables/refused")) == sum(one.is_refused for one in deliveries)
+    assert jobs.merge_pricing(spark, output).count() > jobs.merge_pricing(spark, folder).count()
+
+
 def test_three_files_are_merged_with_a_warning_about_malformed_codes(spark, report_files, tmp_path, caplog):
     jobs.merge_pricing_reports(spark, *report_files, datetime.date(2026, 4, 1), str(tmp_path / "prices"))
     written = read_csv_parts(tmp_path / "prices")

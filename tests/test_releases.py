@@ -68,6 +68,21 @@ def test_a_catalog_with_other_headings_is_filed_from_the_command_line(spark, tmp
     assert main([*job, "--release-date", "2026-02-01", "--columns", "code=Short Code"]) == 1
 
 
+def test_an_archive_is_checked_first_and_then_filed_once(spark, tmp_path, capsys):
+    (tmp_path / "1.csv").write_text("NDC,Class,Supplier,Description,Strength,Measure\r\n01,a,NA,X,1,g\r\n,z,,,,\r\n")
+    header = ",measure,strength,description,supplier,equivalence_code,ndc\n"
+    (tmp_path / "2.csv").write_text(header + "0,g,1,X,,b,01\n" * 2)
+    history = tmp_path / "catalog_release"
+    job = ["add_releases", "--output", str(history), "--catalogs", str(tmp_path / "2.csv"), "2026-02-01"]
+    job += ["--catalogs", str(tmp_path / "1.csv"), "2026-01-01"]
+    assert main(job) == 1 and not history.exists()
+    assert "1.csv lacks column equivalence_code" in capsys.readouterr().err
+    assert [main([*job, "equivalence_code=Class"]) for _ in range(2)] == [0, 0]
+    assert_same_rows(spark.read.parquet(str(history)).select(releases.CODE, "supplier"), [("a", None), ("b", None)])
+    assert_same_rows(spark.read.parquet(f"{history}/_quarantine/*").select(releases.CODE), [("z",)])
+    assert_same_rows(diff_releases(spark, str(tmp_path)), [("01", "recoded", "a", "b", "X", "1", "g")])
+
+
 def test_equal_halves_and_corrections_of_a_release_reach_the_master(spark, tmp_path):
     def merge(ndc: str, code: str) -> list[tuple]:
         source = write_tables(tmp_path / "source", catalog_release=[(ndc, "2025-01-01", code)])

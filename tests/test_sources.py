@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from dosekin.cli import main
 from dosekin.errors import InputError, JobError, OutputError
 from dosekin.plans.directory.jobs import load_directory
+from dosekin.plans.terminology.jobs import load_terminology
 from dosekin.sources import workspace
 from dosekin.sources.csv_files import read_csv_table
 from dosekin.sources.files import SharedPath
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
-from dosekin.sources.schemas import CONCEPT_RELATIONS, NDC_MAP, PACKAGES, PRODUCTS
+from dosekin.sources.schemas import CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP, PACKAGES, PRODUCTS
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import read_location, read_table
 from dosekin.sources.workspace import discard, materialize, shared_folder
@@ -97,6 +98,25 @@ def test_each_file_is_read_by_its_own_header_or_refused_by_name(spark, tmp_path)
             read_location(spark, str(tmp_path), NDC_MAP).collect()
 
 
+def test_a_terminology_release_loads_with_its_faulty_lines_set_aside(spark, tmp_path):
+    # These lines are corrupted on purpose.
+    cut, lettered = "5||||6|||isa|", "x||||6|||isa|||RXNORM||||||"
+    (tmp_path / "RXNREL.RRF").write_text(f"1||||2|||isa|||RXNORM||||||\r\n{cut}\n{lettered}\n||||4|||isa|||S||||||\n")
+    (tmp_path / "RXNCONSO.RRF").write_text('1|ENG||||||7||||RXNORM|IN|| "zol" ||N||\n')
+    output = tmp_path / "tables"
+    with pytest.raises(InputError, match="RXNSAT.RRF"):
+        load_terminology(spark, str(tmp_path), str(output))
+    assert not output.exists()
+
+    (tmp_path / "RXNSAT.RRF").write_text("1||||||||NDC|RXNORM|007|N||\n1||||||||TTY|RXNORM|IN|N||\n")
+    assert load_terminology(spark, str(tmp_path), str(output)).count() == 4
+    assert_same_rows(read_table(spark, str(output), CONCEPT_NAMES), [(7, 1, "RXNORM", "IN", ' "zol" ')])
+    assert_same_rows(read_table(spark, str(output), CONCEPT_RELATIONS).drop("rela", "sab"), [(1, 1, 2), (4, None, 4)])
+    assert_same_rows(read_table(spark, str(output), NDC_MAP), [("007", 1)])
+    quarantine = spark.read.parquet(str(output / "quarantine")).drop("target")
+    assert_same_rows(quarantine, [(cut, "field_count"), (lettered, "bad_id")])
+
+
 def test_tables_are_read_from_orc_views_and_float_ids(spark, tmp_path):
     links = frame(spark, "RXCUI string, NDC string", [("1010.0", "001"), ("nan", "002")])
     links.write.orc(str(tmp_path / "links"))

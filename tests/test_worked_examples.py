@@ -10,7 +10,7 @@ import pytest
 
 from dosekin.cli import JOBS
 from tests.expected import assert_same_rows, short_code
-from tests.tables import directory, write_tables
+from tests.tables import directory, product, write_tables
 
 JAN, APR, JUL = date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1)
 P1, P2, P3, P4, P5, P6, P7, P8, P9 = (f"22222-0001-0{number}" for number in range(1, 10))
@@ -43,6 +43,7 @@ MARKET = {
         (4, None, P7, None, "2021-01-02", None),
         (5, None, P1, None, "2022-01-02", "2021-01-01"),
         (6, None, P4, None, "2022-01-01", "2022-01-01"),
+        (7, None, P9, None, "2025-01-01", "2025-07-01"),
     ],
     "billing_crosswalk": [
         (code, day, None, ndc, None, *sizes)
@@ -97,7 +98,9 @@ MARKET_RESULTS = {
         ("a", date(2022, 1, 1), date(2022, 1, 1), 1),
         ("b", date(2020, 1, 1), date(2020, 12, 31), 2),
         ("b", date(2021, 1, 2), None, 1),
+        ("g", JAN, JUL, 1),
     ],
+    "class_shortage_risk": [("b", 1, 1, 1, 1, None, 2), ("g", 1, 1, 0, 0, JUL, 1)],
     "check_releases": [(JAN, 6, 6, 3, 0, 0, 0, 0), (APR, 7, 7, 3, 0, 1, 0, 0), (JUL, 9, 8, 4, 1, 1, 1, 1)],
     "release_churn": [(APR, JAN, 2, 2, 1, 3, 0, 0.75), (JUL, APR, 3, 2, 3, 1, 1, 0.25)],
     "class_transitions": [
@@ -164,8 +167,8 @@ MARKET_RESULTS = {
 }
 
 
-def ndc(product: int, package: int = 0) -> str:
-    return f"11111-{product:04d}-{package:02d}"
+def ndc(number: int, package: int = 0) -> str:
+    return f"11111-{number:04d}-{package:02d}"
 
 
 # The first listing's two concepts tie, then its brand's two do, and then those of its substance.
@@ -184,7 +187,7 @@ VOTES = {
         *[(ndc(0), 130), (ndc(0), 120), (ndc(1), 119), (ndc(3), 500), (ndc(4), 500)],
         *[(ndc(5), 210), (ndc(5, 1), 210), (ndc(6), 209)],
     ],
-    "catalog_release": [(ndc(product), JAN, code) for product, code in zip([0, 1, 2, 5, 6], "xxxyy")],
+    "catalog_release": [(ndc(number), JAN, code) for number, code in zip([0, 1, 2, 5, 6], "xxxyy")],
 }
 VOTE_RESULTS = {
     "resolve_concepts": [
@@ -224,8 +227,31 @@ SIZE_RESULTS = {
     ]
 }
 
-EXAMPLES = [(MARKET, MARKET_RESULTS), (VOTES, VOTE_RESULTS), (SIZES, SIZE_RESULTS)]
-EXPECTED = MARKET_RESULTS | VOTE_RESULTS | SIZE_RESULTS
+# Concept 10 is made of the ingredient on the label, and 20 also of another.
+LINKS = {
+    "drug_product": [product(1, "1", substance="ZOLAMINE SODIUM; KETRAL")],
+    "drug_package": [(1, "1", "1234-5678-91", "1 mL in 1 VIAL"), (2, "1", "12345-678-91", "1 mL in 1 VIAL")],
+    "ndc_map": [("01234567891", 10), ("01234567891", 20), ("12345067891", 20), *[("1234567891", 10)] * 2, ("123", 10)],
+    "concept_name": [(1, 1, "RXNORM", "IN", "zolamine"), (2, 2, "RXNORM", "IN", "Ketral Oxide")],
+    "concept_relation": [(n, *edge, "ingredient_of", "RXNORM") for n, edge in enumerate([(10, 1), (20, 1), (20, 2)])],
+    "billing_crosswalk": [("J1", JUL, None, " 12345 678 91"), ("Q1", JUL, None, "GRAFT")],
+    "catalog_release": [("01234-5678-91", JUL, "a", "Acme"), ("12345-0678-91", JUL, "a", "Best")],
+}
+LINK_RESULTS = {
+    "recover_ndcs": [
+        ("terminology", "1234567891", 2, ["01234-5678-91", "12345-0678-91"], None),
+        ("terminology", "123", 1, [], None),
+        ("crosswalk", "12345 678 91", 1, ["12345-0678-91"], "12345-0678-91"),
+    ],
+    "wrong_ingredient_links": [
+        ("01234-5678-91", 20, "ZOLAMINE SODIUM; KETRAL", True, ["Ketral Oxide"], 10),
+        ("12345-0678-91", 20, "ZOLAMINE SODIUM; KETRAL", True, ["Ketral Oxide"], None),
+    ],
+    "ingredient_exposure": [(1, "zolamine", 2, 1, 2), (2, "Ketral Oxide", 2, 1, 2)],
+}
+
+EXAMPLES = [(MARKET, MARKET_RESULTS), (VOTES, VOTE_RESULTS), (SIZES, SIZE_RESULTS), (LINKS, LINK_RESULTS)]
+EXPECTED = {name: rows for _, expected in EXAMPLES for name, rows in expected.items()}
 
 
 @pytest.fixture(scope="module")
