@@ -19,17 +19,22 @@ _PARTITIONED_FILE = re.compile(r"(?<=/)(?:[^/=]+=[^/]*/)+[^/=]+\.[^/=]+/\Z")
 
 
 def choose_output(spark: SparkSession, output: str | None, name: str, inputs: Iterable[DataFrame] = ()) -> str:
-    """The caller's output location, which may neither hold an input nor lie inside one, or else a scratch location."""
+    """The caller's output location, which must lie apart from the inputs, or else a scratch location."""
     if output is None:
         return scratch_location(spark, name)
-    folder = _as_prefix(spark, str(output))
+    require_apart(spark, str(output), inputs)
+    return str(output)
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[DataFrame]) -> None:
+    """Refuse an output location that holds an input or lies inside one."""
+    folder = _as_prefix(spark, output)
     for location in (location for rows in inputs for location in input_locations(rows)):
         source = _as_prefix(spark, location)
         if source.startswith(folder):
             raise OutputError(f"output {output} holds the input {location}")
         if folder.startswith(_PARTITIONED_FILE.sub("", source)):
             raise OutputError(f"output {output} lies inside the input {location}")
-    return str(output)
 
 
 def write_csv_table(rows: DataFrame, location: str) -> int:

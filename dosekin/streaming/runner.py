@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.errors import InputError
 from dosekin.sources.files import DATA_FILES, SharedPath
-from dosekin.sources.outputs import choose_output, write_table
+from dosekin.sources.outputs import require_apart, write_table
 from dosekin.sources.schemas import Table
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import NewFiles, Source, folder_format, locate, read_location
@@ -31,41 +31,13 @@ def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str
     all other inputs, the new rows are first added to a backlog under ``output``.
     """
     location = locate(spark, source, table)
-    file_format = folder_format(spark, location)
-    taken = StoredTable(spark, f"{output}/_taken/{table.name}", FILE_SCHEMA)
-    # A stop before the intake is recorded leaves a part of the backlog that the next run replaces, unread.
-    backlog, intake = f"{output}/_backlog/{table.name}", str(len(taken.batches))
-
-    def add_to_backlog(rows: DataFrame) -> None:
-        write_table(rows, f"{backlog}/{intake}", rows_per_file=math.ceil(rows.count() / n_batches))
-
-    if file_format is None:
-        rows = read_location(spark, location, table)
-        if taken.batches:
-            known = spark.read.schema(table.ddl).parquet(*(f"{backlog}/{batch}" for batch in taken.batches))
-            if not known.exceptAll(rows).isEmpty():
-                raise InputError(f"input {table.name}: rows of {location} have changed or gone. {_NO_WAY_BACK}")
-            rows = rows.exceptAll(known)
-        if not taken.batches or not rows.isEmpty():
-            add_to_backlog(rows)
-            taken.merge(intake, taken.read().limit(0))
-    else:
-        files = materialize(_new_files(spark, location, taken.read()), "new_files")
-        if paths := sorted(row.path for row in files.select("path").collect()):
-            # Reading the files as a table also names any missing column, which a stream would fill with nulls.
-            rows = read_location(spark, location, table, only=NewFiles(paths, taken.read().count()))
-            choose_output(spark, output, table.name, [rows])
-            if file_format != "parquet":
-                add_to_backlog(rows)
-            taken.merge(intake, files)
-        discard(files)
-
-    in_place = file_format == "parquet"
-    n_files = len(paths) if in_place else SharedPath(spark, f"{backlog}/{taken.batches[-1]}").count(DATA_FILES)
+    intake, file_format = _Intake(spark, table, output, n_batches), folder_format(spark, location)
+    in_place = file_format == "parquet" and not intake.backlog.exists()
+    n_files = intake.take_files(location, in_place) if file_format else intake.take_rows(location)
     files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # By default, Spark passes over a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(location if in_place else f"{backlog}/*")
+    return reader.option("maxFileAge", "36500d").parquet(location if in_place else f"{intake.backlog}/*")
 
 
 def process_available(
@@ -97,9 +69,46 @@ def process_available(
         query.stop()
 
 
-def _new_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
-    listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(known.columns)
-    new = listed.join(known, known.columns, "left_anti")
-    if changed := new.join(known, "path", "left_semi").first():
-        raise InputError(f"{changed.path} has changed since it was taken in. {_NO_WAY_BACK}")
-    return new
+class _Intake:
+    """Finds what an input has gained since the last run. Both ways to do so return the number of new files."""
+
+    def __init__(self, spark: SparkSession, table: Table, output: str, n_batches: int):
+        self._spark, self._table, self._output, self._n_batches = spark, table, output, n_batches
+        self._taken = StoredTable(spark, f"{output}/_taken/{table.name}", FILE_SCHEMA)
+        self._name = str(len(self._taken.batches))
+        self.backlog = SharedPath(spark, f"{output}/_backlog/{table.name}")
+
+    def take_files(self, folder: str, in_place: bool) -> int:
+        known = self._taken.read()
+        listed = self._spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(known.columns)
+        new = materialize(listed.join(known, known.columns, "left_anti"), "new_files")
+        if changed := new.join(known, "path", "left_semi").first():
+            raise InputError(f"{changed.path} has changed since it was taken in. {_NO_WAY_BACK}")
+        paths = sorted(row.path for row in new.select("path").collect())
+        if n_files := len(paths):
+            # Reading the files as a table also names any missing column, which a stream would fill with nulls.
+            rows = read_location(self._spark, folder, self._table, only=NewFiles(paths, known.count()))
+            require_apart(self._spark, self._output, [rows])
+            n_files = n_files if in_place else self._add_to_backlog(rows)
+            self._taken.merge(self._name, new)
+        discard(new)
+        return n_files
+
+    def take_rows(self, location: str) -> int:
+        rows = read_location(self._spark, location, self._table)
+        if parts := [f"{self.backlog}/{name}" for name in self._taken.batches]:
+            known = self._spark.read.schema(self._table.ddl).parquet(*parts)
+            if not known.exceptAll(rows).isEmpty():
+                raise InputError(f"rows of {location} have changed or gone since they were taken in. {_NO_WAY_BACK}")
+            rows = rows.exceptAll(known)
+            if rows.isEmpty():
+                return 0
+        n_files = self._add_to_backlog(rows)
+        self._taken.merge(self._name, self._taken.read().limit(0))
+        return n_files
+
+    def _add_to_backlog(self, rows: DataFrame) -> int:
+        """A stop before this intake is recorded leaves a part that the next run replaces, unread."""
+        part = self.backlog / self._name
+        write_table(rows, str(part), rows_per_file=math.ceil(rows.count() / self._n_batches))
+        return part.count(DATA_FILES)
