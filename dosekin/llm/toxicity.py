@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dosekin.llm.batches import Batches, Columns, chunks, flat_values, list_array, map_batches, offsets_of, owners_of
 from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, drop_documents, id_and_text, keyed
 from dosekin.llm.neighbours import BlockMaxIndex, Vectors
-from dosekin.llm.words import ALPHANUMERIC, split_words
+from dosekin.llm.words import ALPHANUMERIC, Words, shingle_hashes, split_words
 from dosekin.operators.keyed import lookup, top_per_key
 from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
@@ -35,7 +35,8 @@ SINGLE_MARKER_WEIGHT = 0.1
 # A marker multiplies the odds of toxicity by this much, with a log-likelihood ratio that chance
 # reaches for about one word in a million.
 MIN_ODDS_RATIO, MIN_LOG_LIKELIHOOD = 8, 11.0
-# An example vouches for this many words only, or a much-copied toxic text would make markers of all its words.
+# A much-copied toxic text must not make markers of all its words. So an example vouches for this many
+# only, and a word that stands between the same two neighbours counts once.
 MARKERS_PER_EXAMPLE = 10
 
 # Added to cosine distances, so that no single example outvotes all others.
@@ -162,15 +163,6 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
 def _find_markers(examples: DataFrame, toxic_share: float | None, max_markers: int) -> list[bytes]:
     if toxic_share in (None, 0, 1):
         return []
-
-    def distinct_words(batches: Batches) -> Columns:
-        for chunk in chunks(batches, "text"):
-            words, offsets = _words(chunk["text"])
-            coded = words.dictionary_encode()
-            uses = np.sort(owners_of(offsets) << 32 | coded.indices.to_numpy())
-            owners, codes = np.divmod(uses[np.diff(uses, prepend=-1) != 0], 1 << 32)
-            yield *chunk.select(["doc_id", "toxic"]).take(owners).columns, coded.dictionary.take(codes)
-
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     log_likelihood = sum(
         count * F.log(F.greatest(count, F.lit(1)) / ((n_toxic + n_clean) * share))
@@ -178,19 +170,19 @@ def _find_markers(examples: DataFrame, toxic_share: float | None, max_markers: i
     )
     min_odds = MIN_ODDS_RATIO * toxic_share / (1 - toxic_share)
     is_marker = (n_toxic >= n_clean * min_odds) & (log_likelihood >= MIN_LOG_LIKELIHOOD)
-    schema = "doc_id long, toxic int, word binary"
+    schema = "doc_id long, toxic int, word binary, context long"
     suspects = (
-        map_batches(examples, distinct_words, schema)
+        map_batches(examples, _distinct_words, schema)
         .groupBy("word")
         .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
         .where(is_marker)
     )
-    uses = lookup(map_batches(examples.where("toxic = 1"), distinct_words, schema), suspects, ["word"], "inner")
+    uses = lookup(map_batches(examples.where("toxic = 1"), _distinct_words, schema), suspects, ["word"], "inner")
     purest_first = F.struct((n_clean + 1) / n_toxic, "word")
     markers = (
         top_per_key(uses, ["doc_id"], purest_first, MARKERS_PER_EXAMPLE)
         .groupBy("word", "n_clean")
-        .agg(F.count("*").alias("n_toxic"))
+        .agg(F.count_distinct("context").alias("n_toxic"))
         .where(is_marker)
         .orderBy(log_likelihood.desc(), "word")
         .limit(max_markers)
@@ -198,6 +190,17 @@ def _find_markers(examples: DataFrame, toxic_share: float | None, max_markers: i
     return [bytes(row.word) for row in markers.collect()]
 
 
+def _distinct_words(batches: Batches) -> Columns:
+    """Each example's words, each with a hash of the neighbours that it has where it first occurs."""
+    for chunk in chunks(batches, "text"):
+        words = _words(chunk["text"])
+        hashes, owners = words.hashes(), owners_of(words.offsets)
+        _, firsts = np.unique(hashes + owners.view(np.uint64), return_index=True)
+        contexts = shingle_hashes(np.insert(hashes, words.offsets, 0), firsts + owners[firsts], 3)
+        labels = chunk.select(["doc_id", "toxic"]).take(owners[firsts]).columns
+        yield *labels, words.strings(firsts).view(pa.binary()), contexts.view(np.int64)
+
+
 def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
     """Replace ``text`` by its ``terms``, in ascending order, and their ``counts``."""
     n_terms = FIRST_MARKER + len(markers)
@@ -205,10 +208,10 @@ def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
     def count(batches: Batches) -> Columns:
         known = pa.array(markers, pa.binary())
         for chunk in chunks(batches, "text"):
-            words, word_offsets = _words(chunk["text"])
-            marker = pc.index_in(words, known).fill_null(-1).to_numpy()
+            words = _words(chunk["text"])
+            marker = pc.index_in(words.strings().view(pa.binary()), known).fill_null(-1).to_numpy()
             bases = np.arange(len(chunk) + 1) * n_terms
-            word_bases = np.repeat(bases[:-1], np.diff(word_offsets))
+            word_bases = np.repeat(bases[:-1], np.diff(words.offsets))
             occurrences = [
                 bases[:-1] + EVERY_TEXT,
                 word_bases + np.where(marker >= 0, ALL_MARKERS, OTHER_WORDS),
@@ -221,9 +224,8 @@ def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
     return map_batches(texts, count, f"{DOC_KEY_SCHEMA}, doc_id long, terms array<int>, counts array<int>")
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    return words.strings().view(pa.binary()), words.offsets
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
 def _term_weights(counted: DataFrame, n_terms: int) -> np.ndarray:
