@@ -3,6 +3,7 @@
 The operators take a table with an integer ``doc_id`` and a ``text`` and ignore any other column,
 whatever its name. Unless one says otherwise, it returns a row for every input row, even where ids
 are null or repeat, treats a null text as empty, and turns an empty table into an empty table.
+Bytes that are not UTF-8 read as U+FFFD.
 """
 
 import sys

@@ -24,7 +24,7 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def id_and_text() -> list[Column]:
     """The two columns that operators read, in the types that their tasks expect."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")]
 
 
 def attach_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ def test_odd_documents(spark, library):
     assert encode_pieces(documents(spark, []), model_file).collect() == []
 
 
+def test_malformed_bytes_are_encoded_as_replacement_characters(spark):
+    # This text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert encode_pieces(docs, vocabulary_file(PIECE_VOCABULARY), with_decoded=True).first().decoded == "a\ufffdb"
+
+
 def test_the_round_trip_reports_what_the_library_gives(spark, library, generated):
     def report(doc_id: int, text: str | None) -> tuple:
         ids = library.encode(text or "", add_bos=True, add_eos=True)
