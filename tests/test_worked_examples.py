@@ -205,6 +205,33 @@ VOTE_RESULTS = {
     "concept_code_spread": [(500, 2, 2, 2, 1, "50INJECTABLE10.0", 0.5)],
     "concept_match_rate": [("INJECTABLE", 9, 4, 2, 1, 0.25, 0.5)],
     "class_agreement": [("INJECTABLE", 5, 2, 4, 2, 0.5, 1.0)],
+    "review_sample": [
+        (own, partner, key, "INJECTABLE", 1.0)
+        for key, ring in {"11INJECTABLE5.0": [ndc(1), ndc(2)], "21INJECTABLE15.0": [ndc(5), ndc(5, 1), ndc(6)]}.items()
+        for own, partner in zip(ring, ring[1:] + ring[:1])
+    ],
+}
+
+RULES = {
+    **directory(
+        ({"strength": "100"}, "1 mL in 1 VIAL", 1),
+        ({"strength": "104"}, "1 mL in 1 VIAL", 2),
+        ({"strength": "108", "brand": "Solo"}, "1 mL in 1 VIAL", 2),
+        ({"strength": "111", "brand": "SOLO"}, "1 mL in 1 VIAL", 3),
+    ),
+    "substance_rule": [
+        (1, "strength", "ZOLAMINE", 111, None, 120),
+        (2, "strength", "ZOLAMINE", 111, None, 110),
+        (3, "brand", "solo"),
+        (4, "fill", "ZOLAMINE", 7, None, 8),
+    ],
+}
+RULE_RESULTS = {
+    "rule_usage": [(1, "strength", 3, 1), (2, "strength", 0, 0), (3, "brand", 5, 2), (4, "fill", 0, 0)],
+    "override_candidates": [
+        ("ZOLAMINE", "INJECTABLE", "mg/", 100.0, 104.0, 1, 2, 104.0),
+        ("ZOLAMINE", "INJECTABLE", "mg/", 104.0, 108.0, 2, 2, 104.0),
+    ],
 }
 
 PATCHES, POWDER, BAGS = "25 PATCH in 1 BOX / 72 h in 1 PATCH", "500 mg in 1 VIAL", "2 BAG in 1 CASE / 1 L in 1 BAG"
@@ -250,7 +277,13 @@ LINK_RESULTS = {
     "ingredient_exposure": [(1, "zolamine", 2, 1, 2), (2, "Ketral Oxide", 2, 1, 2)],
 }
 
-EXAMPLES = [(MARKET, MARKET_RESULTS), (VOTES, VOTE_RESULTS), (SIZES, SIZE_RESULTS), (LINKS, LINK_RESULTS)]
+EXAMPLES = [
+    (MARKET, MARKET_RESULTS),
+    (VOTES, VOTE_RESULTS),
+    (RULES, RULE_RESULTS),
+    (SIZES, SIZE_RESULTS),
+    (LINKS, LINK_RESULTS),
+]
 EXPECTED = {name: rows for _, expected in EXAMPLES for name, rows in expected.items()}
 
 
