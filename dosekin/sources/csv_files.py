@@ -8,7 +8,7 @@ import csv
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
@@ -17,6 +17,8 @@ from dosekin.functions.csv_text import NULL_MARKERS, is_whole_record
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _PLACE_BITS = 42
+# Quoted line breaks are followed in blocks of at most 2^16 lines.
+_BLOCK_BITS = 16
 
 
 def read_csv_table(
@@ -82,25 +84,68 @@ def _to_records(lines: DataFrame, spans_lines: bool) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of each record. Whether a line starts inside quotes depends on all before it in its file."""
-    so_far = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    opens, keeps_open, is_open = F.col("opens"), F.col("keeps_open"), F.col("is_open")
-    # A line either keeps the state, flips it, or ends the same way whichever state it starts in.
-    correction = F.last(F.when(opens == keeps_open, F.col("n_flips") + opens.cast("int")), ignorenulls=True)
+    """Rejoin the lines of each record.
+
+    Whether a line starts inside quotes depends on all before it in its file. So each block of lines is
+    followed from both possible states, and only one row per block is chained through the whole file.
+    """
+    in_block = Window.partitionBy("block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    followed = lines.withColumns(
+        {
+            "block": F.shiftright("position", _BLOCK_BITS),
+            "opens": _opens_value(),
+            "keeps_open": ~is_whole_record(F.concat(F.lit('"'), "line")),
+        }
+    ).transform(_follow_quotes, in_block)
+    is_open = F.when(F.col("starts_open"), F.col("keeps_open")).otherwise(F.col("opens"))
     file_start = F.shiftleft(F.shiftright("position", _PLACE_BITS), _PLACE_BITS)
+    number = file_start + F.col("n_before") + F.count_if(~is_open).over(in_block) - (~is_open).cast("int")
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     unclosed = F.raise_error(F.concat("file", F.lit(" ends inside a quoted value")))
     return (
-        lines.withColumns({"opens": _opens_value(), "keeps_open": ~is_whole_record(F.concat(F.lit('"'), "line"))})
-        .withColumn("n_flips", F.count_if(opens & ~keeps_open).over(so_far))
-        .withColumn("is_open", (F.col("n_flips") + F.coalesce(correction.over(so_far), F.lit(0))) % 2 == 1)
-        .withColumn("number", file_start + F.count_if(~is_open).over(so_far) - (~is_open).cast("int"))
+        followed.join(_block_starts(followed), "block")
+        .withColumn("number", number)
         .groupBy("file", "number")
         .agg(F.when(F.bool_and(is_open), unclosed).otherwise(F.array_join(in_order, "\n")).alias("line"))
         .withColumnRenamed("number", "position")
     )
 
 
+def _block_starts(followed: DataFrame) -> DataFrame:
+    """Whether each block ``starts_open``, and how many records of its file end before it (``n_before``)."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    n_ends = F.when(F.col("starts_open"), F.col("n_ends_if_open")).otherwise(F.col("n_ends_if_closed"))
+    return (
+        followed.groupBy("file", "block")
+        .agg(
+            F.count_if(~F.col("opens")).alias("n_ends_if_closed"),
+            F.count_if(~F.col("keeps_open")).alias("n_ends_if_open"),
+            *(F.max_by(state, "position").alias(state) for state in ("opens", "keeps_open")),
+        )
+        .transform(_follow_quotes, so_far)
+        .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
+        .select("block", "starts_open", (F.sum(n_ends).over(so_far) - n_ends).alias("n_before"))
+    )
+
+
+def _follow_quotes(parts: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Widen two flags from each part of a text to all parts so far.
+
+    They say whether a text ends inside quotes if it starts outside (``opens``) or inside (``keeps_open``).
+    """
+    opens, keeps_open, n_flips = F.col("opens"), F.col("keeps_open"), F.col("n_flips")
+    # A part either keeps the state, flips it, or ends the same way whichever state it starts in.
+    correction = F.last(F.when(opens == keeps_open, n_flips + opens.cast("int")), ignorenulls=True)
+    ends_open = [(n_flips + F.coalesce("correction", F.lit(start))) % 2 == 1 for start in (0, 1)]
+    return (
+        parts.withColumn("n_flips", F.count_if(opens & ~keeps_open).over(so_far))
+        .withColumn("correction", correction.over(so_far))
+        .withColumns({"opens": ends_open[0], "keeps_open": ends_open[1]})
+        .drop("n_flips", "correction")
+    )
+
+
 def _headings(header: str, file: str) -> list[str]:
     try:
         return next(csv.reader([header], strict=True))

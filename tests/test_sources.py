@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from dosekin.cli import main
 from dosekin.errors import InputError, JobError, OutputError
 from dosekin.plans.directory.jobs import load_directory
 from dosekin.plans.terminology.jobs import load_terminology
-from dosekin.sources import workspace
+from dosekin.sources import csv_files, workspace
 from dosekin.sources.csv_files import read_csv_table
 from dosekin.sources.files import SharedPath
 from dosekin.sources.outputs import choose_output, write_csv_table, write_table
@@ -65,7 +66,7 @@ def test_positions_follow_the_file_even_when_it_is_split(spark, tmp_path, config
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 @pytest.mark.parametrize("spans_lines", [False, True])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, spans_lines, newline):
+def test_a_large_csv_file_is_split(spark, tmp_path, configure, as_if_large, spans_lines, newline):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     texts = [text for text in AWKWARD_TEXTS if spans_lines or "\n" not in text] * 20
     with open(tmp_path / "drug_package.csv", "w", newline="", encoding="utf-8-sig") as file:
@@ -73,7 +74,21 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, c
         csv.writer(file, lineterminator=newline).writerows([header, *([text, "", text] for text in texts)])
     packages = read_table(spark, str(tmp_path), PACKAGES)
     assert [row[1:4] for row in sorted(packages.collect())] == [(text, None, text) for text in texts]
-    assert (packages.rdd.getNumPartitions() == 1) == spans_lines
+    assert packages.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("block_bits", [0, 2, 16])
+def test_quoted_line_breaks_are_followed_across_blocks(spark, tmp_path, configure, monkeypatch, block_bits):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_files, "_BLOCK_BITS", block_bits)
+    # Made-up fields whose lines keep, flip and reset the quoting, and one that covers several blocks.
+    fields = ["x", '5" long', '"a"', '"\n"', '"a\n""\nb,"', '"\n,""x"",\n"', '"' + "line\n" * 11 + '"']
+    chance = random.Random(block_bits)
+    files = [[",".join([f"{name}{n}", *chance.choices(fields, k=3)]) for n in range(150)] for name in "ab"]
+    for number, records in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text("\n".join(records))
+    found = sorted(csv_files.read_csv_records(spark, str(tmp_path), "UTF-8").collect())
+    assert [row.record for row in found] == files[0] + files[1]
 
 
 @pytest.mark.parametrize("last_value", ["z", "two\r\nlines\n\nand\r"])
