@@ -2,9 +2,9 @@
 
 A few insults hardly turn the vector of a long text, so over all words the nearest examples would
 merely share its topic. Words are therefore clustered by their labels first (Baker and McCallum 1998).
-*Markers* are the words that the examples tie to toxicity. A text's terms are its markers, one term that
-counts all markers, one that counts all other words, and one that every text has once, which lets the
-cosine tell a short text from a long one with the same proportions.
+*Markers* are the words and word stems that the examples tie to toxicity. A text's terms are its markers,
+one term that counts all markers, one that counts all other words, and one that every text has once, which
+lets the cosine tell a short text from a long one with the same proportions.
 
 One pass over the corpus counts those terms. Only the examples are sent to all tasks, and both their
 number and that of the markers are bounded by parameters.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.llm.batches import Batches, Columns, chunks, flat_values, list_array, map_batches, offsets_of, owners_of
@@ -38,6 +38,11 @@ MIN_ODDS_RATIO, MIN_LOG_LIKELIHOOD = 8, 11.0
 # A much-copied toxic text must not make markers of all its words. So an example vouches for this many
 # only, and a word that stands between the same two neighbours counts once.
 MARKERS_PER_EXAMPLE = 10
+# Cutting words to this length pools their inflections in any language (McNamee, Nicholas and Mayfield 2009).
+STEM_CHARS = 5
+# Toxic examples with fewer marked words than this are searched again. A marker that is found among them
+# must still multiply the odds of all examples by the second number.
+MARKERS_THAT_EXPLAIN, MIN_OVERALL_ODDS_RATIO = 3, 4
 
 # Added to cosine distances, so that no single example outvotes all others.
 DISTANCE_FLOOR = 0.01
@@ -120,10 +125,11 @@ class Jury:
 
 def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     texts = keyed(docs, *id_and_text())
-    examples, (toxic_share,) = materialize_and_measure(
-        _sample_examples(texts, labels, settings.max_examples), "examples", F.avg("toxic")
+    examples, (n_examples, n_toxic) = materialize_and_measure(
+        _sample_examples(texts, labels, settings.max_examples), "examples", F.count("*"), F.sum("toxic")
     )
-    markers = _find_markers(examples, toxic_share, settings.max_markers)
+    has_both_labels = n_toxic not in (None, 0, n_examples)
+    markers = _find_markers(examples, n_toxic, n_examples - n_toxic, settings.max_markers) if has_both_labels else []
     counted = materialize(_count_terms(texts, markers), "term_counts")
 
     # Sorted by their numbers of markers and other words, similar examples share a block of the index.
@@ -160,45 +166,71 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     return top_per_key(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], "doc_hash", 1)
 
 
-def _find_markers(examples: DataFrame, toxic_share: float | None, max_markers: int) -> list[bytes]:
-    if toxic_share in (None, 0, 1):
-        return []
+def _find_markers(examples: DataFrame, n_toxic: int, n_clean: int, max_markers: int) -> list[bytes]:
+    """Search all toxic examples, and then those that the markers found so far do not explain.
+
+    Among these few, the insults of a rarer language or style stand out, which the common ones hid.
+    """
+    schema = "doc_id long, toxic int, form binary, context long"
+    suspects = (
+        map_batches(examples, _distinct_forms, schema)
+        .groupBy("form")
+        .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+        .where((F.col("n_toxic") > 1) & _has_odds(MIN_OVERALL_ODDS_RATIO * n_toxic / n_clean))
+        .drop("n_toxic")
+    )
+    toxic = examples.where("toxic = 1")
+    uses = materialize(lookup(map_batches(toxic, _distinct_forms, schema), suspects, ["form"], "inner"), "uses")
+    markers = _select_markers(uses, n_toxic / n_clean, max_markers)
+
+    n_marked = F.zeroifnull(F.map_from_arrays("terms", "counts")[ALL_MARKERS])
+    unexplained, (n_unexplained,) = materialize_and_measure(
+        _count_terms(toxic.select(*DOC_KEY, "doc_id", "text"), markers).where(n_marked < MARKERS_THAT_EXPLAIN),
+        "unexplained",
+        F.count("*"),
+    )
+    if n_unexplained:
+        markers += _select_markers(uses.join(unexplained, "doc_id", "left_semi"), n_unexplained / n_clean, max_markers)
+    discard(uses, unexplained)
+    return list(dict.fromkeys(markers))[:max_markers]
+
+
+def _select_markers(uses: DataFrame, odds: float, max_markers: int) -> list[bytes]:
+    """The best markers in the ``uses`` of some toxic examples, which stand against the clean ones at ``odds``."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     log_likelihood = sum(
         count * F.log(F.greatest(count, F.lit(1)) / ((n_toxic + n_clean) * share))
-        for count, share in ((n_toxic, toxic_share), (n_clean, 1 - toxic_share))
+        for count, share in ((n_toxic, odds / (1 + odds)), (n_clean, 1 / (1 + odds)))
     )
-    min_odds = MIN_ODDS_RATIO * toxic_share / (1 - toxic_share)
-    is_marker = (n_toxic >= n_clean * min_odds) & (log_likelihood >= MIN_LOG_LIKELIHOOD)
-    schema = "doc_id long, toxic int, word binary, context long"
-    suspects = (
-        map_batches(examples, _distinct_words, schema)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
-        .where(is_marker)
-    )
-    uses = lookup(map_batches(examples.where("toxic = 1"), _distinct_words, schema), suspects, ["word"], "inner")
-    purest_first = F.struct((n_clean + 1) / n_toxic, "word")
+    is_marker = _has_odds(MIN_ODDS_RATIO * odds) & (log_likelihood >= MIN_LOG_LIKELIHOOD)
+    likely = uses.groupBy("form", "n_clean").agg(F.count("*").alias("n_toxic")).where(is_marker).drop("n_clean")
+    purest_first = F.struct((n_clean + 1) / n_toxic, "form")
     markers = (
-        top_per_key(uses, ["doc_id"], purest_first, MARKERS_PER_EXAMPLE)
-        .groupBy("word", "n_clean")
+        top_per_key(lookup(uses, likely, ["form"], "inner"), ["doc_id"], purest_first, MARKERS_PER_EXAMPLE)
+        .groupBy("form", "n_clean")
         .agg(F.count_distinct("context").alias("n_toxic"))
         .where(is_marker)
-        .orderBy(log_likelihood.desc(), "word")
+        .orderBy(log_likelihood.desc(), "form")
         .limit(max_markers)
     )
-    return [bytes(row.word) for row in markers.collect()]
+    return [bytes(row.form) for row in markers.collect()]
 
 
-def _distinct_words(batches: Batches) -> Columns:
-    """Each example's words, each with a hash of the neighbours that it has where it first occurs."""
+def _has_odds(min_odds: float) -> Column:
+    return F.col("n_toxic") >= F.col("n_clean") * min_odds
+
+
+def _distinct_forms(batches: Batches) -> Columns:
+    """Each example's words and stems, each with a hash of the neighbours that it has where it first occurs."""
     for chunk in chunks(batches, "text"):
         words = _words(chunk["text"])
-        hashes, owners = words.hashes(), owners_of(words.offsets)
-        _, firsts = np.unique(hashes + owners.view(np.uint64), return_index=True)
-        contexts = shingle_hashes(np.insert(hashes, words.offsets, 0), firsts + owners[firsts], 3)
-        labels = chunk.select(["doc_id", "toxic"]).take(owners[firsts]).columns
-        yield *labels, words.strings(firsts).view(pa.binary()), contexts.view(np.int64)
+        owners = owners_of(words.offsets)
+        forms = pa.concat_arrays(_forms(words)).dictionary_encode()
+        _, firsts = np.unique(np.tile(owners, 2) * len(forms) + forms.indices.to_numpy(), return_index=True)
+        places = firsts % max(len(owners), 1)
+        contexts = shingle_hashes(np.insert(words.hashes(), words.offsets, 0), places + owners[places], 3)
+        labels = chunk.select(["doc_id", "toxic"]).take(owners[places]).columns
+        yield *labels, forms.take(firsts).dictionary_decode(), contexts.view(np.int64)
 
 
 def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
@@ -209,7 +241,7 @@ def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
         known = pa.array(markers, pa.binary())
         for chunk in chunks(batches, "text"):
             words = _words(chunk["text"])
-            marker = pc.index_in(words.strings().view(pa.binary()), known).fill_null(-1).to_numpy()
+            marker = pc.coalesce(*(pc.index_in(forms, known) for forms in _forms(words))).fill_null(-1).to_numpy()
             bases = np.arange(len(chunk) + 1) * n_terms
             word_bases = np.repeat(bases[:-1], np.diff(words.offsets))
             occurrences = [
@@ -228,6 +260,12 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _forms(words: Words) -> list[pa.Array]:
+    """The whole words, and their stems."""
+    whole = words.strings()
+    return [whole.view(pa.binary()), pc.utf8_slice_codeunits(whole, 0, STEM_CHARS).view(pa.binary())]
+
+
 def _term_weights(counted: DataFrame, n_terms: int) -> np.ndarray:
     """Smoothed inverse document frequencies over the whole corpus."""
     n_docs = np.zeros(n_terms)

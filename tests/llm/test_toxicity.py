@@ -61,6 +61,20 @@ def test_unlabelled_documents_are_judged_by_their_examples(spark):
     assert_same_rows(ids_and_texts(kept), (row for row in rows if row[0] not in toxic))
 
 
+def test_unseen_inflections_of_rare_insults_are_found(spark):
+    # Four examples among many are too few for the first search, and no two of them inflect the insult alike.
+    rare = [(n, f"{prose(n, 30)} wibblo{n}a {prose(-n, 30)} wibblo{n}en wibblo{n}s") for n in range(1000, 1008)]
+    labelled = [(n, int(n % 7 == 0)) for n, _ in corpus()] + [(n, 1) for n, _ in rare[:4]]
+    kept = remove_toxic(documents(spark, corpus() + rare), frame(spark, LABELS, labelled))
+    assert_same_rows(ids_and_texts(kept), (row for row in corpus() if row[0] % 7))
+
+
+def test_examples_without_words_give_their_share_of_toxic_labels(spark):
+    rows = [(n, text) for n, text in enumerate([None, "", " ", "?!"] * 5)]
+    scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, [(n, n % 2) for n, _ in rows])).collect()
+    assert [row.score for row in scored] == pytest.approx([0.5] * len(rows))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     scored = score_toxicity(documents(spark, ODD_DOCUMENTS), frame(spark, LABELS, []))
     assert_same_rows(scored, ((n, 0.0, []) for n, _ in ODD_DOCUMENTS))
@@ -73,5 +87,5 @@ def test_held_out_labels_are_predicted(spark, generated):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(source, "labels")}
     judged = [row for row in toxicity_scores(spark, source).collect() if row.held_out and row.doc_id in labels]
     n_found = sum(row.predicted and labels[row.doc_id] for row in judged)
-    assert 2 * n_found / sum(row.predicted + labels[row.doc_id] for row in judged) > 0.85
+    assert 2 * n_found / sum(row.predicted + labels[row.doc_id] for row in judged) > 0.93
     assert np.mean([(row.score - labels[row.doc_id]) ** 2 for row in judged]) < 0.03
