@@ -46,8 +46,22 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     the numbers. A repeated row counts once. A null role or text is empty. A turn without a
     ``conv_id`` belongs to no example.
     """
+    chosen, rejected = (
+        table.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for table, side in zip((chosen, rejected), SIDES)
+    )
+    return format_branches(chosen.unionByName(rejected), template)
+
+
+def format_branches(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like :func:`format_preferences`, for one table whose ``side`` says which conversation a turn is in.
+
+    That is ``chosen``, ``rejected``, or null for both; a turn with any other side is in neither. Turns
+    that are in both are shuffled only once, and a table that is partitioned by ``conv_id`` not at all.
+    The prompt is still found by comparing the two conversations.
+    """
     so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    turns = _align(chosen, rejected).withColumn("shared", F.expr("bool_and(chosen <=> rejected)").over(so_far))
+    aligned = _align(turns).withColumn("shared", F.expr("bool_and(chosen <=> rejected)").over(so_far))
     parts = [F.when(F.col("shared"), template.render(F.col("chosen"))).alias("prompt")]
     for side in SIDES:
         turn = F.when(~F.col("shared"), F.col(side))
@@ -57,7 +71,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
         parts.append(F.when(turn["role"].isin(*template.trained_roles), span).alias(f"{side}_mask"))
 
     examples = (
-        turns.select("conv_id", "shared", F.struct("place", *parts).alias("part"))
+        aligned.select("conv_id", "shared", F.struct("place", *parts).alias("part"))
         .groupBy("conv_id")
         .agg(F.count_if("shared").alias("n_prompt_turns"), F.sort_array(F.collect_list("part")).alias("parts"))
     )
@@ -74,18 +88,16 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     )
 
 
-def _align(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+def _align(turns: DataFrame) -> DataFrame:
     """A row for each conversation and ``place`` in it, with the turn of either side, or null."""
-
-    def turns_of(table: DataFrame, side: str) -> DataFrame:
-        said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-        return table.select("conv_id", "turn", *said, F.lit(side).alias("side")).dropna(subset="conv_id")
-
+    said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    in_both = F.col("side").isNull()
     in_order = Window.partitionBy("conv_id", "side").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return (
-        turns_of(chosen, "chosen")
-        .unionByName(turns_of(rejected, "rejected"))
+        turns.select("conv_id", "turn", *said, F.col("side").cast("string"))
+        .where(F.col("conv_id").isNotNull() & (in_both | F.col("side").isin(*SIDES)))
         .repartition("conv_id")
+        .withColumn("side", F.explode(F.when(in_both, F.lit(list(SIDES))).otherwise(F.array("side"))))
         .withColumn("place", F.dense_rank().over(in_order))
         .groupBy("conv_id", "place")
         .agg(*(F.max(F.when(F.col("side") == side, F.struct("role", "text"))).alias(side) for side in SIDES))

@@ -3,7 +3,7 @@
 import os.path
 import random
 
-from dosekin.llm.preferences import ChatTemplate, format_preferences
+from dosekin.llm.preferences import ChatTemplate, format_branches, format_preferences
 from tests.tables import frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, side string, place string"
@@ -57,3 +57,19 @@ def test_the_plan_has_one_shuffle_and_no_python(spark, capsys):
     format_preferences(turns, turns).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_turns_without_a_side_are_in_both_conversations(spark):
+    both = [(1, 0, "user", "Hi"), (1, 3, "user", "Bye"), (2, 0, None, None), (None, 0, "user", "lost")]
+    chosen = [(1, 1, "assistant", "Yes"), (1, 2, "assistant", "Gladly"), (1, 0, "user", "Hi")]
+    rejected = [(1, 1, "assistant", "Yes"), (1, 2, "assistant", "No")]
+    sides = {None: both, "chosen": chosen, "rejected": rejected, "draft": [(n, 0, "user", "Eh") for n in (1, 3)]}
+    turns = frame(spark, TURNS, [(*turn, side) for side, own in sides.items() for turn in own])
+    found = {row.conv_id: tuple(row[1:]) for row in format_branches(turns, TEMPLATE).collect()}
+    assert found == examples(spark, both + chosen, both + rejected)
+    assert found[1][:2] == (2, "<user>Hi|<assistant>Yes|")
+
+
+def test_turns_that_are_partitioned_by_conversation_are_not_shuffled_again(spark, capsys):
+    format_branches(frame(spark, TURNS, [(1, 0, "user", "a"), (2, 0, "user", "b")]).repartition("conv_id")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
