@@ -22,9 +22,9 @@ CHUNK_BYTES = 1 << 19
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def map_batches(rows: DataFrame, process: Callable[[Batches], Columns], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, process: Callable[[Batches], Columns], schema: str | StructType) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields each batch as a sequence of columns."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in process(batches):
