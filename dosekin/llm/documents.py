@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosekin.operators.keyed import lookup
+from dosekin.sources.workspace import materialize_and_measure
 
 # Never null, and equal only for rows with the same id and text. Sorts by id, with null ids last.
 DOC_KEY = ["doc_order", "doc_hash"]
@@ -38,6 +39,20 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(rows, unwanted.select(*DOC_KEY), DOC_KEY, "left_anti").select("row.*")
 
 
+def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``row``, a struct of all the document's columns, to a table with one row per ``DOC_KEY``.
+
+    ``n_rows`` there says how many documents have the key. Of several, the first in JSON is taken.
+    """
+    wanted, (has_repeats,) = materialize_and_measure(wanted, "wanted", F.bool_or(F.col("n_rows") > 1))
+    rows = keyed(docs, F.struct("*").alias("row"))
+    single = lookup(rows, wanted.where("n_rows = 1"), DOC_KEY, "inner")
+    if not has_repeats:
+        return single
+    repeated = lookup(rows, wanted.where("n_rows > 1"), DOC_KEY, "inner").groupBy(wanted.columns)
+    return single.unionByName(repeated.agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")))
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the half-open spans (``start``, ``end``) of each text that touch or overlap, and list them in order."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")

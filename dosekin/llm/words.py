@@ -10,10 +10,11 @@ from dosekin.llm.batches import GOLDEN, binary_array, flat_bytes, mix, numbers_a
 # Two ways to tell words apart, as a flag for each byte value that belongs to a word.
 ALPHANUMERIC = bytes(value > 0x7F or chr(value).isalnum() for value in range(256))
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
+NOT_SPACE_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 class Words(NamedTuple):
-    """The words of some texts, with A to Z in lower case. ``offsets`` says which belong to each text."""
+    """The words of some texts. ``offsets`` says which belong to each text."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -34,10 +35,10 @@ class Words(NamedTuple):
         return row_sums(mix(parts ^ (remaining * GOLDEN)), offsets_of(n_parts))
 
 
-def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
-    """Find the longest runs of ``word_bytes`` in each text. A null text has no words."""
+def split_words(texts: pa.Array, word_bytes: bytes, keep_case: bool = False) -> Words:
+    """Find the longest runs of ``word_bytes`` in each text, by default with A to Z in lower case. Null has none."""
     data, offsets = flat_bytes(texts)
-    lowered = data.tobytes().lower()
+    lowered = data.tobytes() if keep_case else data.tobytes().lower()
     inside = np.frombuffer(lowered.translate(word_bytes), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
