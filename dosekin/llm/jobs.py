@@ -1,8 +1,8 @@
 """The corpus operators with production settings, on a folder of Parquet tables.
 
-The folder holds ``documents`` and, where a job needs them, ``labels`` and ``benchmark``. Each job
-returns one row per document, mostly with digests in place of long results, so that two runs or two
-implementations can be compared cheaply.
+The folder holds ``documents`` and, where a job needs them, ``labels``, ``benchmark``, ``pages`` and
+``embeddings``. Each job returns one row per document, mostly with digests in place of long results, so
+that two runs or two implementations can be compared cheaply.
 """
 
 import os
@@ -15,11 +15,16 @@ from dosekin.llm.decontamination import find_contamination
 from dosekin.llm.documents import total_length
 from dosekin.llm.jaccard import Similarity, group_near_duplicates
 from dosekin.llm.line_dedup import deduplicate_lines
+from dosekin.llm.mixing import Mixture, plan_mix
+from dosekin.llm.periodic_runs import Repetition, collapse_runs
 from dosekin.llm.repeated_passages import remove_repeated_passages
 from dosekin.llm.sentence_pieces import encode_pieces
 from dosekin.llm.token_files import read_token_files, write_token_files
 from dosekin.llm.toxicity import THRESHOLD, score_toxicity
-from dosekin.sources.workspace import scratch_location
+from dosekin.llm.vector_codes import Quantization, encode_vectors, train_codebooks
+from dosekin.operators.keyed import lookup
+from dosekin.operators.ordered import number_rows
+from dosekin.sources.workspace import materialize, scratch_location
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
@@ -87,6 +92,56 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return group_near_duplicates(docs, Similarity(shingle_words=4, min_percent=85))
 
 
+def compressed_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable vector as a code of eight parts, with its error and that of all vectors with its ``label``."""
+    vectors = read_corpus_table(spark, source, "embeddings")
+    codebooks = train_codebooks(vectors, Quantization(n_parts=8, n_entries=16, n_rounds=6, scale=4096))
+    codes = materialize(encode_vectors(vectors, codebooks, "label"), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(codes, by_label, ["label"], match_nulls=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """The words ``taken`` of each document for a mix as large as the corpus. Sources weigh 1, 2, 3 in turn."""
+    docs = read_corpus_table(spark, source, "documents")
+    names = docs.select(F.col("source").cast("string")).distinct().withColumn("is_null", F.isnull("source"))
+    weights = number_rows(names, ["is_null", "source"], "place", first=0).withColumn("weight", F.col("place") % 3 + 1)
+    return plan_mix(docs, weights, Mixture(share=1.0, max_copies=3)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "rate", "copies"
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with the most repeats, and digests of all and of the words that stay.
+
+    Of runs with equally many repeats, the one with the smallest start and then period is shown.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    return (
+        collapse_runs(docs, Repetition(min_repeats=4, min_words=6))
+        .withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.*",
+            F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2(spaced, 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ``ids`` of each document, with digests of them and of the text that they decode to."""
     return encode_pieces(docs, vocabulary_file(PIECE_VOCABULARY, tokenizer_dir), with_decoded=True).select(
