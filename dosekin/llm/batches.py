@@ -93,6 +93,17 @@ def keep_values(values: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) ->
     return values[places], np.searchsorted(places, offsets)
 
 
+def count_values(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each row in ascending order, their counts and their offsets. Sorts in place."""
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    firsts = np.flatnonzero(is_new)
+    return values[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets)
+
+
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each start and size, end to end."""
     offsets = offsets_of(sizes)

@@ -6,8 +6,8 @@ import numpy as np
 
 from dosekin.llm.batches import owners_of, ranges, row_ranges
 
-BLOCK_SIZE = 64
-_QUERY_TERMS_AT_ONCE = 4096
+BLOCK_SIZE = 128
+_QUERY_TERMS_AT_ONCE, _QUERIES_AT_ONCE = 2048, 64
 
 # A match is one integer that sorts by its cosine, in steps of 2^-36, and then prefers the earlier vector.
 _COSINE_SCALE, _NUMBER_BITS = float(1 << 36), 24
@@ -15,7 +15,7 @@ _LAST_NUMBER = (1 << _NUMBER_BITS) - 1
 
 
 class Vectors(NamedTuple):
-    """Sparse rows of unit length and without negative weights. Each has at least one term."""
+    """Sparse rows with positive weights. Each is of unit length or has no terms."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -27,55 +27,67 @@ class Vectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """The postings of each term, cut into blocks of consecutive vectors that know their largest weight.
+    """The postings of each term, cut into one *cell* for each block of vectors that has the term.
 
-    Those maxima bound a query's cosine with a whole block. A query scores blocks from the highest
-    bound down and stops when the rest cannot reach its current matches, which is sooner if similar
-    vectors stand together.
+    A cell knows its largest weight, so the index grows with the postings, not with terms times blocks.
+    The maxima bound a query's cosine with a whole block. A query scores blocks from the highest bound
+    down and stops when the rest cannot reach its current matches. ``layout`` is the order in which the
+    vectors fill the blocks: it changes no result, but the search stops sooner if like ones stand together.
     """
 
-    def __init__(self, vectors: Vectors, n_terms: int):
-        n_vectors = len(vectors.offsets) - 1
-        if n_vectors > _LAST_NUMBER:
+    def __init__(self, vectors: Vectors, n_terms: int, layout: np.ndarray):
+        self._n_vectors = len(vectors.offsets) - 1
+        if self._n_vectors > _LAST_NUMBER:
             raise ValueError(f"an index holds at most {_LAST_NUMBER} vectors")
-        self._n_blocks = n_vectors // BLOCK_SIZE + 1
-        blocks, slots = np.divmod(owners_of(vectors.offsets), BLOCK_SIZE)
-        cells = vectors.terms.astype(np.int64) * self._n_blocks + blocks
-        order = np.argsort(cells, kind="stable")
-        self._slots, self._weights = slots[order], vectors.weights[order]
-        self._cell_offsets = np.searchsorted(cells[order], np.arange(n_terms * self._n_blocks + 1))
-        self._block_max = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._block_max.reshape(-1), cells, vectors.weights)
+        self._n_blocks = self._n_vectors // BLOCK_SIZE + 1
+        numbers = owners_of(vectors.offsets).astype(np.int32)
+        blocks = (np.argsort(layout) // BLOCK_SIZE).astype(np.int32)[numbers]
+        order = np.lexsort((blocks, vectors.terms))
+        self._numbers, self._weights = numbers[order], vectors.weights[order]
+        terms, blocks = vectors.terms[order], blocks[order]
+        firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self._term_offsets = np.searchsorted(terms[firsts], np.arange(n_terms + 1))
+        self._cell_offsets = np.append(firsts, len(order))
+        self._cell_blocks, self._cell_max = blocks[firsts], np.maximum.reduceat(self._weights, firsts)
 
     def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of each query's ``count`` best matches, best first; -1 and 0 where there are fewer."""
         best = np.zeros((len(queries.offsets) - 1, count), np.int64)
-        for first, end in row_ranges(queries.offsets, _QUERY_TERMS_AT_ONCE):
+        efforts = queries.offsets + np.arange(len(best) + 1) * (_QUERY_TERMS_AT_ONCE // _QUERIES_AT_ONCE)
+        for first, end in row_ranges(efforts, _QUERY_TERMS_AT_ONCE):
             self._search(queries.rows(first, end), best[first:end])
         cosines = (best >> _NUMBER_BITS) / _COSINE_SCALE
         return np.where(cosines > 0, _LAST_NUMBER - (best & _LAST_NUMBER), -1), cosines
 
     def _search(self, queries: Vectors, best: np.ndarray) -> None:
-        bounds = np.add.reduceat(self._block_max[queries.terms] * queries.weights[:, None], queries.offsets[:-1])
-        searching = np.arange(len(best))
-        while len(searching):
-            blocks = bounds[searching].argmax(axis=1)
-            bound = np.ceil(bounds[searching, blocks] * _COSINE_SCALE)
-            promising = (bound > 0) & (bound >= best[searching, -1] >> _NUMBER_BITS)
-            searching, blocks = searching[promising], blocks[promising]
-            bounds[searching, blocks] = 0
-            cosines = np.rint(self._score(queries, searching, blocks) * _COSINE_SCALE).astype(np.int64)
-            numbers = blocks[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)
-            matches = np.hstack([best[searching], cosines << _NUMBER_BITS | (_LAST_NUMBER - numbers)])
-            best[searching] = np.sort(matches, axis=1)[:, : BLOCK_SIZE - 1 : -1]
-
-    def _score(self, queries: Vectors, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosines of some queries with all vectors of one block each."""
-        n_terms = np.diff(queries.offsets)[rows]
-        terms = ranges(queries.offsets[rows], n_terms)
-        cells = queries.terms[terms].astype(np.int64) * self._n_blocks + np.repeat(blocks, n_terms)
+        n_cells = self._term_offsets[queries.terms + 1] - self._term_offsets[queries.terms]
+        cells = ranges(self._term_offsets[queries.terms], n_cells)
+        rows, weights = np.repeat(owners_of(queries.offsets), n_cells), np.repeat(queries.weights, n_cells)
+        blocks = rows * self._n_blocks + self._cell_blocks[cells]
+        bounds = np.bincount(blocks, weights * self._cell_max[cells], len(best) * self._n_blocks)
+        bounds = np.ceil(bounds * _COSINE_SCALE).reshape(len(best), -1)
+        ranks = np.argsort(np.argsort(-bounds, axis=1), axis=1)
+
+        # Each step takes four times as many blocks, so a query that cannot stop early takes few steps.
+        n_taken = 1
+        while (chosen := (ranks < n_taken) & (bounds >= np.maximum(best[:, -1:] >> _NUMBER_BITS, 1))).any():
+            own = np.flatnonzero(chosen.ravel()[blocks])
+            self._keep_best(self._score(cells[own], rows[own], weights[own], len(best)), best)
+            bounds[chosen], n_taken = 0, 4 * n_taken + 1
+
+    def _score(self, cells: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
+        """What some cells, each with the row and weight of a query, add up to by query and vector."""
         n_postings = self._cell_offsets[cells + 1] - self._cell_offsets[cells]
         postings = ranges(self._cell_offsets[cells], n_postings)
-        targets = np.repeat(np.repeat(np.arange(len(rows)) * BLOCK_SIZE, n_terms), n_postings) + self._slots[postings]
-        products = np.repeat(queries.weights[terms], n_postings) * self._weights[postings]
-        return np.bincount(targets, products, len(rows) * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)
+        targets, products = np.repeat(rows * self._n_vectors, n_postings), np.repeat(weights, n_postings)
+        targets += self._numbers.take(postings)
+        products *= self._weights.take(postings)
+        return np.bincount(targets, products, n_rows * self._n_vectors).reshape(n_rows, -1)
+
+    @staticmethod
+    def _keep_best(cosines: np.ndarray, best: np.ndarray) -> None:
+        to_beat = np.maximum((best[:, -1:] >> _NUMBER_BITS) - 1, 0) / _COSINE_SCALE
+        numbers = np.flatnonzero((cosines > to_beat).any(axis=0))
+        steps = np.rint(cosines[:, numbers] * _COSINE_SCALE).astype(np.int64)
+        matches = np.sort(np.hstack([best, steps << _NUMBER_BITS | (_LAST_NUMBER - numbers)]), axis=1)
+        best[:] = matches[:, ::-1][:, : best.shape[1]]

@@ -1,13 +1,12 @@
 """Score toxicity by the votes of the labelled examples that are nearest in TF-IDF cosine.
 
-A few insults hardly turn the vector of a long text, so over all words the nearest examples would
-merely share its topic. Words are therefore clustered by their labels first (Baker and McCallum 1998).
-*Markers* are the words and word stems that the examples tie to toxicity. A text's terms are its markers,
-one term that counts all markers, one that counts all other words, and one that every text has once, which
-lets the cosine tell a short text from a long one with the same proportions.
-
-One pass over the corpus counts those terms. Only the examples are sent to all tasks, and both their
-number and that of the markers are bounded by parameters.
+Every word is a term of its own, and its inverse document frequency is counted over the whole corpus.
+A few insults hardly turn the vector of a long text, so each term is also weighed by a smooth measure of
+how the labels lean where it occurs (supervised term weighting, Debole and Sebastiani 2003).
+
+Only the examples are sent to all tasks, and their size is bounded by parameters. The vocabulary stays a
+table. A document's words that no example has cannot change who its neighbours are, so they are joined
+with that table after the search, to complete the length of its vector.
 """
 
 from dataclasses import dataclass
@@ -15,57 +14,62 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosekin.llm.batches import Batches, Columns, chunks, flat_values, list_array, map_batches, offsets_of, owners_of
+from dosekin.llm.batches import (
+    Batches,
+    Columns,
+    chunks,
+    count_values,
+    flat_values,
+    keep_values,
+    list_array,
+    map_batches,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, drop_documents, id_and_text, keyed
-from dosekin.llm.neighbours import BlockMaxIndex, Vectors
-from dosekin.llm.words import ALPHANUMERIC, Words, shingle_hashes, split_words
+from dosekin.llm.examples import Bags, ExampleSpace, Jury, relevance
+from dosekin.llm.words import ALPHANUMERIC, Words, shingle_sets, split_words
 from dosekin.operators.keyed import lookup, top_per_key
 from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
 # A document with at least this score is rejected.
 THRESHOLD = 0.3
 
-EVERY_TEXT, OTHER_WORDS, ALL_MARKERS, FIRST_MARKER = range(4)
-# Which markers a text has decides between examples with about as many; it must not outweigh how many.
-SINGLE_MARKER_WEIGHT = 0.1
-
-# A marker multiplies the odds of toxicity by this much, with a log-likelihood ratio that chance
-# reaches for about one word in a million.
-MIN_ODDS_RATIO, MIN_LOG_LIKELIHOOD = 8, 11.0
-# A much-copied toxic text must not make markers of all its words. So an example vouches for this many
-# only, and a word that stands between the same two neighbours counts once.
-MARKERS_PER_EXAMPLE = 10
-# Cutting words to this length pools their inflections in any language (McNamee, Nicholas and Mayfield 2009).
-STEM_CHARS = 5
-# Toxic examples with fewer marked words than this are searched again. A marker that is found among them
-# must still multiply the odds of all examples by the second number.
-MARKERS_THAT_EXPLAIN, MIN_OVERALL_ODDS_RATIO = 3, 4
-
-# Added to cosine distances, so that no single example outvotes all others.
-DISTANCE_FLOOR = 0.01
-N_CALIBRATION_STEPS = 20
+# Copies among the examples are recognised by the smallest hashes of their shingles.
+SKETCH_SHINGLE_WORDS, SKETCH_SIZE = 3, 9
+_TERMS_PER_TALLY = 1 << 21
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Bounds on the sample of labelled rows and on the markers; how many examples vote, and how many are shown."""
+    """How the examples are drawn and used.
 
-    max_examples: int = 20_000
-    max_markers: int = 4096
+    The sample takes toxic and clean rows in turn, up to ``max_examples``. So that long texts cannot
+    outgrow memory, it ends sooner for a label whose rows' distinct words add up to ``max_terms_per_label``.
+    ``n_neighbours`` examples vote, and ``n_evidence`` are shown. Without ``weigh_by_labels``, the vectors
+    are plain TF-IDF.
+    """
+
+    max_examples: int = 4000
+    max_terms_per_label: int = 2_000_000
     n_neighbours: int = 15
     n_evidence: int = 3
+    weigh_by_labels: bool = True
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id``, ``score`` and ``evidence`` of each document, learning from ``labels`` (``doc_id``, ``toxic``).
 
-    The score estimates the probability of label 1 and depends on the text alone. The evidence lists
-    the nearest examples (``doc_id``, ``cosine``, ``toxic``). Examples with equal terms are one
-    neighbour, named by the smallest id, whose ``toxic`` is their share of label 1. Null labels are
-    ignored, and a document labelled both ways is toxic. Without any example every score is 0.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, in lower case. The score
+    estimates the probability of label 1 and depends on the text alone. The evidence lists the nearest
+    examples (``doc_id``, ``cosine``, ``toxic``); of equally near ones, the smaller id comes first. A
+    text that shares no word with any example, as a null or empty one, has no evidence, and its score
+    is the share of toxic labels, or 0 without labels. Null labels are ignored, and a document labelled
+    both ways is toxic. A task holds about 30 bytes for each byte of the longest text that it reads.
     """
     return _score(docs, labels, settings).drop(*DOC_KEY)
 
@@ -74,221 +78,136 @@ def remove_toxic(
     docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, settings: Settings = Settings()
 ) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    return drop_documents(docs, _score(docs, labels, settings).where(F.col("score") >= threshold))
-
+    toxic = _score(docs, labels, settings).where(F.col("score") >= threshold)
+    return drop_documents(docs, materialize(toxic.select(DOC_KEY), "toxic_documents"))
 
-def tf_idf(terms: pa.ListArray, counts: pa.ListArray, term_weights: np.ndarray) -> Vectors:
-    """Unit vectors with logarithmic term frequencies."""
-    terms, offsets = flat_values(terms)
-    weights = (1 + np.log(flat_values(counts)[0])) * term_weights[terms]
-    owners = owners_of(offsets)
-    return Vectors(terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets)
 
+def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    texts, count = keyed(docs, *id_and_text()), settings.n_neighbours
+    vocabulary = _count_vocabulary(texts)
+    space, jury, doc_ids, toxic = _learn(_sample_examples(texts, labels, settings), vocabulary, settings)
 
-class Jury:
-    """The examples, and the curve that turns their vote into a probability.
-
-    The curve is an isotonic regression of each example's label on the vote of the other examples.
-    """
+    def search(batches: Batches) -> Columns:
+        for chunk in chunks(batches, "text"):
+            bags = _bags(_words(chunk["text"]))
+            numbers, products, squares, is_unseen = space.search(bags, count)
+            terms, offsets = keep_values(bags.terms, bags.offsets, is_unseen)
+            unseen = list_array(pa.StructArray.from_arrays([terms, bags.counts[is_unseen]], ["term", "count"]), offsets)
+            nearest = (list_array(values.ravel(), np.arange(len(chunk) + 1) * count) for values in (numbers, products))
+            yield *chunk.drop_columns("text").columns, *nearest, squares, unseen
 
-    def __init__(self, examples: pa.Table, term_weights: np.ndarray, settings: Settings):
-        self._term_weights, self._settings = term_weights, settings
-        # A missing neighbour has the number -1, which reads the extra last entry.
-        self._doc_ids = np.append(examples["doc_id"].to_numpy(), 0)
-        self._toxic = np.append(examples["toxic"].to_numpy(), 0.0)
-        self._n_examples = np.append(examples["n_examples"].to_numpy(), 0)
-        vectors = tf_idf(examples["terms"].combine_chunks(), examples["counts"].combine_chunks(), term_weights)
-        self._index = BlockMaxIndex(vectors, len(term_weights))
-
-        numbers, cosines = self._index.nearest(vectors, settings.n_neighbours + 1)
-        n_others = self._n_examples[numbers] - (numbers == np.arange(len(numbers))[:, None])
-        self._curve = _calibrate(self._vote(numbers, cosines, n_others), self._toxic[:-1], self._n_examples[:-1])
-
-    def judge(self, terms: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:
-        """The scores and evidence of some texts."""
-        numbers, cosines = self._index.nearest(tf_idf(terms, counts, self._term_weights), self._settings.n_neighbours)
-        votes = self._vote(numbers, cosines, self._n_examples[numbers])
-        scores = np.interp(votes, np.linspace(0, 1, len(self._curve)), self._curve)
-        is_shown = (numbers >= 0) & (np.arange(numbers.shape[1]) < self._settings.n_evidence)
-        shown = numbers[is_shown]
-        evidence = pa.StructArray.from_arrays(
-            [self._doc_ids[shown], cosines[is_shown], self._toxic[shown]], ["doc_id", "cosine", "toxic"]
-        )
-        return scores, list_array(evidence, offsets_of(is_shown.sum(axis=1)))
-
-    def _vote(self, numbers: np.ndarray, cosines: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
-        """Each neighbour stands for some examples, of which the nearest ``n_neighbours`` vote."""
-        n_voters = np.diff(np.minimum(n_examples.cumsum(axis=1), self._settings.n_neighbours), prepend=0)
-        weights = n_voters / (1 - cosines + DISTANCE_FLOOR)
-        return (weights * self._toxic[numbers]).sum(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
+    def judge(batches: Batches) -> Columns:
+        for batch in batches:
+            numbers, products = (flat_values(batch[name])[0].reshape(-1, count) for name in ("numbers", "products"))
+            cosines = _cosines(products, batch["square"].to_numpy())
+            is_shown = (numbers >= 0) & (np.arange(count) < settings.n_evidence)
+            shown = [doc_ids[numbers[is_shown]], cosines[is_shown], toxic[numbers[is_shown]]]
+            evidence = pa.StructArray.from_arrays(shown, ["doc_id", "cosine", "toxic"])
+            listed = list_array(evidence, offsets_of(is_shown.sum(axis=1)))
+            yield *batch.select([*DOC_KEY, "doc_id"]).columns, jury.score(numbers, cosines), listed
+
+    found = "numbers array<int>, products array<double>, square double, unseen array<struct<term: long, count: long>>"
+    searched = map_batches(texts, search, f"{DOC_KEY_SCHEMA}, doc_id long, {found}")
+    searched = materialize(searched.withColumn("row_id", F.monotonically_increasing_id()), "neighbours")
+    # Summed as decimals, the length does not depend on the order in which the words arrive.
+    square = F.pow((1 + F.log("count")) * F.col("idf"), 2).cast("decimal(28, 12)")
+    unseen = lookup(searched.select("row_id", F.inline("unseen")), vocabulary, ["term"], "inner")
+    rests = materialize(unseen.groupBy("row_id").agg(F.sum(square).cast("double").alias("rest")), "unseen_lengths")
+    discard(vocabulary)
+    measured = searched.join(rests, "row_id", "left").withColumn("square", F.col("square") + F.zeroifnull("rest"))
+    scored = "score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
+    return map_batches(measured.drop("unseen"), judge, f"{DOC_KEY_SCHEMA}, doc_id long, {scored}")
+
+
+def _count_vocabulary(texts: DataFrame) -> DataFrame:
+    """Every ``term`` of the corpus with its smoothed ``idf``."""
+
+    def tally(batches: Batches) -> Columns:
+        pending = []
+        for chunk in chunks(batches, "text"):
+            if sum(map(len, pending)) > _TERMS_PER_TALLY:
+                yield np.unique(np.concatenate(pending), return_counts=True)
+                pending.clear()
+            pending.append(_bags(_words(chunk["text"])).terms)
+        if pending:
+            yield np.unique(np.concatenate(pending), return_counts=True)
 
+    idf = 1 + F.log((1 + texts.count()) / (1 + F.sum("n_docs")))
+    tallies = map_batches(texts.select("text"), tally, "term long, n_docs long")
+    return materialize(tallies.groupBy("term").agg(idf.alias("idf")), "vocabulary")
 
-def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
-    texts = keyed(docs, *id_and_text())
-    examples, (n_examples, n_toxic) = materialize_and_measure(
-        _sample_examples(texts, labels, settings.max_examples), "examples", F.count("*"), F.sum("toxic")
-    )
-    has_both_labels = n_toxic not in (None, 0, n_examples)
-    markers = _find_markers(examples, n_toxic, n_examples - n_toxic, settings.max_markers) if has_both_labels else []
-    counted = materialize(_count_terms(texts, markers), "term_counts")
-
-    # Sorted by their numbers of markers and other words, similar examples share a block of the index.
-    count_of = F.map_from_arrays("terms", "counts")
-    distinct_examples = (
-        counted.join(F.broadcast(examples.select(*DOC_KEY, "toxic")), DOC_KEY)
-        .groupBy("terms", "counts")
-        .agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"), F.count("*").alias("n_examples"))
-        .orderBy(count_of[ALL_MARKERS], count_of[OTHER_WORDS], "doc_id")
-        .limit(settings.max_examples)
-    )
-    jury = Jury(distinct_examples.toArrow(), _term_weights(counted, FIRST_MARKER + len(markers)), settings)
-    discard(examples)
 
-    def judge(batches: Batches) -> Columns:
-        for batch in batches:
-            yield *batch.select([*DOC_KEY, "doc_id"]).columns, *jury.judge(batch["terms"], batch["counts"])
+def _sample_examples(texts: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    """Labelled documents, drawn by a hash of their ids, with one text for each id.
 
-    evidence = "array<struct<doc_id: long, cosine: double, toxic: double>>"
-    return map_batches(counted, judge, f"{DOC_KEY_SCHEMA}, doc_id long, score double, evidence {evidence}")
+    Each has its ``terms``, their ``counts``, a ``sketch``, and ``n_labelled``, how many documents have its label.
+    """
 
+    def describe(batches: Batches) -> Columns:
+        for chunk in chunks(batches, "text"):
+            words = _words(chunk["text"])
+            bags, (shingles, offsets) = _bags(words), shingle_sets(words, SKETCH_SHINGLE_WORDS)
+            sketches = keep_values(shingles.view(np.int64), offsets, ranges(0, np.diff(offsets)) < SKETCH_SIZE)
+            lists = (bags.terms, bags.offsets), (bags.counts, bags.offsets), sketches
+            yield chunk["doc_id"], chunk["toxic"], *(list_array(*values) for values in lists)
 
-def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Up to ``max_examples`` labelled documents, chosen by a hash of their ids, and one text for each id."""
-    sample = (
+    labelled, n_labelled = materialize_and_measure(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int").alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .join(texts.select("doc_id").distinct(), "doc_id"),
+        "labelled",
+        *(F.count_if(F.col("toxic") == label) for label in (0, 1)),
     )
-    return top_per_key(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], "doc_hash", 1)
-
-
-def _find_markers(examples: DataFrame, n_toxic: int, n_clean: int, max_markers: int) -> list[bytes]:
-    """Search all toxic examples, and then those that the markers found so far do not explain.
-
-    Among these few, the insults of a rarer language or style stand out, which the common ones hid.
-    """
-    schema = "doc_id long, toxic int, form binary, context long"
-    suspects = (
-        map_batches(examples, _distinct_forms, schema)
-        .groupBy("form")
-        .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
-        .where((F.col("n_toxic") > 1) & _has_odds(MIN_OVERALL_ODDS_RATIO * n_toxic / n_clean))
-        .drop("n_toxic")
-    )
-    toxic = examples.where("toxic = 1")
-    uses = materialize(lookup(map_batches(toxic, _distinct_forms, schema), suspects, ["form"], "inner"), "uses")
-    markers = _select_markers(uses, n_toxic / n_clean, max_markers)
-
-    n_marked = F.zeroifnull(F.map_from_arrays("terms", "counts")[ALL_MARKERS])
-    unexplained, (n_unexplained,) = materialize_and_measure(
-        _count_terms(toxic.select(*DOC_KEY, "doc_id", "text"), markers).where(n_marked < MARKERS_THAT_EXPLAIN),
-        "unexplained",
-        F.count("*"),
-    )
-    if n_unexplained:
-        markers += _select_markers(uses.join(unexplained, "doc_id", "left_semi"), n_unexplained / n_clean, max_markers)
-    discard(uses, unexplained)
-    return list(dict.fromkeys(markers))[:max_markers]
-
-
-def _select_markers(uses: DataFrame, odds: float, max_markers: int) -> list[bytes]:
-    """The best markers in the ``uses`` of some toxic examples, which stand against the clean ones at ``odds``."""
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    log_likelihood = sum(
-        count * F.log(F.greatest(count, F.lit(1)) / ((n_toxic + n_clean) * share))
-        for count, share in ((n_toxic, odds / (1 + odds)), (n_clean, 1 / (1 + odds)))
-    )
-    is_marker = _has_odds(MIN_ODDS_RATIO * odds) & (log_likelihood >= MIN_LOG_LIKELIHOOD)
-    likely = uses.groupBy("form", "n_clean").agg(F.count("*").alias("n_toxic")).where(is_marker).drop("n_clean")
-    purest_first = F.struct((n_clean + 1) / n_toxic, "form")
-    markers = (
-        top_per_key(lookup(uses, likely, ["form"], "inner"), ["doc_id"], purest_first, MARKERS_PER_EXAMPLE)
-        .groupBy("form", "n_clean")
-        .agg(F.count_distinct("context").alias("n_toxic"))
-        .where(is_marker)
-        .orderBy(log_likelihood.desc(), "form")
-        .limit(max_markers)
+    lot = F.xxhash64("doc_id")
+    by_lot = Window.partitionBy("toxic").orderBy(lot)
+    clean, toxic = (labelled.where(F.col("toxic") == n).orderBy(lot).limit(settings.max_examples) for n in (0, 1))
+    queued = clean.union(toxic).withColumn("turn", F.row_number().over(by_lot))
+    drawn = queued.orderBy("turn", "toxic").limit(settings.max_examples)
+    chosen = top_per_key(texts.join(F.broadcast(drawn), "doc_id"), ["doc_id"], "doc_hash", 1)
+    schema = "doc_id long, toxic int, terms array<long>, counts array<int>, sketch array<long>"
+    examples = materialize(map_batches(chosen, describe, schema), "examples")
+    discard(labelled)
+
+    n_terms = F.sum(F.size("terms")).over(by_lot).alias("n_terms")
+    fitting = examples.select("doc_id", n_terms).where(F.col("n_terms") <= settings.max_terms_per_label)
+    return examples.join(fitting, "doc_id", "left_semi").withColumn("n_labelled", F.lit(n_labelled)[F.col("toxic")])
+
+
+def _learn(examples: DataFrame, vocabulary: DataFrame, settings: Settings) -> tuple:
+    """The examples' space, their jury, and their ids and labels in ascending order of id."""
+    sketched = examples.select("doc_id", F.explode("sketch").alias("shingle"))
+    copies = (
+        sketched.withColumn("n_copies", F.count("*").over(Window.partitionBy("shingle")))
+        .groupBy("doc_id")
+        .agg(F.median("n_copies").alias("n_copies"))
     )
-    return [bytes(row.form) for row in markers.collect()]
-
-
-def _has_odds(min_odds: float) -> Column:
-    return F.col("n_toxic") >= F.col("n_clean") * min_odds
+    table = examples.drop("sketch").join(copies, "doc_id", "left").fillna(1, "n_copies").toArrow().sort_by("doc_id")
+    seen = examples.select(F.explode("terms").alias("term")).distinct()
+    terms, term_weights = (column.to_numpy() for column in vocabulary.join(seen, "term").toArrow().sort_by("term"))
 
+    (words, offsets), (counts, _) = (flat_values(table[name].combine_chunks()) for name in ("terms", "counts"))
+    bags, toxic = Bags(words, counts, offsets), table["toxic"].to_numpy()
+    if settings.weigh_by_labels:
+        # A much-copied toxic text must not make all its words look toxic, so its copies share one voice.
+        voices, places, owners = 1 / table["n_copies"].to_numpy(), np.searchsorted(terms, words), owners_of(offsets)
+        tallies = (np.bincount(places, (voices * (toxic == label))[owners], len(terms)) for label in (1, 0))
+        term_weights = term_weights * relevance(*tallies)
 
-def _distinct_forms(batches: Batches) -> Columns:
-    """Each example's words and stems, each with a hash of the neighbours that it has where it first occurs."""
-    for chunk in chunks(batches, "text"):
-        words = _words(chunk["text"])
-        owners = owners_of(words.offsets)
-        forms = pa.concat_arrays(_forms(words)).dictionary_encode()
-        _, firsts = np.unique(np.tile(owners, 2) * len(forms) + forms.indices.to_numpy(), return_index=True)
-        places = firsts % max(len(owners), 1)
-        contexts = shingle_hashes(np.insert(words.hashes(), words.offsets, 0), places + owners[places], 3)
-        labels = chunk.select(["doc_id", "toxic"]).take(owners[places]).columns
-        yield *labels, forms.take(firsts).dictionary_decode(), contexts.view(np.int64)
+    space = ExampleSpace(bags, toxic, terms, term_weights)
+    numbers, products, squares, _ = space.search(bags, settings.n_neighbours + 1)
+    stands_for = table["n_labelled"].to_numpy() / np.bincount(toxic)[toxic]
+    return space, Jury(toxic, stands_for, numbers, _cosines(products, squares)), table["doc_id"].to_numpy(), toxic
 
 
-def _count_terms(texts: DataFrame, markers: list[bytes]) -> DataFrame:
-    """Replace ``text`` by its ``terms``, in ascending order, and their ``counts``."""
-    n_terms = FIRST_MARKER + len(markers)
-
-    def count(batches: Batches) -> Columns:
-        known = pa.array(markers, pa.binary())
-        for chunk in chunks(batches, "text"):
-            words = _words(chunk["text"])
-            marker = pc.coalesce(*(pc.index_in(forms, known) for forms in _forms(words))).fill_null(-1).to_numpy()
-            bases = np.arange(len(chunk) + 1) * n_terms
-            word_bases = np.repeat(bases[:-1], np.diff(words.offsets))
-            occurrences = [
-                bases[:-1] + EVERY_TEXT,
-                word_bases + np.where(marker >= 0, ALL_MARKERS, OTHER_WORDS),
-                (word_bases + FIRST_MARKER + marker)[marker >= 0],
-            ]
-            cells, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-            offsets = np.searchsorted(cells, bases)
-            yield *chunk.drop_columns("text").columns, list_array(cells % n_terms, offsets), list_array(counts, offsets)
-
-    return map_batches(texts, count, f"{DOC_KEY_SCHEMA}, doc_id long, terms array<int>, counts array<int>")
+def _cosines(products: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    return np.minimum(products / np.sqrt(np.maximum(squares, np.finfo(float).tiny))[:, None], 1)
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _forms(words: Words) -> list[pa.Array]:
-    """The whole words, and their stems."""
-    whole = words.strings()
-    return [whole.view(pa.binary()), pc.utf8_slice_codeunits(whole, 0, STEM_CHARS).view(pa.binary())]
-
-
-def _term_weights(counted: DataFrame, n_terms: int) -> np.ndarray:
-    """Smoothed inverse document frequencies over the whole corpus."""
-    n_docs = np.zeros(n_terms)
-    for term, count in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        n_docs[term] = count
-    weights = 1 + np.log((1 + n_docs[EVERY_TEXT]) / (1 + n_docs))
-    weights[FIRST_MARKER:] *= SINGLE_MARKER_WEIGHT
-    return weights
-
-
-def _calibrate(votes: np.ndarray, toxic: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
-    """The probability at evenly spaced votes. One imagined example at each takes the vote at face value."""
-    steps = np.rint(votes * N_CALIBRATION_STEPS).astype(np.int64)
-    n_points = N_CALIBRATION_STEPS + 1
-    all_sums = np.cumsum([0, *(np.bincount(steps, n_examples, n_points) + 1)])
-    toxic_sums = np.cumsum([0, *(np.bincount(steps, n_examples * toxic, n_points) + np.linspace(0, 1, n_points))])
-
-    def share(first: int, last: int) -> float:
-        return (toxic_sums[last + 1] - toxic_sums[first]) / (all_sums[last + 1] - all_sums[first])
-
-    # The max-min formula of isotonic regression.
-    curve = [
-        max(min(share(first, last) for last in range(point, n_points)) for first in range(point + 1))
-        for point in range(n_points)
-    ]
-    return np.clip(curve, 0, 1)
+def _bags(words: Words) -> Bags:
+    return Bags(*count_values(words.hashes().view(np.int64), words.offsets))

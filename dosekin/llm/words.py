@@ -5,7 +5,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from dosekin.llm.batches import GOLDEN, binary_array, flat_bytes, mix, numbers_at_each_byte, offsets_of, ranges
+from dosekin.llm.batches import (
+    GOLDEN,
+    binary_array,
+    count_values,
+    flat_bytes,
+    mix,
+    numbers_at_each_byte,
+    offsets_of,
+    ranges,
+)
 
 # Two ways to tell words apart, as a flag for each byte value that belongs to a word.
 ALPHANUMERIC = bytes(value > 0x7F or chr(value).isalnum() for value in range(256))
@@ -61,6 +70,19 @@ def shingle_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> n
     return mix(hashes)
 
 
+def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in ascending order, as values and offsets. A shorter text is one."""
+    word_hashes, n_words = words.hashes(), np.diff(words.offsets)
+    starts, offsets = shingle_starts(words.offsets, width)
+    hashes = shingle_hashes(word_hashes, starts, width)
+    for length in np.unique(n_words[(n_words > 0) & (n_words < width)]):
+        is_short = n_words == length
+        whole = shingle_hashes(word_hashes, words.offsets[:-1][is_short], length)
+        hashes, offsets = np.insert(hashes, offsets[:-1][is_short], whole), offsets + offsets_of(is_short)
+    hashes, _, offsets = count_values(hashes, offsets)
+    return hashes, offsets
+
+
 def row_sums(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row modulo 2^64."""
     totals = np.zeros(len(hashes) + 1, np.uint64)

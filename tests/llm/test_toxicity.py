@@ -1,14 +1,19 @@
 """The "insults" here are made-up words."""
 
+import math
 import random
+import re
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from dosekin.llm.batches import offsets_of
+from dosekin.llm.examples import DISTANCE_FLOOR, HALF_RELEVANCE_AT, N_CALIBRATION_STEPS, RELEVANCE_RANGE
 from dosekin.llm.jobs import toxicity_scores
-from dosekin.llm.neighbours import BlockMaxIndex, Vectors
+from dosekin.llm.neighbours import BLOCK_SIZE, BlockMaxIndex, Vectors
 from dosekin.llm.toxicity import THRESHOLD, Settings, remove_toxic, score_toxicity
 from tests.expected import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids_and_texts, prose, reworded
@@ -31,13 +36,72 @@ def corpus() -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("n_vectors, count", [(0, 3), (5, 8), (64, 1), (700, 15), (700, 100)])
+def label_factors(bags: dict[int, Counter], labelled: dict[int, int]) -> dict[str, float]:
+    toxic, clean = (Counter(word for n in bags if labelled[n] == label for word in bags[n]) for label in (1, 0))
+    share, factors = toxic.total() / (toxic.total() + clean.total()), {}
+    for word in toxic:
+        own = toxic[word] / (toxic[word] + clean[word])
+        if own > share:
+            evidence = toxic[word] * math.log(own / share) + clean[word] * math.log((1 - own) / (1 - share) or 1)
+            factors[word] = 1 + RELEVANCE_RANGE / (1 + (HALF_RELEVANCE_AT / evidence) ** 4)
+    return factors
+
+
+def rising_shares(votes: list[tuple[float, int]]) -> list[float]:
+    """The calibration curve, by pooling adjacent steps that are out of order."""
+    pools = []
+    for step in range(N_CALIBRATION_STEPS + 1):
+        own = [label for vote, label in votes if round(vote * N_CALIBRATION_STEPS) == step]
+        labels, n_steps = [step / N_CALIBRATION_STEPS, *own], 1
+        while pools and np.mean(pools[-1][0]) > np.mean(labels):
+            earlier, n_earlier = pools.pop()
+            labels, n_steps = earlier + labels, n_earlier + n_steps
+        pools.append((labels, n_steps))
+    return [np.mean(labels) for labels, n_steps in pools for _ in range(n_steps)]
+
+
+def brute_force(rows: list[tuple], labelled: dict[int, int], settings: Settings) -> Iterator[tuple]:
+    """Each row's id, score and neighbours, by comparing its text with every example. None of those is a copy."""
+
+    def bag(text: str | None) -> Counter:
+        return Counter(re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower()))
+
+    def vector(text: str | None) -> dict[str, float]:
+        weights = {
+            word: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + n_docs[word]))) * factors.get(word, 1)
+            for word, count in bag(text).items()
+        }
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    def nearest(own: dict[str, float], but: int | None = None) -> list[tuple]:
+        cosines = {n: sum(own.get(word, 0) * other[word] for word in other) for n, other in examples.items()}
+        ranked = sorted((n for n in examples if cosines[n] and n != but), key=lambda n: (-cosines[n], n))
+        return [(n, cosines[n], labelled[n]) for n in ranked[: settings.n_neighbours]]
+
+    def vote(neighbours: list[tuple]) -> float:
+        _, cosines, labels = np.transpose(neighbours)
+        return np.average(labels, weights=cosines / (1 - cosines + DISTANCE_FLOOR))
+
+    n_docs, texts = Counter(word for _, text in rows for word in bag(text)), dict(rows)
+    factors = label_factors({n: bag(texts[n]) for n in labelled}, labelled) if settings.weigh_by_labels else {}
+    examples = {n: vector(texts[n]) for n in labelled}
+    curve = rising_shares([(vote(nearest(own, but=n)), labelled[n]) for n, own in examples.items() if own])
+    for doc_id, text in rows:
+        if neighbours := nearest(vector(text)):
+            yield doc_id, np.interp(vote(neighbours), np.linspace(0, 1, len(curve)), curve), neighbours
+        else:
+            yield doc_id, np.mean([*labelled.values()]), []
+
+
+@pytest.mark.parametrize("n_vectors, count", [(0, 3), (5, 8), (64, 1), (700, 15), (700, 100), (4000, 15)])
 def test_the_index_finds_exactly_the_nearest(n_vectors, count):
     chance = np.random.default_rng(n_vectors)
     dense = chance.integers(1, 3, (n_vectors + 200, 12)) * (chance.random((n_vectors + 200, 12)) < 0.15)
     dense[np.arange(len(dense)), chance.integers(0, 12, len(dense))] = 1
     dense = dense / np.linalg.norm(dense, axis=1, keepdims=True)
-    numbers, cosines = BlockMaxIndex(sparse(dense[200:]), 12).nearest(sparse(dense[:200]), count)
+    index = BlockMaxIndex(sparse(dense[200:]), 12, layout=np.argsort(dense[200:].argmax(axis=1)))
+    numbers, cosines = index.nearest(sparse(dense[:200]), count)
     for found, found_cosines, all_cosines in zip(numbers, cosines, dense[:200] @ dense[200:].T):
         best = [n for n in np.argsort(-all_cosines.round(10), kind="stable")[:count] if all_cosines[n] > 0]
         assert found.tolist() == best + [-1] * (count - len(best))
@@ -53,7 +117,9 @@ def test_unlabelled_documents_are_judged_by_their_examples(spark):
     scored = score_toxicity(documents(spark, rows), labels, Settings(max_examples=450)).collect()
     toxic = {n for n, _ in corpus() + crowd if n % 7 == 0}
     assert_same_rows(((row.doc_id, row.score >= THRESHOLD) for row in scored), ((n, n in toxic) for n, _ in rows))
-    for row in scored:
+    strangers = {row.doc_id for row in scored if not row.evidence}
+    assert strangers == {9001, 9002, 9003, 9004, 9005, 9007, None}
+    for row in filter(lambda row: row.evidence, scored):
         cosines = [example.cosine for example in row.evidence]
         assert 0 <= row.score <= 1 and len(cosines) == 3 and cosines == sorted(cosines, reverse=True)
         assert (row.evidence[0].doc_id in toxic) == (row.doc_id in toxic) == row.evidence[0].toxic
@@ -61,12 +127,40 @@ def test_unlabelled_documents_are_judged_by_their_examples(spark):
     assert_same_rows(ids_and_texts(kept), (row for row in rows if row[0] not in toxic))
 
 
-def test_unseen_inflections_of_rare_insults_are_found(spark):
-    # Four examples among many are too few for the first search, and no two of them inflect the insult alike.
-    rare = [(n, f"{prose(n, 30)} wibblo{n}a {prose(-n, 30)} wibblo{n}en wibblo{n}s") for n in range(1000, 1008)]
-    labelled = [(n, int(n % 7 == 0)) for n, _ in corpus()] + [(n, 1) for n, _ in rare[:4]]
-    kept = remove_toxic(documents(spark, corpus() + rare), frame(spark, LABELS, labelled))
-    assert_same_rows(ids_and_texts(kept), (row for row in corpus() if row[0] % 7))
+@pytest.mark.parametrize("weigh_by_labels", [False, True])
+def test_neighbours_cosines_and_scores_match_brute_force(spark, weigh_by_labels):
+    strangers = [(800, "xylo qwert xylo"), (801, f"xylo qwert {prose(801, 5)}"), (802, f"Snerk zürfle {'blip ' * 9}")]
+    rows = [(n, f"{prose(20_000 + n, 20)} {text}") for n, text in corpus()[:330]] + strangers + ODD_DOCUMENTS
+    labelled = {n: int(n % 7 == 0 or n % 50 == 1) for n in range(280)} | {9002: 0}
+    settings = Settings(n_neighbours=5, n_evidence=5, weigh_by_labels=weigh_by_labels)
+    found = score_toxicity(documents(spark, rows), frame(spark, LABELS, labelled.items()), settings).collect()
+
+    def in_order(scored) -> list:
+        return sorted(scored, key=lambda row: (str(row[0]), [example[0] for example in row[2]]))
+
+    for row, expected in zip(in_order(found), in_order(brute_force(rows, labelled, settings)), strict=True):
+        assert (row.doc_id, row.score) == (expected[0], pytest.approx(expected[1], abs=1e-7))
+        assert list(map(tuple, row.evidence)) == [pytest.approx(example, abs=1e-9) for example in expected[2]]
+    assert [row[1:] for row in found if row.doc_id == 800] == [(pytest.approx(np.mean([*labelled.values()])), [])]
+
+
+def test_blocks_that_cannot_reach_the_best_matches_are_skipped(monkeypatch):
+    dense = np.eye(10).repeat(BLOCK_SIZE, axis=0) + 0.01
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index, n_cells = BlockMaxIndex(sparse(dense), 10, layout=np.arange(len(dense))), []
+    score = index._score
+    monkeypatch.setattr(index, "_score", lambda cells, *rest: n_cells.append(len(cells)) or score(cells, *rest))
+    assert index.nearest(sparse(dense[-1:]), 2)[0].tolist() == [[9 * BLOCK_SIZE, 9 * BLOCK_SIZE + 1]]
+    assert n_cells == [10]
+
+
+def test_the_sample_is_bounded_and_equal_examples_go_by_id(spark):
+    rows = [(n, "one two three") for n in range(40)]
+    docs, labels = documents(spark, rows), frame(spark, LABELS, [(n, int(n < 4)) for n, _ in rows])
+    for bounds, n_toxic, n_clean in [({"max_examples": 10}, 4, 6), ({"max_terms_per_label": 8}, 2, 2)]:
+        evidence = score_toxicity(docs, labels, Settings(n_evidence=15, **bounds)).first().evidence
+        assert [example.toxic for example in evidence] == [1] * n_toxic + [0] * n_clean
+        assert evidence == sorted(evidence)
 
 
 def test_examples_without_words_give_their_share_of_toxic_labels(spark):
