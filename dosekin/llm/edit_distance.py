@@ -25,12 +25,16 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """
 
     def without_shared_start(pair: Column) -> Column:
-        """Also reverses the characters, so that applying this twice trims both ends."""
-        agreements = F.zip_with(pair[0], pair[1], lambda own, other: own.eqNullSafe(other))
-        mismatch = F.array_position(F.array_append(agreements, False), False).cast("int")
-        return let(mismatch, lambda first: F.transform(pair, lambda own: F.reverse(F.slice(own, first, F.size(own)))))
+        """Finds it by bisection. Also reverses the texts, so that applying this twice trims both ends."""
 
-    trimmed = let(let(F.array(characters(left), characters(right)), without_shared_start), without_shared_start)
+        def extend(n_shared: Column, bit: Column) -> Column:
+            n_more = n_shared + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.left(pair[0], n_more) == F.left(pair[1], n_more), n_more).otherwise(n_shared)
+
+        shared = F.aggregate(F.sequence(F.length(F.bin(F.octet_length(pair[0]))) - 1, F.lit(0)), F.lit(0), extend)
+        return let(shared, lambda n_shared: F.transform(pair, lambda own: F.reverse(F.substr(own, n_shared + 1))))
+
+    trimmed = F.transform(let(let(F.array(left, right), without_shared_start), without_shared_start), characters)
     distance = let(trimmed, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
     return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance <= max_edits).otherwise(False)
 

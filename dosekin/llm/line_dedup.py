@@ -4,7 +4,8 @@ This is a segment-partition join (Li, Deng, Wang and Feng, Pass-Join, 2011), in
 functions only. Each line is indexed under ``max_edits + 1`` segments, one of which must survive the
 edits, and probes for the substrings where the segments of a line of about its length could have
 moved to. Equal lines are reduced to one first, and only lines that meet another are read a second
-time. The last step is a semi-join: a line stops looking at its first match, and no pairs are formed.
+time. Crowded keys are partitioned again by :mod:`dosekin.llm.line_groups`. The last step is a tiled
+semi-join: a line stops looking at its first match, and no pairs are formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,25 +14,28 @@ from pyspark.sql import functions as F
 from dosekin.functions.reuse import let
 from dosekin.llm.documents import DOC_KEY, attach_texts, id_and_text, keyed
 from dosekin.llm.edit_distance import MAX_EDITS, alphabet_keys, characters, count_sketch, within_edits
+from dosekin.llm.grids import deal_into_tiles
+from dosekin.llm.line_groups import divide_crowds, with_sizes
 from dosekin.operators.keyed import lookup
-from dosekin.sources.workspace import discard, materialize
+from dosekin.sources.workspace import discard, materialize, materialize_result
 
 # Two hashes make up the 128 bits by which equal lines are recognised.
 LINE_KEY = ["line_hash", "line_check"]
 PLACE = [*DOC_KEY, "line_number"]
 
-# Lines that share a segment with more others than this must also agree on part of the alphabet.
-CROWD = 32
+# Lines that would be compared with more others than this must also agree on part of the alphabet.
+MAX_PLAIN_GROUP = 32
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 1) -> DataFrame:
     """``doc_id``, ``n_lines``, ``removed_lines`` (their numbers, from 0) and the remaining ``text``.
 
-    Line feeds separate lines. A line goes if an earlier line of the input, kept or not, is equal to
-    it, or is within ``max_edits`` edits and both have ``min_chars`` code points. Earlier means by
-    ``doc_id``, then by line number; null ids come last, and texts with one id go by their hash. Rows
-    with the same id and text are one document and get the same result. Blank lines always stay. A
-    null or empty text has no lines and stays as it is.
+    Line feeds separate lines. A line goes if an earlier line of the input, kept or not, is within
+    ``max_edits`` edits of it, however short the two are. To spare "Yea" after "Yes", raise ``min_chars``:
+    a line with fewer code points then matches only its equals. Earlier means by ``doc_id``, then by
+    line number; null ids come last, and texts with one id go by their hash. Rows with the same id and
+    text are one document and get the same result. Blank lines always stay. A null or empty text has no
+    lines and stays as it is. A line that meets another costs about 100 bytes for each code point.
     """
     marked = lookup(keyed(docs, *id_and_text()), _repeated_lines(docs, max_edits, min_chars), DOC_KEY)
     n_line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
@@ -43,7 +47,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20)
     )
 
 
-def remove_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 1) -> DataFrame:
     """The documents with all their columns and the text of :func:`deduplicate_lines`.
 
     A document that loses lines and has only blank ones left is dropped.
@@ -84,9 +88,12 @@ def segment_width(length: Column, max_edits: int) -> Column:
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The ``removed_lines`` of each document that has any."""
-    if not 0 <= max_edits <= MAX_EDITS or min_chars <= 2 * max_edits:
-        raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}, and less than half of min_chars")
+    if not 0 <= max_edits <= MAX_EDITS or min_chars < 0:
+        raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}, and min_chars must not be negative")
+    return materialize_result(lambda: _find_repeats(docs, max_edits, min_chars), "removed_lines")
 
+
+def _find_repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     def probes(length: Column) -> Column:
         lengths = F.array(F.greatest(length - max_edits, F.lit(min_chars)), length, length + max_edits)
         widths = F.array_distinct(F.transform(lengths, lambda other: segment_width(other, max_edits)))
@@ -113,29 +120,28 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     )
     copied = distinct.where("n_copies > 1").select(*LINE_KEY, "place")
     copies = lookup(lines.drop("keys"), copied, LINE_KEY, "inner").where(F.struct(*PLACE) != F.col("place"))
+    copies = materialize(copies.select(*PLACE), "copied_lines")
+    discard(lines)
     suspects = _suspects(distinct, docs, max_edits)
-    removed = materialize(
-        copies.select(*PLACE)
-        .unionByName(_near_copies(suspects, max_edits).select("place.*"))
+    discard(distinct)
+    return (
+        copies.unionByName(_near_copies(_final_groups(suspects, max_edits), max_edits).select("place.*"))
         .groupBy(*DOC_KEY)
-        .agg(F.sort_array(F.collect_set("line_number")).alias("removed_lines")),
-        "removed_lines",
+        .agg(F.sort_array(F.collect_set("line_number")).alias("removed_lines"))
     )
-    discard(lines, distinct, suspects)
-    return removed
 
 
 def _suspects(distinct: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
-    """A row for each ``key`` that a line shares with another, with the ``line`` and whether the key ``is_segment``."""
+    """Each ``line`` that shares ``keys`` with others, with its own ``segments`` and summaries of its characters."""
     uses = distinct.select("place.*", F.explode("keys").alias("key"))
-    shared = uses.groupBy("key").count().where("count > 1").select("key", (F.col("count") > CROWD).alias("is_crowded"))
+    shared = uses.groupBy("key").count().where("count > 1")
     wanted = materialize(
         lookup(uses, shared, ["key"], "inner")
         .repartition(*DOC_KEY)
         .groupBy(*PLACE)
-        .agg(F.collect_list(F.struct("key", "is_crowded")).alias("keys"))
+        .agg(F.collect_list("key").alias("keys"), (F.max("count") > MAX_PLAIN_GROUP).alias("is_crowded"))
         .groupBy(*DOC_KEY)
-        .agg(F.collect_list(F.struct("line_number", "keys")).alias("wanted")),
+        .agg(F.collect_list(F.struct("line_number", "keys", "is_crowded")).alias("wanted")),
         "wanted_lines",
     )
 
@@ -143,7 +149,7 @@ def _suspects(distinct: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame
         return F.transform("wanted", lambda line: line.withField("line", all_lines[line["line_number"]]))
 
     def summaries(code_points: Column) -> Column:
-        subkeys = F.when(F.array_contains("keys.is_crowded", True), alphabet_keys(code_points, max_edits))
+        subkeys = F.when(F.col("is_crowded"), alphabet_keys(code_points, max_edits))
         segments = segment_keys(F.col("line"), segment_width(F.size(code_points), max_edits), max_edits, shifted=False)
         return F.struct(
             F.size(code_points).alias("length"),
@@ -156,26 +162,39 @@ def _suspects(distinct: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame
     suspects = materialize(
         attach_texts(wanted, docs)
         .select(*DOC_KEY, F.inline_outer(let(F.split("text", "\n"), with_texts)))
-        .select(F.struct(*PLACE).alias("place"), "line", "keys", F.inline_outer(F.array(let(code_points, summaries))))
-        .select("*", F.inline_outer("keys"))
-        .withColumn("subkey", F.explode(F.when(F.col("is_crowded"), F.col("subkeys")).otherwise(F.array(F.lit(0)))))
-        .withColumn("is_segment", F.array_contains("segments", F.col("key")))
-        .select("key", "subkey", "is_segment", "place", "length", "sketch", "line"),
+        .withColumn("place", F.struct(*PLACE))
+        .select("place", "line", "keys", F.inline_outer(F.array(let(code_points, summaries)))),
         "suspect_lines",
     )
     discard(wanted)
     return suspects
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The suspects that have an earlier line within ``max_edits`` under the same key."""
+def _final_groups(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The groups in which lines are compared, with each member's ``line`` and ``sketch``."""
+    groups = suspects.withColumn("key", F.explode("keys")).select(
+        "key", "place", "length", "subkeys", F.array_contains("segments", F.col("key")).alias("is_indexed")
+    )
+    subkeys = F.when(F.col("n_indexed") > MAX_PLAIN_GROUP, F.col("subkeys")).otherwise(F.array(F.lit(0)))
+    by_alphabet = (
+        divide_crowds(groups, suspects.select("place", "line"), max_edits)
+        .withColumn("subkey", F.explode(subkeys))
+        .select(F.xxhash64("key", "subkey").alias("key"), "place", "length", "is_indexed")
+    )
+    members = lookup(with_sizes(by_alphabet), suspects.select("place", "sketch", "line"), ["place"], "inner")
+    return materialize(members, "final_groups")
+
+
+def _near_copies(groups: DataFrame, max_edits: int) -> DataFrame:
+    """The members that have an earlier, indexed line within ``max_edits`` in their group."""
+    later, earlier = deal_into_tiles({"n_lines": groups, "n_indexed": groups.where("is_indexed")}, F.xxhash64("place"))
     is_plausible = F.expr(
         f"""bit_count(earlier.sketch ^ later.sketch) + abs(earlier.length - later.length) <= {2 * max_edits}
         AND earlier.place < later.place"""
     )
     is_close = F.when(is_plausible, within_edits(F.col("earlier.line"), F.col("later.line"), max_edits))
-    same_key = F.expr("earlier.key = later.key AND earlier.subkey = later.subkey")
-    return suspects.alias("later").join(suspects.where("is_segment").alias("earlier"), same_key & is_close, "left_semi")
+    same_key = F.expr("earlier.key = later.key AND earlier.tile = later.tile")
+    return later.alias("later").join(earlier.alias("earlier"), same_key & is_close, "left_semi")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

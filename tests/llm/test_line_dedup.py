@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dosekin.llm import grids, line_dedup, line_groups
 from dosekin.llm.edit_distance import within_edits
 from dosekin.llm.line_dedup import deduplicate_lines, remove_duplicate_lines
 from tests.expected import assert_same_rows
@@ -37,7 +38,7 @@ def brute_force(rows: list[tuple], max_edits: int, min_chars: int) -> list[tuple
                 removed += [number] * any(repeats(line, other) for other in seen)
                 seen.add(line)
         kept = (line for number, line in enumerate(lines) if number not in removed)
-        results.append((doc_id, len(lines), removed, "\n".join(kept)))
+        results.append((doc_id, len(lines) if text else 0, removed, "\n".join(kept)))
     return results
 
 
@@ -52,11 +53,11 @@ def test_the_banded_distance_agrees_with_the_full_one(spark):
         assert verdicts == [distance <= limit for limit in limits]
 
 
-@pytest.mark.parametrize("max_edits, min_chars", [(1, 3), (2, 20), (3, 7)])
+@pytest.mark.parametrize("max_edits, min_chars", [(1, 3), (2, 20), (3, 7), (2, 1)])
 def test_families_of_lines_match_brute_force(spark, max_edits, min_chars):
     chance = random.Random(max_edits)
     # Every length gets a few variants, and one line a crowd of them.
-    bases = [prose(length, 30)[:length] for length in range(2, 110)] * 3 + [prose(0, 10)] * 200
+    bases = [prose(length, 30)[:length] for length in range(1, 110)] * 3 + [prose(0, 10)] * 200
     chance.shuffle(bases)
     lines = [edited(base, chance, chance.randrange(max_edits + 2)) for base in bases]
     rows = [(1000 - start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
@@ -64,11 +65,48 @@ def test_families_of_lines_match_brute_force(spark, max_edits, min_chars):
     assert_same_rows(found, brute_force(rows, max_edits, min_chars))
 
 
+def templated(chance: random.Random, template: str) -> str:
+    """A digit for each ``#`` and a word of any length for each ``*``."""
+    blanks = {"#": lambda: str(chance.randrange(10)), "*": lambda: prose(chance.getrandbits(32), 1)}
+    return "".join(blanks[character]() if character in blanks else character for character in template)
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_crowds_that_are_divided_again_and_again_match_brute_force(spark, monkeypatch, max_edits):
+    for name, value in {"CROWD": 4, "ROW_COST": 0, "MAX_SHARE_LEFT": 0.9}.items():
+        monkeypatch.setattr(line_groups, name, value)
+    monkeypatch.setattr(grids, "ROWS_PER_TILE", 3)
+    chance = random.Random(max_edits)
+    templates = ["Your order number is #####", "Your order has * items", "## by * on the forum, post ###", "####", "*"]
+    lines = [templated(chance, chance.choice(templates)) for _ in range(450)]
+    lines += [edited(line, chance, chance.randint(1, max_edits + 1)) for line in lines[:250]]
+    chance.shuffle(lines)
+    rows = [(start, "\n".join(lines[start : start + 5])) for start in range(0, len(lines), 5)]
+    assert_same_rows(deduplicate_lines(documents(spark, rows), max_edits), brute_force(rows, max_edits, 1))
+
+
+def test_comparisons_of_templated_lines_grow_no_faster_than_their_number(spark, monkeypatch):
+    templates = [f"{prose(1, 12)} {'#' * 12}", f"###### {prose(2, 30)} ######", f"{prose(3, 9)} *: {'#' * 12}, thanks"]
+    chance, compare, per_line = random.Random(1), line_dedup._near_copies, []
+
+    def count_and_compare(groups, max_edits):
+        per_line.append(groups.agg(F.zeroifnull(F.sum("n_indexed"))).first()[0] / len(rows))
+        return compare(groups, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_copies", count_and_compare)
+    monkeypatch.setattr(line_groups, "CROWD", 8)
+    for n_lines in (3000, 24_000):
+        rows = [(n, templated(chance, templates[n % 3])) for n in range(n_lines)]
+        deduplicate_lines(documents(spark, rows))
+    assert max(per_line) < 12
+
+
 def test_odd_documents_stay_and_emptied_ones_go(spark):
     long_line, line = dict(ODD_DOCUMENTS)[9006], prose(1, 10)
-    rows = [(1, f"{line}\n\nYes\n\n{line}\nYes\nYea\n"), (2, f"{line}!\n \n"), (9100, f"new\nX{long_line[1:-1]}Y")]
+    rows = [(1, f"{line}\n\nYes\n\n{line}\nYes\nYea\nNope\n"), (2, f"{line}!\n \n")]
+    rows.append((9100, f"fresh\nX{long_line[1:-1]}Y"))
     kept = remove_duplicate_lines(documents(spark, ODD_DOCUMENTS + rows))
-    assert_same_rows(ids_and_texts(kept), [*ODD_DOCUMENTS, (1, f"{line}\n\nYes\n\nYea\n"), (9100, "new")])
+    assert_same_rows(ids_and_texts(kept), [*ODD_DOCUMENTS, (1, f"{line}\n\nYes\n\nNope\n"), (9100, "fresh")])
 
 
 def test_texts_without_lines(spark):
