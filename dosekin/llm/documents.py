@@ -53,6 +53,15 @@ def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return single.unionByName(repeated.agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")))
 
 
+def originals_of(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``originals`` that have the id and all lines of some document, with its ``DOC_KEY`` as ``shortened``."""
+    doc_id, text = id_and_text()
+    lines = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
+    kept = keyed(docs, doc_id, lines.alias("kept")).select("doc_id", "kept", F.struct(DOC_KEY).alias("shortened"))
+    paired = lookup(originals.select(doc_id, text), kept.distinct(), ["doc_id"], "inner")
+    return paired.where(F.size(F.array_except("kept", lines)) == 0).drop("kept")
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the half-open spans (``start``, ``end``) of each text that touch or overlap, and list them in order."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")

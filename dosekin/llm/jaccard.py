@@ -2,63 +2,44 @@
 
 All shingles are ordered by their hash, and that order is cut into ``N_FRAGMENTS``. Two documents can
 share shingles only within the same fragment, so their overlap is counted in each fragment separately
-and summed. Three exact filters decide which pairs are worth counting:
+and summed. Four exact filters decide which pairs are worth counting:
 
 1. The leading fragments alone show that most documents have too many shingles of their own to be like
    any other. Only the rest, the *suspects*, are shingled a second time.
 2. Two similar sets share one of the rarest shingles of each, their *prefixes*.
 3. For grouping, a pair that is connected already need not be counted. Each set is first compared with
    one *hub* per prefix shingle, which connects a crowd of near copies in linear time.
+4. The remaining sets meet only where the bounds of :mod:`dosekin.llm.overlap_bounds` allow a link.
 
 Documents with equal sets count as one throughout. Shingles and sets are identified by 64-bit hashes.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosekin.llm.batches import Batches, Columns, chunks, keep_values, list_array, map_batches, offsets_of, owners_of
-from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, attach_texts, id_and_text, keyed
-from dosekin.llm.words import NOT_SPACE, row_sums, shingle_hashes, shingle_starts, split_words
+from dosekin.llm.documents import (
+    DOC_KEY,
+    DOC_KEY_SCHEMA,
+    attach_texts,
+    id_and_text,
+    keyed,
+    originals_of,
+    pick_documents,
+)
+from dosekin.llm.grids import deal_into_tiles
+from dosekin.llm.overlap_bounds import Similarity, seat_sets
+from dosekin.llm.words import NOT_SPACE, row_sums, shingle_sets, split_words
 from dosekin.operators.graphs import connected_components
 from dosekin.operators.keyed import lookup
-from dosekin.sources.workspace import discard, materialize
+from dosekin.sources.workspace import discard, materialize, materialize_result
 
 FRAGMENT_BITS = 4
 N_FRAGMENTS = 1 << FRAGMENT_BITS
 
 # Each shingle flips one bit of its set's bitmap, so two bitmaps differ in no more bits than their sets in shingles.
 BITMAP_WORDS = 32
-# A task meets a shingle's sets with about this many of them at most.
-SETS_PER_TILE = 512
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if the Jaccard similarity of their shingles is at least ``min_percent``."""
-
-    shingle_words: int = 5
-    min_percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("shingles need a word, and min_percent must be between 1 and 100")
-
-    def is_reached(self, overlap: Column, total_size: Column) -> Column:
-        """Whether two sets link, given their overlap and the sum of their sizes."""
-        return (100 + self.min_percent) * overlap >= self.min_percent * total_size
-
-    def is_reachable(self, n_shared: Column, size: Column) -> Column:
-        """Whether a set could link if it had ``n_shared`` of its shingles in common with another."""
-        return 100 * n_shared >= self.min_percent * size
-
-    @property
-    def n_leading_fragments(self) -> int:
-        """Enough to hold 1.75 times the share of its shingles that a linked set can have to itself."""
-        return min(N_FRAGMENTS, 7 * N_FRAGMENTS * (100 - self.min_percent) // 400 + 1)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,7 +48,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than
     a shingle is one shingle. One without words links with nothing and is its own component. Rows
     are judged by their texts, so two with one id need not share a component. A null id names a
-    component only if it has no other.
+    component only if it has no other. A task holds about 30 bytes for each byte of its longest text.
     """
     documents, leaders = _group(docs, similarity)
     component_id = F.when(F.col("n_shingles") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
@@ -75,18 +56,32 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     return members.select("doc_id", "n_shingles", component_id.alias("component_id"))
 
 
-def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
     Of rows with the same id and text, the one whose other columns come first in JSON stays.
+
+    Once near copies have lost the lines that they share, what is left of them is no longer alike. Given
+    the ``originals`` from before that, a document must also be the first of its component among those.
+    One that is not an original less some lines is judged by its own text alone.
     """
-    documents, leaders = _group(docs, similarity)
-    staying = leaders.select("leader.*").unionByName(documents.where("n_shingles = 0").select(*DOC_KEY, "doc_id"))
-    staying = materialize(staying.select(*DOC_KEY).distinct(), "staying")
-    discard(documents)
-    rows = keyed(docs, F.struct("*").alias("row")).groupBy(*DOC_KEY)
-    once = rows.agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return once.join(staying, DOC_KEY).select("row.*")
+
+    def first_documents(texts: DataFrame) -> DataFrame:
+        documents, leaders = _group(texts, similarity)
+        firsts = leaders.select("leader.*").unionByName(documents.where("n_shingles = 0").select(*DOC_KEY, "doc_id"))
+        return documents.groupBy(DOC_KEY).agg(F.count("*").alias("n_rows")).join(firsts.distinct(), DOC_KEY, "semi")
+
+    def remnants() -> DataFrame:
+        wholes = materialize(originals_of(docs, originals), "originals")
+        judged = lookup(keyed(wholes, "shortened"), first_documents(wholes), DOC_KEY)
+        return judged.groupBy("shortened").agg(F.count("n_rows").alias("n")).where("n = 0").select("shortened.*")
+
+    staying = materialize_result(lambda: first_documents(docs), "staying")
+    if originals is not None:
+        staying = staying.join(materialize_result(remnants, "remnants"), DOC_KEY, "left_anti")
+    return pick_documents(docs, staying).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -106,24 +101,6 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard"), members
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, as values and offsets."""
-    words = split_words(texts, NOT_SPACE)
-    word_hashes, n_words = words.hashes(), np.diff(words.offsets)
-    starts, offsets = shingle_starts(words.offsets, width)
-    hashes = shingle_hashes(word_hashes, starts, width)
-    for length in np.unique(n_words[(n_words > 0) & (n_words < width)]):
-        is_short = n_words == length
-        whole = shingle_hashes(word_hashes, words.offsets[:-1][is_short], length)
-        hashes, offsets = np.insert(hashes, offsets[:-1][is_short], whole), offsets + offsets_of(is_short)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        hashes[start:end].sort()
-    is_new = np.ones(len(hashes) + 1, bool)
-    is_new[1:-1] = hashes[1:] != hashes[:-1]
-    is_new[offsets] = True
-    return keep_values(hashes, offsets, is_new[:-1])
-
-
 def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The documents with their ``set_id``, and for each set the ``leader``: its component's first document."""
     documents, sets, suspects, prefixes = _prepare(docs, similarity)
@@ -167,24 +144,33 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     wanted = sets.where(similarity.is_reachable(F.col("size") - F.col("n_private"), F.col("size")))
     texts = attach_texts(wanted.select("first.*").drop("doc_id"), docs)
     suspects = materialize(_all_fragments(texts, similarity), "suspect_sets")
-
-    # Commonest first, a shingle's rank is the most that its set can share with one that shares nothing rarer.
-    postings = suspects.select("set_id", "size", F.explode(F.flatten("fragments")).alias("shingle"))
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
-    prefixes = (
-        lookup(postings, postings.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
-        .withColumn("max_overlap", F.row_number().over(commonest_first).cast("long"))
-        .where(similarity.is_reachable(F.col("max_overlap"), F.col("size")))
-        .drop("count")
-    )
+    prefixes = _rank_shingles(suspects).where(similarity.is_reachable(F.col("max_overlap"), F.col("size")))
     return documents, sets, suspects, materialize(prefixes, "prefixes")
 
 
+def _rank_shingles(suspects: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The shared shingles of all or some sets, numbered from the commonest as ``max_overlap``.
+
+    That is the most that the set can have in common with one that shares nothing rarer.
+    """
+
+    def postings(sets: DataFrame) -> DataFrame:
+        return sets.select("set_id", "size", F.explode(F.flatten("fragments")).alias("shingle"))
+
+    shared = postings(suspects).groupBy("shingle").count().where("count > 1")
+    own = postings(suspects if wanted is None else suspects.join(wanted, "set_id", "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle"))
+    return lookup(own, shared, ["shingle"], "inner").withColumn("max_overlap", rank.cast("long")).drop("count")
+
+
 def _leading_fragments(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    # Enough to hold 1.75 times the share of its shingles that a linked set can have to itself.
+    n_leading = 7 * N_FRAGMENTS * (100 - similarity.min_percent) // 400 + 1
+
     def shingle(batches: Batches) -> Columns:
         for chunk in chunks(batches, "text"):
-            hashes, offsets = shingle_sets(chunk["text"], similarity.shingle_words)
-            is_leading = hashes >> (64 - FRAGMENT_BITS) < similarity.n_leading_fragments
+            hashes, offsets = shingle_sets(split_words(chunk["text"], NOT_SPACE), similarity.shingle_words)
+            is_leading = hashes >> (64 - FRAGMENT_BITS) < n_leading
             leading = list_array(*keep_values(hashes.view(np.int64), offsets, is_leading))
             set_ids = row_sums(hashes, offsets).view(np.int64)
             yield *chunk.drop_columns("text").columns, np.diff(offsets), set_ids, leading
@@ -196,7 +182,7 @@ def _leading_fragments(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _all_fragments(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches: Batches) -> Columns:
         for chunk in chunks(batches, "text"):
-            hashes, offsets = shingle_sets(chunk["text"], similarity.shingle_words)
+            hashes, offsets = shingle_sets(split_words(chunk["text"], NOT_SPACE), similarity.shingle_words)
             owners, rows = owners_of(offsets), np.arange(len(chunk) + 1)
             cells = owners * N_FRAGMENTS + (hashes >> (64 - FRAGMENT_BITS)).view(np.int64)
             cell_sizes = np.bincount(cells, minlength=len(chunk) * N_FRAGMENTS)
@@ -227,28 +213,22 @@ def _pairs_with_hubs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
 def _links_across_components(prefixes: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """All links between sets that differ in ``component``.
 
-    Under each prefix shingle only the sets outside the largest component look for partners. They are
-    dealt into tiles, and the bounds are part of the join condition, so only close pairs become rows.
+    Hosts and guests are dealt into tiles, and the remaining bounds are part of the join condition, so
+    only close pairs become rows.
     """
-    contests = (
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / SETS_PER_TILE).alias("n_tiles"),
-        )
-        .where("n_tiles > 0")
-    )
-    entrants = lookup(prefixes, contests, ["shingle"], "inner").join(suspects.select("set_id", "bitmap"), "set_id")
-    entrants = materialize(entrants, "entrants")
-    seekers = entrants.where("component != largest").withColumn("tile", F.pmod("set_id", "n_tiles")).alias("a")
-    partners = entrants.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))).alias("b")
+
+    def with_bitmaps() -> DataFrame:
+        seated = seat_sets(prefixes, lambda wanted: _rank_shingles(suspects, wanted), similarity)
+        return seated.join(suspects.select("set_id", "bitmap"), "set_id")
+
+    seats = materialize_result(with_bitmaps, "seats")
+    sides = {"n_hosts": seats.where("is_host"), "n_guests": seats.where("NOT is_host")}
+    hosts, guests = deal_into_tiles(sides, F.col("set_id"))
 
     total_size = F.expr("a.size + b.size")
     n_differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS)))
     may_link = (
-        F.expr("a.shingle = b.shingle AND a.tile = b.tile AND (b.component = b.largest OR a.component < b.component)")
+        F.expr("a.key = b.key AND a.tile = b.tile AND a.component != b.component")
         & similarity.is_reached(F.least("a.max_overlap", "b.max_overlap"), total_size)
         & similarity.is_reached(F.shiftright(total_size - n_differing, 1), total_size)
     )
@@ -257,8 +237,9 @@ def _links_across_components(prefixes: DataFrame, suspects: DataFrame, similarit
         for column, suffix in (("set_id", ""), ("component", "_component"))
         for name, end in (("high", F.greatest), ("low", F.least))
     )
-    links = _count_overlaps(seekers.join(partners, may_link).select(*ends).distinct(), suspects, similarity)
-    discard(entrants)
+    close = hosts.alias("a").join(guests.alias("b"), may_link).select(*ends).distinct()
+    links = _count_overlaps(close, suspects, similarity)
+    discard(seats)
     return links
 
 

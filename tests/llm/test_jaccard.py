@@ -1,13 +1,15 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
-from dosekin.llm import jaccard
+from dosekin.llm import grids, jaccard, overlap_bounds
 from dosekin.llm.jaccard import Similarity, group_near_duplicates, remove_near_duplicates, similar_pairs
 from dosekin.llm.jobs import near_duplicate_groups
 from dosekin.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids_and_texts, prose, reworded
+from tests.tables import read_rows
 
 
 def corpus() -> list[tuple[int, str]]:
@@ -29,24 +31,28 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> tuple[dict, list,
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1))}
     links, components = [], {doc_id: doc_id for doc_id in sets}
     for (a, own), (b, other) in itertools.combinations(sets.items(), 2):
-        if 100 * len(own & other) >= similarity.min_percent * len(own | other):
+        if not own.isdisjoint(other) and 100 * len(own & other) >= similarity.min_percent * len(own | other):
             links.append((a, b, len(own & other) / len(own | other)))
             low, high = sorted([components[a], components[b]])
             components = {doc_id: low if root == high else root for doc_id, root in components.items()}
     return sets, links, components
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 50)])
-def test_components_match_brute_force(spark, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard, "SETS_PER_TILE", 4)
+@pytest.mark.parametrize("similarity, crowd", [(Similarity(4, 85), 64), (Similarity(4, 85), 0), (Similarity(2, 50), 2)])
+def test_components_match_brute_force(spark, monkeypatch, similarity, crowd):
+    monkeypatch.setattr(grids, "ROWS_PER_TILE", 4)
+    monkeypatch.setattr(overlap_bounds, "CROWD", crowd)
     sets, _, components = brute_force(corpus(), similarity)
     found = group_near_duplicates(documents(spark, [*corpus(), (1, None), (2, " "), (None, "hello")]), similarity)
     odd = [(1, 0, 1), (2, 0, 2), (None, 1, next(n for n, text in corpus() if text == "hello"))]
     assert_same_rows(found, [(n, len(sets[n]), components[n]) for n in sets] + odd)
 
 
-def test_the_whole_join_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "SETS_PER_TILE", 4)
+@pytest.mark.parametrize("crowd, tightness", [(64, 32), (0, 32), (0, 1)])
+def test_the_whole_join_loses_no_link(spark, monkeypatch, crowd, tightness):
+    monkeypatch.setattr(overlap_bounds, "TIGHTNESS", tightness)
+    monkeypatch.setattr(grids, "ROWS_PER_TILE", 4)
+    monkeypatch.setattr(overlap_bounds, "CROWD", crowd)
     sets, links, _ = brute_force(corpus(), Similarity())
     first = {n: min(other for other in sets if sets[other] == sets[n]) for n in sets}
     found, members = similar_pairs(documents(spark, [*corpus(), (1, "")]))
@@ -61,9 +67,36 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(ids_and_texts(kept), [*leaders, *set(ODD_DOCUMENTS)])
 
 
+def test_what_is_left_of_near_copies_goes_with_their_originals(spark):
+    shared, ends = prose(1, 200), [prose(n, 9) for n in range(2, 6)]
+    originals = documents(spark, [(n, f"{shared}\n{end}") for n, end in enumerate(ends)] + ODD_DOCUMENTS)
+    rows = [(1, f"{shared}\n{ends[1]}"), (2, ends[2]), (3, "not from the original")]
+    kept = remove_near_duplicates(documents(spark, rows + ODD_DOCUMENTS), originals=originals)
+    assert_same_rows(ids_and_texts(kept), [rows[0], rows[2], *set(ODD_DOCUMENTS)])
+
+
+def test_near_copies_just_under_the_threshold_meet_few_others(spark, monkeypatch):
+    """By their prefix shingles alone, each of 4,000 such documents would have some 75,000 meetings."""
+    base, meetings = prose(1, 300), []
+
+    def count_and_deal(sides, lot):
+        meetings.append(sides["n_hosts"].agg(F.sum("n_guests")).first()[0] / len(rows))
+        return grids.deal_into_tiles(sides, lot)
+
+    monkeypatch.setattr(jaccard, "deal_into_tiles", count_and_deal)
+    for n_documents in (1000, 4000):
+        rows = [(n, reworded(base, n, 6)) for n in range(n_documents)]
+        group_near_duplicates(documents(spark, rows), Similarity(4, 85))
+    assert max(meetings) < overlap_bounds.CROWD
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_groups_match_their_statement(spark, generated):
-    assert_matches_sql(near_duplicate_groups(spark, generated), NEAR_DUPLICATE_GROUPS_SQL, generated)
+def test_the_job_matches_its_statement_and_brute_force(spark, generated):
+    found = near_duplicate_groups(spark, generated)
+    assert_matches_sql(found, NEAR_DUPLICATE_GROUPS_SQL, generated)
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(generated, "documents")]
+    sets, _, components = brute_force([row for row in rows if row[1].encode().split()], Similarity(4, 85))
+    assert_same_rows(found, ((n, len(sets.get(n, ())), components.get(n, n)) for n, _ in rows))
