@@ -50,13 +50,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
     ``spans`` are the longest runs of words inside occurrences, as ``start`` and ``end``. ``item_ids``
     are the distinct items that occur, as sorted strings. An item without words matches nothing; one
-    without an id marks words but is not listed.
+    without an id marks words but is not listed. A task holds about 30 bytes per byte of its longest text.
     """
-    scanned, occurrences = _find_occurrences(docs, benchmark, matching)
-    items = occurrences.groupBy(*DOC_KEY).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
+    windows = _windows(benchmark, matching)
+    scanned, occurrences = _find_occurrences(docs, windows, matching)
+    items = (
+        occurrences.select(*DOC_KEY, "window_id")
+        .distinct()
+        .transform(lookup, windows.select("window_id", "item_id").distinct(), ["window_id"], "inner")
+        .groupBy(*DOC_KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    findings = merge_spans(occurrences.drop("item_ids"), DOC_KEY).join(items, DOC_KEY)
+    findings = merge_spans(occurrences.drop("window_id"), DOC_KEY).join(items, DOC_KEY)
     return lookup(scanned.drop("shingles"), findings, DOC_KEY).select(
         "doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     )
@@ -64,16 +69,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with all their columns."""
-    scanned, occurrences = _find_occurrences(docs, benchmark, matching)
+    scanned, occurrences = _find_occurrences(docs, _windows(benchmark, matching), matching)
     discard(scanned)
     return drop_documents(docs, occurrences.select(*DOC_KEY).distinct())
 
 
-def _find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents, and the ``start``, ``end`` and ``item_ids`` of each occurrence in them."""
+def _find_occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The scanned documents, and the ``start``, ``end`` and ``window_id`` of each occurrence in them."""
     n_shingles = F.size("window") - F.col("width") + 1
     windows, (widths, n_all_shingles) = materialize_and_measure(
-        _windows(benchmark, matching), "windows", F.collect_set("width"), F.sum(n_shingles)
+        windows.drop("item_id").distinct(), "windows", F.collect_set("width"), F.sum(n_shingles)
     )
     wanted = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), n_shingles - 1)))
     wanted = wanted.withColumn("shingle", _shingle("window", F.col("offset")))
@@ -100,7 +105,7 @@ def _find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     occurrences = materialize(
         lookup(found, prefixes, ["shingle"], "inner")
         .where(F.when(fits, F.size(lacking) <= n_may_lack))
-        .select(*DOC_KEY, start.alias("start"), (start + F.size("window")).alias("end"), "item_ids")
+        .select(*DOC_KEY, start.alias("start"), (start + F.size("window")).alias("end"), "window_id")
         .distinct(),
         "occurrences",
     )
@@ -113,7 +118,7 @@ def _shingle(words: str, offset: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct ``window``, with the ``item_ids`` that have it and the ``width`` of its shingles."""
+    """Each ``window`` of each ``item_id``, with its ``window_id`` and the ``width`` of its shingles."""
 
     def cut(batches: Batches) -> Columns:
         for chunk in chunks(batches, "text"):
@@ -128,8 +133,7 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     return (
         map_batches(items, cut, "item_id string, window array<string>")
-        .groupBy("window")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("window_id", F.unhex(F.md5(F.array_join("window", " "))))
         .withColumn("width", F.least(F.size("window"), F.lit(matching.shingle_words)))
     )
 

@@ -1,4 +1,6 @@
+import hashlib
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -8,7 +10,7 @@ from dosekin.llm.jobs import contamination_report
 from dosekin.llm.statements import CONTAMINATION_SQL
 from tests.expected import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids_and_texts, prose, reworded, runs
-from tests.tables import frame
+from tests.tables import frame, read_rows
 
 ITEMS = "item_id bigint, text string, window string"
 QUESTION = prose(1, 25).split()
@@ -39,10 +41,11 @@ CORPUS = ODD_DOCUMENTS + list(
 )
 
 
-def brute_force(matching: Matching) -> list[tuple]:
-    def words_of(text: str | None) -> list[bytes]:
-        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+def words_of(text: str | None) -> tuple[bytes, ...]:
+    return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
 
+def brute_force(matching: Matching) -> list[tuple]:
     results = []
     for doc_id, text in CORPUS:
         words, hit, items = words_of(text), set(), set()
@@ -76,5 +79,21 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).collect() == []
 
 
-def test_the_report_matches_its_statement(spark, generated):
-    assert_matches_sql(contamination_report(spark, generated), CONTAMINATION_SQL, generated)
+def test_the_report_matches_its_statement_and_a_plain_search(spark, generated):
+    items_of, expected = defaultdict(set), []
+    for item in read_rows(generated, "benchmark"):
+        words = words_of(item["text"])
+        for start in range(max(len(words) - 9, bool(words))):
+            items_of[words[start : start + 10]].add(str(item["item_id"]))
+    sizes = set(map(len, items_of))
+    for row in read_rows(generated, "documents"):
+        words = words_of(row["text"])
+        stretches = ((start, words[start : start + size]) for start in range(len(words)) for size in sizes)
+        found = [(start, stretch) for start, stretch in stretches if stretch in items_of]
+        hit = {start + step for start, stretch in found for step in range(len(stretch))}
+        items = sorted({item for _, stretch in found for item in items_of[stretch]})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((row["doc_id"], len(words), len(hit), len(items), digest, bool(hit)))
+    report = contamination_report(spark, generated)
+    assert_same_rows(report, expected)
+    assert_matches_sql(report, CONTAMINATION_SQL, generated)
