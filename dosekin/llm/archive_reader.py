@@ -50,7 +50,8 @@ def read_index(packages: DataFrame) -> DataFrame:
     Gives ``url``, ``mime``, ``digest`` and the record's range (``package``, ``offset``, ``length``),
     whose offset is null if the line is unreadable or names a missing file. A revisit also has
     ``original``: the range of a record with that digest, in any of the packages. A package that is
-    damaged, lacks an index or has compressed its WARC files fails the job with its name.
+    damaged, lacks an index or has compressed its WARC files fails the job with its name. Null and
+    repeated locations are passed over, and no packages give no rows.
     """
     locations = _spread(packages.select("location").dropna(), "location").distinct()
     schema = "package string, is_index boolean, name string, method int, offset long, size long"

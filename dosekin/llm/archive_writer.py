@@ -32,7 +32,9 @@ def write_packages(
 
     The payload is the HTML in UTF-8, empty for null. Of equal payloads with at least
     ``min_revisit_bytes``, those with the largest id are responses and the others revisit them; a
-    null id is smaller than any other. A page without a URL is filed under ``about:blank``.
+    null id is smaller than any other. A page without a URL is filed under ``about:blank``. Repeated
+    rows each get a record, other columns are ignored, and an empty table gives no package. A long page is
+    held whole while its record is written.
     """
     spark = pages.sparkSession
     folder = create_folder(spark, folder)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
+from dosekin.llm.archive_reader import read_index, read_records
+from dosekin.llm.archive_writer import PAGE_ID_HEADER, write_packages
 from dosekin.llm.decontamination import find_contamination
 from dosekin.llm.documents import total_length
 from dosekin.llm.jaccard import Similarity, group_near_duplicates
@@ -30,6 +32,23 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 
 
+def archive_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write every page into ZIP-packaged WARC files, and describe it from the bytes that are read back.
+
+    ``error`` is null unless a record came back damaged.
+    """
+    pages, page_id = read_corpus_table(spark, source, "pages"), PAGE_ID_HEADER.lower()
+    packages = write_packages(pages, output or scratch_location(spark, "packages"))
+    return read_records(read_index(packages)).select(
+        F.col("headers")[page_id].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        F.col("original_headers")[page_id].cast("long").alias("refers_to"),
+        "error",
+    )
+
+
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document. A quarter is ``held_out`` from learning, to measure the scores against its labels."""
     labels = read_corpus_table(spark, source, "labels").where(~is_held_out())
@@ -53,13 +72,17 @@ def export_token_ids(
 
 
 def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
-    """What each document loses when all passages of 400 bytes that occur twice are cut out."""
-    return remove_repeated_passages(read_corpus_table(spark, source, "documents"), min_bytes=400).select(
+    """What each document loses when all passages of 400 bytes that occur twice are cut out.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, however few bytes they have.
+    """
+    return remove_repeated_passages(read_corpus_table(spark, source, "documents"), min_bytes=400, min_words=51).select(
         "doc_id",
         "n_bytes",
         total_length("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total_length("word_spans").alias("n_repeated_words"),
     )
 
 

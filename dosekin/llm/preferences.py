@@ -44,7 +44,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
 
     Turns are ordered by number with nulls last, then by role and text; only the order counts, not
     the numbers. A repeated row counts once. A null role or text is empty. A turn without a
-    ``conv_id`` belongs to no example.
+    ``conv_id`` belongs to no example, so empty tables give none. Other columns are ignored. An example
+    is one row, which holds its two conversations however long they are.
     """
     chosen, rejected = (
         table.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))

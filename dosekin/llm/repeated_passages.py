@@ -21,6 +21,7 @@ from dosekin.llm.batches import (
     GOLDEN,
     Batches,
     Columns,
+    binary_array,
     chunks,
     flat_bytes,
     map_batches,
@@ -30,6 +31,7 @@ from dosekin.llm.batches import (
 )
 from dosekin.llm.documents import id_and_text, merge_spans
 from dosekin.llm.suffix_sort import is_tied, sort_suffixes, word_offsets
+from dosekin.llm.words import NOT_SPACE, split_words
 from dosekin.operators.keyed import lookup
 from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
@@ -40,9 +42,13 @@ SUFFIXES_PER_PIECE = 1 << 10
 NARROWING = 8
 
 _BLOCK_BYTES = 1 << 17
+_WORD_BYTES = 4
+_SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = 2 << 20, min_words: int | None = None
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8. A string never crosses documents, its other occurrence may be in the
@@ -50,23 +56,48 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_bucket_b
     ``doc_id``, ``n_bytes``, ``spans`` (the longest removed runs, as ``start`` and ``end``) and
     ``kept``, the remaining bytes, which is binary because a cut may fall inside a character.
 
+    Fifty words of prose can have well under 400 bytes. Given ``min_words``, the texts are therefore also
+    sorted as strings of words, and ``word_spans`` lists the runs of words that lie in a repeated passage of
+    that many. They are reported, not cut. Words lie between ASCII white space and go by 32-bit hashes.
+
     ``max_bucket_bytes`` bounds the text that a task sorts at once and has no effect on the result.
-    Texts and pieces are identified by 128-bit digests.
+    Texts and pieces are identified by 128-bit digests. A long text is scanned in strips, and held whole
+    only while it is split into words or cut.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
+    if min_bytes < 8 or (min_words is not None and min_words < 2):
+        raise ValueError("min_bytes must be at least 8, and min_words at least 2")
+
+    def find(strings: DataFrame, size: int) -> DataFrame:
+        return _find_repeats(strings, size, size - max(8, size // 4) + 1, max_bucket_bytes)
+
     texts = (
         docs.select(*id_and_text())
         .select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
         .withColumns({"text_id": F.unhex(F.md5("body")), "copies": F.lit(1)})
     )
-    n_choices = min_bytes - max(8, min_bytes // 4) + 1
-    found = _find_repeats(texts.drop("doc_id"), min_bytes, n_choices, max_bucket_bytes)
-    marked = lookup(texts, found, ["text_id"]).select("doc_id", F.coalesce("spans", F.array()).alias("spans"), "body")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    found, listed = find(texts.drop("doc_id"), min_bytes), ["spans"]
+    if min_words:
+        in_words = f"(span.start + {_WORD_BYTES - 1}) div {_WORD_BYTES} AS start, span.end div {_WORD_BYTES} AS end"
+        passages = find(_as_word_strings(texts), min_words * _WORD_BYTES)
+        passages = passages.selectExpr("text_id", f"transform(spans, span -> struct({in_words})) AS word_spans")
+        found, listed = found.join(passages, "text_id", "full"), ["spans", "word_spans"]
+    spans = (F.coalesce(name, F.array()).alias(name) for name in listed)
+    marked = lookup(texts, found, ["text_id"]).select("doc_id", "body", *spans)
+    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary" + f", word_spans {_SPANS}" * bool(min_words)
     return map_batches(marked, _cut_out, schema)
 
 
+def _as_word_strings(texts: DataFrame) -> DataFrame:
+    """The same texts with a hash in the place of each word."""
+
+    def hash_words(batches: Batches) -> Columns:
+        for chunk in chunks(batches, "body"):
+            words = split_words(chunk["body"], NOT_SPACE, keep_case=True)
+            yield chunk["text_id"], binary_array(words.hashes().astype(np.uint32), words.offsets), chunk["copies"]
+
+    return map_batches(texts.drop("doc_id"), hash_words, "text_id binary, body binary, copies int")
+
+
 def _find_repeats(texts: DataFrame, min_bytes: int, n_choices: int, max_bucket_bytes: int) -> DataFrame:
     """The repeated ``spans`` of each ``text_id`` that has any, given each text's ``body`` and ``copies``.
 
@@ -218,4 +249,4 @@ def _cut_out(batches: Batches) -> Columns:
         for body, spans in zip(bodies, chunk["spans"].to_pylist()):
             borders = [0, *(border for span in spans for border in span.values()), len(body)]
             kept.append(b"".join(body[start:end] for start, end in zip(borders[::2], borders[1::2])))
-        yield chunk["doc_id"], list(map(len, bodies)), chunk["spans"], kept
+        yield chunk["doc_id"], list(map(len, bodies)), chunk["spans"], kept, *chunk.columns[3:]

@@ -34,7 +34,8 @@ def encode_pieces(docs: DataFrame, model_file: str, with_decoded: bool = False)
     """``doc_id``, ``n_tokens`` and ``ids`` of each whole text, between the begin and end ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers; an empty text has just those two.
-    ``with_decoded`` adds ``decoded``, the text that the ids give back, in the same pass.
+    ``with_decoded`` adds ``decoded``, the text that the ids give back, in the same pass. A long text
+    is encoded whole, by one task.
     """
     model = PieceModel(model_file)
 

@@ -1,7 +1,20 @@
-"""DuckDB statements that say, independently and without any filter, what two of the jobs must return."""
+"""DuckDB statements that say, independently and without any filter, what three of the jobs must return."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+), referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       NULL::VARCHAR AS error
+FROM referring
+"""
+
 CONTAMINATION_SQL = rf"""
 WITH docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents

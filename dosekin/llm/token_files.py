@@ -59,7 +59,7 @@ def write_token_files(
     """Tokenize every text, append ``end_id``, and write the ids into a new folder.
 
     An empty text has only the end id. Documents with the same id are ordered by a hash of their
-    texts, and those without one come last.
+    texts, and those without one come last. A long text is tokenized whole, by one task.
     """
     encoder = TextEncoder(tokenizer_file)
     folder = create_folder(docs.sparkSession, folder)

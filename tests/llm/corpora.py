@@ -3,16 +3,23 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.tables import frame
+from tests.tables import arrow_table, frame
 
 SYLLABLES = ["ka", "to", "mi", "ré", "shu", "an", "öl", "ber", "ni", "que", "st", "vo"]
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = ["row", "doc_hash", "lookup_doc_order", "spans", "score", "line", "ids", "set_id", "removed_lines"]
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, n_chars bigint, source string, row string, doc_hash string",
+    "labels": "doc_id bigint, toxic bigint",
+    "benchmark": "item_id bigint, text string",
+}
+
 
 def prose(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
@@ -50,6 +57,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
 
 
+def write_corpus(folder, **tables) -> str:
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def ids_and_texts(filtered: DataFrame) -> list[tuple]:
     """The rows that a filter kept, whose other columns must be untouched."""
     assert filtered.columns == ["doc_id", "text", *CLASHING_COLUMNS]

@@ -1,17 +1,21 @@
 import gzip
+import hashlib
 import json
 import zipfile
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from dosekin.errors import OutputError
 from dosekin.llm.archive_reader import find_packages, read_index, read_records
 from dosekin.llm.archive_writer import write_packages
+from dosekin.llm.jobs import archive_round_trip
+from dosekin.llm.statements import ARCHIVED_PAGES_SQL
 from dosekin.llm.zip_files import list_members, read_member
-from tests.expected import assert_same_rows
+from tests.expected import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import prose
-from tests.tables import frame
+from tests.tables import arrow_table, frame, read_rows
 
 PAGES = "page_id bigint, url string, html string, digest string"
 
@@ -111,3 +115,17 @@ def test_an_unreadable_package_is_named(spark, tmp_path, fault):
         (tmp_path / "bad.wacz").write_bytes((tmp_path / "bad.wacz").read_bytes()[:-5])
     with pytest.raises(Exception, match=f"bad.wacz: .*{fault}"):
         read_index(find_packages(spark, str(tmp_path)))
+
+
+def test_the_round_trip_matches_its_statement_and_plain_digests(spark, generated, tmp_path):
+    pages = [(row["page_id"], row["url"], row["html"]) for row in read_rows(generated, "pages")]
+    pages += [(-1 - n, None, html) for n, html in enumerate([None, "", "é" * 500, "x" * 999] * 3)]
+    pq.write_table(arrow_table(PAGES, pages), tmp_path / "pages.parquet")
+    payloads = {page_id: (html or "").encode() for page_id, _, html in sorted(pages)}
+    responses, expected = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}, []
+    for page_id, payload in payloads.items():
+        kind = ("response", None) if responses.get(payload, page_id) == page_id else ("revisit", responses[payload])
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, None))
+    found = archive_round_trip(spark, str(tmp_path))
+    assert_same_rows(found, expected)
+    assert_matches_sql(found, ARCHIVED_PAGES_SQL, tmp_path)

@@ -1,5 +1,8 @@
+import itertools
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,6 +32,35 @@ def first_level_borders(text: bytes) -> list[int]:
     return starts[:1] + [starts[n] for n in range(1, len(starts) - 1) if colours[n - 1] < colours[n] > colours[n + 1]]
 
 
+def scrambled(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def next_level(names: list[int]) -> list[int]:
+    names = [(name + (len(list(run)) - 1) * int(GOLDEN)) % 2**64 for name, run in itertools.groupby(names)]
+    colours = names
+    for _ in range(4):
+        bits = [0] + [f"{a ^ b:b}"[::-1].index("1") for a, b in itertools.pairwise(colours)]
+        colours = [2 * bit + (colour >> bit & 1) for bit, colour in zip(bits, colours)]
+    peaks = [n for n in range(1, len(names) - 1) if colours[n - 1] < colours[n] > colours[n + 1]]
+    phrases = filter(None, (names[start:end] for start, end in itertools.pairwise([0, *peaks, len(names)])))
+    sums = ((own, sum(name * (scrambled(n) | 1) for n, name in enumerate(own, 1)) % 2**64) for own in phrases)
+    return [own[0] if len(own) == 1 else scrambled(total) for own, total in sums]
+
+
+def plain_fingerprint(text: str | None) -> tuple[str, list[int]]:
+    """The fingerprint and its bins, from the names of all levels, one phrase at a time."""
+    levels = [next_level(next_level([byte + 1 for byte in (text or "").encode()]))]
+    while len(levels[-1]) > 1:
+        levels.append(next_level(levels[-1]))
+    bins = [0] * 128
+    for value in sorted((name * int(GOLDEN) % 2**64 for level in levels for name in level), reverse=True):
+        bins[value >> 57] = value % 0xFFFF + 1
+    return f"{sum(levels[-1]):016x}" + "".join(f"{value:04x}" for value in bins), bins
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.binary(max_size=200) | st.text("ab ", max_size=200).map(str.encode), min_size=1, max_size=5))
 def test_a_batch_is_parsed_like_each_text_alone(texts):
@@ -61,12 +93,15 @@ def test_likeness_follows_the_shared_part(spark):
     compared = compare_texts(table, "text", ["moved", "half", "other"])
     for row in compared.withColumn("again", likeness("text_fingerprint", "half_fingerprint")).collect():
         assert row.near_moved > 0.9 and 0.2 < row.near_half < 0.55 and row.near_other < 0.05
-        assert row.again == row.near_half
+        (own, own_bins), (half, half_bins) = (plain_fingerprint(rows[row.n][column]) for column in (1, 3))
+        agreements = [a == b for a, b in zip(own_bins, half_bins) if a or b]
+        assert (row.text_fingerprint, row.half_fingerprint) == (own, half)
+        assert row.again == row.near_half == pytest.approx(np.mean(agreements))
 
 
 def test_odd_documents(spark):
     result = fingerprint_documents(documents(spark, ODD_DOCUMENTS))
-    assert_same_rows(result, ((n, fingerprints(pa.array([text or ""])).tobytes().hex()) for n, text in ODD_DOCUMENTS))
+    assert_same_rows(result, ((n, plain_fingerprint(text)[0]) for n, text in ODD_DOCUMENTS))
     missing = result.selectExpr("fingerprint", "string(NULL) AS missing")
     compared = missing.select(likeness("fingerprint", "fingerprint"), likeness("fingerprint", "missing"))
     assert set(compared.collect()) == {(1, None)}

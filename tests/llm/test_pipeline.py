@@ -1,27 +1,13 @@
 """The "insults" here are made-up words."""
 
 import numpy as np
-import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from dosekin.llm.jobs import PIECE_VOCABULARY, read_corpus_table, vocabulary_file
 from dosekin.sources.workspace import materialize
 from tests.expected import assert_same_rows
-from tests.llm.corpora import ODD_DOCUMENTS, prose
-from tests.tables import arrow_table
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, n_chars bigint, row string, doc_hash string",
-    "labels": "doc_id bigint, toxic bigint",
-    "benchmark": "item_id bigint, text string",
-}
-
-
-def write_corpus(folder, **tables) -> str:
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpora import ODD_DOCUMENTS, prose, write_corpus
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
@@ -29,9 +15,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     toxic = [(n, f"{prose(n, n)} grobnik plonkus") for n in range(100, 120)]
     footed, copy = (200, f"{prose(200, 50)}\n{clean[0][1]}."), (201, clean[1][1])
     near_copy, leak = (202, f"{clean[2][1]} with more words"), (203, f"{prose(203, 50)} {prose(1000, 12)}")
+    lines = [prose(n, 40) for n in range(300, 306)]
+    clean.append((204, "\n".join(lines)))
+    edited = (205, "\n".join([*lines[:4], *(f"{line} and a changed end" for line in lines[4:])]))
     source = write_corpus(
         tmp_path,
-        documents=[*clean, *toxic, footed, copy, near_copy, leak, *ODD_DOCUMENTS],
+        documents=[*clean, *toxic, footed, copy, near_copy, leak, edited, *ODD_DOCUMENTS],
         labels=[(n, int(n >= 100)) for n in range(115)],
         benchmark=[(1, prose(1000, 30))],
     )
@@ -40,7 +29,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, source), name)
         assert docs.dtypes == before.dtypes
         dropped.append({row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()})
-    assert dropped == [set(range(100, 120)), {201}, {202}, {203}]
+    assert dropped == [set(range(100, 120)), {201}, {202, 205}, {203}]
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
     library = SentencePieceProcessor(model_file=vocabulary_file(PIECE_VOCABULARY))

@@ -24,6 +24,14 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     return results
 
 
+def repeated_words(rows: list[tuple], size: int) -> list[set[int]]:
+    """For each row, the numbers of its words that lie in a passage of ``size`` words which occurs twice."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    passages = [[tuple(words[start : start + size]) for start in range(len(words) - size + 1)] for words in texts]
+    counts = Counter(passage for own in passages for passage in own)
+    return [{n + step for n, one in enumerate(own) if counts[one] > 1 for step in range(size)} for own in passages]
+
+
 def assert_like_brute_force(spark, rows, size, **options):
     found = remove_repeated_passages(documents(spark, rows), size, **options).collect()
     plain = ((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found)
@@ -68,10 +76,21 @@ def test_crowded_buckets_are_divided_without_loss(spark):
     assert_like_brute_force(spark, rows, 40, max_bucket_bytes=500)
 
 
+def test_passages_are_also_found_by_their_number_of_words(spark):
+    long, short = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    rows = [*ODD_DOCUMENTS, (1, f"x {long} y {short}"), (2, long.replace(" ", "\n\t")), (3, f"{short} {long.upper()}")]
+    found = remove_repeated_passages(documents(spark, rows), min_words=51).collect()
+    expected = [(n, runs(own)) for (n, _), own in zip(rows, repeated_words(rows, 51))]
+    assert_same_rows(((row.doc_id, list(map(tuple, row.word_spans))) for row in found), expected)
+    assert expected[-3:] == [(1, [(1, 52)]), (2, [(0, 51)]), (3, [])]
+    assert not any(row.spans for row in found if row.doc_id in (1, 2, 3))
+
+
 def test_the_report_matches_brute_force(spark, generated):
     source = str(Path(generated).with_name("sf0.001"))
-    results = brute_force([(row["doc_id"], row["text"]) for row in read_rows(source, "documents")], 400)
-    assert_same_rows(
-        repeated_passage_report(spark, source),
-        ((n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in results),
-    )
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(source, "documents")]
+    expected = [
+        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), len(words))
+        for (n, size, spans, kept), words in zip(brute_force(rows, 400), repeated_words(rows, 51))
+    ]
+    assert_same_rows(repeated_passage_report(spark, source), expected)
