@@ -1,8 +1,10 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns they are given.
-Null and empty texts pass through; the operators' docstrings say how ties and repeated rows are settled.
+``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns they are given,
+whatever their names. Texts are judged whole however long they are, and an empty table stays empty. Null
+and empty texts pass through, unless 30% or more of all labels are toxic. Ties go to the smaller id, and
+repeated rows stay until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is chained by 80% similarity over five-word shingles."""
-    return remove_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
+    """Keep one document of each group that is chained by 80% similarity over five-word shingles.
+
+    The stage before leaves of a near copy only the lines in which it differs. So the documents are
+    grouped as they come in, and also as they were before they lost lines.
+    """
+    originals = read_corpus_table(spark, sf_dir, "documents")
+    return remove_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80), originals)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
