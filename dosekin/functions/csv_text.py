@@ -30,11 +30,15 @@ def is_whole_record(line: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
+    return F.when(record.contains('"'), F.transform(written_fields(record), unquote)).otherwise(F.split(record, ","))
 
-    def unquote(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, rf'\A"({_QUOTED})"?(?s)(.*)', group) for group in (1, 2))
-        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
+def written_fields(record: Column) -> Column:
+    """The fields of a record as they are written. Empty ones count, final ones too."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_QUOTED}"?)?+[^,]*+)'), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'\A"({_QUOTED})"?(?s)(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

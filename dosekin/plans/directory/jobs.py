@@ -1,25 +1,33 @@
 """Jobs over the package and product files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dosekin.functions.csv_text import fields
+from dosekin.functions.numbers import parse_id
 from dosekin.operators import directory, quality, repairs, strengths
-from dosekin.operators.keyed import lookup
+from dosekin.operators.keyed import lookup, stack
 from dosekin.operators.timeline import on_latest_day
+from dosekin.sources.csv_files import ScreenedCsv
+from dosekin.sources.origins import FILE
 from dosekin.sources.outputs import choose_output, write_table
 from dosekin.sources.schemas import CROSSWALK, NDC_MAP, PACKAGES, PRODUCTS, RELEASES, RULES
-from dosekin.sources.tables import Source, read_table, read_tables
+from dosekin.sources.tables import Source, read_all, read_table, read_tables, screen_location
+from dosekin.sources.workspace import freeing_tables
 
 
 def load_directory(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the directory's CSV exports into typed tables, keeping every character of their text.
 
     Writes ``drug_package`` and ``drug_product`` under ``output``, which other jobs can then take as
-    their source, and returns each stored package beside each of its product rows.
-    """
-    packages, products = read_tables(spark, source, PACKAGES, PRODUCTS)
-    output = choose_output(spark, output, "directory", [packages, products])
-    packages = write_table(packages, f"{output}/{PACKAGES.name}")
-    products = write_table(products, f"{output}/{PRODUCTS.name}")
+    their source, and returns each stored package beside each of its product rows. A record with more
+    fields than its header is an error; ``screen_directory`` sets such records aside instead.
+    """
+    with freeing_tables():
+        packages, products = read_tables(spark, source, PACKAGES, PRODUCTS)
+        output = choose_output(spark, output, "directory", [packages, products])
+        packages = write_table(packages, f"{output}/{PACKAGES.name}")
+        products = write_table(products, f"{output}/{PRODUCTS.name}")
     named = products.withColumnsRenamed(directory.PRODUCT_COLUMNS)
     return lookup(packages, named, ["productndc"], how="inner").selectExpr(
         "package_row",
@@ -35,6 +43,32 @@ def load_directory(spark: SparkSession, source: Source, output: str | None = Non
     )
 
 
+def screen_directory(
+    spark: SparkSession, packages: str, products: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the directory's CSV exports, and report every record whose fields do not fit its header.
+
+    An unquoted comma shifts all values behind it, so a record with too many fields is ``refused``. One with
+    too few is ``padded`` with nulls and loads. ``source_row`` is the record's first field. Under ``output``
+    lie ``drug_package`` and ``drug_product``, ready for ``build_catalog``, and ``quarantine`` with the refused
+    records, whole, and their files. If ``strict``, a refused record is an error and nothing is written.
+    """
+    files = [(packages, PACKAGES), (products, PRODUCTS)]
+    screened = dict(zip((PACKAGES.name, PRODUCTS.name), read_all(lambda file: screen_location(spark, *file), files)))
+    if strict:
+        read_all(ScreenedCsv.require_none_refused, screened.values())
+    output = choose_output(spark, output, "directory", (one.rows for one in screened.values()))
+    for name, one in screened.items():
+        write_table(one.rows, f"{output}/{name}")
+    misfits = stack({name: one.misfits for name, one in screened.items()}).select(
+        F.col("target").alias("source"),
+        parse_id(fields(F.col("record"))[0]).alias("source_row"),
+        *("n_fields", "n_expected", "outcome", "record", FILE),
+    )
+    write_table(misfits.where("outcome = 'refused'"), f"{output}/quarantine")
+    return misfits.drop(FILE)
+
+
 def normalize_ndc(spark: SparkSession, source: Source) -> DataFrame:
     """Show what each spelling of a package code in the directory or terminology conforms to.
 

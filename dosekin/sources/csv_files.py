@@ -1,24 +1,50 @@
 """CSV files, read and written without changing a character of any value.
 
-Spark's CSV reader needs one line ending and one column order for all files, and in multi-line mode
-follows other rules than otherwise. So files are read as lines here, and one parser sees every record.
+Spark's CSV reader needs one line ending and one column order for all files, cuts records that are too
+long, and in multi-line mode follows other rules than otherwise. So files are read as lines here, and one
+grammar counts and splits the fields of every record. The lines are stored, so that each file is read
+once and each record keeps its place however often a job uses it.
 """
 
-import csv
-import functools
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
-from dosekin.functions.csv_text import NULL_MARKERS, is_whole_record
+from dosekin.functions.csv_text import NULL_MARKERS, fields, is_whole_record, unquote, written_fields
+from dosekin.operators.keyed import lookup
+from dosekin.sources.origins import FILE, PLACE, NewFiles, with_origin, with_position
+from dosekin.sources.workspace import discard, materialize_and_measure
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_PLACE_BITS = 42
 # Quoted line breaks are followed in blocks of at most 2^16 lines.
 _BLOCK_BITS = 16
+_QUOTED_IN_ERRORS = 300
+
+
+class ScreenedCsv(NamedTuple):
+    """The ``rows`` that loaded, and the ``misfits``: the records whose number of fields is not their header's.
+
+    A misfit has its origin, its whole ``record``, ``n_fields``, ``n_expected`` and an ``outcome``. With too
+    few fields it is ``padded`` with nulls and among the rows; with too many it is ``refused``.
+    """
+
+    rows: DataFrame
+    misfits: DataFrame
+    has_refused: bool
+
+    def require_none_refused(self) -> DataFrame:
+        """The rows, provided that they are all records."""
+        if self.has_refused:
+            first = self.misfits.where("outcome = 'refused'").orderBy(FILE, PLACE).first()
+            raise InputError(
+                f"{first[FILE]} has a record with {first.n_fields} fields under a header with {first.n_expected}: "
+                f"{first.record[:_QUOTED_IN_ERRORS]}"
+            )
+        return self.rows
 
 
 def read_csv_table(
@@ -26,61 +52,105 @@ def read_csv_table(
     location: str | list[str],
     null_markers: Sequence[str] = NULL_MARKERS,
     position: str | None = None,
-    first_rank: int = 0,
+    only: NewFiles | None = None,
 ) -> DataFrame:
-    """Read headed UTF-8 CSV files, with every column as text.
+    """The rows of :func:`screen_csv_table`. A record with too many fields is an error that names it and its file."""
+    return screen_csv_table(spark, location, null_markers, position, only).require_none_refused()
+
+
+def screen_csv_table(
+    spark: SparkSession,
+    location: str | list[str],
+    null_markers: Sequence[str] = NULL_MARKERS,
+    position: str | None = None,
+    only: NewFiles | None = None,
+) -> ScreenedCsv:
+    """Read headed UTF-8 CSV files, with every column as text, and find the records that do not fit their header.
 
     Each file is read by its own header, in which order and case do not matter; one with other
-    columns than the first file is refused. Unnamed columns, blank lines and repeats of the header
-    are skipped. Empty fields and ``null_markers`` are null; without markers, a quoted empty field
-    stays empty text. If the files lack the column ``position``, it is their :func:`file_position`.
+    columns than the first file is refused. Unnamed columns and blank lines are skipped, and every
+    other record after the header is data, even one that equals it. Empty fields and ``null_markers``
+    are null; without markers, a quoted empty field stays empty text. If the files lack the column
+    ``position``, it rises with file name and place. Rows of ``only`` some files keep their origin.
     """
-    lines = _read_lines(spark, location, "UTF-8", first_rank)
-    layouts = (
-        lines.where(_is_visible("line"))
-        .groupBy("file")
-        .agg(F.min_by(_without_return("line"), "position").alias("header"), F.bool_or(_opens_value()).alias("spans"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file")).alias("files"), F.bool_or("spans").alias("spans"))
-        .collect()
+    records = read_csv_records(spark, location, "UTF-8", only).where("n_fields > 0")
+    layouts, headings, has_refused = _read_headers(records)
+    data = lookup(records, layouts, [FILE], "inner").where(F.col(PLACE) > F.col("header_place"))
+    is_refused = F.col("n_fields") > F.col("n_expected")
+    outcome = F.when(is_refused, "refused").otherwise("padded").alias("outcome")
+    misfits = data.where("n_fields != n_expected").select(FILE, PLACE, "n_fields", "n_expected", outcome, "record")
+
+    # Behind a generator, no filter on the values makes Spark split a record again.
+    written = F.explode_outer(F.array(written_fields(F.col("record")))).alias("written")
+    rows, added = data.where(~is_refused).select(FILE, PLACE, "slots", written), [FILE, PLACE] if only else []
+    if position and position not in headings:
+        rows = with_position(rows, layouts, "position", only.n_earlier if only else 0)
+        added.append(F.col("position").alias(position))
+    values = (
+        _value(F.get("written", F.col("slots")[index]), null_markers).alias(heading)
+        for index, heading in enumerate(headings.values())
     )
-    tables = []
-    for header, files, spans_lines in sorted(layouts, key=lambda layout: layout.files):
-        own_lines = lines.where(F.col("file").isin(files)) if len(layouts) > 1 else lines
-        records = _to_records(own_lines, spans_lines).where(_is_visible("record") & (F.col("record") != header))
-        tables.append(_parse(records, _headings(header, files[0]), null_markers, position))
-        if others := set(map(str.lower, tables[0].columns)) ^ set(map(str.lower, tables[-1].columns)):
-            raise InputError(f"{files[0]} differs from the files before it in column {', '.join(sorted(others))}")
-    return functools.reduce(DataFrame.unionByName, tables) if tables else spark.range(0).drop("id")
-
-
-def read_csv_records(spark: SparkSession, location: str, encoding: str) -> DataFrame:
-    """The ``position`` and unparsed text of each ``record``. Lines end in LF or CRLF; empty ones are skipped."""
-    lines = _read_lines(spark, location, encoding, first_rank=0)
-    return _to_records(lines, spans_lines=not lines.where(_opens_value()).isEmpty())
+    return ScreenedCsv(rows.select(*values, *added), misfits, has_refused)
 
 
-def file_position(rows: DataFrame, first_rank: int = 0) -> Column:
-    """A number that rises with file name and with place in the file, however files are split.
+def read_csv_records(
+    spark: SparkSession, location: str | list[str], encoding: str, only: NewFiles | None = None
+) -> DataFrame:
+    """The origin, unparsed text and ``n_fields`` of each ``record``; white space alone has no fields.
 
-    It is the file's rank, the split's byte offset and the row's number in its task. A row takes
-    at least one byte, so the rows of one split never reach the next split's offset.
+    Lines end in LF or CRLF, and empty ones are skipped. A file that ends inside quotes is refused.
     """
-    rank = F.array_position(F.lit(sorted(rows.inputFiles())).cast("array<string>"), F.input_file_name()) - 1
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return F.shiftleft(rank + first_rank, _PLACE_BITS) + F.input_file_block_start() + row_in_task
 
+    def store(lines: DataFrame) -> tuple[DataFrame, list]:
+        n_fields = F.when(F.col("line").rlike(r"\S"), F.size(written_fields(F.col("line")))).otherwise(0)
+        first_open_file = F.min(F.when(F.col("opens"), F.col(FILE)))
+        return materialize_and_measure(lines.withColumn("n_fields", n_fields), "csv_lines", first_open_file)
+
+    text = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    scanned = with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=bool(only)), only)
+    scanned, line = scanned.select(FILE, PLACE, text.alias("line")), F.col("line")
+    records, (open_file,) = store(scanned.withColumn("opens", line.contains('"') & ~is_whole_record(line)))
+    if open_file:
+        lines = records
+        records, (open_file,) = store(_join_continued_lines(lines))
+        discard(lines)
+    if open_file:
+        raise InputError(f"{open_file} ends inside a quoted value")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("record")
+    return records.where((F.col("n_fields") > 0) | ~line.isin("", "\r")).select(FILE, PLACE, record, "n_fields")
+
+
+def _read_headers(records: DataFrame) -> tuple[DataFrame, dict[str, str], bool]:
+    """Each file's layout, the first file's headings by their lower case, and whether a record is too long.
+
+    A layout has the ``header_place``, ``n_expected`` and ``slots``, where the file has each of those headings.
+    """
+    firsts = records.groupBy(FILE).agg(F.min(PLACE).alias(PLACE), F.max("n_fields").alias("most_fields"))
+    headers, (first, has_refused) = materialize_and_measure(
+        records.join(firsts, [FILE, PLACE])
+        .withColumn("headings", fields(F.col("record")))
+        .withColumn("names", F.transform("headings", lambda heading: F.lower(heading))),
+        "csv_headers",
+        F.min(F.struct(FILE, "names", "headings")),
+        F.bool_or(F.col("most_fields") > F.col("n_fields")),
+    )
+    headings = {name: first.headings[first.names.index(name)] for name in first.names if name} if first else {}
 
-def _read_lines(spark: SparkSession, location: str | list[str], encoding: str, first_rank: int) -> DataFrame:
-    lines = spark.read.text(location, lineSep="\n")
-    line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    position = file_position(lines, first_rank)
-    return lines.select(F.input_file_name().alias("file"), position.alias("position"), line.alias("line"))
+    own, expected = F.array_remove("names", ""), F.lit(list(headings)).cast("array<string>")
+    others = F.array_sort(F.concat(F.array_except(own, expected), F.array_except(expected, own)))
+    fault = F.when(F.col("record").rlike(r"\r(?!\n)"), "does not start with a header that ends in LF or CRLF").when(
+        F.size(others) > 0, F.format_string("differs from the files before it in column %s", F.array_join(others, ", "))
+    )
+    if faulty := headers.select(FILE, fault.alias("fault")).dropna().orderBy(FILE).first():
+        raise InputError(" ".join(faulty))
+    slots = F.array(*((F.array_position("names", name) - 1).cast("int") for name in headings)).alias("slots")
+    layouts = headers.select(FILE, F.col(PLACE).alias("header_place"), F.col("n_fields").alias("n_expected"), slots)
+    return layouts, headings, bool(has_refused)
 
 
-def _to_records(lines: DataFrame, spans_lines: bool) -> DataFrame:
-    whole = _join_continued_lines(lines) if spans_lines else lines
-    return whole.select("position", _without_return("line").alias("record")).where("record != ''")
+def _value(field: Column, null_markers: Sequence[str]) -> Column:
+    quoted_markers = ('"{}"'.format(marker.replace('"', '""')) for marker in null_markers)
+    return F.when(~field.isin("", *null_markers, *quoted_markers), unquote(field))
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
@@ -89,43 +159,37 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     Whether a line starts inside quotes depends on all before it in its file. So each block of lines is
     followed from both possible states, and only one row per block is chained through the whole file.
     """
-    in_block = Window.partitionBy("block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(FILE, "block").orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     followed = lines.withColumns(
-        {
-            "block": F.shiftright("position", _BLOCK_BITS),
-            "opens": _opens_value(),
-            "keeps_open": ~is_whole_record(F.concat(F.lit('"'), "line")),
-        }
+        {"block": F.shiftright(PLACE, _BLOCK_BITS), "keeps_open": ~is_whole_record(F.concat(F.lit('"'), "line"))}
     ).transform(_follow_quotes, in_block)
     is_open = F.when(F.col("starts_open"), F.col("keeps_open")).otherwise(F.col("opens"))
-    file_start = F.shiftleft(F.shiftright("position", _PLACE_BITS), _PLACE_BITS)
-    number = file_start + F.col("n_before") + F.count_if(~is_open).over(in_block) - (~is_open).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    unclosed = F.raise_error(F.concat("file", F.lit(" ends inside a quoted value")))
+    number = F.col("n_before") + F.count_if(~is_open).over(in_block) - (~is_open).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct(PLACE, "line")))["line"]
     return (
-        followed.join(_block_starts(followed), "block")
+        followed.join(_block_starts(followed), [FILE, "block"])
         .withColumn("number", number)
-        .groupBy("file", "number")
-        .agg(F.when(F.bool_and(is_open), unclosed).otherwise(F.array_join(in_order, "\n")).alias("line"))
-        .withColumnRenamed("number", "position")
+        .groupBy(FILE, "number")
+        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_and(is_open).alias("opens"))
+        .withColumnRenamed("number", PLACE)
     )
 
 
 def _block_starts(followed: DataFrame) -> DataFrame:
     """Whether each block ``starts_open``, and how many records of its file end before it (``n_before``)."""
-    in_file = Window.partitionBy("file").orderBy("block")
+    in_file = Window.partitionBy(FILE).orderBy("block")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     n_ends = F.when(F.col("starts_open"), F.col("n_ends_if_open")).otherwise(F.col("n_ends_if_closed"))
     return (
-        followed.groupBy("file", "block")
+        followed.groupBy(FILE, "block")
         .agg(
             F.count_if(~F.col("opens")).alias("n_ends_if_closed"),
             F.count_if(~F.col("keeps_open")).alias("n_ends_if_open"),
-            *(F.max_by(state, "position").alias(state) for state in ("opens", "keeps_open")),
+            *(F.max_by(state, PLACE).alias(state) for state in ("opens", "keeps_open")),
         )
         .transform(_follow_quotes, so_far)
         .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
-        .select("block", "starts_open", (F.sum(n_ends).over(so_far) - n_ends).alias("n_before"))
+        .select(FILE, "block", "starts_open", (F.sum(n_ends).over(so_far) - n_ends).alias("n_before"))
     )
 
 
@@ -144,37 +208,3 @@ def _follow_quotes(parts: DataFrame, so_far: WindowSpec) -> DataFrame:
         .withColumns({"opens": ends_open[0], "keeps_open": ends_open[1]})
         .drop("n_flips", "correction")
     )
-
-
-def _headings(header: str, file: str) -> list[str]:
-    try:
-        return next(csv.reader([header], strict=True))
-    except csv.Error as error:
-        raise InputError(f"{file} does not start with a header line: {error}") from error
-
-
-def _parse(records: DataFrame, headings: list[str], null_markers: Sequence[str], position: str | None) -> DataFrame:
-    schema = ", ".join(f"_{index} string" for index in range(len(headings)))
-    # With the default null value, a quoted empty field would be null too.
-    values = F.from_csv("record", schema, DIALECT | {"nullValue": "\0"})
-    parsed = records.select("position", F.inline_outer(F.array(values)))
-    columns = {}
-    for index, heading in enumerate(headings):
-        field = F.col(f"_{index}")
-        if heading:
-            columns.setdefault(heading.lower(), F.when(~field.isin(*null_markers), field).alias(heading))
-    if position:
-        columns.setdefault(position, F.col("position").alias(position))
-    return parsed.select(*columns.values())
-
-
-def _opens_value() -> Column:
-    return F.col("line").contains('"') & ~is_whole_record(F.col("line"))
-
-
-def _without_return(line: str) -> Column:
-    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
-
-
-def _is_visible(text: str) -> Column:
-    return F.col(text).rlike(r"\S")

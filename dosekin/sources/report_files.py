@@ -11,6 +11,8 @@ from dosekin.functions.csv_text import fields
 from dosekin.operators.reports import ENCODING, REPORTS, YEAR, Report, typed_values
 from dosekin.sources.csv_files import read_csv_records
 from dosekin.sources.files import SharedPath
+from dosekin.sources.origins import PLACE
+from dosekin.sources.tables import read_from
 
 
 def read_report_files(spark: SparkSession, files: Sequence[str], effective_date: datetime.date) -> list[DataFrame]:
@@ -25,14 +27,15 @@ def read_report_files(spark: SparkSession, files: Sequence[str], effective_date:
 def read_report_file(spark: SparkSession, file: str, report: Report, effective_date: datetime.date) -> DataFrame:
     """The records after a report's header as typed rows. Only the preamble and the header are collected."""
     records = read_csv_records(spark, file, ENCODING)
-    head = records.orderBy("position").limit(report.header_record).select("position", fields(F.col("record"))).collect()
-    header_position, header = head[-1] if len(head) == report.header_record else (None, [])
+    head = records.orderBy(PLACE).limit(report.header_record).select(PLACE, fields(F.col("record"))).collect()
+    header_place, header = head[-1] if len(head) == report.header_record else (None, [])
     headings = [heading.replace(YEAR, str(effective_date.year)) for heading in report.headings.values()]
     if missing := [heading for heading in headings if heading not in header]:
         raise InputError(f"{report.name}: bad_header, as record {report.header_record} of {file} lacks {missing}")
-    return (
-        records.where(F.col("position") > header_position)
+    rows = (
+        records.where(F.col(PLACE) > header_place)
         .select(fields(F.col("record")).alias("fields"))
         .select(F.array(*(F.get("fields", header.index(heading)) for heading in headings)).alias("cells"))
         .select(F.lit(effective_date).alias("effective_date"), *typed_values(report))
     )
+    return read_from(rows, file)

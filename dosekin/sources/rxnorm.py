@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosekin.sources.csv_files import file_position
+from dosekin.sources.origins import with_origin
 from dosekin.sources.schemas import Table
 
 # The file that holds each terminology table, and its published column order.
@@ -34,15 +34,14 @@ def read_rrf(spark: SparkSession, table_name: str, location: str) -> DataFrame:
 
 
 def read_checked_lines(spark: SparkSession, table: Table, location: str) -> DataFrame:
-    """Each ``line`` of a release file with its ``position``, the table's columns and, if it is faulty, the ``reason``.
+    """Each ``line`` of a release file with its origin, the table's columns and, if it is faulty, the ``reason``.
 
     Attributes other than package codes are left out, unless they are too damaged to tell.
     """
     layout = RRF_FILES[table.name][1].split()
     fields = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(layout)}
     is_cut = (F.array_size("fields") != len(layout) + 1) | ~F.col("line").endswith("|")
-    text = spark.read.text(location)
-    lines = text.select(file_position(text).alias("position"), F.col("value").alias("line"))
+    lines = with_origin(spark.read.text(location)).withColumnRenamed("value", "line")
     lines = lines.withColumn("fields", F.split("line", r"\|"))
     if table.name == "ndc_map":
         lines, fields["ndc"] = lines.where(is_cut | (fields["atn"] == "NDC")), fields["atv"]

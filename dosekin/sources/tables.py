@@ -5,12 +5,12 @@ table names to locations, in which ``"*"`` may name a folder for all other table
 
 - a Parquet, ORC or headed CSV file, or a folder of them,
 - an RxNorm ``.RRF`` file,
+- ``landing:<folder>``, which promises streams that files there are added and cleared away, but never rewritten,
 - ``table:<name>`` for a table or view in the session's catalog, or
 - ``standard`` for the correction rules that come with the library.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.functions.numbers import parse_id
-from dosekin.sources.csv_files import file_position, read_csv_table
+from dosekin.sources.csv_files import ScreenedCsv, read_csv_table, screen_csv_table
 from dosekin.sources.files import DATA_FILES, SharedPath
+from dosekin.sources.origins import FILE, PLACE, NewFiles, list_files, with_origin, with_position
 from dosekin.sources.rxnorm import RRF_FILES, read_rrf
 from dosekin.sources.schemas import RULES, Table
 from dosekin.sources.standard_rules import standard_rules
@@ -30,19 +31,13 @@ Source = str | Mapping[str, str]
 
 OTHER_TABLES = "*"
 CATALOG_PREFIX = "table:"
+LANDING_PREFIX = "landing:"
 STANDARD_RULES = "standard"
 FORMATS = {"csv": "csv", "txt": "csv", "orc": "orc", "rrf": "rrf"}
 
 _locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-class NewFiles(NamedTuple):
-    """Some files of a folder, and how many others were read before them."""
-
-    locations: list[str]
-    n_earlier: int
-
-
 def locate(spark: SparkSession, source: Source, table: Table) -> str:
     """Where ``table`` lies in ``source``."""
     if isinstance(source, Mapping):
@@ -67,15 +62,20 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
     """Read several input tables, naming everything that is missing in one error."""
-    frames, problems = [], []
-    for table in tables:
+    return read_all(lambda table: read_table(spark, source, table), tables)
+
+
+def read_all(read: Callable, inputs: Iterable) -> list:
+    """Apply ``read`` to each input, and name the faults of all of them in one error."""
+    results, problems = [], []
+    for one in inputs:
         try:
-            frames.append(read_table(spark, source, table))
+            results.append(read(one))
         except InputError as error:
             problems.append(str(error))
     if problems:
         raise InputError("; ".join(problems))
-    return frames
+    return results
 
 
 def read_location(
@@ -88,21 +88,26 @@ def read_location(
 ) -> DataFrame:
     """Read the declared columns of ``table`` by name, in any case and order, ignoring the rest.
 
-    ``headings`` says under which other name the source has a column.
+    ``headings`` says under which other name the source has a column. Rows of ``only`` some files of a
+    folder keep their origin.
     """
-    if unknown := set(headings or ()) - set(table.columns):
-        raise InputError(f"input {table.name} has no column {', '.join(sorted(unknown))}")
-    headings = {name: (headings or {}).get(name, name).lower() for name in table.columns}
-    rows = _open(spark, str(location), table, null_markers, only)
-    found = {name.lower(): data_type for name, data_type in rows.dtypes}
-    missing = [heading for name, heading in headings.items() if heading not in found and name not in table.optional]
-    if missing:
-        raise InputError(f"input {table.name}: {location} lacks column {', '.join(missing)}")
-    rows = rows.select(
-        [_typed(heading, found.get(heading), table.columns[name]).alias(name) for name, heading in headings.items()]
-    )
-    if not str(location).startswith(CATALOG_PREFIX):
-        _locations[rows] = str(location)
+    location = str(location).removeprefix(LANDING_PREFIX)
+    rows = _open(spark, location, table, null_markers, only)
+    typed = rows.select(*_declared_columns(rows, location, table, headings), *((FILE, PLACE) if only else ()))
+    return typed if location.startswith(CATALOG_PREFIX) else read_from(typed, location)
+
+
+def screen_location(spark: SparkSession, location: str, table: Table) -> ScreenedCsv:
+    """Like :func:`read_location` for CSV files, but records with too many fields are set aside, not an error."""
+    location = str(_existing_path(spark, str(location), table))
+    screened = screen_csv_table(spark, location, position=table.position)
+    typed = screened.rows.select(_declared_columns(screened.rows, location, table))
+    return screened._replace(rows=read_from(typed, location))
+
+
+def read_from(rows: DataFrame, location: str) -> DataFrame:
+    """Note where some rows were read, so that no output can replace them."""
+    _locations[rows] = location
     return rows
 
 
@@ -129,21 +134,43 @@ def _open(
         if not spark.catalog.tableExists(name):
             raise InputError(f"input {table.name}: {location} does not exist")
         return spark.table(name)
+
+    file_format = _file_format(_existing_path(spark, location, table))
+    if file_format == "csv":
+        return read_csv_table(spark, location, null_markers, table.position, only)
+    if file_format == "rrf":
+        rows = read_rrf(spark, table.name, location)
+        if not table.position or table.position in map(str.lower, rows.columns):
+            return rows
+        from_one = with_origin(rows).withColumn(PLACE, F.col(PLACE) + 1)
+        return with_position(from_one, list_files(spark, location), table.position)
+    if not only:
+        return spark.read.load(location, format=file_format)
+    schema = spark.read.load(unquote(only.first), format=file_format).schema
+    is_partitioned = SharedPath(spark, location).count("*=*") > 0
+    return with_origin(spark.read.load(location, file_format, schema, recursiveFileLookup=not is_partitioned), only)
+
+
+def _existing_path(spark: SparkSession, location: str, table: Table) -> SharedPath:
     path = SharedPath(spark, location)
     if not path.exists():
         raise InputError(f"input {table.name}: {location} does not exist")
     if path.is_folder() and not path.count(DATA_FILES):
         raise InputError(f"input {table.name}: {location} holds no files")
+    return path
 
-    file_format = _file_format(path)
-    files, first_rank = only or ([location], 0)
-    if file_format == "csv":
-        return read_csv_table(spark, files, null_markers, table.position, first_rank)
-    if file_format == "rrf":
-        rows = read_rrf(spark, table.name, location)
-        is_numbered = not table.position or table.position in map(str.lower, rows.columns)
-        return rows if is_numbered else rows.withColumn(table.position, file_position(rows) + 1)
-    return spark.read.load(files, format=file_format, **({"basePath": location} if only else {}))
+
+def _declared_columns(
+    rows: DataFrame, location: str, table: Table, headings: Mapping[str, str] | None = None
+) -> list[Column]:
+    if unknown := set(headings or ()) - set(table.columns):
+        raise InputError(f"input {table.name} has no column {', '.join(sorted(unknown))}")
+    headings = {name: (headings or {}).get(name, name).lower() for name in table.columns}
+    found = {name.lower(): data_type for name, data_type in rows.dtypes}
+    missing = [heading for name, heading in headings.items() if heading not in found and name not in table.optional]
+    if missing:
+        raise InputError(f"input {table.name}: {location} lacks column {', '.join(missing)}")
+    return [_typed(heading, found.get(heading), table.columns[name]).alias(name) for name, heading in headings.items()]
 
 
 def _file_format(path: SharedPath) -> str:

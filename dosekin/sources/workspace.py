@@ -26,25 +26,18 @@ _workspaces: dict[str, OwnFolder] = {}
 _workspaces_lock = threading.Lock()
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
-_single_machine_folder: str | None = None
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def set_single_machine_folder(folder: str | None) -> None:
-    """Name a folder for ``local[...]`` sessions that were started without one, as by a notebook."""
-    global _single_machine_folder
-    _single_machine_folder = folder
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. The library never picks one itself."""
+    """The folder that all executors can reach. Only on a single machine does the warehouse stand in for it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if _single_machine_folder and re.fullmatch(r"local(\[.*\])?", context.master):
-        return _single_machine_folder
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise JobError("set spark.checkpoint.dir to a folder that all executors share")
 
 
@@ -79,6 +72,19 @@ def materialize_result(build: Callable[[], DataFrame], name: str) -> DataFrame:
     return result
 
 
+@contextmanager
+def freeing_tables() -> Iterator[None]:
+    """Free every table that is stored inside the block when the block ends."""
+    steps = []
+    outer = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for folder in steps:
+            folder.remove()
+
+
 def materialize_and_measure(rows: DataFrame, name: str, *measures: Column) -> tuple[DataFrame, list]:
     """Like :func:`materialize`, and also return the values of some aggregates from the same pass."""
     observation = Observation()

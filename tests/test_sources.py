@@ -171,15 +171,15 @@ def test_an_output_inside_a_partitioned_input_is_refused(spark, tmp_path):
         assert choose_output(spark, f"{root}_checked", "unused", [rows])
 
 
-def test_no_folder_is_picked_for_a_session_that_names_none(monkeypatch):
+def test_only_a_single_machine_can_do_without_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
 
-    for folder, master in [(None, "local[8]"), ("/scratch", "local-cluster[2,1,1024]"), ("/scratch", "yarn")]:
-        monkeypatch.setattr(workspace, "_single_machine_folder", folder)
+    for master in ("local-cluster[2,1,1024]", "yarn"):
         with pytest.raises(JobError, match="spark.checkpoint.dir"):
             shared_folder(session(master))
-    assert shared_folder(session("local[8]")) == "/scratch"
+    assert shared_folder(session("local[8]")) == "/warehouse"
 
 
 def test_a_stored_result_frees_its_steps_and_nothing_else(spark):
