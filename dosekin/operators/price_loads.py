@@ -1,6 +1,6 @@
 """Delivered pricing reports as further rows of the three billing tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.text import trim_unicode
@@ -21,11 +21,28 @@ RECORD_COLUMNS = (
 
 
 def delivered_records(deliveries: DataFrame) -> DataFrame:
-    """The records of the deliveries that ``check_layouts`` has found in order, each with its ``received_at``."""
+    """The records of the deliveries that ``check_layouts`` has found in order, each with its ``received_at``.
+
+    Limits count as posted then, and have no ``limit_row`` yet.
+    """
     accepted = deliveries.where(reports.all_ok())
     tables = {table.name: reports.read_report(accepted, report, "received_at") for report, table in TARGETS.items()}
     stripped = {name: trim_unicode(name) for name in (*CROSSWALK_TEXTS, "labeler_name")}
-    return stack(tables | {CROSSWALK.name: tables[CROSSWALK.name].withColumns(stripped)})
+    posted = {"limit_row": F.lit(None).cast("bigint"), "posted_at": F.col("received_at")}
+    tables[CROSSWALK.name] = tables[CROSSWALK.name].withColumns(stripped)
+    tables[LIMITS.name] = tables[LIMITS.name].withColumns(posted)
+    return stack(tables)
+
+
+def number_postings(records: DataFrame, last_limit_row: int) -> DataFrame:
+    """Number the limits among some records in their order of receipt, after the postings that exist."""
+    is_limit, order = F.col("target") == LIMITS.name, ["received_at", "delivery_id", "record_no"]
+    postings = number_rows(records.where(is_limit), order, "limit_row", last_limit_row + 1)
+    return records.where(~is_limit).unionByName(postings)
+
+
+def has_code() -> Column:
+    return F.coalesce("hcpcs_code", F.lit("")) != ""
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -35,7 +52,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     return lookup(records, winners, key, how="inner", match_nulls=True).where(delivery == F.col("winner"))
 
 
-def as_postings(records: DataFrame, last_limit_row: int) -> DataFrame:
-    """Number limit records in their order of receipt, after the postings that exist."""
-    numbered = number_rows(records, ["received_at", "delivery_id", "record_no"], "limit_row", last_limit_row + 1)
-    return numbered.withColumn("posted_at", F.col("received_at"))
+def extend_table(original: DataFrame, records: DataFrame, is_wanted: Column) -> DataFrame:
+    """Some quarters of a billing table: its original rows, and the latest of its ``records`` with their delivery."""
+    added = latest_records(records.where(is_wanted)).select(*original.columns, "delivery_id")
+    return original.where(is_wanted).unionByName(added, allowMissingColumns=True)

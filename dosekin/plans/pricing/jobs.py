@@ -1,23 +1,34 @@
 """Jobs over the billing crosswalk, the payment limits and the payment statuses, loaded or raw."""
 
 import datetime
+import functools
 import logging
+from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosekin.errors import InputError
 from dosekin.operators import billing, limits, price_loads, pricing, reports
 from dosekin.operators.directory import conform_directory
 from dosekin.operators.keyed import lookup, stack
 from dosekin.operators.pricing import DEFAULT_MARKUP
 from dosekin.operators.releases import current_packages
 from dosekin.operators.timeline import Calendar, on_latest_day
-from dosekin.sources.outputs import choose_output, write_csv_table, write_table
+from dosekin.sources.outputs import (
+    choose_output,
+    digest,
+    refresh_csv_table,
+    refresh_dated_table,
+    write_csv_table,
+    write_table,
+)
 from dosekin.sources.report_files import read_report_files
 from dosekin.sources.schemas import CROSSWALK, DELIVERIES, LIMITS, PACKAGES, PRODUCTS, RELEASES, STATUSES
 from dosekin.sources.store import StoredTable
 from dosekin.sources.tables import Source, read_table, read_tables
-from dosekin.sources.workspace import discard, materialize, materialize_and_measure
+from dosekin.sources.workspace import discard, freeing_tables, materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -73,29 +84,33 @@ def load_price_deliveries(spark: SparkSession, source: Source, output: str | Non
 
     Where deliveries overlap, the one received last counts. Under ``output`` lie the tables, the
     ``refused`` deliveries, a ``quarantine`` for records without a code, and the ``records`` parsed so
-    far, so that a rerun parses only new deliveries and forgets no old one. Returns all stored rows,
-    with their table's name as ``target`` and, unless they are original rows, their ``delivery_id``.
+    far, so that a rerun parses only new deliveries and forgets no old one. A limit gets its
+    ``limit_row`` when it is parsed, and keeps it. The tables have a partition per quarter, and a run
+    rewrites only those that have new records or other original rows. Returns all stored rows, with
+    their table's name as ``target`` and, unless they are original rows, their ``delivery_id``.
     """
-    deliveries, *originals = read_tables(spark, source, DELIVERIES, CROSSWALK, LIMITS, STATUSES)
-    output = choose_output(spark, output, "billing_tables", [deliveries, *originals])
-    schema = price_loads.delivered_records(reports.check_layouts(deliveries)).schema.toNullable()
-    parsed = StoredTable(spark, f"{output}/records", schema)
-    unseen = deliveries.join(parsed.read().select("delivery_id").distinct(), "delivery_id", "left_anti")
-    unseen = materialize(reports.check_layouts(unseen), "deliveries")
-    _report_refusals(unseen, output)
-    parsed.merge(str(len(parsed.batches)), price_loads.delivered_records(unseen))
-
-    has_code = F.coalesce("hcpcs_code", F.lit("")) != ""
-    write_table(parsed.read().where(~has_code), f"{output}/quarantine")
-    latest = materialize(price_loads.latest_records(parsed.read().where(has_code)), "latest_records")
-    stored = {}
-    for table, original in zip((CROSSWALK, LIMITS, STATUSES), originals):
-        added = latest.where(F.col("target") == table.name)
-        if table is LIMITS:
-            added = price_loads.as_postings(added, original.agg(F.max("limit_row")).first()[0] or 0)
-        rows = original.unionByName(added.select(*table.columns, "delivery_id"), allowMissingColumns=True)
-        stored[table.name] = write_table(rows, f"{output}/{table.name}")
-    discard(unseen, latest)
+    deliveries, *tables = read_tables(spark, source, DELIVERIES, CROSSWALK, LIMITS, STATUSES)
+    output = choose_output(spark, output, "billing_tables", [deliveries, *tables])
+    originals = dict(zip((CROSSWALK.name, LIMITS.name, STATUSES.name), tables))
+    records = _log_deliveries(deliveries, originals[LIMITS.name], output)
+
+    # Records are only ever added, so their number tells one state of a quarter from another.
+    day, versions = F.col("effective_date").cast("string"), defaultdict(lambda: defaultdict(str))
+    destination = F.when(price_loads.has_code(), F.col("target")).otherwise("quarantine")
+    for name, quarter, n_records in records.groupBy(destination, day).count().collect():
+        versions[name][quarter] += f"{n_records}"
+    digests = stack({name: rows.groupBy(day).agg(digest().alias("digest")) for name, rows in originals.items()})
+    for quarter, own_digest, name in digests.collect():
+        versions[name][quarter] += f"_{own_digest}"
+
+    def refresh(name: str, build: Callable[[Column], DataFrame]) -> DataFrame:
+        return refresh_dated_table(build, f"{output}/{name}", "effective_date", versions[name])
+
+    refresh("quarantine", records.where(~price_loads.has_code()).where)
+    stored = {
+        name: refresh(name, functools.partial(price_loads.extend_table, original, records.where(destination == name)))
+        for name, original in originals.items()
+    }
     return stack(stored).select(*price_loads.RECORD_COLUMNS)
 
 
@@ -272,9 +287,27 @@ def _merged_prices(spark: SparkSession, source: Source) -> DataFrame:
     return pricing.merge_pricing(*read_tables(spark, source, CROSSWALK, LIMITS, STATUSES))
 
 
-def _report_refusals(deliveries: DataFrame, output: str) -> None:
+def _log_deliveries(deliveries: DataFrame, original_limits: DataFrame, output: str) -> DataFrame:
+    """Add the records of the deliveries that are not yet in ``records``, all or none, and return all that are."""
+    schema = price_loads.delivered_records(reports.check_layouts(deliveries)).schema.toNullable()
+    log = StoredTable(deliveries.sparkSession, f"{output}/records", schema, partition=F.col("effective_date"))
+    given, taken = log.read().select("limit_row"), original_limits.select("limit_row")
+    if clash := taken.join(given, "limit_row", "left_semi").first():
+        raise InputError(f"input {LIMITS.name}: limit_row {clash.limit_row} was given to a delivered limit in {output}")
+    with freeing_tables():
+        unseen = deliveries.join(log.read().select("delivery_id").distinct(), "delivery_id", "left_anti")
+        unseen = materialize(reports.check_layouts(unseen), "deliveries")
+        _report_refusals(unseen, output, refresh_csv_table)
+        records, (n_records,) = materialize_and_measure(price_loads.delivered_records(unseen), "records", F.count("*"))
+        if n_records:
+            (last_limit_row,) = taken.union(given).agg(F.zeroifnull(F.max("limit_row"))).first()
+            log.merge(str(len(log.batches)), price_loads.number_postings(records, last_limit_row))
+    return log.read()
+
+
+def _report_refusals(deliveries: DataFrame, output: str, write: Callable = write_csv_table) -> None:
     refused = reports.refused_deliveries(deliveries).select("delivery_id", "effective_date", "reason")
-    if n_refused := write_csv_table(refused, f"{output}/refused"):
+    if n_refused := write(refused, f"{output}/refused"):
         logger.warning("Refused %d deliveries; the reasons are in %s/refused", n_refused, output)
 
 

@@ -1,9 +1,9 @@
 """Publish results. A rerun replaces an earlier output, whole or partial, and nothing else."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dosekin.errors import OutputError
@@ -13,7 +13,11 @@ from dosekin.sources.tables import input_locations
 from dosekin.sources.workspace import scratch_location
 
 # What Spark itself leaves in an output folder, finished or not.
-_SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
+_SPARK_FILES = "_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*"
+# An empty file with this prefix names the version of the rows beside it. It goes when they are replaced.
+_VERSION_PREFIX = "_version-"
+# How Spark names the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # What follows the root of a partitioned table in the location of one of its files.
 _PARTITIONED_FILE = re.compile(r"(?<=/)(?:[^/=]+=[^/]*/)+[^/=]+\.[^/=]+/\Z")
 
@@ -56,13 +60,64 @@ def write_table(rows: DataFrame, location: str, rows_per_file: int = 0) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def refresh_csv_table(rows: DataFrame, location: str) -> int:
+    """Like :func:`write_csv_table`, but an earlier output with the same rows is left untouched."""
+    n_rows, version = rows.agg(F.count("*"), digest()).first()
+    marker = SharedPath(rows.sparkSession, location) / f"{_VERSION_PREFIX}{version or ''}"
+    if not marker.exists():
+        write_csv_table(rows, location)
+        marker.touch()
+    return n_rows
+
+
+def refresh_dated_table(
+    build: Callable[[Column], DataFrame], location: str, column: str, versions: Mapping[str | None, str]
+) -> DataFrame:
+    """Keep a Parquet table with a partition per date up to date, and return it as stored.
+
+    ``versions`` names, for each ISO date in ``column``, the rows that belong there now. Only partitions
+    that hold another version are rewritten, with what ``build`` returns given a filter for their dates.
+    A partition gets its version once it is whole, so a run that was stopped anywhere is simply repeated.
+    """
+    nothing = build(F.lit(False))
+    spark, schema = nothing.sparkSession, nothing.schema
+    root, prefix = SharedPath(spark, location), f"{column}="
+    _require_replaceable(spark, location, data=f"{prefix}*")
+    # A date that has lost its rows keeps an empty file. So does an empty table, for readers to find its columns.
+    wanted = {name.removeprefix(prefix): "" for name in root.names() if name.startswith(prefix)}
+    wanted |= {day or _NULL_PARTITION: version for day, version in versions.items()}
+    wanted = wanted or {_NULL_PARTITION: ""}
+    markers = {day: root / f"{prefix}{day}/{_VERSION_PREFIX}{version}" for day, version in wanted.items()}
+    if stale := [day for day, marker in markers.items() if not marker.exists()]:
+        for day in stale:
+            _require_replaceable(spark, f"{root}/{prefix}{day}")
+        is_stale = F.col(column).isin([F.lit(day).cast("date") for day in stale if day != _NULL_PARTITION])
+        rows = build(is_stale | F.isnull(column) if _NULL_PARTITION in stale else is_stale)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", partitionBy=column)
+        for day in stale:
+            if not wanted[day]:
+                write_table(nothing.drop(column), f"{root}/{prefix}{day}")
+            markers[day].touch()
+    return spark.read.schema(schema).parquet(location).select(schema.names)
+
+
+def digest() -> Column:
+    """Aggregate: a name for some rows that does not depend on their order."""
+    return F.sum(F.xxhash64(as_json(F.struct("*"))).cast("decimal(28, 0)")).cast("string")
+
+
+def as_json(row: Column) -> Column:
+    """Text that differs for any two different rows of a table."""
+    return F.to_json(row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def _as_prefix(spark: SparkSession, location: str) -> str:
     """The absolute form with single slashes and a final one, so that a folder is a prefix of all within it."""
     is_plain = re.match(r"file:/|\w+://[^/]", location) and "/." not in location
     return re.sub("/+", "/", f"{location if is_plain else SharedPath(spark, location).uri()}/")
 
 
-def _require_replaceable(spark: SparkSession, location: str) -> None:
-    path = SharedPath(spark, location)
-    if path.exists() and (not path.is_folder() or path.count() > path.count(_SPARK_FILES)):
+def _require_replaceable(spark: SparkSession, location: str, data: str = "part-*") -> None:
+    path, own = SharedPath(spark, location), f"{{{data},{_SPARK_FILES},{_VERSION_PREFIX}*}}"
+    if path.exists() and (not path.is_folder() or path.count() > path.count(own)):
         raise OutputError(f"output {location} exists and is not an earlier output")
