@@ -5,39 +5,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosekin.errors import InputError
-from dosekin.sources.files import DATA_FILES, SharedPath
-from dosekin.sources.outputs import require_apart, write_table
 from dosekin.sources.schemas import Table
-from dosekin.sources.store import StoredTable
-from dosekin.sources.tables import NewFiles, Source, folder_format, locate, read_location
-from dosekin.sources.workspace import discard, materialize
+from dosekin.sources.tables import Source, locate
+from dosekin.streaming.intake import Intake
 
 DEFAULT_BATCHES = 3
 
 # Caps a micro-batch, and so the work that a stop can cost, when the backlog is large.
 MAX_FILES_PER_BATCH = 10_000
 
-FILE_SCHEMA = "path string, length bigint, modificationTime timestamp"
-_NO_WAY_BACK = "A stream cannot take rows back: restore them, or start again with a new output"
-
 
 def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str, n_batches: int) -> DataFrame:
     """Stream what is new in a table in about ``n_batches`` micro-batches, with its declared schema.
 
-    A folder is a landing area: each run takes the files that have been added, and old ones may be
-    cleared away. Of a single file or a catalog table, each run takes the rows that have been added.
-    A run that finds a taken file or row changed fails. Parquet folders are streamed in place; from
-    all other inputs, the new rows are first added to a backlog under ``output``.
+    :mod:`dosekin.streaming.intake` says what counts as new.
     """
-    location = locate(spark, source, table)
-    intake, file_format = _Intake(spark, table, output, n_batches), folder_format(spark, location)
-    in_place = file_format == "parquet" and not intake.backlog.exists()
-    n_files = intake.take_files(location, in_place) if file_format else intake.take_rows(location)
+    location, n_files = Intake(spark, table, output, n_batches).take(locate(spark, source, table))
     files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # By default, Spark passes over a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(location if in_place else f"{intake.backlog}/*")
+    return reader.option("maxFileAge", "36500d").parquet(location)
 
 
 def process_available(
@@ -67,48 +54,3 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class _Intake:
-    """Finds what an input has gained since the last run. Both ways to do so return the number of new files."""
-
-    def __init__(self, spark: SparkSession, table: Table, output: str, n_batches: int):
-        self._spark, self._table, self._output, self._n_batches = spark, table, output, n_batches
-        self._taken = StoredTable(spark, f"{output}/_taken/{table.name}", FILE_SCHEMA)
-        self._name = str(len(self._taken.batches))
-        self.backlog = SharedPath(spark, f"{output}/_backlog/{table.name}")
-
-    def take_files(self, folder: str, in_place: bool) -> int:
-        known = self._taken.read()
-        listed = self._spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(known.columns)
-        new = materialize(listed.join(known, known.columns, "left_anti"), "new_files")
-        if changed := new.join(known, "path", "left_semi").first():
-            raise InputError(f"{changed.path} has changed since it was taken in. {_NO_WAY_BACK}")
-        paths = sorted(row.path for row in new.select("path").collect())
-        if n_files := len(paths):
-            # Reading the files as a table also names any missing column, which a stream would fill with nulls.
-            rows = read_location(self._spark, folder, self._table, only=NewFiles(paths, known.count()))
-            require_apart(self._spark, self._output, [rows])
-            n_files = n_files if in_place else self._add_to_backlog(rows)
-            self._taken.merge(self._name, new)
-        discard(new)
-        return n_files
-
-    def take_rows(self, location: str) -> int:
-        rows = read_location(self._spark, location, self._table)
-        if parts := [f"{self.backlog}/{name}" for name in self._taken.batches]:
-            known = self._spark.read.schema(self._table.ddl).parquet(*parts)
-            if not known.exceptAll(rows).isEmpty():
-                raise InputError(f"rows of {location} have changed or gone since they were taken in. {_NO_WAY_BACK}")
-            rows = rows.exceptAll(known)
-            if rows.isEmpty():
-                return 0
-        n_files = self._add_to_backlog(rows)
-        self._taken.merge(self._name, self._taken.read().limit(0))
-        return n_files
-
-    def _add_to_backlog(self, rows: DataFrame) -> int:
-        """A stop before this intake is recorded leaves a part that the next run replaces, unread."""
-        part = self.backlog / self._name
-        write_table(rows, str(part), rows_per_file=math.ceil(rows.count() / self._n_batches))
-        return part.count(DATA_FILES)

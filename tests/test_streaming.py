@@ -90,8 +90,7 @@ def test_a_stream_takes_added_rows_and_never_ignores_changed_ones(spark, odd, tm
         return stream_listing_counts(spark, source, output, n_batches=1)
 
     run(rows[::2])
-    if kind != "folder":
-        assert_matches_sql(run(rows), statement("stream_listing_counts"), odd)
+    assert_matches_sql(run(rows), statement("stream_listing_counts"), odd)
     with pytest.raises(InputError, match="changed"):
         run(rows[1:])
 
@@ -103,3 +102,76 @@ def test_deliveries_added_to_an_orc_folder_are_taken(spark, odd, tmp_path):
         deliveries.write.orc(str(tmp_path / "landing"), mode="append")
         prices = stream_price_deliveries(spark, source, output, n_batches=1)
     assert_same_rows(prices, stream_price_deliveries(spark, odd, n_batches=1).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "streamed"),
+    [
+        ("stream_directory_upsert", ["drug_package"]),
+        ("stream_listing_counts", ["drug_package"]),
+        ("stream_recode_alerts", ["catalog_release"]),
+        ("stream_price_deliveries", ["price_delivery"]),
+        ("stream_price_join", ["billing_crosswalk", "billing_limit"]),
+    ],
+)
+def test_of_an_overwritten_table_only_the_added_rows_are_taken(spark, odd, tmp_path, name, streamed):
+    source, output = {**{table: tmp_path / table for table in streamed}, "*": odd}, str(tmp_path / "output")
+
+    def overwrite_and_run(wanted: slice):
+        for table in streamed:
+            rows = frame(spark, TABLES[table].ddl, ODD_TABLES[table][wanted])
+            rows.coalesce(2).write.parquet(str(source[table]), mode="overwrite")
+        return JOBS[name](spark, source, output, n_batches=1)
+
+    overwrite_and_run(slice(None, None, 2))
+    assert_same_rows(overwrite_and_run(slice(None)), JOBS[name](spark, odd, n_batches=1).collect())
+    with pytest.raises(InputError, match=f"1 rows of {source[streamed[0]]} have changed or gone"):
+        overwrite_and_run(slice(1, None))
+
+
+class Landing:
+    """A folder of package files, each row given by one digit, and the stream that counts them."""
+
+    def __init__(self, spark, root: Path, suffix: str):
+        self._spark, self._root, self._suffix = spark, root, suffix
+        (root / "new files").mkdir()
+
+    def count_after(self, files: dict[str, str | None], prefix: str = "") -> int:
+        """Write or, given none, remove some files, and return how many rows the stream has then counted."""
+        for name, digits in files.items():
+            file = self._root / "new files" / f"{name}.{self._suffix}"
+            ddl = "ndcpackagecode string, listed_at timestamp_ntz, productndc string, packagedescription string"
+            rows = arrow_table(ddl, [(f"11111-0001-0{digit}", "2025-01-01 00:00:00") for digit in digits or ""])
+            write = pyarrow.csv.write_csv if self._suffix == "csv" else pq.write_table
+            write(rows, file)
+            if digits is None:
+                file.unlink()
+        source = {"drug_package": f"{prefix}{self._root}/new files"}
+        return stream_listing_counts(self._spark, source, str(self._root / "output"), n_batches=1).first().n_rows
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "csv"])
+def test_compacted_files_are_told_from_cleared_ones(spark, tmp_path, suffix):
+    folder = Landing(spark, tmp_path, suffix)
+    assert folder.count_after({"a": "112", "b": "3"}) == 4
+    assert folder.count_after({"a": None, "b": None, "compacted": "431211"}) == 6
+    assert folder.count_after({"compacted": None, "c": "56"}) == 8
+    with pytest.raises(InputError, match="give it as landing:"):
+        folder.count_after({"c": None, "d": "67"})
+    assert folder.count_after({}, prefix="landing:") == 10
+
+
+def test_a_declared_landing_area_is_streamed_in_place_and_may_repeat_rows(spark, tmp_path):
+    folder = Landing(spark, tmp_path, "parquet")
+    assert folder.count_after({"part-1": "12"}, prefix="landing:") == 2
+    assert folder.count_after({"part-1": None, "part-2": "12"}, prefix="landing:") == 4
+    assert not (tmp_path / "output" / "_backlog").exists()
+    with pytest.raises(InputError, match="part-2.parquet has changed"):
+        folder.count_after({"part-2": "123"}, prefix="landing:")
+
+
+def test_a_table_replaced_by_wholly_other_rows_is_refused(spark, tmp_path):
+    folder = Landing(spark, tmp_path, "parquet")
+    folder.count_after({"part-1": "12"})
+    with pytest.raises(InputError, match="2 rows of .* have changed or gone"):
+        folder.count_after({"part-1": None, "part-2": "34"})
