@@ -45,12 +45,15 @@ def diff_descriptions(old: Column, new: Column) -> Column:
     return F.when(is_coded & ~old["description"].eqNullSafe(new["description"]), "redescribed")
 
 
-def diff_catalogs(old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
-    """Up to two changes per package: one of its code and one of its description."""
+def diff_catalogs(old_catalog: DataFrame, new_catalog: DataFrame, *within: str) -> DataFrame:
+    """Up to two changes per package: one of its code and one of its description.
+
+    Columns named in ``within`` tell apart several comparisons that are made at once.
+    """
 
     def one_per_ndc(catalog: DataFrame, side: str) -> DataFrame:
         row = F.max(F.struct(CODE, *TEXTS)).alias(side)
-        return catalog.where(F.isnotnull("ndc")).groupBy("ndc").agg(row)
+        return catalog.where(F.isnotnull("ndc")).groupBy(*within, "ndc").agg(row)
 
     def change(kind: Column, field: str) -> Column:
         return F.struct(kind.alias("change_type"), old[field].alias("old_value"), new[field].alias("new_value"))
@@ -62,14 +65,20 @@ def diff_catalogs(old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
     )
     return (
         one_per_ndc(old_catalog, "old")
-        .join(one_per_ndc(new_catalog, "new"), "ndc", "full")
+        .join(one_per_ndc(new_catalog, "new"), [*within, "ndc"], "full")
         .select("*", F.inline(changes))
         .dropna(subset="change_type")
         .withColumn("shown", F.when(F.col("change_type") == "deprecated", old).otherwise(new))
-        .select("ndc", "change_type", "old_value", "new_value", *(f"shown.{text}" for text in TEXTS))
+        .select(*within, "ndc", "change_type", "old_value", "new_value", *(f"shown.{text}" for text in TEXTS))
     )
 
 
+def change_log(releases: DataFrame, calendar: Calendar) -> DataFrame:
+    """What each release of the calendar but the first changed, all in one join. A release may have no rows."""
+    before = releases.withColumn("release_date", calendar.day(calendar.step() + 1)).dropna(subset="release_date")
+    return diff_catalogs(before, releases.where(calendar.step() > 1), "release_date")
+
+
 def check_releases(releases: DataFrame) -> DataFrame:
     """Count each release's repeats, malformed codes and gaps."""
     undescribed = (F.coalesce("description", F.lit("")) == "").alias("undescribed")

@@ -39,7 +39,7 @@ def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = N
     for name, own_inputs in (("old", earlier), ("new", inputs)):
         discard(_build_and_publish(own_inputs, f"{output}/{name}", terminology=terminology))
     discard(*terminology)
-    return diff_catalogs(spark, f"{output}/old", f"{output}/new", f"{output}/changes")
+    return diff_catalogs(spark, f"{output}/old", f"{output}/new", f"{output}/changes", keep_markers=True)
 
 
 def concept_candidates(spark: SparkSession, source: Source) -> DataFrame:

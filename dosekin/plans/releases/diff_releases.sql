@@ -1,21 +1,2 @@
-WITH steps AS (
-    FROM release_steps WHERE release_date = (SELECT max(release_date) FROM catalog_release)
-), changes AS (
-    SELECT ndc,
-           CASE
-               WHEN earlier.code IS NULL THEN 'added'
-               WHEN later.code IS NULL THEN 'deprecated'
-               ELSE 'recoded'
-           END AS change_type,
-           earlier.code AS old_value, later.code AS new_value,
-           if(later.code IS NULL, earlier, later) AS shown
-    FROM steps
-    WHERE earlier.code IS DISTINCT FROM later.code
-    UNION ALL
-    SELECT ndc, 'redescribed', earlier.description, later.description, later
-    FROM steps
-    WHERE (earlier.code IS NOT NULL OR later.code IS NOT NULL)
-      AND earlier.description IS DISTINCT FROM later.description
-)
-SELECT ndc, change_type, old_value, new_value, shown.description, shown.strength, shown.measure
-FROM changes
+SELECT * EXCLUDE (release_date) FROM release_changes
+WHERE release_date = (SELECT max(release_date) FROM catalog_release)

@@ -1,21 +1,25 @@
 """Jobs over the table of all published catalog releases."""
 
 import datetime
+import functools
+import itertools
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosekin.errors import OutputError
+from dosekin.errors import InputError, OutputError
+from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.operators import releases
 from dosekin.operators.timeline import Calendar
 from dosekin.sources.files import SharedPath
-from dosekin.sources.outputs import choose_output, write_csv_table, write_table
-from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, PUBLISHED_CATALOG, RELEASES
+from dosekin.sources.outputs import choose_output, digest, write_csv_table, write_table
+from dosekin.sources.schemas import NEW_CATALOG, OLD_CATALOG, PUBLISHED_CATALOG, RELEASES, Table
 from dosekin.sources.store import StoredTable
-from dosekin.sources.tables import Source, read_location, read_table
+from dosekin.sources.tables import Source, read_all, read_location, read_table
 from dosekin.sources.workspace import discard, materialize
 
 logger = logging.getLogger(__name__)
@@ -54,7 +58,7 @@ def add_releases(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], outpu
     written. Unlike ``add_release``, this reads N/A, NA and NULL as null and keeps one row per package.
     Rows without an NDC go to ``_quarantine`` in ``output``, which readers of the history do not see.
     """
-    inputs = [read_location(spark, one.location, PUBLISHED_CATALOG, headings=one.columns) for one in catalogs]
+    inputs = _read_archive(spark, catalogs, PUBLISHED_CATALOG)
     output = choose_output(spark, output, "releases", inputs)
     for one, rows in zip(catalogs, inputs):
         rows, partition = materialize(rows, "archived_catalog"), f"release_date={one.release_date}"
@@ -73,14 +77,38 @@ def diff_catalogs(
     output: str | None = None,
     old_columns: Headings = None,
     new_columns: Headings = None,
+    keep_markers: bool = False,
 ) -> DataFrame:
     """Compare any two catalogs, given as tables or headed CSV, and write the changes as CSV.
 
     ``old_columns`` and ``new_columns`` map our column names to each catalog's headings where they differ.
+    Fields that are empty, N/A, NA or NULL are null, as when an archive is filed. ``keep_markers`` reads
+    the last three as text, which is right for catalogs that this library has published.
     """
-    old_catalog = read_location(spark, old, OLD_CATALOG, null_markers=(), headings=old_columns)
-    new_catalog = read_location(spark, new, NEW_CATALOG, null_markers=(), headings=new_columns)
-    return _report_changes(old_catalog, new_catalog, output)
+    markers = () if keep_markers else NULL_MARKERS
+    sides = (old, OLD_CATALOG, markers, old_columns), (new, NEW_CATALOG, markers, new_columns)
+    return _report_changes(*read_all(lambda side: read_location(spark, *side), sides), output)
+
+
+def diff_archive(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], output: str | None = None) -> DataFrame:
+    """Write the change log of an archive of catalogs as CSV: each one compared with the one before it by date.
+
+    Each catalog has a location, a date and perhaps its own headings. All are read as ``add_releases``
+    reads them, and checked before anything is written. Rows are those of ``diff_releases``, with the
+    ``release_date`` of the newer catalog. A code that turns into N/A is therefore deprecated, not recoded.
+    """
+    ordered = sorted(catalogs, key=lambda one: one.release_date)
+    for earlier, later in itertools.pairwise(ordered):
+        if earlier.release_date == later.release_date:
+            raise InputError(f"{earlier.location} and {later.location} are both dated {later.release_date}")
+    inputs = _read_archive(spark, ordered, replace(OLD_CATALOG, name=PUBLISHED_CATALOG.name))
+    output = choose_output(spark, output, "change_log", inputs)
+    dated = [rows.withColumn("release_date", F.lit(one.release_date)) for one, rows in zip(ordered, inputs)]
+    none = spark.createDataFrame([], f"{OLD_CATALOG.ddl}, release_date date").limit(0)
+    calendar = Calendar("release_date", tuple(one.release_date for one in ordered))
+    changes = materialize(releases.change_log(functools.reduce(DataFrame.union, dated, none), calendar), "changes")
+    write_csv_table(changes, output)
+    return changes
 
 
 def diff_releases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -170,30 +198,29 @@ def upsert_catalog_master(spark: SparkSession, source: Source, output: str | Non
     output = choose_output(spark, output, "catalog_master", [published])
     # A release touches nearly every package, so each one might as well rewrite the table.
     master = StoredTable(spark, output, releases.MASTER_SCHEMA, releases.merge_master_entries, snapshot_every=1)
-    for release_date, digest in sorted(published.groupBy("release_date").agg(_digest()).dropna().collect()):
+    for release_date, version in sorted(published.groupBy("release_date").agg(digest()).dropna().collect()):
         versions = [batch.split("_")[1] for batch in master.batches if batch.startswith(f"{release_date}_")]
-        if versions[-1:] != [digest]:
+        if versions[-1:] != [version]:
             release, number = published.where(F.col("release_date") == release_date), len(master.batches)
-            master.merge(f"{release_date}_{digest}_{number}", releases.master_entries(release, number))
+            master.merge(f"{release_date}_{version}_{number}", releases.master_entries(release, number))
     return releases.describe_master(master.read())
 
 
+def _read_archive(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], table: Table) -> list[DataFrame]:
+    return read_all(lambda one: read_location(spark, one.location, table, headings=one.columns), catalogs)
+
+
 def _file_release(rows: DataFrame, origin: str, partition: str) -> DataFrame:
     spark = rows.sparkSession
     if not SharedPath(spark, f"{partition}/_SUCCESS").exists():
         return write_table(rows, partition)
     filed = spark.read.schema(rows.schema).parquet(partition)
-    if filed.agg(_digest()).first() != rows.agg(_digest()).first():
+    if filed.agg(digest()).first() != rows.agg(digest()).first():
         day = partition.rpartition("=")[2]
         raise OutputError(f"another release is filed under {day}; file {origin} under a later date")
     return filed
 
 
-def _digest() -> Column:
-    """Aggregate: a name for some rows that does not depend on their order."""
-    return F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")).cast("string")
-
-
 def _report_changes(old: DataFrame, new: DataFrame, output: str | None) -> DataFrame:
     output = choose_output(new.sparkSession, output, "changes", [old, new])
     changes = materialize(releases.diff_catalogs(old, new), "changes")

@@ -8,8 +8,11 @@ from dosekin.cli import main
 from dosekin.errors import InputError, OutputError
 from dosekin.operators import releases
 from dosekin.plans.releases.jobs import (
+    ArchivedCatalog,
     add_release,
+    add_releases,
     approx_catalog_growth,
+    diff_archive,
     diff_catalogs,
     diff_releases,
     upsert_catalog_master,
@@ -28,7 +31,8 @@ def test_two_csv_catalogs_are_compared_as_text(spark, tmp_path):
     old.write_text(f"NDC,Short Code,{texts}\n01,007,X,1,mg\n02,1e3,X,1,mg\n03,a,X,1,mg\n04,a,X,1,mg\n06,,X,,\n")
     new.write_text(f"Pkg. No,Class,{texts}\n01,007,X,2,g\n02,1000,X,2,g\n03,a,NA,2,g\n05,c,Z,2,g\n06,,Y,,\n")
     old_columns, new_columns = {releases.CODE: "Short Code"}, {"ndc": "Pkg. No", releases.CODE: "Class"}
-    changes = diff_catalogs(spark, str(old), str(new), str(tmp_path / "changes"), old_columns, new_columns)
+    files = map(str, (old, new, tmp_path / "changes"))
+    changes = diff_catalogs(spark, *files, old_columns, new_columns, keep_markers=True)
     assert_same_rows(
         changes,
         [
@@ -43,6 +47,49 @@ def test_two_csv_catalogs_are_compared_as_text(spark, tmp_path):
     assert len(read_csv_parts(tmp_path / "changes")) == 6
 
 
+def archive(folder, *bodies: str) -> list[ArchivedCatalog]:
+    """One file per month, the latest first."""
+    for month, body in enumerate(bodies, 1):
+        (folder / f"{month}.csv").write_text(f"NDC,Class,Supplier,Description,Strength,Measure\n{body}")
+    months, columns = range(len(bodies), 0, -1), {releases.CODE: "Class"}
+    return [ArchivedCatalog(str(folder / f"{month}.csv"), datetime.date(2026, month, 1), columns) for month in months]
+
+
+def test_files_with_null_markers_compare_as_they_do_once_filed(spark, tmp_path):
+    new, old = archive(
+        tmp_path,
+        '01,a,,X,1,mg\n02,b,,N/A,NA,\n03,N/A,,X,,\nN/A,c,,X,,\n04,"NA",,X,,\n04,d,,X,,\n',
+        "01,NULL,,X,2,g\n01,NULL,,X,2,g\n02,b,,NULL,,\n03,NULL,,Y,,\nNULL,e,,X,,\n04,d,,X,,\n",
+    )
+    expected = [("01", "deprecated", "a", None, "X", "1", "mg")]
+    assert_same_rows(diff_catalogs(spark, old.location, new.location, None, old.columns, new.columns), expected)
+    assert_same_rows(diff_archive(spark, [new, old]).drop("release_date"), expected)
+    add_releases(spark, [new, old], str(tmp_path / "catalog_release"))
+    assert_same_rows(diff_releases(spark, str(tmp_path)), expected)
+
+
+def test_the_change_log_compares_each_file_with_the_one_before_even_if_empty(spark, tmp_path):
+    catalogs = archive(tmp_path, "01,a,,,,\n", "01,b,,,,\n", "", "01,a,,,,\n")
+    changes = diff_archive(spark, catalogs, str(tmp_path / "log"))
+    assert_same_rows(
+        changes.selectExpr("month(release_date)", "change_type", "old_value", "new_value"),
+        [(2, "recoded", "a", "b"), (3, "deprecated", "b", None), (4, "added", None, "a")],
+    )
+    assert len(read_csv_parts(tmp_path / "log")) == 3
+    assert diff_archive(spark, catalogs[:1]).isEmpty() and diff_archive(spark, []).isEmpty()
+
+
+def test_every_faulty_file_of_an_archive_is_named_before_anything_is_written(spark, tmp_path):
+    ragged, unmapped, sound = archive(tmp_path, "01,a,,,,\n", "", "01,a,Acme, Inc.,X,1,mg\n")
+    missing = ArchivedCatalog(str(tmp_path / "4.csv"), datetime.date(2026, 4, 1))
+    faults = "2.csv lacks column equivalence_code.*3.csv has a record with 7 fields.*Acme, Inc.*4.csv does not exist"
+    with pytest.raises(InputError, match=faults):
+        diff_archive(spark, [ragged, unmapped._replace(columns=None), sound, missing], str(tmp_path / "log"))
+    with pytest.raises(InputError, match="both dated"):
+        diff_archive(spark, [sound, sound], str(tmp_path / "log"))
+    assert not (tmp_path / "log").exists()
+
+
 def test_a_missing_catalog_is_named(spark, odd, tmp_path):
     with pytest.raises(InputError, match="new_catalog"):
         diff_catalogs(spark, f"{odd}/catalog_release.parquet", str(tmp_path / "new.csv"))
