@@ -22,21 +22,26 @@ MISSING_PART = "nan"
 
 
 @built_once
-def equivalence_key(
-    drug: str, route: str, strength_key: str, container: str, dosage_form: str, distinct_brand: str
-) -> Column:
-    """The text that interchangeable packages share; null without a strength.
+def equivalence_key(*columns: str) -> Column:
+    """The text that interchangeable packages share: the :func:`key_parts`, end to end; null without a strength.
 
     Supplier, package count and units are deliberately not part of it.
     """
-    specifiers = F.concat_ws(
-        "",
-        F.when(F.col(container).isin(*DISTINCT_CONTAINERS), F.col(container)),
-        F.when(F.col(dosage_form).isin(*DISTINCT_DOSAGE_FORMS), F.col(dosage_form)),
-        distinct_brand,
-    )
-    missing = F.lit(MISSING_PART)
-    return F.concat(F.coalesce(drug, missing), F.coalesce(route, missing), strength_key, specifiers)
+    return F.concat(*key_parts(*columns).values())
+
+
+def key_parts(
+    drug: str, route: str, strength_key: str, container: str, dosage_form: str, distinct_brand: str
+) -> dict[str, Column]:
+    """The texts that make up a key, in order. One that the key leaves out is empty."""
+    return {
+        "drug": F.coalesce(drug, F.lit(MISSING_PART)),
+        "route": F.coalesce(route, F.lit(MISSING_PART)),
+        "strength": F.col(strength_key),
+        "container": F.when(F.col(container).isin(*DISTINCT_CONTAINERS), F.col(container)).otherwise(""),
+        "injector": F.when(F.col(dosage_form).isin(*DISTINCT_DOSAGE_FORMS), F.col(dosage_form)).otherwise(""),
+        "brand": F.coalesce(distinct_brand, F.lit("")),
+    }
 
 
 def equivalence_code(key: str) -> Column:

@@ -25,6 +25,9 @@ DISPLAY_COLUMNS = (
     "dea_schedule",
 )
 
+# The columns of keyed listings from which the key is made.
+KEY_COLUMNS = ("drug", "dosage_route", "strength_key", "container", "dosage_form", "distinct_brand")
+
 CATALOG_COLUMNS = (
     "ndc",
     "rxcui",
@@ -93,9 +96,14 @@ def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
 def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
     """Listings with their concept, published form and route, and ``equivalence_key``, but no description."""
     packages, products, rules, ndc_map, relations, names = inputs
+    linked = linked_listings(packages, products, rules, ndc_map, *carry)
+    return attach_keys(linked, concept_dose_forms(relations, names), rules)
+
+
+def attach_keys(linked: DataFrame, dose_forms: DataFrame, rules: DataFrame) -> DataFrame:
+    """Hold the peers' votes among listings with their own concept, and add form, route and ``equivalence_key``."""
     return (
-        linked_listings(packages, products, rules, ndc_map, *carry)
-        .transform(resolve_forms, concept_dose_forms(relations, names).drop("dose_form_rxcui", "group_rxcui"))
+        resolve_forms(linked, dose_forms.drop("dose_form_rxcui", "group_rxcui"))
         .transform(resolve_concepts)
         .transform(equivalence_keys, rules)
     )
@@ -149,11 +157,10 @@ def equivalence_keys(listings: DataFrame, rules: DataFrame) -> DataFrame:
         .distinct()
     )
     drug = F.coalesce(F.col("concept_bucket").cast("string"), "substance")
-    key = codes.equivalence_key("drug", "dosage_route", "strength_key", "container", "dosage_form", "distinct_brand")
     return (
         listings.withColumns({"drug": drug, "brand_key": F.lower("brand")})
         .transform(lookup, distinct_brands, ["brand_key"])
-        .withColumn("equivalence_key", key)
+        .withColumn("equivalence_key", codes.equivalence_key(*KEY_COLUMNS))
     )
 
 

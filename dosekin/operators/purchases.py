@@ -9,11 +9,21 @@ from dosekin.operators.keyed import lookup
 from dosekin.operators.releases import CODE
 
 
-def code_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each line's ``catalog_ndc``, class code and ``units``, or the ``reason`` why it cannot be used.
+def match_ndcs(rows: DataFrame, column: str, entries: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the entry for the code in ``column`` as it is written, and failing that in its 5-4-2 form.
 
-    A purchased code is looked up as written, and failing that in its 5-4-2 form.
+    ``entries`` has two columns, a distinct code and its entry.
     """
+    return (
+        lookup(rows, entries.toDF(column, "as_written"), [column])
+        .withColumn("conformed", normalize_ndc(column))
+        .transform(lookup, entries.toDF("conformed", "as_conformed"), ["conformed"])
+        .select(*rows.columns, F.coalesce("as_written", "as_conformed").alias(name))
+    )
+
+
+def code_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each line's ``catalog_ndc``, class code and ``units``, or the ``reason`` why it cannot be used."""
     entries = catalog.groupBy("ndc").agg(F.max(F.struct(F.col("ndc").alias("catalog_ndc"), CODE, "package_count")))
     is_complete = F.isnotnull("purchase_date") & is_positive("packages") & is_positive("total")
     reason = (
@@ -23,10 +33,7 @@ def code_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.coalesce("package_count", F.lit(0)) <= 0, "no_package_count")
     )
     return (
-        lookup(purchases, entries.toDF("ndc", "as_written"), ["ndc"])
-        .withColumn("conformed", normalize_ndc("ndc"))
-        .transform(lookup, entries.toDF("conformed", "as_conformed"), ["conformed"])
-        .withColumn("entry", F.coalesce("as_written", "as_conformed"))
+        match_ndcs(purchases, "ndc", entries, "entry")
         .select(*purchases.columns, "entry.*")
         .withColumns({"units": F.col("packages") * F.col("package_count"), "reason": reason})
     )

@@ -172,8 +172,8 @@ def class_shortage_risk(packages: DataFrame, directory_packages: DataFrame) -> D
     return lookup(classes, levels, risk).drop("stop")
 
 
-def _market_spans(packages: DataFrame, directory_packages: DataFrame) -> DataFrame:
-    """The packages, once for each span in which the directory markets them, from day ``start`` through ``stop``."""
+def marketing_spans(directory_packages: DataFrame) -> DataFrame:
+    """Each sound span in which an ``ndc`` is on sale, not as a sample: day ``start`` through ``stop``."""
     return (
         directory_packages.where(~F.col("sample_package").eqNullSafe("Y"))
         .select(
@@ -182,5 +182,9 @@ def _market_spans(packages: DataFrame, directory_packages: DataFrame) -> DataFra
             F.coalesce(F.unix_date("endmarketingdate"), F.lit(NEVER)).alias("stop"),
         )
         .where("start <= stop")
-        .transform(lookup, packages, ["ndc"], how="inner")
     )
+
+
+def _market_spans(packages: DataFrame, directory_packages: DataFrame) -> DataFrame:
+    """The packages, once for each of their :func:`marketing_spans`."""
+    return lookup(marketing_spans(directory_packages), packages, ["ndc"], how="inner")

@@ -1,23 +1,27 @@
-"""Jobs that answer purchasing questions from the latest catalog release."""
+"""Jobs that answer purchasing questions from the latest catalog release, or from a fresh build."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosekin.operators import supply
+from dosekin.operators import substitutions, supply
+from dosekin.operators.catalog import keyed_listings
 from dosekin.operators.hierarchy import concept_ingredients
 from dosekin.operators.purchases import class_spend, code_purchases
 from dosekin.operators.releases import current_packages
+from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.sources.outputs import choose_output, write_table
 from dosekin.sources.schemas import (
     CONCEPT_NAMES,
     CONCEPT_RELATIONS,
     COUNTED_CATALOG,
     NDC_MAP,
+    ORDERS,
     PACKAGES,
     PURCHASES,
     RELEASES,
+    SUBSTITUTIONS,
 )
 from dosekin.sources.tables import Source, read_location, read_table, read_tables
-from dosekin.sources.workspace import discard, materialize
+from dosekin.sources.workspace import discard, freeing_tables, materialize
 
 DATED_PACKAGES = PACKAGES.requiring("startmarketingdate", "endmarketingdate", "sample_package")
 
@@ -102,3 +106,33 @@ def purchase_spend(spark: SparkSession, purchases: str, catalog: str, output: st
     accepted = write_table(lines.where("reason IS NULL").drop("reason"), f"{output}/lines")
     discard(lines)
     return class_spend(accepted)
+
+
+def fill_orders(spark: SparkSession, orders: str, source: Source, output: str | None = None) -> DataFrame:
+    """Fill orders for packages that are off the market with an interchangeable one that is on sale that day.
+
+    ``orders`` has ``ndc``, ``order_date``, ``packages`` and perhaps an ``order_id``. Each line is filled
+    ``as_ordered``, is ``substituted`` by the package of its class with the nearest package count, or stays
+    ``unfilled``. The quantity is converted and rounded up. Under ``output`` lie ``lines``, for a pharmacist
+    to verify, and ``quarantine`` for those without a code, a date or a usable quantity.
+    """
+    lines, inputs = read_location(spark, orders, ORDERS), read_catalog_inputs(spark, source, DATED_PACKAGES)
+    output = choose_output(spark, output, "filled_orders", [lines, *inputs])
+    lines = lines.withColumn("reason", substitutions.order_fault())
+    write_table(lines.where("reason IS NOT NULL"), f"{output}/quarantine")
+    with freeing_tables():
+        usable, listings = lines.where("reason IS NULL").drop("reason"), keyed_listings(inputs, "package_count")
+        return write_table(substitutions.fill_orders(usable, listings, inputs.packages), f"{output}/lines")
+
+
+def check_deliveries(spark: SparkSession, pairs: str, source: Source, output: str | None = None) -> DataFrame:
+    """Tell for pairs of ordered and delivered packages whether they are interchangeable, and if not, why not.
+
+    ``pairs`` has ``ordered_ndc`` and ``received_ndc``. One row per distinct pair is written to ``output``,
+    with its number of lines. The ``verdict`` is ``same``, ``interchangeable``, ``different``, or ``unknown``
+    if a package has no class. It goes by the whole key, since two classes can share a short code.
+    """
+    lines, inputs = read_location(spark, pairs, SUBSTITUTIONS), read_catalog_inputs(spark, source)
+    output = choose_output(spark, output, "checked_pairs", [lines, *inputs])
+    with freeing_tables():
+        return write_table(substitutions.check_pairs(lines, keyed_listings(inputs)), output)

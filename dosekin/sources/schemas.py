@@ -110,6 +110,21 @@ PUBLISHED_CATALOG = Table("catalog", {**OLD_CATALOG.columns, "supplier": "string
 COUNTED_CATALOG = Table("catalog", {"ndc": "string", "equivalence_code": "string", "package_count": "bigint"})
 
 PURCHASES = Table("purchases", {"ndc": "string", "purchase_date": "date", "packages": "double", "total": "double"})
+ORDERS = Table(
+    "package_orders",
+    {"order_id": "string", "order_date": "date", "ndc": "string", "packages": "double"},
+    optional=frozenset({"order_id"}),
+)
+SUBSTITUTIONS = Table("substitutions", {"ordered_ndc": "string", "received_ndc": "string"})
+
+SAMPLE = Table(
+    "sampled_pairs",
+    {"ndc": "string", "partner_ndc": "string", "dosage_route": "string", "weight": "double"},
+)
+VERDICTS = Table(
+    "verdicts",
+    {"ndc": "string", "partner_ndc": "string", "verdict_date": "date", "interchangeable": "boolean"},
+)
 
 RELEASES = Table(
     "catalog_release",
