@@ -1,23 +1,29 @@
-"""Proposals for mending package codes and concept links at their source."""
+"""Proposals for mending package codes and concept links at their source, and the map that results from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosekin.functions.ndc import possible_ndcs, valid_ndc
+from dosekin.functions.codes import equivalence_code
+from dosekin.functions.ndc import normalize_ndc, possible_ndcs, valid_ndc
 from dosekin.functions.text import words
+from dosekin.operators.catalog import CatalogInputs, attach_keys
+from dosekin.operators.concepts import attach_own_concept, distinct_candidates
+from dosekin.operators.hierarchy import concept_ingredients, current_concepts
 from dosekin.operators.keyed import lookup, most_frequent
 from dosekin.operators.pricing import clean_crosswalk, has_malformed_ndc
+from dosekin.operators.terminology import concept_dose_forms
 from dosekin.sources.workspace import materialize
 
 
-def recover_ndcs(packages: DataFrame, ndc_map: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def recover_ndcs(packages: DataFrame, ndc_map: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
     """The directory packages that each malformed code could mean, and the one it means if there is just one."""
-    from_terminology = ndc_map.where(valid_ndc("ndc").isNull()).select(F.lit("terminology").alias("origin"), "ndc")
-    from_crosswalk = clean_crosswalk(crosswalk).where(has_malformed_ndc()).select(F.lit("crosswalk"), "ndc")
+    malformed = ndc_map.where(valid_ndc("ndc").isNull()).select(F.lit("terminology").alias("origin"), "ndc")
+    if crosswalk is not None:
+        from_crosswalk = clean_crosswalk(crosswalk).where(has_malformed_ndc())
+        malformed = malformed.union(from_crosswalk.select(F.lit("crosswalk"), "ndc"))
     listed = packages.select(valid_ndc("ndcpackagecode").alias("reading")).distinct()
     return (
-        from_terminology.union(from_crosswalk)
-        .where("ndc != ''")
+        malformed.where("ndc != ''")
         .groupBy("origin", F.col("ndc").alias("raw_ndc"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("reading", F.explode_outer(possible_ndcs("raw_ndc")))
@@ -30,6 +36,65 @@ def recover_ndcs(packages: DataFrame, ndc_map: DataFrame, crosswalk: DataFrame)
 
 def wrong_ingredient_links(candidates: DataFrame, listings: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The candidate concepts with an ingredient whose words the listing's substance lacks."""
+    checked = _check_ingredients(candidates, listings, ingredients)
+    checked = materialize(
+        checked.select("ndc", "rxcui", "substance", "chosen", "foreign_ingredients", "support"), "checked_links"
+    )
+    fits = F.array_size("foreign_ingredients") == 0
+    better = checked.where(fits).groupBy("ndc").agg(most_frequent("rxcui", "support").alias("better_rxcui"))
+    return checked.where(~fits).drop("support").join(better, "ndc", "left")
+
+
+def repair_links(inputs: CatalogInputs, listings: DataFrame) -> DataFrame:
+    """Every row of the map as ``old_ndc`` and ``old_rxcui``, beside its corrected ``ndc`` and ``rxcui``.
+
+    ``repairs`` lists what was done to it, in this order: ``recovered_ndc``, ``replaced_concept``, and
+    ``removed`` if the link that results has a foreign ingredient.
+    """
+    packages, _, _, ndc_map, relations, names = inputs
+    recovered = recover_ndcs(packages, ndc_map).selectExpr("raw_ndc AS old_ndc", "ndc AS recovered")
+    current = current_concepts(relations).selectExpr("rxcui AS old_rxcui", "current_rxcui")
+    updated = materialize(
+        lookup(ndc_map.selectExpr("ndc AS old_ndc", "rxcui AS old_rxcui"), recovered, ["old_ndc"])
+        .transform(lookup, current, ["old_rxcui"])
+        .withColumns({"ndc": F.coalesce("recovered", "old_ndc"), "rxcui": F.coalesce("current_rxcui", "old_rxcui")}),
+        "updated_map",
+    )
+    wrong = (
+        _check_ingredients(distinct_candidates(updated), listings, concept_ingredients(updated, relations, names))
+        .where(F.array_size("foreign_ingredients") > 0)
+        .selectExpr("ndc AS conformed", "rxcui", "true AS is_wrong")
+    )
+    causes = {"recovered_ndc": "recovered", "replaced_concept": "current_rxcui", "removed": "is_wrong"}
+    repairs = F.array_compact(F.array(*(F.when(F.isnotnull(cause), repair) for repair, cause in causes.items())))
+    judged = lookup(updated.withColumn("conformed", normalize_ndc("ndc")), wrong, ["conformed", "rxcui"])
+    return judged.select("old_ndc", "old_rxcui", "ndc", "rxcui", repairs.alias("repairs"))
+
+
+def compare_maps(inputs: CatalogInputs, listings: DataFrame, new_map: DataFrame) -> DataFrame:
+    """The listings whose concepts or class code differ under another map, with all votes counted afresh."""
+    dose_forms = materialize(concept_dose_forms(inputs.relations, inputs.names), "dose_forms")
+
+    def outcome(ndc_map: DataFrame, side: str) -> DataFrame:
+        links = materialize(distinct_candidates(ndc_map), "concept_links")
+        concepts = links.groupBy("ndc").agg(F.sort_array(F.collect_list("rxcui")).alias("rxcuis"))
+        keyed = attach_keys(attach_own_concept(listings, links), dose_forms, inputs.rules)
+        return keyed.join(concepts, "ndc", "left").selectExpr(
+            "ndc", f"coalesce(rxcuis, array()) AS {side}_rxcuis", f"equivalence_key AS {side}_key"
+        )
+
+    return (
+        outcome(inputs.ndc_map, "old")
+        .join(outcome(new_map, "new"), "ndc")
+        .where("old_rxcuis != new_rxcuis OR NOT old_key <=> new_key")
+        .withColumns({"old_code": equivalence_code("old_key"), "new_code": equivalence_code("new_key")})
+        .selectExpr("ndc", "old_rxcuis", "new_rxcuis", "old_code", "new_code", "NOT old_code <=> new_code AS recoded")
+        .where("old_rxcuis != new_rxcuis OR recoded")
+    )
+
+
+def _check_ingredients(links: DataFrame, listings: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """The links that can be checked, with the listing's ``substance`` and the concept's ``foreign_ingredients``."""
     named = (
         ingredients.select("rxcui", F.struct("ingredient", words("ingredient").alias("words")).alias("named"))
         .where(F.array_size("named.words") > 0)
@@ -38,12 +103,5 @@ def wrong_ingredient_links(candidates: DataFrame, listings: DataFrame, ingredien
     )
     labels = listings.select("ndc", "substance", words("substance").alias("label")).where(F.array_size("label") > 0)
     foreign = F.filter("ingredients", lambda one: F.array_size(F.array_except(one["words"], "label")) > 0)
-    checked = materialize(
-        lookup(candidates.join(labels, "ndc"), named, ["rxcui"], how="inner").select(
-            "ndc", "rxcui", "substance", "chosen", foreign["ingredient"].alias("foreign_ingredients"), "support"
-        ),
-        "checked_links",
-    )
-    fits = F.array_size("foreign_ingredients") == 0
-    better = checked.where(fits).groupBy("ndc").agg(most_frequent("rxcui", "support").alias("better_rxcui"))
-    return checked.where(~fits).drop("support").join(better, "ndc", "left")
+    checked = lookup(links.join(labels, "ndc"), named, ["rxcui"], how="inner")
+    return checked.withColumn("foreign_ingredients", foreign["ingredient"])

@@ -248,3 +248,41 @@ def review_sample(listings: DataFrame, per_route: int = 50) -> DataFrame:
         .transform(lookup, weights, [route], match_nulls=True)
         .select("ndc", "partner_ndc", key, route, "weight")
     )
+
+
+def match_accuracy(sample: DataFrame, verdicts: DataFrame, z: float = 1.96) -> DataFrame:
+    """The share of confirmed pairs per route, and over all routes by their weights, with a Wilson lower bound.
+
+    A pair's latest verdict counts, in either order of its codes; on one day, a rejection prevails.
+    """
+
+    def with_pair(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("pair", F.sort_array(F.array("ndc", "partner_ndc")))
+
+    latest = (
+        with_pair(verdicts.dropna(subset=["ndc", "partner_ndc", "interchangeable"]))
+        .groupBy("pair")
+        .agg(F.max_by("interchangeable", F.struct("verdict_date", ~F.col("interchangeable"))).alias("confirmed"))
+    )
+    counts = {"n_sampled": F.count("*"), "n_reviewed": F.count("confirmed"), "n_confirmed": F.count_if("confirmed")}
+    routes = materialize(
+        lookup(with_pair(sample), latest, ["pair"])
+        .groupBy(F.lit("route").alias("scope"), "dosage_route")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.sum("weight").alias("weight"))
+        .withColumns({"accuracy": F.try_divide("n_confirmed", "n_reviewed"), "n": F.nullifzero("n_reviewed")}),
+        "route_accuracy",
+    )
+    accuracy, n = F.col("accuracy"), F.col("n")
+    weight = F.when(n.isNotNull(), F.col("weight"))
+    overall = routes.agg(
+        F.lit("all").alias("scope"),
+        *(total(name).alias(name) for name in counts),
+        F.try_divide(F.sum(weight * accuracy), F.sum(weight)).alias("accuracy"),
+        # Kish's effective sample size.
+        F.try_divide(F.sum(weight) ** 2, F.sum(weight**2 / n)).alias("n"),
+    )
+    margin = z * F.sqrt(accuracy * (1 - accuracy) / n + z**2 / (4 * n * n))
+    wilson = (accuracy + z**2 / (2 * n) - margin) / (1 + z**2 / n)
+    return routes.unionByName(overall, allowMissingColumns=True).select(
+        "scope", "dosage_route", *counts, accuracy, F.when(accuracy == 0, 0.0).otherwise(wilson).alias("lower_bound")
+    )

@@ -9,8 +9,8 @@ from dosekin.operators.releases import current_packages
 from dosekin.operators.strengths import profile_listings
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.sources.outputs import choose_output, write_table
-from dosekin.sources.schemas import PACKAGES, PRODUCTS, RELEASES, RULES
-from dosekin.sources.tables import Source, read_table, read_tables
+from dosekin.sources.schemas import PACKAGES, PRODUCTS, RELEASES, RULES, SAMPLE, VERDICTS
+from dosekin.sources.tables import Source, read_location, read_table, read_tables
 from dosekin.sources.workspace import materialize
 
 
@@ -103,3 +103,13 @@ def review_sample(spark: SparkSession, source: Source, per_route: int = 50) -> D
     of matched listings for which the pair stands.
     """
     return review.review_sample(keyed_listings(read_catalog_inputs(spark, source)), per_route)
+
+
+def match_accuracy(spark: SparkSession, sample: str, verdicts: str) -> DataFrame:
+    """Turn pharmacists' verdicts on a review sample into match accuracy per route and for the whole catalog.
+
+    ``sample`` is a saved ``review_sample``. ``verdicts`` has ``ndc`` and ``partner_ndc`` in either order,
+    ``verdict_date`` and ``interchangeable``; a pair's latest verdict counts. The row with scope ``all``
+    weighs the reviewed routes by their size. ``lower_bound`` is the lower end of a 95% Wilson interval.
+    """
+    return review.match_accuracy(read_location(spark, sample, SAMPLE), read_location(spark, verdicts, VERDICTS))

@@ -1,7 +1,8 @@
 """The DuckDB statements that lie beside the jobs and say, independently, what they must return.
 
 A statement may read another by its file name, as if it were a table. ``{name}`` instead pastes one
-in at that place, where it can see the relations that the outer statement defines.
+in at that place, where it can see the relations that the outer statement defines. ``{name...}`` pastes
+it with all that it reads, so that such a relation can stand in for an input table.
 """
 
 import functools
@@ -25,7 +26,10 @@ def _files() -> dict[str, Path]:
 
 
 def _text(name: str) -> str:
-    return re.sub(r"\{([a-z_]+)\}", lambda pasted: _text(pasted[1]), _files()[name].read_text("utf-8"))
+    def paste(found: re.Match) -> str:
+        return statement(found[1]) if found[2] else _text(found[1])
+
+    return re.sub(r"\{([a-z_]+)(\.\.\.)?\}", paste, _files()[name].read_text("utf-8"))
 
 
 @functools.cache

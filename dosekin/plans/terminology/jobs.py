@@ -1,6 +1,9 @@
 """Jobs over concept names, concept relations and the map from package codes to concepts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dosekin.errors import InputError
 from dosekin.functions.descriptions import standardize_description
@@ -11,10 +14,14 @@ from dosekin.operators.keyed import stack
 from dosekin.operators.ordered import number_rows
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.sources.files import SharedPath
+from dosekin.sources.origins import FILE, PLACE
 from dosekin.sources.outputs import choose_output, write_table
 from dosekin.sources.rxnorm import RRF_FILES, read_checked_lines
 from dosekin.sources.schemas import CONCEPT_NAMES, CONCEPT_RELATIONS, NDC_MAP
 from dosekin.sources.tables import Source, read_table, read_tables
+from dosekin.sources.workspace import materialize, materialize_result
+
+logger = logging.getLogger(__name__)
 
 
 def load_terminology(spark: SparkSession, release: str, output: str | None = None) -> DataFrame:
@@ -30,7 +37,7 @@ def load_terminology(spark: SparkSession, release: str, output: str | None = Non
         raise InputError(f"no such release file: {', '.join(missing)}")
     lines = {table.name: read_checked_lines(spark, table, files[table.name]) for table in tables}
     output = choose_output(spark, output, "terminology", lines.values())
-    lines[CONCEPT_RELATIONS.name] = number_rows(lines[CONCEPT_RELATIONS.name], ["position"], CONCEPT_RELATIONS.position)
+    lines[CONCEPT_RELATIONS.name] = number_rows(lines[CONCEPT_RELATIONS.name], [FILE, PLACE], "relation_row")
     write_table(stack(lines).where("reason IS NOT NULL").select("target", "line", "reason"), f"{output}/quarantine")
     sound = {table.name: lines[table.name].where("reason IS NULL").select(*table.columns) for table in tables}
     stored = stack({name: write_table(rows, f"{output}/{name}") for name, rows in sound.items()})
@@ -122,6 +129,29 @@ def wrong_ingredient_links(spark: SparkSession, source: Source) -> DataFrame:
     return repairs.wrong_ingredient_links(concept_candidates(listings, ndc_map), listings, ingredients)
 
 
+def apply_link_repairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write a corrected map from packages to concepts, and show the packages whose links or code it changes.
+
+    Malformed package codes with one possible meaning are recovered, reformulated concepts are replaced
+    by the current ones, and links that then have a foreign ingredient are removed. Under ``output`` lie
+    ``ndc_map``, ready for ``build_catalog``, and ``changes``, the touched rows with their repairs. Votes
+    are table-wide, so a package can be ``recoded`` although its own links stay.
+    """
+    inputs = read_catalog_inputs(spark, source)
+    output = choose_output(spark, output, "link_repairs", inputs)
+
+    def repair_and_compare() -> DataFrame:
+        listings = stored_listings(inputs.packages, inputs.products, inputs.rules)
+        rows = materialize(repairs.repair_links(inputs, listings), "repaired_links")
+        write_table(rows.where(F.array_size("repairs") > 0), f"{output}/changes")
+        kept = rows.where(~F.array_contains("repairs", "removed")).select(*NDC_MAP.columns)
+        return repairs.compare_maps(inputs, listings, write_table(kept, f"{output}/{NDC_MAP.name}"))
+
+    affected = materialize_result(repair_and_compare, "relinked_packages")
+    logger.info("The corrected map in %s recodes %d packages", output, affected.where("recoded").count())
+    return affected
+
+
 def ambiguous_concept_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the concepts that compete for the same packages.
 

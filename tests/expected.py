@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
