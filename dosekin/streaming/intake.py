@@ -35,6 +35,7 @@ FILE_VERSION = [FILE, "length", "modified"]
 FILE_SCHEMA = f"{FILE} string, length bigint, modified bigint, intake int, is_gone boolean"
 DIGEST_SCHEMA = f"{FILE} string, intake int, digest binary"
 
+_IN_PLACE = "-in-place"
 _NO_WAY_BACK = "A stream cannot take rows back: restore them, or start again with a new output"
 
 
@@ -44,19 +45,23 @@ class Intake:
     def __init__(self, spark: SparkSession, table: Table, output: str, n_batches: int):
         self._spark, self._table, self._output, self._n_batches = spark, table, output, n_batches
         self._taken = StoredTable(spark, f"{output}/_taken/{table.name}", FILE_SCHEMA, _latest_states)
-        self._number = len(self._taken.batches)
         self._backlog = SharedPath(spark, f"{output}/_backlog/{table.name}")
         self._digests = f"{output}/_digests/{table.name}"
 
+    @property
+    def _number(self) -> int:
+        return len(self._taken.batches)
+
     def take(self, location: str) -> tuple[str, int]:
         """Where a stream finds all rows taken so far as Parquet files, and how many of those files are new."""
         is_landing, location = location.startswith(LANDING_PREFIX), location.removeprefix(LANDING_PREFIX)
         file_format = folder_format(self._spark, location)
+        # A part that a stopped run left behind was never recorded, and must not be streamed.
+        if (self._backlog / str(self._number)).exists():
+            self._add_rows(self._spark.createDataFrame([], self._table.ddl))
         # A stream stays where it began.
-        in_place = not self._backlog.exists() and (self._number > 0 or is_landing and file_format == "parquet")
+        in_place = f"0{_IN_PLACE}" in self._taken.batches if self._number else is_landing and file_format == "parquet"
         with freeing_tables():
-            if (self._backlog / str(self._number)).exists():
-                self._add_to_backlog(self._spark.createDataFrame([], self._table.ddl))
             if file_format:
                 n_files = self._take_files(location, file_format, is_landing or in_place, in_place)
             else:
@@ -83,7 +88,8 @@ class Intake:
             write_table(digests, f"{self._digests}/{self._number}")
         n_files = n_files if in_place else self._add_to_backlog(rows)
         arrived = new.withColumns({"intake": F.lit(self._number), "is_gone": F.lit(False)})
-        self._taken.merge(str(self._number), arrived.unionByName(gone.withColumn("is_gone", F.lit(True))))
+        name = f"{self._number}{_IN_PLACE if in_place else ''}"
+        self._taken.merge(name, arrived.unionByName(gone.withColumn("is_gone", F.lit(True))))
         return n_files
 
     def _read(self, folder: str, file_format: str, files: NewFiles) -> DataFrame:
@@ -133,12 +139,14 @@ class Intake:
             rows = rows.exceptAll(known)
             if rows.isEmpty():
                 return 0
+        return self._add_rows(rows)
+
+    def _add_rows(self, rows: DataFrame) -> int:
         n_files = self._add_to_backlog(rows)
         self._taken.merge(str(self._number), self._taken.read().limit(0))
         return n_files
 
     def _add_to_backlog(self, rows: DataFrame) -> int:
-        """A stop before this intake is recorded leaves a part that the next run replaces, unread."""
         part, rows = self._backlog / str(self._number), rows.select(*self._table.columns)
         write_table(rows, str(part), rows_per_file=math.ceil(rows.count() / self._n_batches))
         return part.count(DATA_FILES)

@@ -142,10 +142,12 @@ class Landing:
             file = self._root / "new files" / f"{name}.{self._suffix}"
             ddl = "ndcpackagecode string, listed_at timestamp_ntz, productndc string, packagedescription string"
             rows = arrow_table(ddl, [(f"11111-0001-0{digit}", "2025-01-01 00:00:00") for digit in digits or ""])
-            write = pyarrow.csv.write_csv if self._suffix == "csv" else pq.write_table
-            write(rows, file)
             if digits is None:
                 file.unlink()
+            elif self._suffix == "csv":
+                pyarrow.csv.write_csv(rows, file)
+            else:
+                pq.write_table(rows.append_column("package_row", [list(map(int, digits))]), file)
         source = {"drug_package": f"{prefix}{self._root}/new files"}
         return stream_listing_counts(self._spark, source, str(self._root / "output"), n_batches=1).first().n_rows
 
@@ -161,6 +163,17 @@ def test_compacted_files_are_told_from_cleared_ones(spark, tmp_path, suffix):
     assert folder.count_after({}, prefix="landing:") == 10
 
 
+def test_an_intake_that_was_stopped_before_it_was_recorded_counts_for_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise RuntimeError("stopped for the test")
+
+    folder = Landing(spark, tmp_path, "parquet")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(StoredTable, "merge", stop)
+        folder.count_after({"a": "12"})
+    assert folder.count_after({"a": None, "b": "123"}) == 3
+
+
 def test_a_declared_landing_area_is_streamed_in_place_and_may_repeat_rows(spark, tmp_path):
     folder = Landing(spark, tmp_path, "parquet")
     assert folder.count_after({"part-1": "12"}, prefix="landing:") == 2
