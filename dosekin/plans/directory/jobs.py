@@ -1,15 +1,16 @@
 """Jobs over the package and product files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosekin.functions.csv_text import fields
 from dosekin.functions.numbers import parse_id
 from dosekin.operators import directory, quality, repairs, strengths
 from dosekin.operators.keyed import lookup, stack
+from dosekin.operators.realignment import realign_records
 from dosekin.operators.timeline import on_latest_day
 from dosekin.sources.csv_files import ScreenedCsv
-from dosekin.sources.origins import FILE
+from dosekin.sources.origins import FILE, PLACE
 from dosekin.sources.outputs import choose_output, write_table
 from dosekin.sources.schemas import CROSSWALK, NDC_MAP, PACKAGES, PRODUCTS, RELEASES, RULES
 from dosekin.sources.tables import Source, read_all, read_table, read_tables, screen_location
@@ -53,22 +54,31 @@ def screen_directory(
     lie ``drug_package`` and ``drug_product``, ready for ``build_catalog``, and ``quarantine`` with the refused
     records, whole, and their files. If ``strict``, a refused record is an error and nothing is written.
     """
-    files = [(packages, PACKAGES), (products, PRODUCTS)]
-    screened = dict(zip((PACKAGES.name, PRODUCTS.name), read_all(lambda file: screen_location(spark, *file), files)))
+    screened = _screen(spark, packages, products)
     if strict:
         read_all(ScreenedCsv.require_none_refused, screened.values())
     output = choose_output(spark, output, "directory", (one.rows for one in screened.values()))
     for name, one in screened.items():
         write_table(one.rows, f"{output}/{name}")
     misfits = stack({name: one.misfits for name, one in screened.items()}).select(
-        F.col("target").alias("source"),
-        parse_id(fields(F.col("record"))[0]).alias("source_row"),
-        *("n_fields", "n_expected", "outcome", "record", FILE),
+        *_record_names(), "n_fields", "n_expected", "outcome", "record", FILE
     )
     write_table(misfits.where("outcome = 'refused'"), f"{output}/quarantine")
     return misfits.drop(FILE)
 
 
+def mend_refused_records(spark: SparkSession, packages: str, products: str, max_surplus: int = 32) -> DataFrame:
+    """Propose the true values of the records that ``screen_directory`` refuses, from those that it loads.
+
+    One row per refused record, with its likeliest ``values`` under the file's ``headings``, and those headings
+    whose fields were ``joined`` again. ``n_unfamiliar`` counts the values unlike any other of their column;
+    where it is not 0, the proposal is a guess. A record with over ``max_surplus`` extra fields gets none.
+    """
+    screened = _screen(spark, packages, products)
+    mended = {name: realign_records(one.records, [FILE, PLACE], max_surplus) for name, one in screened.items()}
+    return stack(mended).select(*_record_names(), "headings", "values", "joined", "n_unfamiliar")
+
+
 def normalize_ndc(spark: SparkSession, source: Source) -> DataFrame:
     """Show what each spelling of a package code in the directory or terminology conforms to.
 
@@ -213,3 +223,12 @@ def frequent_packaging(spark: SparkSession, source: Source) -> DataFrame:
     that the parsing rules must get right. ``est_rows`` is an exact count.
     """
     return quality.frequent_packaging(read_table(spark, source, PACKAGES))
+
+
+def _screen(spark: SparkSession, packages: str, products: str) -> dict[str, ScreenedCsv]:
+    screened = read_all(lambda file: screen_location(spark, *file), [(packages, PACKAGES), (products, PRODUCTS)])
+    return dict(zip((PACKAGES.name, PRODUCTS.name), screened))
+
+
+def _record_names() -> list[Column]:
+    return [F.col("target").alias("source"), parse_id(fields(F.col("record"))[0]).alias("source_row")]

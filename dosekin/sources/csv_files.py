@@ -26,16 +26,22 @@ _QUOTED_IN_ERRORS = 300
 
 
 class ScreenedCsv(NamedTuple):
-    """The ``rows`` that loaded, and the ``misfits``: the records whose number of fields is not their header's.
+    """The ``rows`` that loaded, and all ``records`` after the headers, whether they loaded or not.
 
-    A misfit has its origin, its whole ``record``, ``n_fields``, ``n_expected`` and an ``outcome``. With too
-    few fields it is ``padded`` with nulls and among the rows; with too many it is ``refused``.
+    Each of those has its origin, its whole text as ``record``, its ``n_fields``, and its file's lower-case
+    ``headings`` and their number, ``n_expected``.
     """
 
     rows: DataFrame
-    misfits: DataFrame
+    records: DataFrame
     has_refused: bool
 
+    @property
+    def misfits(self) -> DataFrame:
+        """The records whose ``outcome`` is ``padded`` with nulls, for too few fields, or ``refused``, for too many."""
+        outcome = F.expr("if(n_fields > n_expected, 'refused', 'padded')")
+        return self.records.where("n_fields != n_expected").withColumn("outcome", outcome)
+
     def require_none_refused(self) -> DataFrame:
         """The rows, provided that they are all records."""
         if self.has_refused:
@@ -76,13 +82,11 @@ def screen_csv_table(
     records = read_csv_records(spark, location, "UTF-8", only).where("n_fields > 0")
     layouts, headings, has_refused = _read_headers(records)
     data = lookup(records, layouts, [FILE], "inner").where(F.col(PLACE) > F.col("header_place"))
-    is_refused = F.col("n_fields") > F.col("n_expected")
-    outcome = F.when(is_refused, "refused").otherwise("padded").alias("outcome")
-    misfits = data.where("n_fields != n_expected").select(FILE, PLACE, "n_fields", "n_expected", outcome, "record")
 
     # Behind a generator, no filter on the values makes Spark split a record again.
     written = F.explode_outer(F.array(written_fields(F.col("record")))).alias("written")
-    rows, added = data.where(~is_refused).select(FILE, PLACE, "slots", written), [FILE, PLACE] if only else []
+    rows = data.where("n_fields <= n_expected").select(FILE, PLACE, "slots", written)
+    added = [FILE, PLACE] if only else []
     if position and position not in headings:
         rows = with_position(rows, layouts, "position", only.n_earlier if only else 0)
         added.append(F.col("position").alias(position))
@@ -90,7 +94,7 @@ def screen_csv_table(
         _value(F.get("written", F.col("slots")[index]), null_markers).alias(heading)
         for index, heading in enumerate(headings.values())
     )
-    return ScreenedCsv(rows.select(*values, *added), misfits, has_refused)
+    return ScreenedCsv(rows.select(*values, *added), data.drop("header_place", "slots"), has_refused)
 
 
 def read_csv_records(
@@ -143,9 +147,9 @@ def _read_headers(records: DataFrame) -> tuple[DataFrame, dict[str, str], bool]:
     )
     if faulty := headers.select(FILE, fault.alias("fault")).dropna().orderBy(FILE).first():
         raise InputError(" ".join(faulty))
-    slots = F.array(*((F.array_position("names", name) - 1).cast("int") for name in headings)).alias("slots")
-    layouts = headers.select(FILE, F.col(PLACE).alias("header_place"), F.col("n_fields").alias("n_expected"), slots)
-    return layouts, headings, bool(has_refused)
+    slots = F.array(*((F.array_position("names", name) - 1).cast("int") for name in headings))
+    layouts = headers.select(FILE, PLACE, "n_fields", "names", slots)
+    return layouts.toDF(FILE, "header_place", "n_expected", "headings", "slots"), headings, bool(has_refused)
 
 
 def _value(field: Column, null_markers: Sequence[str]) -> Column:

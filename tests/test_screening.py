@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosekin.errors import InputError, OutputError
-from dosekin.plans.directory.jobs import load_directory, screen_directory
+from dosekin.plans.directory.jobs import load_directory, mend_refused_records, screen_directory
 from dosekin.sources.csv_files import read_csv_table, screen_csv_table
 from dosekin.sources.schemas import PACKAGES, PRODUCTS
 from dosekin.sources.tables import read_table
 from tests.expected import assert_same_rows
+from tests.tables import read_rows
 
 TOO_LONG, TOO_SHORT, TRAILING_COMMA = '2,"a,\r\nb",c,1 VIAL, GLASS', "3,a", "4,a,b,c,"
 
@@ -54,6 +55,31 @@ def test_a_strict_load_names_the_file_and_the_record_and_writes_nothing(spark, e
     assert not (tmp_path / "tables").exists()
 
 
+def test_shifted_values_go_back_to_the_column_that_has_their_like(spark, exports):
+    mended = mend_refused_records(spark, *exports).where("source_row = 2").select("values", "joined", "n_unfamiliar")
+    assert_same_rows(mended, [(["2", "a,\r\nb", "c", "1 VIAL, GLASS"], ["packagedescription"], 1)])
+    untried = mend_refused_records(spark, *exports, max_surplus=0).drop("source", "headings")
+    assert_same_rows(untried, [(2, None, None, None), (4, None, None, None)])
+
+
+def test_records_written_without_quotes_are_mended(spark, generated, tmp_path):
+    unquoted = {}
+    for name in (PACKAGES.name, PRODUCTS.name):
+        rows = read_rows(generated, name)
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerow(rows[0])
+            for number, row in enumerate(rows):
+                values = ["" if value is None else str(value) for value in row.values()]
+                if number % 5 or set("".join(values)) & set('"\r\n') or "," not in "".join(values):
+                    csv.writer(file).writerow(values)
+                else:
+                    file.write(",".join(values) + "\n")
+                    unquoted[name, int(values[0])] = values
+    mended = mend_refused_records(spark, *sorted(map(str, tmp_path.iterdir()))).collect()
+    assert len(mended) == len(unquoted) > 200
+    assert sum(row["values"] == unquoted[row.source, row.source_row] for row in mended) > 0.98 * len(mended)
+
+
 @pytest.mark.parametrize("last", ["x", "two\nlines"])
 def test_rows_that_equal_the_header_and_control_characters_are_data(spark, tmp_path, configure, last):
     configure({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "1"})
@@ -67,10 +93,10 @@ def test_any_text_is_counted_and_split_as_by_pythons_reader(spark, tmp_path):
     text = "a,b,c\n" + "".join(chance.choices(["x", "é ", '"', '""', ",", ",", "\n", "\r\n", "\0"], k=20_000)) + 'x"x'
     (tmp_path / "noise.csv").write_text(text, newline="")
     _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    rows, misfits, _ = screen_csv_table(spark, str(tmp_path), null_markers=[""])
+    screened = screen_csv_table(spark, str(tmp_path), null_markers=[""])
     fitting = ([*record, "", ""][:3] for record in records if len(record) <= 3)
-    assert_same_rows(rows, ([field or None for field in record] for record in fitting))
-    assert_same_rows(misfits.select("n_fields"), ((len(record),) for record in records if len(record) != 3))
+    assert_same_rows(screened.rows, ([field or None for field in record] for record in fitting))
+    assert_same_rows(screened.misfits.select("n_fields"), ((len(record),) for record in records if len(record) != 3))
 
 
 def test_many_files_are_numbered_in_order_by_a_plan_that_does_not_name_them(spark, tmp_path, capsys):
