@@ -9,6 +9,7 @@ from dosekin.operators.keyed import lookup, stack
 from dosekin.operators.ordered import number_rows
 from dosekin.operators.pricing import CROSSWALK_TEXTS
 from dosekin.sources.schemas import CROSSWALK, LIMITS, STATUSES
+from dosekin.sources.workspace import materialize
 
 TARGETS = {reports.CROSSWALK: CROSSWALK, reports.LIMIT: LIMITS, reports.STATUS: STATUSES}
 
@@ -56,3 +57,26 @@ def extend_table(original: DataFrame, records: DataFrame, is_wanted: Column) ->
     """Some quarters of a billing table: its original rows, and the latest of its ``records`` with their delivery."""
     added = latest_records(records.where(is_wanted)).select(*original.columns, "delivery_id")
     return original.where(is_wanted).unionByName(added, allowMissingColumns=True)
+
+
+def revised_limits(records: DataFrame) -> DataFrame:
+    """Each delivery's limit for a code and quarter that a later delivery replaced by another amount.
+
+    Of several limits in one delivery, the highest stands for them.
+    """
+    key, delivery = ["effective_date", "hcpcs_code"], ["received_at", "delivery_id"]
+    stated = records.where(has_code()).groupBy(*key, *delivery).agg(F.max("payment_limit").alias("payment_limit"))
+    stated = materialize(stated, "delivered_limits")
+    final = stated.groupBy(key).agg(F.max(F.struct(*delivery, "payment_limit")).alias("final"))
+    return (
+        lookup(stated, final, key, how="inner")
+        .where("NOT payment_limit <=> final.payment_limit")
+        .selectExpr(
+            *key,
+            "delivery_id",
+            "payment_limit",
+            "final.delivery_id AS final_delivery_id",
+            "final.payment_limit AS final_limit",
+            "try_divide(final.payment_limit, payment_limit) AS change_ratio",
+        )
+    )

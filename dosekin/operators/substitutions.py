@@ -53,7 +53,7 @@ def order_fault() -> Column:
 
 
 def fill_orders(orders: DataFrame, listings: DataFrame, directory_packages: DataFrame) -> DataFrame:
-    """Add each line's ``outcome``, ``supplied_ndc`` and ``supplied_packages``. ``listings`` have a ``package_count``."""
+    """Add each line's ``outcome``, ``supplied_ndc`` and ``supplied_packages``. Listings need ``package_count``."""
     # A package has at most one span for each day of the calendar, however many rows list it.
     on_sale = (
         marketing_spans(directory_packages)

@@ -114,6 +114,16 @@ def load_price_deliveries(spark: SparkSession, source: Source, output: str | Non
     return stack(stored).select(*price_loads.RECORD_COLUMNS)
 
 
+def revised_limits(spark: SparkSession, source: Source) -> DataFrame:
+    """List the delivered payment limits that later deliveries overturned, so that claims priced by them can be redone.
+
+    One row per accepted delivery, quarter and billing code whose limit is not the ``final_limit``, that
+    of the delivery received last. ``load_price_deliveries`` keeps only the latter.
+    """
+    accepted = reports.check_layouts(read_table(spark, source, DELIVERIES)).where(reports.all_ok())
+    return price_loads.revised_limits(reports.read_report(accepted, reports.LIMIT, "received_at"))
+
+
 def read_crosswalk_files(spark: SparkSession, source: Source) -> DataFrame:
     """Read every well-formed raw crosswalk past its preamble into clean, typed rows.
 

@@ -12,7 +12,8 @@ WITH spans AS (
     FROM package_orders AS line
     WHERE ndc IS NOT NULL AND order_date IS NOT NULL AND isfinite(packages) AND packages > 0
 ), choices AS (
-    SELECT own.ndc, order_date, own.package_count AS own_count, other.ndc AS other_ndc, other.package_count AS other_count
+    SELECT own.ndc, order_date, own.package_count AS own_count,
+           other.ndc AS other_ndc, other.package_count AS other_count
     FROM (SELECT DISTINCT ndc, order_date FROM lines WHERE NOT available) AS wanted
     JOIN countable AS own ON own.ndc = wanted.ndc
     JOIN countable AS other USING (equivalence_key)

@@ -16,6 +16,7 @@ SPARK_TYPES = {
     "DATE": "date",
     "DOUBLE": "double",
     "INTEGER": "int",
+    "INTEGER[]": "array<int>",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
 }

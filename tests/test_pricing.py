@@ -120,6 +120,23 @@ def test_streamed_deliveries_replace_older_prices(spark, folder, deliveries, tmp
     assert_same_rows(quarantine, [(delivery.id,) for delivery in deliveries if delivery.is_refused])
 
 
+def test_limits_that_later_deliveries_overturn_are_listed(spark, folder, deliveries):
+    stated = defaultdict(dict)
+    for one in sorted((one for one in deliveries if not one.is_refused), key=lambda one: (one.received_at, one.id)):
+        limits = ((code, number(cell)) for code, cell in one.records["limit"] if code)
+        for code, limit in sorted(limits, key=lambda entry: (entry[1] is not None, entry[1])):
+            stated[one.date, code][one.id] = limit
+    expected = [
+        (*key, delivery_id, limit, final_id, final, final / limit if limit and final is not None else None)
+        for key, own in stated.items()
+        for final_id, final in [*own.items()][-1:]
+        for delivery_id, limit in own.items()
+        if limit != final
+    ]
+    assert expected
+    assert_same_rows(jobs.revised_limits(spark, folder), expected)
+
+
 def test_deliveries_load_once_in_any_order_and_after_a_stop(spark, folder, deliveries, tmp_path, stop_after_commit):
     latest = {}
     for one in sorted((one for one in deliveries if not one.is_refused), key=lambda one: (one.received_at, one.id)):
