@@ -1,4 +1,4 @@
-"""DuckDB statements that say, independently and without any filter, what three of the jobs must return."""
+"""DuckDB statements that say, independently, what some of the jobs must return."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -15,6 +15,34 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM referring
 """
 
+# DuckDB counts edits in bytes, so the characters of each two lines, up to 127, are first renamed to one byte each.
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS MATERIALIZED (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts)))::INTEGER AS number
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
+), firsts AS MATERIALIZED (
+    SELECT line, min((doc_id, number)) AS place, length(line) AS size, length(line) // 3 AS third
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY line
+), near AS (
+    SELECT line FROM (
+        SELECT b.line, a.line AS other, array_to_string(list_distinct(string_split(a.line || b.line, '')), '') AS used,
+               array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS bytes
+        FROM firsts AS a JOIN firsts AS b ON a.size BETWEEN b.size - 2 AND b.size + 2
+        WHERE a.place < b.place AND (
+            contains(b.line, left(a.line, a.third)) OR contains(b.line, right(a.line, a.third))
+            OR contains(b.line, substr(a.line, a.third + 1, a.third))
+        )
+    )
+    WHERE levenshtein(translate(line, used, bytes), translate(other, used, bytes)) <= 2
+), judged AS (
+    SELECT doc_id, number, line, coalesce(place <> (doc_id, number), false) OR line IN (FROM near) AS goes
+    FROM lines LEFT JOIN firsts USING (line)
+)
+SELECT doc_id, count(line) AS n_lines, coalesce(list(number ORDER BY number) FILTER (goes), []) AS removed_lines,
+       coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), any_value(left(text, 0))) AS text
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 CONTAMINATION_SQL = rf"""
 WITH docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
@@ -67,3 +95,37 @@ WITH RECURSIVE words AS (
 SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+# One round of training: the assignment to the codebooks so far, and the codebooks that follow from it.
+_TRAINING_ROUND = """assigned_{done} AS MATERIALIZED (
+    SELECT vec_id, part, min((distance, entry)) AS nearest
+    FROM (
+        SELECT vec_id, part, entry, sum((own.value - book.value) * (own.value - book.value)) AS distance
+        FROM components AS own JOIN books_{done} AS book USING (part, place) GROUP BY ALL
+    )
+    GROUP BY ALL
+), books_{next} AS MATERIALIZED (
+    SELECT part, place, entry, coalesce((total - (total % n + n) % n) // n, value) AS value
+    FROM books_{done} LEFT JOIN (
+        SELECT part, place, nearest[2] AS entry, sum(value) AS total, count(*) AS n
+        FROM components JOIN assigned_{done} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, place, entry)
+)"""
+
+VECTOR_CODES_SQL = f"""
+WITH kept AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS rank FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, place * 8 // len(embedding) AS part, place, floor(embedding[place + 1] * 4096.0)::BIGINT AS value
+    FROM kept, unnest(range(len(embedding))) AS places(place)
+), books_0 AS (
+    SELECT part, place, rank AS entry, value FROM components JOIN kept USING (vec_id) WHERE rank < 16
+), {", ".join(_TRAINING_ROUND.format(done=done, next=done + 1) for done in range(7))}, coded AS (
+    SELECT vec_id, string_agg(printf('%02x', nearest[2]), '' ORDER BY part) AS code, sum(nearest[1])::BIGINT AS error
+    FROM assigned_6 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(value, ',' ORDER BY part, entry, place)) FROM books_6) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

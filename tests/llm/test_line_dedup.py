@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from dosekin.llm import grids, line_dedup, line_groups
 from dosekin.llm.edit_distance import within_edits
+from dosekin.llm.jobs import deduplicated_lines
 from dosekin.llm.line_dedup import deduplicate_lines, remove_duplicate_lines
-from tests.expected import assert_same_rows
+from dosekin.llm.statements import DEDUPLICATED_LINES_SQL
+from tests.expected import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids_and_texts, prose
 from tests.tables import frame
 
@@ -112,3 +114,7 @@ def test_odd_documents_stay_and_emptied_ones_go(spark):
 def test_texts_without_lines(spark):
     assert_same_rows(deduplicate_lines(documents(spark, [(1, None), (2, "")])), [(1, 0, [], None), (2, 0, [], "")])
     assert deduplicate_lines(documents(spark, [])).collect() == []
+
+
+def test_the_job_matches_its_statement(spark, generated):
+    assert_matches_sql(deduplicated_lines(spark, generated), DEDUPLICATED_LINES_SQL, generated)

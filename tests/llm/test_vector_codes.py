@@ -8,8 +8,9 @@ import pytest
 from dosekin.errors import InputError
 from dosekin.llm.jobs import compressed_embeddings
 from dosekin.llm.slicing import SliceIndex
+from dosekin.llm.statements import VECTOR_CODES_SQL
 from dosekin.llm.vector_codes import Quantization, decode_vectors, encode_vectors, train_codebooks
-from tests.expected import assert_same_rows
+from tests.expected import assert_matches_sql, assert_same_rows
 from tests.tables import read_rows
 
 
@@ -84,7 +85,7 @@ def test_an_empty_table_has_no_codes_and_huge_components_are_refused(spark):
         train_codebooks(embeddings(spark, [(1, [-1e9])]))
 
 
-def test_the_job_matches_brute_force(spark, generated):
+def test_the_job_matches_brute_force_and_its_statement(spark, generated):
     rows = sorted(read_rows(generated, "embeddings"), key=lambda row: row["vec_id"])
     books, codes, errors = brute_force([row["embedding"] for row in rows], Quantization())
     digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
@@ -92,4 +93,6 @@ def test_the_job_matches_brute_force(spark, generated):
     for row, error in zip(rows, errors):
         by_label[row["label"]] += error
     expected = [(row["vec_id"], c.hex(), e, by_label[row["label"]], digest) for row, c, e in zip(rows, codes, errors)]
-    assert_same_rows(compressed_embeddings(spark, generated), expected)
+    found = compressed_embeddings(spark, generated)
+    assert_same_rows(found, expected)
+    assert_matches_sql(found, VECTOR_CODES_SQL, generated)
