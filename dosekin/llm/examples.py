@@ -4,12 +4,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dosekin.llm.batches import keep_values, owners_of
+from dosekin.llm.batches import count_values, keep_values, offsets_of, owners_of
 from dosekin.llm.neighbours import BlockMaxIndex, Vectors
+from dosekin.llm.words import shingle_hashes, shingle_starts
 
 # A word's relevance rises smoothly from 1 towards 1 plus the first number. It is half way there at the
-# second, a log-likelihood ratio that chance reaches for a few words in a million.
-RELEVANCE_RANGE, HALF_RELEVANCE_AT = 100, 10.0
+# second, a log-likelihood ratio that chance reaches for fewer than one word in a million.
+RELEVANCE_RANGE, HALF_RELEVANCE_AT = 300, 13.0
+# Examples share a passage where they agree in this many words. It reaches as far again on either side, across edits.
+PASSAGE_WORDS = 5
 # Added to cosine distances, so that no single example outvotes all others.
 DISTANCE_FLOOR = 0.01
 N_CALIBRATION_STEPS = 20
@@ -22,6 +25,10 @@ class Bags(NamedTuple):
     counts: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, words: np.ndarray, offsets: np.ndarray) -> "Bags":
+        return cls(*count_values(words.astype(np.int64), offsets))
+
 
 class ExampleSpace:
     """The examples as TF-IDF vectors in an index. ``term_weights`` go with ``vocabulary``, their sorted words."""
@@ -78,8 +85,26 @@ class Jury:
         return (weights * self._toxic[neighbours]).sum(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
 
 
+def voices(words: np.ndarray, offsets: np.ndarray, bags: Bags) -> np.ndarray:
+    """How much each term in the examples' bags counts, given their ``words`` in order.
+
+    A much-copied toxic text, or boilerplate that happens to stand in a few, must not make all its words
+    look toxic. So the examples that share a passage share one voice for the words that they have only there.
+    """
+    starts, shingle_offsets = shingle_starts(offsets, PASSAGE_WORDS)
+    shingles = shingle_hashes(words.view(np.uint64), starts, PASSAGE_WORDS)
+    distinct, n_examples = np.unique(count_values(shingles.copy(), shingle_offsets)[0], return_counts=True)
+    n_examples = n_examples[np.searchsorted(distinct, shingles)].astype(np.int32)
+    starts, n_examples = starts[n_examples > 1], n_examples[n_examples > 1]
+    ends, n_sharing = np.searchsorted(offsets, starts, "right"), np.ones(len(words), np.int32)
+    for step in range(-PASSAGE_WORDS, 2 * PASSAGE_WORDS):
+        np.maximum.at(n_sharing, np.clip(starts + step, offsets[ends - 1], offsets[ends] - 1), n_examples)
+    by_term = n_sharing[np.lexsort((words, owners_of(offsets)))]
+    return 1 / np.minimum.reduceat(by_term, offsets_of(bags.counts)[:-1])
+
+
 def relevance(n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
-    """A factor of at least 1 for each word, given how many toxic and clean examples have it.
+    """A factor of at least 1 for each word, given the voices of the toxic and the clean examples that have it.
 
     It follows the log-likelihood ratio (Dunning 1993) by which the word leans to toxic examples more than all words.
     """

@@ -17,30 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosekin.llm.batches import (
-    Batches,
-    Columns,
-    chunks,
-    count_values,
-    flat_values,
-    keep_values,
-    list_array,
-    map_batches,
-    offsets_of,
-    owners_of,
-    ranges,
-)
+from dosekin.llm.batches import Batches, Columns, chunks, flat_values, keep_values, list_array, map_batches, offsets_of
 from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, drop_documents, id_and_text, keyed
-from dosekin.llm.examples import Bags, ExampleSpace, Jury, relevance
-from dosekin.llm.words import ALPHANUMERIC, Words, shingle_sets, split_words
+from dosekin.llm.examples import Bags, ExampleSpace, Jury, relevance, voices
+from dosekin.llm.words import ALPHANUMERIC, split_words
 from dosekin.operators.keyed import lookup, top_per_key
-from dosekin.sources.workspace import discard, materialize, materialize_and_measure
+from dosekin.sources.workspace import discard, materialize, materialize_and_measure, materialize_result
 
 # A document with at least this score is rejected.
 THRESHOLD = 0.3
 
-# Copies among the examples are recognised by the smallest hashes of their shingles.
-SKETCH_SHINGLE_WORDS, SKETCH_SIZE = 3, 9
 _TERMS_PER_TALLY = 1 << 21
 
 
@@ -49,13 +35,13 @@ class Settings:
     """How the examples are drawn and used.
 
     The sample takes toxic and clean rows in turn, up to ``max_examples``. So that long texts cannot
-    outgrow memory, it ends sooner for a label whose rows' distinct words add up to ``max_terms_per_label``.
+    outgrow memory, it ends sooner for a label whose rows' words add up to ``max_words_per_label``.
     ``n_neighbours`` examples vote, and ``n_evidence`` are shown. Without ``weigh_by_labels``, the vectors
     are plain TF-IDF.
     """
 
     max_examples: int = 4000
-    max_terms_per_label: int = 2_000_000
+    max_words_per_label: int = 2_000_000
     n_neighbours: int = 15
     n_evidence: int = 3
     weigh_by_labels: bool = True
@@ -78,8 +64,11 @@ def remove_toxic(
     docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, settings: Settings = Settings()
 ) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    toxic = _score(docs, labels, settings).where(F.col("score") >= threshold)
-    return drop_documents(docs, materialize(toxic.select(DOC_KEY), "toxic_documents"))
+
+    def find_toxic() -> DataFrame:
+        return _score(docs, labels, settings).where(F.col("score") >= threshold).select(DOC_KEY)
+
+    return drop_documents(docs, materialize_result(find_toxic, "toxic_documents"))
 
 
 def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
@@ -89,7 +78,7 @@ def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
 
     def search(batches: Batches) -> Columns:
         for chunk in chunks(batches, "text"):
-            bags = _bags(_words(chunk["text"]))
+            bags = Bags.of(*_words(chunk["text"]))
             numbers, products, squares, is_unseen = space.search(bags, count)
             terms, offsets = keep_values(bags.terms, bags.offsets, is_unseen)
             unseen = list_array(pa.StructArray.from_arrays([terms, bags.counts[is_unseen]], ["term", "count"]), offsets)
@@ -128,7 +117,7 @@ def _count_vocabulary(texts: DataFrame) -> DataFrame:
             if sum(map(len, pending)) > _TERMS_PER_TALLY:
                 yield np.unique(np.concatenate(pending), return_counts=True)
                 pending.clear()
-            pending.append(_bags(_words(chunk["text"])).terms)
+            pending.append(Bags.of(*_words(chunk["text"])).terms)
         if pending:
             yield np.unique(np.concatenate(pending), return_counts=True)
 
@@ -140,16 +129,12 @@ def _count_vocabulary(texts: DataFrame) -> DataFrame:
 def _sample_examples(texts: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     """Labelled documents, drawn by a hash of their ids, with one text for each id.
 
-    Each has its ``terms``, their ``counts``, a ``sketch``, and ``n_labelled``, how many documents have its label.
+    Each has the hashes of its ``words``, and ``n_labelled``, how many documents have its label.
     """
 
-    def describe(batches: Batches) -> Columns:
+    def split(batches: Batches) -> Columns:
         for chunk in chunks(batches, "text"):
-            words = _words(chunk["text"])
-            bags, (shingles, offsets) = _bags(words), shingle_sets(words, SKETCH_SHINGLE_WORDS)
-            sketches = keep_values(shingles.view(np.int64), offsets, ranges(0, np.diff(offsets)) < SKETCH_SIZE)
-            lists = (bags.terms, bags.offsets), (bags.counts, bags.offsets), sketches
-            yield chunk["doc_id"], chunk["toxic"], *(list_array(*values) for values in lists)
+            yield chunk["doc_id"], chunk["toxic"], list_array(*_words(chunk["text"]))
 
     labelled, n_labelled = materialize_and_measure(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int").alias("toxic"))
@@ -166,34 +151,25 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, settings: Settings) ->
     queued = clean.union(toxic).withColumn("turn", F.row_number().over(by_lot))
     drawn = queued.orderBy("turn", "toxic").limit(settings.max_examples)
     chosen = top_per_key(texts.join(F.broadcast(drawn), "doc_id"), ["doc_id"], "doc_hash", 1)
-    schema = "doc_id long, toxic int, terms array<long>, counts array<int>, sketch array<long>"
-    examples = materialize(map_batches(chosen, describe, schema), "examples")
+    examples = materialize(map_batches(chosen, split, "doc_id long, toxic int, words array<long>"), "examples")
     discard(labelled)
 
-    n_terms = F.sum(F.size("terms")).over(by_lot).alias("n_terms")
-    fitting = examples.select("doc_id", n_terms).where(F.col("n_terms") <= settings.max_terms_per_label)
+    n_words = F.sum(F.size("words")).over(by_lot).alias("n_words")
+    fitting = examples.select("doc_id", n_words).where(F.col("n_words") <= settings.max_words_per_label)
     return examples.join(fitting, "doc_id", "left_semi").withColumn("n_labelled", F.lit(n_labelled)[F.col("toxic")])
 
 
 def _learn(examples: DataFrame, vocabulary: DataFrame, settings: Settings) -> tuple:
     """The examples' space, their jury, and their ids and labels in ascending order of id."""
-    sketched = examples.select("doc_id", F.explode("sketch").alias("shingle"))
-    copies = (
-        sketched.withColumn("n_copies", F.count("*").over(Window.partitionBy("shingle")))
-        .groupBy("doc_id")
-        .agg(F.median("n_copies").alias("n_copies"))
-    )
-    table = examples.drop("sketch").join(copies, "doc_id", "left").fillna(1, "n_copies").toArrow().sort_by("doc_id")
-    seen = examples.select(F.explode("terms").alias("term")).distinct()
+    table, seen = examples.toArrow().sort_by("doc_id"), examples.select(F.explode("words").alias("term")).distinct()
     terms, term_weights = (column.to_numpy() for column in vocabulary.join(seen, "term").toArrow().sort_by("term"))
 
-    (words, offsets), (counts, _) = (flat_values(table[name].combine_chunks()) for name in ("terms", "counts"))
-    bags, toxic = Bags(words, counts, offsets), table["toxic"].to_numpy()
+    words, offsets = flat_values(table["words"].combine_chunks())
+    bags, toxic = Bags.of(words, offsets), table["toxic"].to_numpy()
     if settings.weigh_by_labels:
-        # A much-copied toxic text must not make all its words look toxic, so its copies share one voice.
-        voices, places, owners = 1 / table["n_copies"].to_numpy(), np.searchsorted(terms, words), owners_of(offsets)
-        tallies = (np.bincount(places, (voices * (toxic == label))[owners], len(terms)) for label in (1, 0))
-        term_weights = term_weights * relevance(*tallies)
+        shares, labels = voices(words, offsets, bags), np.repeat(toxic, np.diff(bags.offsets))
+        places = np.searchsorted(terms, bags.terms)
+        term_weights = term_weights * relevance(*(np.bincount(places, shares * (labels == n)) for n in (1, 0)))
 
     space = ExampleSpace(bags, toxic, terms, term_weights)
     numbers, products, squares, _ = space.search(bags, settings.n_neighbours + 1)
@@ -205,9 +181,7 @@ def _cosines(products: np.ndarray, squares: np.ndarray) -> np.ndarray:
     return np.minimum(products / np.sqrt(np.maximum(squares, np.finfo(float).tiny))[:, None], 1)
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-
-
-def _bags(words: Words) -> Bags:
-    return Bags(*count_values(words.hashes().view(np.int64), words.offsets))
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words in lower case, as values and offsets."""
+    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    return words.hashes().view(np.int64), words.offsets

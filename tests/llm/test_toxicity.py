@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from dosekin.llm.batches import offsets_of
-from dosekin.llm.examples import DISTANCE_FLOOR, HALF_RELEVANCE_AT, N_CALIBRATION_STEPS, RELEVANCE_RANGE
+from dosekin.llm.examples import DISTANCE_FLOOR, HALF_RELEVANCE_AT, N_CALIBRATION_STEPS, PASSAGE_WORDS, RELEVANCE_RANGE
 from dosekin.llm.jobs import toxicity_scores
 from dosekin.llm.neighbours import BLOCK_SIZE, BlockMaxIndex, Vectors
 from dosekin.llm.toxicity import THRESHOLD, Settings, remove_toxic, score_toxicity
@@ -36,8 +36,21 @@ def corpus() -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
-def label_factors(bags: dict[int, Counter], labelled: dict[int, int]) -> dict[str, float]:
-    toxic, clean = (Counter(word for n in bags if labelled[n] == label for word in bags[n]) for label in (1, 0))
+def words_of(text: str | None) -> tuple[str, ...]:
+    return tuple(re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower()))
+
+
+def label_factors(examples: list[tuple[tuple, int]]) -> dict[str, float]:
+    """The relevance of the words that lean to toxic examples, each of which is given as its words and label."""
+    size, (clean, toxic) = PASSAGE_WORDS, (Counter(), Counter())
+    passages = [[words[start : start + size] for start in range(len(words) - size + 1)] for words, _ in examples]
+    n_sharing = Counter(passage for own in passages for passage in set(own))
+    for (words, label), own in zip(examples, passages):
+        shares = Counter()
+        for place, word in enumerate(words):
+            nearby = own[max(place - 2 * size + 1, 0) : place + size + 1]
+            shares[word] = max(shares[word], 1 / max(map(n_sharing.get, nearby), default=1))
+        (toxic if label else clean).update(shares)
     share, factors = toxic.total() / (toxic.total() + clean.total()), {}
     for word in toxic:
         own = toxic[word] / (toxic[word] + clean[word])
@@ -61,15 +74,12 @@ def rising_shares(votes: list[tuple[float, int]]) -> list[float]:
 
 
 def brute_force(rows: list[tuple], labelled: dict[int, int], settings: Settings) -> Iterator[tuple]:
-    """Each row's id, score and neighbours, by comparing its text with every example. None of those is a copy."""
-
-    def bag(text: str | None) -> Counter:
-        return Counter(re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower()))
+    """Each row's id, score and neighbours, by comparing its text with every example."""
 
     def vector(text: str | None) -> dict[str, float]:
         weights = {
             word: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + n_docs[word]))) * factors.get(word, 1)
-            for word, count in bag(text).items()
+            for word, count in Counter(words_of(text)).items()
         }
         length = math.hypot(*weights.values())
         return {word: weight / length for word, weight in weights.items()}
@@ -83,8 +93,8 @@ def brute_force(rows: list[tuple], labelled: dict[int, int], settings: Settings)
         _, cosines, labels = np.transpose(neighbours)
         return np.average(labels, weights=cosines / (1 - cosines + DISTANCE_FLOOR))
 
-    n_docs, texts = Counter(word for _, text in rows for word in bag(text)), dict(rows)
-    factors = label_factors({n: bag(texts[n]) for n in labelled}, labelled) if settings.weigh_by_labels else {}
+    n_docs, texts = Counter(word for _, text in rows for word in set(words_of(text))), dict(rows)
+    factors = label_factors([(words_of(texts[n]), labelled[n]) for n in labelled]) if settings.weigh_by_labels else {}
     examples = {n: vector(texts[n]) for n in labelled}
     curve = rising_shares([(vote(nearest(own, but=n)), labelled[n]) for n, own in examples.items() if own])
     for doc_id, text in rows:
@@ -130,7 +140,8 @@ def test_unlabelled_documents_are_judged_by_their_examples(spark):
 @pytest.mark.parametrize("weigh_by_labels", [False, True])
 def test_neighbours_cosines_and_scores_match_brute_force(spark, weigh_by_labels):
     strangers = [(800, "xylo qwert xylo"), (801, f"xylo qwert {prose(801, 5)}"), (802, f"Snerk zürfle {'blip ' * 9}")]
-    rows = [(n, f"{prose(20_000 + n, 20)} {text}") for n, text in corpus()[:330]] + strangers + ODD_DOCUMENTS
+    rows = [(n, f"{prose(20_000 + n, 20)} {prose(30_000 + n % 140, 7)} {text}") for n, text in corpus()[:330]]
+    rows += strangers + ODD_DOCUMENTS
     labelled = {n: int(n % 7 == 0 or n % 50 == 1) for n in range(280)} | {9002: 0}
     settings = Settings(n_neighbours=5, n_evidence=5, weigh_by_labels=weigh_by_labels)
     found = score_toxicity(documents(spark, rows), frame(spark, LABELS, labelled.items()), settings).collect()
@@ -157,7 +168,7 @@ def test_blocks_that_cannot_reach_the_best_matches_are_skipped(monkeypatch):
 def test_the_sample_is_bounded_and_equal_examples_go_by_id(spark):
     rows = [(n, "one two three") for n in range(40)]
     docs, labels = documents(spark, rows), frame(spark, LABELS, [(n, int(n < 4)) for n, _ in rows])
-    for bounds, n_toxic, n_clean in [({"max_examples": 10}, 4, 6), ({"max_terms_per_label": 8}, 2, 2)]:
+    for bounds, n_toxic, n_clean in [({"max_examples": 10}, 4, 6), ({"max_words_per_label": 8}, 2, 2)]:
         evidence = score_toxicity(docs, labels, Settings(n_evidence=15, **bounds)).first().evidence
         assert [example.toxic for example in evidence] == [1] * n_toxic + [0] * n_clean
         assert evidence == sorted(evidence)
