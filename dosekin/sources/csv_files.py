@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS, fields, is_whole_record, unquote, written_fields
 from dosekin.operators.keyed import lookup
-from dosekin.sources.origins import FILE, PLACE, NewFiles, with_origin, with_position
-from dosekin.sources.workspace import discard, materialize_and_measure
+from dosekin.sources.origins import FILE, PLACE, NewFiles, with_offsets, with_origin
+from dosekin.sources.workspace import discard, materialize, materialize_and_measure
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -81,20 +81,23 @@ def screen_csv_table(
     """
     records = read_csv_records(spark, location, "UTF-8", only).where("n_fields > 0")
     layouts, headings, has_refused = _read_headers(records)
-    data = lookup(records, layouts, [FILE], "inner").where(F.col(PLACE) > F.col("header_place"))
+    added = [FILE, PLACE] if only else []
+    if position and position not in headings:
+        layouts = materialize(with_offsets(layouts, only.n_earlier if only else 0), "csv_layouts")
+        added.append((F.col("file_offset") + F.col(PLACE)).alias(position))
+    # If the layouts are too many to broadcast, a large file still stays spread over its parts.
+    by_part = layouts.withColumn("part", F.explode("parts")).drop("parts")
+    data = lookup(records, by_part, [FILE, "part"], "inner").where(F.col(PLACE) > F.col("header_place"))
 
     # Behind a generator, no filter on the values makes Spark split a record again.
     written = F.explode_outer(F.array(written_fields(F.col("record")))).alias("written")
-    rows = data.where("n_fields <= n_expected").select(FILE, PLACE, "slots", written)
-    added = [FILE, PLACE] if only else []
-    if position and position not in headings:
-        rows = with_position(rows, layouts, "position", only.n_earlier if only else 0)
-        added.append(F.col("position").alias(position))
+    rows = data.where("n_fields <= n_expected").select("*", written)
     values = (
         _value(F.get("written", F.col("slots")[index]), null_markers).alias(heading)
         for index, heading in enumerate(headings.values())
     )
-    return ScreenedCsv(rows.select(*values, *added), data.drop("header_place", "slots"), has_refused)
+    described = data.select(FILE, PLACE, "record", "n_fields", "n_expected", "headings")
+    return ScreenedCsv(rows.select(*values, *added), described, has_refused)
 
 
 def read_csv_records(
@@ -102,13 +105,15 @@ def read_csv_records(
 ) -> DataFrame:
     """The origin, unparsed text and ``n_fields`` of each ``record``; white space alone has no fields.
 
-    Lines end in LF or CRLF, and empty ones are skipped. A file that ends inside quotes is refused.
+    Lines end in LF or CRLF, and empty ones are skipped. A file that ends inside quotes is refused. ``part``
+    numbers the task that stored the record.
     """
 
     def store(lines: DataFrame) -> tuple[DataFrame, list]:
         n_fields = F.when(F.col("line").rlike(r"\S"), F.size(written_fields(F.col("line")))).otherwise(0)
         first_open_file = F.min(F.when(F.col("opens"), F.col(FILE)))
-        return materialize_and_measure(lines.withColumn("n_fields", n_fields), "csv_lines", first_open_file)
+        counted = lines.withColumns({"n_fields": n_fields, "part": F.spark_partition_id()})
+        return materialize_and_measure(counted, "csv_lines", first_open_file)
 
     text = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     scanned = with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=bool(only)), only)
@@ -121,15 +126,17 @@ def read_csv_records(
     if open_file:
         raise InputError(f"{open_file} ends inside a quoted value")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("record")
-    return records.where((F.col("n_fields") > 0) | ~line.isin("", "\r")).select(FILE, PLACE, record, "n_fields")
+    return records.where((F.col("n_fields") > 0) | ~line.isin("", "\r")).select(FILE, PLACE, record, "n_fields", "part")
 
 
 def _read_headers(records: DataFrame) -> tuple[DataFrame, dict[str, str], bool]:
     """Each file's layout, the first file's headings by their lower case, and whether a record is too long.
 
-    A layout has the ``header_place``, ``n_expected`` and ``slots``, where the file has each of those headings.
+    Among other things, a layout has ``slots``: where the file has each of those headings.
     """
-    firsts = records.groupBy(FILE).agg(F.min(PLACE).alias(PLACE), F.max("n_fields").alias("most_fields"))
+    summaries = F.min(PLACE).alias(PLACE), F.max("n_fields").alias("most_fields"), F.collect_set("part").alias("parts")
+    by_part = records.groupBy(FILE, "part").agg(summaries[0], F.max("n_fields").alias("n_fields"))
+    firsts = materialize(by_part.groupBy(FILE).agg(*summaries), "csv_files")
     headers, (first, has_refused) = materialize_and_measure(
         records.join(firsts, [FILE, PLACE])
         .withColumn("headings", fields(F.col("record")))
@@ -148,8 +155,8 @@ def _read_headers(records: DataFrame) -> tuple[DataFrame, dict[str, str], bool]:
     if faulty := headers.select(FILE, fault.alias("fault")).dropna().orderBy(FILE).first():
         raise InputError(" ".join(faulty))
     slots = F.array(*((F.array_position("names", name) - 1).cast("int") for name in headings))
-    layouts = headers.select(FILE, PLACE, "n_fields", "names", slots)
-    return layouts.toDF(FILE, "header_place", "n_expected", "headings", "slots"), headings, bool(has_refused)
+    layouts = headers.select(FILE, PLACE, "n_fields", "names", slots, "parts")
+    return layouts.toDF(FILE, "header_place", "n_expected", "headings", "slots", "parts"), headings, bool(has_refused)
 
 
 def _value(field: Column, null_markers: Sequence[str]) -> Column:

@@ -46,9 +46,9 @@ def with_origin(rows: DataFrame, only: NewFiles | None = None) -> DataFrame:
     return lookup(rows, only.files.select(FILE), [FILE], "left_semi") if only else rows
 
 
-def with_position(rows: DataFrame, files: DataFrame, name: str, first_rank: int = 0) -> DataFrame:
-    """Add the column ``name``, which rises with the name of each row's file among ``files`` and with its place."""
+def with_offsets(files: DataFrame, first_rank: int = 0) -> DataFrame:
+    """Add ``file_offset`` to a table of files. With it, places rise through all files in the order of their names."""
     if files.limit(2).count() < 2:
-        return rows.withColumn(name, first_rank * _PLACES_PER_FILE + F.col(PLACE))
-    ranked = lookup(rows, number_rows(files.select(FILE), [FILE], "file_rank", first_rank), [FILE])
-    return ranked.withColumn(name, F.col("file_rank") * _PLACES_PER_FILE + F.col(PLACE)).drop("file_rank")
+        return files.withColumn("file_offset", F.lit(first_rank * _PLACES_PER_FILE))
+    ranked = number_rows(files, [FILE], "rank", first_rank)
+    return ranked.withColumn("file_offset", F.col("rank") * _PLACES_PER_FILE).drop("rank")

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from dosekin.errors import InputError
 from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.functions.numbers import parse_id
+from dosekin.operators.keyed import lookup
 from dosekin.sources.csv_files import ScreenedCsv, read_csv_table, screen_csv_table
 from dosekin.sources.files import DATA_FILES, SharedPath
-from dosekin.sources.origins import FILE, PLACE, NewFiles, list_files, with_origin, with_position
+from dosekin.sources.origins import FILE, PLACE, NewFiles, list_files, with_offsets, with_origin
 from dosekin.sources.rxnorm import RRF_FILES, read_rrf
 from dosekin.sources.schemas import RULES, Table
 from dosekin.sources.standard_rules import standard_rules
+from dosekin.sources.workspace import materialize
 
 Source = str | Mapping[str, str]
 
@@ -142,8 +144,8 @@ def _open(
         rows = read_rrf(spark, table.name, location)
         if not table.position or table.position in map(str.lower, rows.columns):
             return rows
-        from_one = with_origin(rows).withColumn(PLACE, F.col(PLACE) + 1)
-        return with_position(from_one, list_files(spark, location), table.position)
+        placed = lookup(with_origin(rows), materialize(with_offsets(list_files(spark, location)), "files"), [FILE])
+        return placed.withColumn(table.position, F.col("file_offset") + F.col(PLACE) + 1)
     if not only:
         return spark.read.load(location, format=file_format)
     schema = spark.read.load(unquote(only.first), format=file_format).schema
