@@ -134,9 +134,9 @@ def _read_headers(records: DataFrame) -> tuple[DataFrame, dict[str, str], bool]:
 
     Among other things, a layout has ``slots``: where the file has each of those headings.
     """
-    summaries = F.min(PLACE).alias(PLACE), F.max("n_fields").alias("most_fields"), F.collect_set("part").alias("parts")
-    by_part = records.groupBy(FILE, "part").agg(summaries[0], F.max("n_fields").alias("n_fields"))
-    firsts = materialize(by_part.groupBy(FILE).agg(*summaries), "csv_files")
+    extremes = F.min(PLACE).alias(PLACE), F.max("n_fields").alias("n_fields")
+    files = records.groupBy(FILE, "part").agg(*extremes).groupBy(FILE).agg(*extremes, F.collect_list("part"))
+    firsts = materialize(files.toDF(FILE, PLACE, "most_fields", "parts"), "csv_files")
     headers, (first, has_refused) = materialize_and_measure(
         records.join(firsts, [FILE, PLACE])
         .withColumn("headings", fields(F.col("record")))

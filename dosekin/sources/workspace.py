@@ -60,15 +60,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def materialize_result(build: Callable[[], DataFrame], name: str) -> DataFrame:
     """Store what ``build`` returns, and free every table that it stored on the way there."""
-    steps = []
-    outer = _steps.set(steps)
-    try:
-        rows = build()
-    finally:
-        _steps.reset(outer)
-    result = materialize(rows, name)
-    for folder in steps:
-        folder.remove()
+    outer_steps = _steps.get([])
+    with freeing_tables():
+        result = materialize(build(), name)
+        outer_steps.append(_steps.get().pop())
     return result
 
 
