@@ -1,5 +1,7 @@
+import inspect
 import itertools
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,37 @@ from dosekin.sources.files import SharedPath
 from tests.odd_tables import ODD_TABLES
 from tests.tables import write_tables
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run a module's tests that are marked ``together`` at once: jobs this small spend their time on latency.
+
+    Each gets a ``tmp_path`` of its own. They share all other fixtures, so they must not change any setting.
+    """
+    if not pyfuncitem.get_closest_marker("together"):
+        return None
+    fixture = pyfuncitem.funcargs["fixture_by_name"]
+
+    def arguments(test: pytest.Function) -> dict:
+        own = {"tmp_path": fixture("tmp_path_factory").mktemp("together")}
+        own |= test.callspec.params if hasattr(test, "callspec") else {}
+        return {name: own[name] if name in own else fixture(name) for name in inspect.signature(test.obj).parameters}
+
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for test in pyfuncitem.session.items:
+                if test.module is pyfuncitem.module and test.get_closest_marker("together"):
+                    test.stash[OUTCOME] = pool.submit(test.obj, **arguments(test))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(autouse=True)
+def fixture_by_name(request):
+    return request.getfixturevalue
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +49,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Xmn600m -XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -120,6 +120,7 @@ def test_the_published_files_replace_earlier_ones_and_are_ordered(published):
     assert catalog.columns[2:4] == ["equivalence_key", "equivalence_code"]
 
 
+@pytest.mark.together
 def test_every_missing_input_is_named_before_anything_is_written(spark, odd, tmp_path):
     (tmp_path / "packages.csv").write_text("PRODUCTNDC,PACKAGEDESCRIPTION\n")
     source = {"drug_package": tmp_path / "packages.csv", "ndc_map": tmp_path / "nowhere", "*": odd}
@@ -159,6 +160,7 @@ def test_a_release_cycle_reports_the_difference_of_two_full_builds(request, spar
     assert len(read_csv_parts(tmp_path / "old") + read_csv_parts(tmp_path / "new")) == n_published
 
 
+@pytest.mark.together
 def test_recodes_are_traced_to_their_cause(spark, tmp_path):
     def package(row: int, number: int, listed_at: str | None, packaging: str | None = "1 mL in 1 VIAL") -> tuple:
         return (row, "11111-001", f"11111-0001-0{number}", packaging, None, None, None, listed_at)

@@ -74,6 +74,7 @@ def test_the_latest_release_and_only_its_needed_columns_are_scanned(spark, odd,
     assert "description" not in plan
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     "name",
     [

@@ -4,6 +4,8 @@ import math
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from dosekin.plans.statements import statement
 from dosekin.plans.supply.jobs import check_deliveries, fill_orders, purchase_spend
 from tests.expected import assert_matches_sql, assert_same_rows
@@ -16,6 +18,7 @@ def package(row: int, ndc: str, count: int, start: str | date | None, end: str |
     return row, ndc[:10], ndc, f"{count} VIAL in 1 BOX / 10 mL in 1 VIAL", start, end, sample
 
 
+@pytest.mark.together
 def test_spend_is_set_beside_the_cheapest_package_and_bad_lines_are_quarantined(spark, tmp_path):
     catalog = [(A, "x", 10), (B, "x", 2), ("11111-001-01", "y", 1), (C, None, 1), (D, "x", 0)]
     accepted = [(A, "2024-12-31", 1, 50), ("11111000101", "2024-01-01", 3, 70), (B, "2024-06-01", 5, 20)]
@@ -40,6 +43,7 @@ def test_spend_is_set_beside_the_cheapest_package_and_bad_lines_are_quarantined(
     assert_same_rows(quarantine, [(line[0], reason) for reason, lines in refused.items() for line in lines])
 
 
+@pytest.mark.together
 def test_orders_get_the_package_on_sale_with_the_nearest_count(spark, tmp_path):
     packages = [
         package(1, A, 10, "2024-01-01", "2024-01-31"),
@@ -85,6 +89,7 @@ def test_orders_on_every_day_match_their_statement(spark, tmp_path, as_if_large)
     assert_matches_sql(lines, statement("filled_orders"), source)
 
 
+@pytest.mark.together
 def test_deliveries_are_judged_by_the_parts_of_their_keys(spark, tmp_path):
     vial, codes = "10 mL in 1 VIAL", [f"11111-000{number}-00" for number in range(5)]
     tables = directory(
@@ -114,6 +119,7 @@ def test_deliveries_are_judged_by_the_parts_of_their_keys(spark, tmp_path):
     assert_matches_sql(checked.where(as_listed), f"{statement('checked_pairs')} WHERE {as_listed}", source)
 
 
+@pytest.mark.together
 def test_empty_orders_and_deliveries_give_empty_results(spark, empty):
     assert fill_orders(spark, f"{empty}/package_orders.parquet", empty).isEmpty()
     assert check_deliveries(spark, f"{empty}/substitutions.parquet", empty).isEmpty()

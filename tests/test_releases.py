@@ -26,6 +26,7 @@ from tests.expected import assert_matches_sql, assert_same_rows, read_csv_parts
 from tests.tables import frame, read_rows, write_tables
 
 
+@pytest.mark.together
 def test_two_csv_catalogs_are_compared_as_text(spark, tmp_path):
     old, new, texts = tmp_path / "old.csv", tmp_path / "new.csv", "Description,Strength,Measure"
     old.write_text(f"NDC,Short Code,{texts}\n01,007,X,1,mg\n02,1e3,X,1,mg\n03,a,X,1,mg\n04,a,X,1,mg\n06,,X,,\n")
@@ -55,6 +56,7 @@ def archive(folder, *bodies: str) -> list[ArchivedCatalog]:
     return [ArchivedCatalog(str(folder / f"{month}.csv"), datetime.date(2026, month, 1), columns) for month in months]
 
 
+@pytest.mark.together
 def test_files_with_null_markers_compare_as_they_do_once_filed(spark, tmp_path):
     new, old = archive(
         tmp_path,
@@ -68,6 +70,7 @@ def test_files_with_null_markers_compare_as_they_do_once_filed(spark, tmp_path):
     assert_same_rows(diff_releases(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.together
 def test_the_change_log_compares_each_file_with_the_one_before_even_if_empty(spark, tmp_path):
     catalogs = archive(tmp_path, "01,a,,,,\n", "01,b,,,,\n", "", "01,a,,,,\n")
     changes = diff_archive(spark, catalogs, str(tmp_path / "log"))
@@ -79,6 +82,7 @@ def test_the_change_log_compares_each_file_with_the_one_before_even_if_empty(spa
     assert diff_archive(spark, catalogs[:1]).isEmpty() and diff_archive(spark, []).isEmpty()
 
 
+@pytest.mark.together
 def test_every_faulty_file_of_an_archive_is_named_before_anything_is_written(spark, tmp_path):
     ragged, unmapped, sound = archive(tmp_path, "01,a,,,,\n", "", "01,a,Acme, Inc.,X,1,mg\n")
     missing = ArchivedCatalog(str(tmp_path / "4.csv"), datetime.date(2026, 4, 1))
@@ -90,16 +94,19 @@ def test_every_faulty_file_of_an_archive_is_named_before_anything_is_written(spa
     assert not (tmp_path / "log").exists()
 
 
+@pytest.mark.together
 def test_a_missing_catalog_is_named(spark, odd, tmp_path):
     with pytest.raises(InputError, match="new_catalog"):
         diff_catalogs(spark, f"{odd}/catalog_release.parquet", str(tmp_path / "new.csv"))
 
 
+@pytest.mark.together
 def test_a_catalog_does_not_differ_from_itself(spark):
     catalog = frame(spark, RELEASES.ddl, odd_tables.RELEASES)
     assert releases.diff_catalogs(catalog, catalog).isEmpty()
 
 
+@pytest.mark.together
 def test_a_first_release_adds_everything(spark, tmp_path):
     folder = write_tables(tmp_path, catalog_release=[("01", "2025-01-01", "a")])
     assert_same_rows(diff_releases(spark, folder), [("01", "added", None, "a", None, None, None)])
@@ -130,6 +137,7 @@ def test_an_archive_is_checked_first_and_then_filed_once(spark, tmp_path, capsys
     assert_same_rows(diff_releases(spark, str(tmp_path)), [("01", "recoded", "a", "b", "X", "1", "g")])
 
 
+@pytest.mark.together
 def test_equal_halves_and_corrections_of_a_release_reach_the_master(spark, tmp_path):
     def merge(ndc: str, code: str) -> list[tuple]:
         source = write_tables(tmp_path / "source", catalog_release=[(ndc, "2025-01-01", code)])
@@ -142,6 +150,7 @@ def test_equal_halves_and_corrections_of_a_release_reach_the_master(spark, tmp_p
     assert merge("02", "b") == [("01", "a"), ("02", "b")]
 
 
+@pytest.mark.together
 def test_filed_releases_are_final_and_feed_the_batch_and_stream_jobs(spark, tmp_path):
     def file(month: int, code: str) -> None:
         catalog = tmp_path / "catalog.csv"
@@ -156,6 +165,7 @@ def test_filed_releases_are_final_and_feed_the_batch_and_stream_jobs(spark, tmp_
     assert_same_rows(stream_recode_alerts(spark, str(tmp_path)), [("01", datetime.date(2026, 2, 1), "a", "b", 1)])
 
 
+@pytest.mark.together
 def test_the_master_takes_late_releases_and_late_rows_and_skips_the_rest(spark, odd, tmp_path):
     early = [row for row in odd_tables.RELEASES[:-1] if row[1] in (odd_tables.R3, odd_tables.R4)]
     master = str(tmp_path / "master")

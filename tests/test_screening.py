@@ -62,6 +62,7 @@ def test_shifted_values_go_back_to_the_column_that_has_their_like(spark, exports
     assert_same_rows(untried, [(2, None, None, None), (4, None, None, None)])
 
 
+@pytest.mark.together
 def test_records_written_without_quotes_are_mended(spark, generated, tmp_path):
     unquoted = {}
     for name in (PACKAGES.name, PRODUCTS.name):
@@ -88,6 +89,7 @@ def test_rows_that_equal_the_header_and_control_characters_are_data(spark, tmp_p
     assert [row[:2] for row in rows] == [("A", "B"), ("\0", "\0"), ("A", "B"), ("a\rb", "\0x"), ("#", last)]
 
 
+@pytest.mark.together
 def test_any_text_is_counted_and_split_as_by_pythons_reader(spark, tmp_path):
     chance = random.Random(1)
     text = "a,b,c\n" + "".join(chance.choices(["x", "é ", '"', '""', ",", ",", "\n", "\r\n", "\0"], k=20_000)) + 'x"x'

@@ -59,6 +59,7 @@ def test_deliveries_are_neither_lost_nor_repeated_by_a_stop(spark, odd, tmp_path
     assert_same_rows(StoredTable(spark, str(tmp_path / "quarantine"), "delivery_id bigint").read(), [(4,), (5,), (6,)])
 
 
+@pytest.mark.together
 def test_rows_without_a_code_or_product_are_quarantined_once(spark, odd, tmp_path):
     for _ in range(2):
         stream_directory_upsert(spark, odd, str(tmp_path), n_batches=2)
@@ -67,6 +68,7 @@ def test_rows_without_a_code_or_product_are_quarantined_once(spark, odd, tmp_pat
     assert_same_rows(quarantine.read(), [(15, "no_product"), (17, "no_product"), (18, "bad_ndc"), (19, "bad_ndc")])
 
 
+@pytest.mark.together
 def test_a_stream_can_start_before_anything_has_landed(spark, odd, tmp_path):
     (tmp_path / "drug_package").mkdir()
     source, output = {"drug_package": tmp_path / "drug_package", "*": odd}, str(tmp_path / "output")
@@ -95,6 +97,7 @@ def test_a_stream_takes_added_rows_and_never_ignores_changed_ones(spark, odd, tm
         run(rows[1:])
 
 
+@pytest.mark.together
 def test_deliveries_added_to_an_orc_folder_are_taken(spark, odd, tmp_path):
     source, output = {"price_delivery": tmp_path / "landing"}, str(tmp_path / "output")
     for part in range(2):
@@ -104,6 +107,7 @@ def test_deliveries_added_to_an_orc_folder_are_taken(spark, odd, tmp_path):
     assert_same_rows(prices, stream_price_deliveries(spark, odd, n_batches=1).collect())
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     ("name", "streamed"),
     [
@@ -152,6 +156,7 @@ class Landing:
         return stream_listing_counts(self._spark, source, str(self._root / "output"), n_batches=1).first().n_rows
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_compacted_files_are_told_from_cleared_ones(spark, tmp_path, suffix):
     folder = Landing(spark, tmp_path, suffix)
@@ -174,6 +179,7 @@ def test_an_intake_that_was_stopped_before_it_was_recorded_counts_for_nothing(sp
     assert folder.count_after({"a": None, "b": "123"}) == 3
 
 
+@pytest.mark.together
 def test_a_declared_landing_area_is_streamed_in_place_and_may_repeat_rows(spark, tmp_path):
     folder = Landing(spark, tmp_path, "parquet")
     assert folder.count_after({"part-1": "12"}, prefix="landing:") == 2
@@ -183,6 +189,7 @@ def test_a_declared_landing_area_is_streamed_in_place_and_may_repeat_rows(spark,
         folder.count_after({"part-2": "123"}, prefix="landing:")
 
 
+@pytest.mark.together
 def test_a_table_replaced_by_wholly_other_rows_is_refused(spark, tmp_path):
     folder = Landing(spark, tmp_path, "parquet")
     folder.count_after({"part-1": "12"})
