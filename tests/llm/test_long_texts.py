@@ -13,6 +13,8 @@ from dosekin.llm.fingerprints import fingerprint_documents
 from tests.expected import assert_same_rows
 from tests.llm.corpora import prose, write_corpus
 
+pytestmark = pytest.mark.together
+
 N_WORDS, PERIOD = 400_000, 40_000
 BODY, ENDING = prose(1, N_WORDS), "and only here does the second text differ from the first"
 TEXTS = [BODY, f"X{BODY[1:]}\n{ENDING}", ENDING]

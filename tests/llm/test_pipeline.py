@@ -1,6 +1,7 @@
 """The "insults" here are made-up words."""
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from tests.expected import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, prose, write_corpus
 
 
+@pytest.mark.together
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(n, 100 + n)) for n in range(100)]
     toxic = [(n, f"{prose(n, n)} grobnik plonkus") for n in range(100, 120)]
@@ -41,5 +43,6 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     )
 
 
+@pytest.mark.together
 def test_empty_tables_run_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
