@@ -81,8 +81,9 @@ class Jury:
         return np.where(cosines.any(axis=1), scores, self._prior)
 
     def _vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        weights = cosines / (1 - cosines + DISTANCE_FLOOR)
-        return (weights * self._toxic[neighbours]).sum(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
+        """The share of toxic labels votes too, like a neighbour half way off, so that distant ones decide little."""
+        weights = (cosines / (1 - cosines + DISTANCE_FLOOR)) ** 2
+        return ((weights * self._toxic[neighbours]).sum(axis=1) + self._prior) / (weights.sum(axis=1) + 1)
 
 
 def voices(words: np.ndarray, offsets: np.ndarray, bags: Bags) -> np.ndarray:

@@ -91,17 +91,17 @@ def brute_force(rows: list[tuple], labelled: dict[int, int], settings: Settings)
 
     def vote(neighbours: list[tuple]) -> float:
         _, cosines, labels = np.transpose(neighbours)
-        return np.average(labels, weights=cosines / (1 - cosines + DISTANCE_FLOOR))
+        return np.average([prior, *labels], weights=[1, *(cosines / (1 - cosines + DISTANCE_FLOOR)) ** 2])
 
     n_docs, texts = Counter(word for _, text in rows for word in set(words_of(text))), dict(rows)
     factors = label_factors([(words_of(texts[n]), labelled[n]) for n in labelled]) if settings.weigh_by_labels else {}
-    examples = {n: vector(texts[n]) for n in labelled}
+    examples, prior = {n: vector(texts[n]) for n in labelled}, np.mean([*labelled.values()])
     curve = rising_shares([(vote(nearest(own, but=n)), labelled[n]) for n, own in examples.items() if own])
     for doc_id, text in rows:
         if neighbours := nearest(vector(text)):
             yield doc_id, np.interp(vote(neighbours), np.linspace(0, 1, len(curve)), curve), neighbours
         else:
-            yield doc_id, np.mean([*labelled.values()]), []
+            yield doc_id, prior, []
 
 
 @pytest.mark.parametrize("n_vectors, count", [(0, 3), (5, 8), (64, 1), (700, 15), (700, 100), (4000, 15)])
