@@ -21,8 +21,8 @@ from dosekin.llm.edit_distance import characters
 from dosekin.operators.keyed import lookup
 from dosekin.sources.workspace import materialize, materialize_and_measure
 
-# A group with more indexed lines than this is divided.
-CROWD = 128
+# A group with more indexed lines than this is divided. Where that pays, its parts go on down to the second number.
+CROWD, SMALL_CROWD = 128, 8
 # A row costs about as much as this many comparisons. A division stands if it leaves at most this share of the cost.
 ROW_COST, MAX_SHARE_LEFT = 64, 0.75
 # Otherwise it is undone. Only a group that is this many times larger again is worth a try with two other lines.
@@ -69,7 +69,7 @@ def _divide(crowds: DataFrame, lines: DataFrame, max_edits: int, attempt: int) -
         .withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
         .where(F.isnotnull("key"))
         .withColumn("is_indexed", F.array_contains("own_keys", F.col("key")).eqNullSafe(True))
-        .select(*crowds.drop("n_lines", "n_indexed").columns, "parent", "parent_cost"),
+        .select(*crowds.drop("n_lines", "n_indexed", "crowd").columns, "parent", "parent_cost"),
         "group_parts",
     )
     sizes = materialize(_sizes(parts, "parent", "parent_cost"), "part_sizes")
@@ -80,8 +80,12 @@ def _divide(crowds: DataFrame, lines: DataFrame, max_edits: int, attempt: int) -
         .select("parent")
     )
     standing = lookup(sizes, futile, ["parent"], "left_anti").drop("parent", "parent_cost")
-    undone = lookup(crowds, futile.toDF("key"), ["key"], "left_semi").withColumn("crowd", F.col("crowd") * PATIENCE)
-    return undone.unionByName(lookup(parts, standing, ["key"], "inner").drop("parent", "parent_cost"))
+    divided = lookup(parts.drop("parent", "parent_cost"), standing, ["key"], "inner")
+    return (
+        lookup(crowds, futile.toDF("key"), ["key"], "left_semi")
+        .withColumn("crowd", F.greatest("crowd", F.lit(CROWD)) * PATIENCE)
+        .unionByName(divided.withColumn("crowd", F.lit(SMALL_CROWD)))
+    )
 
 
 def _choose_cuts(crowds: DataFrame, lines: DataFrame, max_edits: int, attempt: int) -> DataFrame:

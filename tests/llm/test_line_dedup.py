@@ -77,7 +77,7 @@ def templated(chance: random.Random, template: str) -> str:
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_crowds_that_are_divided_again_and_again_match_brute_force(spark, monkeypatch, max_edits):
-    for name, value in {"CROWD": 4, "ROW_COST": 0, "MAX_SHARE_LEFT": 0.9}.items():
+    for name, value in {"CROWD": 4, "SMALL_CROWD": 4, "ROW_COST": 0, "MAX_SHARE_LEFT": 0.9}.items():
         monkeypatch.setattr(line_groups, name, value)
     monkeypatch.setattr(grids, "ROWS_PER_TILE", 3)
     chance = random.Random(max_edits)
@@ -98,7 +98,6 @@ def test_comparisons_of_templated_lines_grow_no_faster_than_their_number(spark,
         return compare(groups, max_edits)
 
     monkeypatch.setattr(line_dedup, "_near_copies", count_and_compare)
-    monkeypatch.setattr(line_groups, "CROWD", 8)
     for n_lines in (3000, 24_000):
         rows = [(n, templated(chance, templates[n % 3])) for n in range(n_lines)]
         deduplicate_lines(documents(spark, rows))
