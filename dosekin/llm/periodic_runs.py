@@ -51,7 +51,8 @@ def collapse_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
     )
     listed = "coalesce(transform(runs, run -> struct(run.start, run.length, run.period)), array()) AS runs"
-    marked = lookup(texts, materialize(runs, "runs"), DOC_KEY).selectExpr("doc_id", listed, "text")
+    # The runs grow with the corpus, so they are joined in the same way at every size.
+    marked = lookup(texts, materialize(runs, "runs").hint("merge"), DOC_KEY).selectExpr("doc_id", listed, "text")
     return map_batches(marked, _drop_repeats, f"doc_id long, runs {_RUNS}, text string")
 
 
