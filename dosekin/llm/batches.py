@@ -4,11 +4,14 @@ Rows of varying length are held as one array of values and one of *offsets*: row
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +36,18 @@ def map_batches(rows: DataFrame, process: Callable[[Batches], Columns], schema:
     return rows.mapInArrow(as_batches, schema)
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: object) -> Iterator[Callable]:
+    """A function that gives tasks a value with large arrays. Each worker holds those once, until the block ends."""
+    buffers = []
+    frame = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    arrays = spark.sparkContext.broadcast([np.frombuffer(buffer, np.uint8) for buffer in buffers])
+    try:
+        yield lambda: pickle.loads(frame, buffers=arrays.value)
+    finally:
+        arrays.destroy()
+
+
 def chunks(batches: Batches, column: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``max_bytes`` in a text column. A longer row comes alone."""
     for batch in batches:

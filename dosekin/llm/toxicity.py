@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosekin.llm.batches import Batches, Columns, chunks, flat_values, keep_values, list_array, map_batches, offsets_of
+from dosekin.llm.batches import (
+    Batches,
+    Columns,
+    chunks,
+    flat_values,
+    keep_values,
+    list_array,
+    map_batches,
+    offsets_of,
+    shared_with_tasks,
+)
 from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, drop_documents, id_and_text, keyed
 from dosekin.llm.examples import Bags, ExampleSpace, Jury, relevance, voices
 from dosekin.llm.words import ALPHANUMERIC, split_words
@@ -75,11 +85,13 @@ def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     texts, count = keyed(docs, *id_and_text()), settings.n_neighbours
     vocabulary = _count_vocabulary(texts)
     space, jury, doc_ids, toxic = _learn(_sample_examples(texts, labels, settings), vocabulary, settings)
+    pa.default_memory_pool().release_unused()
 
     def search(batches: Batches) -> Columns:
+        examples = get_space()
         for chunk in chunks(batches, "text"):
             bags = Bags.of(*_words(chunk["text"]))
-            numbers, products, squares, is_unseen = space.search(bags, count)
+            numbers, products, squares, is_unseen = examples.search(bags, count)
             terms, offsets = keep_values(bags.terms, bags.offsets, is_unseen)
             unseen = list_array(pa.StructArray.from_arrays([terms, bags.counts[is_unseen]], ["term", "count"]), offsets)
             nearest = (list_array(values.ravel(), np.arange(len(chunk) + 1) * count) for values in (numbers, products))
@@ -96,8 +108,9 @@ def _score(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
             yield *batch.select([*DOC_KEY, "doc_id"]).columns, jury.score(numbers, cosines), listed
 
     found = "numbers array<int>, products array<double>, square double, unseen array<struct<term: long, count: long>>"
-    searched = map_batches(texts, search, f"{DOC_KEY_SCHEMA}, doc_id long, {found}")
-    searched = materialize(searched.withColumn("row_id", F.monotonically_increasing_id()), "neighbours")
+    with shared_with_tasks(docs.sparkSession, space) as get_space:
+        searched = map_batches(texts, search, f"{DOC_KEY_SCHEMA}, doc_id long, {found}")
+        searched = materialize(searched.withColumn("row_id", F.monotonically_increasing_id()), "neighbours")
     # Summed as decimals, the length does not depend on the order in which the words arrive.
     square = F.pow((1 + F.log("count")) * F.col("idf"), 2).cast("decimal(28, 12)")
     unseen = lookup(searched.select("row_id", F.inline("unseen")), vocabulary, ["term"], "inner")
