@@ -47,7 +47,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = 1 << 17, min_words: int | None = None
+    docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = 1 << 16, min_words: int | None = None
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` bytes which also starts anywhere else.
 
