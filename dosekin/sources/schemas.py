@@ -24,6 +24,11 @@ class Table:
         """The same table for a job that cannot do without some optional columns."""
         return replace(self, optional=self.optional - set(columns))
 
+    def without(self, *columns: str) -> "Table":
+        """The same table for a job that does not look at some columns."""
+        kept = {name: data_type for name, data_type in self.columns.items() if name not in columns}
+        return replace(self, columns=kept, position=None if self.position in columns else self.position)
+
 
 PACKAGES = Table(
     "drug_package",

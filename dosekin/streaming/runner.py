@@ -5,8 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosekin.operators.changes import WEIGHT
 from dosekin.sources.schemas import Table
 from dosekin.sources.tables import Source, locate
+from dosekin.streaming.feeds import ChangeFeed
 from dosekin.streaming.intake import Intake
 
 DEFAULT_BATCHES = 3
@@ -21,10 +23,13 @@ def read_arrivals(spark: SparkSession, source: Source, table: Table, output: str
     :mod:`dosekin.streaming.intake` says what counts as new.
     """
     location, n_files = Intake(spark, table, output, n_batches).take(locate(spark, source, table))
-    files_per_batch = min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    # By default, Spark passes over a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(location)
+    return _stream_files(spark, location, table.ddl, math.ceil(n_files / n_batches))
+
+
+def read_changes(spark: SparkSession, source: Source, table: Table, output: str, n_batches: int) -> DataFrame:
+    """Like :func:`read_arrivals`, but each row has a ``weight``, which is negative if the table has lost it."""
+    location, n_files = ChangeFeed(spark, table, output, n_batches).look_at(locate(spark, source, table))
+    return _stream_files(spark, location, f"{table.ddl}, {WEIGHT} bigint", math.ceil(n_files / n_batches))
 
 
 def process_available(
@@ -54,3 +59,10 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _stream_files(spark: SparkSession, location: str, schema: str, files_per_batch: int) -> DataFrame:
+    files_per_batch = min(files_per_batch, MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark passes over a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(location)
