@@ -21,9 +21,10 @@ from dosekin.plans.terminology import jobs as terminology
 from dosekin.session import create_session
 from dosekin.sources.outputs import write_table
 from dosekin.sources.tables import OTHER_TABLES, Source
-from dosekin.streaming import alerts, listings, prices
+from dosekin.streaming import alerts, ledger, listings, prices
 
-JOB_MODULES = (catalog, directory, terminology, review, releases, supply, pricing, inference, listings, alerts, prices)
+STREAM_MODULES = (listings, alerts, prices, ledger)
+JOB_MODULES = (catalog, directory, terminology, review, releases, supply, pricing, inference, *STREAM_MODULES)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

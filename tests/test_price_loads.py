@@ -6,6 +6,7 @@ import pytest
 
 from dosekin.errors import InputError, OutputError
 from dosekin.plans.pricing.jobs import load_price_deliveries, merge_pricing, upsert_payment_limits
+from dosekin.streaming.ledger import price_corrections, stream_merged_prices
 from dosekin.streaming.prices import stream_price_join
 from tests.expected import assert_same_rows
 from tests.tables import CROSSWALK_HEADER, LIMIT_HEADER, STATUS_HEADER, report, write_tables
@@ -69,6 +70,18 @@ def test_jobs_that_follow_the_tables_equal_a_fresh_run_or_fail_by_name(spark, lo
         follow(stream_price_join)
 
 
+def test_the_ledger_takes_back_the_price_that_a_later_delivery_replaces(spark, load, tables, tmp_path):
+    output = str(tmp_path / "ledger")
+    for deliveries in (FIRST, [LATE, REVISED]):
+        load(deliveries)
+        prices = stream_merged_prices(spark, str(tables), output, n_batches=1)
+    assert_same_rows(prices, merge_pricing(spark, str(tables)).collect())
+    corrections = price_corrections(spark, output).select("hcpcs_code", "change", "old_limit", "new_limit")
+    assert_same_rows(corrections, [("J1", "repriced", 1.0, 4.0), ("J3", "priced", None, 3.0)])
+    read_again = spark.read.parquet(f"{output}/_feeds/billing_limit/copies/1")
+    assert {str(row.effective_date) for row in read_again.collect()} == {JAN}
+
+
 def test_a_stopped_rewrite_is_finished_and_changed_originals_are_followed(load, tables, stop_after_commit):
     stop_after_commit(5)
     with pytest.raises(RuntimeError, match="stopped for the test"):
