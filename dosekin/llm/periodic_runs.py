@@ -4,6 +4,7 @@ A document is exploded into overlapping tiles, once for each octave of periods.
 least length of a run with the octave's longest period, so the fragments of a run in neighbouring tiles
 touch. Each tile is solved on its own by :mod:`dosekin.llm.run_tiles`, and the fragments are shuffled by
 document and period and stitched. A text of n words costs n log n steps, whatever its periods.
+Texts without runs mostly stay where they are read: only the others are shuffled to have their repeats cut out.
 """
 
 import numpy as np
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from dosekin.llm.batches import Batches, Columns, binary_array, chunks, flat_bytes, map_batches, offsets_of, owners_of
 from dosekin.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, id_and_text, keyed, merge_spans
+from dosekin.llm.key_filters import may_be_listed
 from dosekin.llm.run_tiles import Repetition, solve_tiles
 from dosekin.llm.words import NOT_SPACE, split_words
 from dosekin.operators.keyed import lookup
-from dosekin.sources.workspace import materialize
+from dosekin.sources.workspace import materialize_and_measure
 
 # Tiles start this many words apart, or as far as they overlap if that is more.
 TILE_WORDS = 1 << 15
@@ -51,9 +53,12 @@ def collapse_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
     )
     listed = "coalesce(transform(runs, run -> struct(run.start, run.length, run.period)), array()) AS runs"
+    runs, (n_with_runs,) = materialize_and_measure(runs, "runs", F.count("*"))
+    may_have_runs = may_be_listed(runs, n_with_runs)
     # The runs grow with the corpus, so they are joined in the same way at every size.
-    marked = lookup(texts, materialize(runs, "runs").hint("merge"), DOC_KEY).selectExpr("doc_id", listed, "text")
-    return map_batches(marked, _drop_repeats, f"doc_id long, runs {_RUNS}, text string")
+    marked = lookup(texts.where(may_have_runs), runs.hint("merge"), DOC_KEY).selectExpr("doc_id", listed, "text")
+    untouched = texts.where(~may_have_runs).select("doc_id", F.array().cast(_RUNS).alias("runs"), "text")
+    return map_batches(marked, _drop_repeats, f"doc_id long, runs {_RUNS}, text string").unionByName(untouched)
 
 
 def _cut_tiles(texts: DataFrame, rule: Repetition) -> DataFrame:

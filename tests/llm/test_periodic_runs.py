@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from dosekin.llm import periodic_runs
+from dosekin.llm import key_filters, periodic_runs
 from dosekin.llm.batches import offsets_of
 from dosekin.llm.jobs import describe_runs
 from dosekin.llm.periodic_runs import collapse_runs
@@ -90,7 +90,16 @@ def test_fragments_of_small_tiles_are_stitched_into_all_runs(spark, monkeypatch,
     assert_same_rows(((row.doc_id, list(map(tuple, row.runs)), row.text) for row in found), expected)
 
 
-def test_the_summary_shows_the_first_of_the_strongest_runs(spark):
+def test_the_key_filter_passes_every_listed_document_and_few_others(spark):
+    keys = spark.range(50_000).selectExpr("id < 2000 AS is_listed", "xxhash64(id) AS doc_hash")
+    passing = keys.where(key_filters.may_be_listed(keys.where("is_listed"), 2000))
+    counts = dict(passing.groupBy("is_listed").count().collect())
+    assert counts[True] == 2000 and counts[False] < 600
+
+
+@pytest.mark.parametrize("max_slots", [1, key_filters.MAX_SLOTS])
+def test_the_summary_shows_the_first_of_the_strongest_runs_however_full_the_filter(spark, monkeypatch, max_slots):
+    monkeypatch.setattr(key_filters, "MAX_SLOTS", max_slots)
     rows = [*corpus(), (500, "x y x y x y x y z p q p q p q p q")]
     assert_same_rows(describe_runs(documents(spark, rows)), (summary(n, words_of(text)) for n, text in rows))
 
