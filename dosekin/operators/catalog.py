@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dosekin.functions import codes, descriptions, forms
 from dosekin.functions.text import title_case
-from dosekin.operators.concepts import PRESENTATION, attach_own_concept, distinct_candidates, resolve_concepts
+from dosekin.operators.concepts import attach_own_concept, candidate_lists, resolve_concepts
 from dosekin.operators.directory import count_package_units
-from dosekin.operators.keyed import lookup
+from dosekin.operators.keyed import large, lookup
 from dosekin.operators.strengths import profile_listings
 from dosekin.operators.terminology import concept_dose_forms, concept_facts
 from dosekin.sources.workspace import materialize
@@ -55,35 +55,35 @@ class CatalogInputs(NamedTuple):
     names: DataFrame
 
 
-class Terminology(NamedTuple):
-    """What a build needs of the terminology: the distinct links from packages to concepts, and each concept's facts."""
-
-    links: DataFrame
-    facts: DataFrame
-
-    @classmethod
-    def of(cls, inputs: CatalogInputs) -> "Terminology":
-        return cls(distinct_candidates(inputs.ndc_map), concept_facts(inputs.ndc_map, inputs.relations, inputs.names))
+def stored_listings(
+    packages: DataFrame, products: DataFrame, rules: DataFrame, *carry: str, ndc_map: DataFrame | None = None
+) -> DataFrame:
+    """Profiled listings. ``carry`` names further listing columns to keep, and ``ndc_map`` adds their ``rxcuis``.
 
-    def stored(self) -> "Terminology":
-        """The same as tables, for several builds to share."""
-        return Terminology(materialize(self.links, "concept_links"), materialize(self.facts, "concept_facts"))
+    All text parsing happens once, on the way into a table that the votes then read narrowly.
+    """
+    details, lists = (None, ()) if ndc_map is None else (candidate_lists(ndc_map), ("rxcuis",))
+    profiled = count_package_units(profile_listings(packages, products, rules, details=details))
+    return materialize(profiled.select(*CLASS_COLUMNS, *carry, *lists), "listings")
 
 
-def stored_listings(packages: DataFrame, products: DataFrame, rules: DataFrame, *carry: str) -> DataFrame:
-    """Profiled listings. ``carry`` names further listing columns to keep.
+def stored_editions(inputs: CatalogInputs, is_old: Column, *carry: str) -> list[DataFrame]:
+    """The :func:`stored_listings`, with ``rxcuis``, of the package rows that meet ``is_old`` and of all rows.
 
-    All text parsing happens once, on the way into a table that the votes then read narrowly.
+    A listing that both editions have is joined, parsed and stored once.
     """
-    profiled = count_package_units(profile_listings(packages, products, rules))
-    return materialize(profiled.select(*CLASS_COLUMNS, *carry), "listings")
+    packages, products, rules, ndc_map, *_ = inputs
+    profiled = profile_listings(packages, products, rules, details=candidate_lists(ndc_map), is_old=is_old)
+    marks = ("in_old", "in_new")
+    both = materialize(count_package_units(profiled).select(*CLASS_COLUMNS, *carry, "rxcuis", *marks), "listings")
+    return [both.where(mark).drop(*marks) for mark in marks]
 
 
 def linked_listings(
     packages: DataFrame, products: DataFrame, rules: DataFrame, ndc_map: DataFrame, *carry: str
 ) -> DataFrame:
     """The :func:`stored_listings` with their own concept."""
-    return attach_own_concept(stored_listings(packages, products, rules, *carry), distinct_candidates(ndc_map))
+    return attach_own_concept(stored_listings(packages, products, rules, *carry, ndc_map=ndc_map)).drop("rxcuis")
 
 
 def enriched_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
@@ -103,26 +103,30 @@ def keyed_listings(inputs: CatalogInputs, *carry: str) -> DataFrame:
 def attach_keys(linked: DataFrame, dose_forms: DataFrame, rules: DataFrame) -> DataFrame:
     """Hold the peers' votes among listings with their own concept, and add form, route and ``equivalence_key``."""
     return (
-        resolve_forms(linked, dose_forms.drop("dose_form_rxcui", "group_rxcui"))
-        .transform(resolve_concepts)
+        resolve_concepts(linked)
+        .transform(resolve_forms, dose_forms.drop("dose_form_rxcui", "group_rxcui"))
         .transform(equivalence_keys, rules)
     )
 
 
 def build_catalog(
-    inputs: CatalogInputs, include_key: bool = False, terminology: Terminology | None = None
+    inputs: CatalogInputs, include_key: bool = False, listings: DataFrame | None = None, facts: DataFrame | None = None
 ) -> DataFrame:
     """One publishable row per listing. Listings that cannot be coded stay, with a null code.
 
-    The votes see five columns only. Their outcome and the descriptions join the whole listings once.
+    Several builds can share work: ``listings`` is then one of the :func:`stored_editions` with the
+    ``DISPLAY_COLUMNS``, and ``facts`` is the stored ``concept_facts``.
     """
-    links, facts = terminology or Terminology.of(inputs)
-    listings = stored_listings(inputs.packages, inputs.products, inputs.rules, *DISPLAY_COLUMNS)
-    voters = attach_own_concept(listings.select("ndc", "brand", "substance", *PRESENTATION), links)
+    packages, products, rules, ndc_map, relations, names = inputs
+    if listings is None:
+        listings = stored_listings(packages, products, rules, *DISPLAY_COLUMNS, ndc_map=ndc_map)
+    if facts is None:
+        facts = concept_facts(ndc_map, relations, names)
     return (
-        listings.join(resolve_concepts(voters).select("ndc", "rxcui", "concept_bucket"), "ndc")
+        attach_own_concept(listings)
+        .transform(resolve_concepts)
         .transform(enrich_packages, facts)
-        .transform(equivalence_keys, inputs.rules)
+        .transform(equivalence_keys, rules)
         .transform(assign_codes)
         .transform(describe_packages)
         .transform(standardize_attributes)

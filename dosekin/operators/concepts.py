@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import normalize_ndc
-from dosekin.operators.keyed import lookup, most_frequent
+from dosekin.operators.keyed import large, lookup, most_frequent
 from dosekin.sources.workspace import materialize
 
 PRESENTATION = ("form_class", "strength_key")
@@ -25,11 +25,20 @@ def attach_concepts(listings: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(links.join(listings.select("ndc", *PRESENTATION), "ndc"), "candidates")
 
 
-def attach_support(candidates: DataFrame) -> DataFrame:
-    """Add ``support``: how many candidates pair the same concept with the same presentation."""
+def candidate_lists(ndc_map: DataFrame) -> DataFrame:
+    """Each linked ``ndc`` with ``rxcuis``: its candidate concepts in ascending order."""
+    return distinct_candidates(ndc_map).groupBy("ndc").agg(F.sort_array(F.collect_set("rxcui")).alias("rxcuis"))
+
+
+def attach_support(candidates: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add ``support``: how many candidates pair the same concept with the same presentation.
+
+    All candidates are counted, also where only the ``wanted`` ones are returned.
+    """
     claims = candidates.withColumn("claim", _peer_group("rxcui"))
     support = claims.groupBy("claim").agg(F.count("*").alias("support"))
-    return lookup(claims, support, ["claim"]).selectExpr("ndc", "rxcui", "coalesce(support, 0) AS support")
+    supported = lookup(claims if wanted is None else claims.where(wanted), large(support), ["claim"])
+    return supported.selectExpr("ndc", "rxcui", "coalesce(support, 0) AS support")
 
 
 def choose_concept(supported: DataFrame) -> DataFrame:
@@ -46,10 +55,16 @@ def concept_candidates(listings: DataFrame, ndc_map: DataFrame) -> DataFrame:
     )
 
 
-def attach_own_concept(listings: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``rxcui``, the chosen candidate or null. ``listings`` is read twice: store it."""
-    chosen = choose_concept(attach_support(attach_concepts(listings, links)))
-    return listings.join(chosen, "ndc", "left")
+def attach_own_concept(listings: DataFrame) -> DataFrame:
+    """Add ``rxcui``, the chosen candidate or null, to stored listings with their :func:`candidate_lists`.
+
+    Only listings with several candidates are shuffled. The result is as cheap to read again as ``listings``.
+    """
+    is_contested = F.isnotnull("rxcuis") & (F.array_size("rxcuis") > 1)
+    candidates = listings.withColumn("is_contested", is_contested).withColumn("rxcui", F.explode("rxcuis"))
+    chosen = choose_concept(attach_support(candidates, F.col("is_contested")))
+    contested = materialize(listings.where(is_contested).join(large(chosen), "ndc"), "contested")
+    return listings.where(~is_contested).withColumn("rxcui", F.get("rxcuis", 0)).unionByName(contested)
 
 
 def consensus_concept(votes: DataFrame, peers: str, concept: str, winner: str) -> DataFrame:
@@ -59,7 +74,7 @@ def consensus_concept(votes: DataFrame, peers: str, concept: str, winner: str) -
     """
     frequencies = votes.groupBy(concept).agg(F.sum("n_listings").alias("frequency"))
     return (
-        lookup(votes, frequencies, [concept], how="inner")
+        lookup(votes, large(frequencies), [concept], how="inner")
         .groupBy(peers)
         .agg(most_frequent(concept, "frequency").alias(winner))
     )
@@ -71,28 +86,41 @@ def resolve_concepts(listings: DataFrame, show_brand_vote: bool = False) -> Data
     Listings of one presentation agree on a concept first by brand, then by substance. The result
     fills in a missing ``rxcui``. Related concepts have neighbouring ids and so mostly share a bucket
     of ten; an id ending in 9 follows the consensus into the next bucket. Listings without a
-    strength take no part. ``listings`` is stored and shuffled, so it should be narrow.
+    strength take no part. ``listings`` is read several times: store it.
+
+    All listings vote, but only those that the consensus can change are shuffled to meet it.
+    ``show_brand_vote`` adds the winners of both votes, ``brand_rxcui`` and ``substance_rxcui``, to every listing.
     """
-    peers = {"brand_peers": _peer_group(F.lower("brand").alias("brand")), "substance_peers": _peer_group("substance")}
-    listings = materialize(listings, "linked").withColumns(peers)
+    peers = {"brand_peers": _peer_group("lower_brand"), "substance_peers": _peer_group("substance")}
     takes_part = F.isnotnull("strength_key")
-    votes = materialize(
-        listings.where(takes_part).groupBy(*peers, "rxcui").agg(F.count("*").alias("n_listings")), "votes"
+    voters = listings.where(takes_part).withColumn("lower_brand", F.lower("brand"))
+    counted = voters.groupBy(*PRESENTATION, "lower_brand", "substance", "rxcui").agg(F.count("*").alias("n_listings"))
+    votes = materialize(counted, "votes").withColumn("brand_peers", peers["brand_peers"])
+    by_brand = large(consensus_concept(votes, "brand_peers", "rxcui", "brand_rxcui"))
+    second_votes = materialize(
+        lookup(votes, by_brand, ["brand_peers"], how="inner")
+        .groupBy(*(f"brand_peers.{name}" for name in PRESENTATION), "substance", "brand_rxcui")
+        .agg(F.sum("n_listings").alias("n_listings")),
+        "second_votes",
+    ).withColumn("substance_peers", peers["substance_peers"])
+    by_substance = materialize(
+        consensus_concept(second_votes, "substance_peers", "brand_rxcui", "substance_rxcui"), "consensus"
     )
-    by_brand = consensus_concept(votes, "brand_peers", "rxcui", "brand_rxcui")
-    second_votes = lookup(votes, by_brand, ["brand_peers"], how="inner")
-    by_substance = consensus_concept(second_votes, "substance_peers", "brand_rxcui", "substance_rxcui")
 
     own, consensus = F.col("rxcui"), F.col("substance_rxcui")
-    borderline = (F.abs(own % 10) == 9) & F.try_subtract(consensus, own).between(1, 10)
-    if show_brand_vote:
-        listings = lookup(listings, by_brand, ["brand_peers"])
-    return (
-        lookup(listings, by_substance, ["substance_peers"])
+    ends_bucket = F.abs(own % 10) == 9
+    borderline = ends_bucket & F.try_subtract(consensus, own).between(1, 10)
+    asking = voters.withColumns(peers)
+    asking = lookup(asking, by_brand, ["brand_peers"]) if show_brand_vote else asking.where(own.isNull() | ends_bucket)
+    settled = listings.where(~takes_part if show_brand_vote else ~takes_part | ~ends_bucket)
+    resolved = (
+        lookup(asking, large(by_substance), ["substance_peers"])
+        .drop(*peers, "lower_brand")
+        .unionByName(settled, allowMissingColumns=True)
         .withColumn("resolved_rxcui", F.when(own.isNull() | borderline, consensus).when(takes_part, own))
         .withColumn("concept_bucket", F.expr("resolved_rxcui DIV 10"))
-        .drop(*peers)
     )
+    return resolved if show_brand_vote else resolved.drop("substance_rxcui")
 
 
 def _peer_group(shared: Column | str) -> Column:

@@ -1,12 +1,12 @@
 """The drug directory: from package and product rows to one listing per package code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions import forms, packaging
 from dosekin.functions.ndc import is_valid_ndc, normalize_ndc
 from dosekin.functions.strength import DEFAULT_STRENGTH, DEFAULT_UNIT
-from dosekin.operators.keyed import first_per_key, lookup
+from dosekin.operators.keyed import large, lookup, top_per_key
 
 # The product file's columns under the names that listings use.
 PRODUCT_COLUMNS = {
@@ -23,13 +23,14 @@ PRODUCT_COLUMNS = {
 }
 
 
-def clean_packages(packages: DataFrame) -> DataFrame:
-    """Package rows with their conformed ``ndc`` and ``packaging``."""
+def clean_packages(packages: DataFrame, *carry: Column) -> DataFrame:
+    """Package rows with their conformed ``ndc`` and ``packaging``, and any columns in ``carry``."""
     return packages.select(
         normalize_ndc("ndcpackagecode").alias("ndc"),
         "package_row",
         "productndc",
         packaging.flatten_kit("packagedescription").alias("packaging"),
+        *carry,
     )
 
 
@@ -44,25 +45,45 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 def first_products(products: DataFrame) -> DataFrame:
     """The first row of each product code. Later ones could never be chosen for a package."""
-    return first_per_key(clean_products(products), ["productndc"], "product_row")
+    return top_per_key(clean_products(products), ["productndc"], F.asc_nulls_last("product_row"), 1)
 
 
 def before_latest_month(packages: DataFrame) -> DataFrame:
     """The package rows without those listed in the table's latest calendar month. Undated rows stay."""
+    return packages.where(is_before_latest_month(packages))
+
+
+def is_before_latest_month(packages: DataFrame) -> Column:
+    """Whether :func:`before_latest_month` keeps a row of ``packages``."""
     month = F.trunc(F.to_date("listed_at"), "month")
-    return packages.where(month.isNull() | (month < packages.agg(F.max(month)).scalar()))
+    return month.isNull() | (month < packages.agg(F.max(month)).scalar())
 
 
-def join_directory(packages: DataFrame, products: DataFrame) -> DataFrame:
+def join_directory(packages: DataFrame, products: DataFrame, *carry: Column) -> DataFrame:
     """Each package row that has a usable code and a product, with that product's columns."""
-    coded = clean_packages(packages).where(F.col("ndc").isNotNull())
-    return lookup(coded, first_products(products), ["productndc"], how="inner")
+    coded = clean_packages(packages, *carry).where(F.col("ndc").isNotNull())
+    return lookup(coded, large(first_products(products)), ["productndc"], how="inner")
+
+
+def conform_directory(
+    packages: DataFrame, products: DataFrame, details: DataFrame | None = None, is_old: Column | None = None
+) -> DataFrame:
+    """One listing per package code: the first package row that has a product.
 
+    The product's texts are added last. So they are not shuffled once per package, and a product's listings end
+    up side by side, where they compress and aggregate well. ``details`` has further columns by distinct ``ndc``.
 
-def conform_directory(packages: DataFrame, products: DataFrame) -> DataFrame:
-    """One listing per package code: the first package row that has a product."""
-    listings = first_per_key(join_directory(packages, products), ["ndc"], "package_row")
-    return listings.select("ndc", "package_row", "product_row", "packaging", *PRODUCT_COLUMNS.values())
+    With ``is_old``, two editions are conformed at once: the package rows that meet it, and all of them. Each has
+    its own first rows. A listing that they share comes once, marked both ``in_old`` and ``in_new``.
+    """
+    marks = () if is_old is None else (is_old.alias("is_old"),)
+    rows = join_directory(packages, products, *marks).drop("product_row", *PRODUCT_COLUMNS.values())
+    firsts = _first_per_edition(rows) if marks else top_per_key(rows, ["ndc"], F.asc_nulls_last("package_row"), 1)
+    if details is not None:
+        firsts = firsts.join(large(details), "ndc", "left")
+    listings = lookup(firsts, large(first_products(products)), ["productndc"]).drop("productndc")
+    columns = ("ndc", "package_row", "product_row", "packaging", *PRODUCT_COLUMNS.values())
+    return listings.select(*columns, *listings.drop(*columns).columns)
 
 
 def extract_fill(rows: DataFrame) -> DataFrame:
@@ -114,3 +135,16 @@ def ndc_spellings(packages: DataFrame, ndc_map: DataFrame) -> DataFrame:
         .withColumn("ndc", normalize_ndc("raw_ndc"))
         .select("origin", "raw_ndc", "ndc", is_valid_ndc(F.col("ndc")).alias("is_valid"), "n_rows")
     )
+
+
+def _first_per_edition(rows: DataFrame) -> DataFrame:
+    row, order = F.struct(rows.drop("ndc", "is_old").columns), F.col("package_row")
+    is_shared = F.col("old").eqNullSafe(F.col("new"))
+    return (
+        rows.groupBy("ndc")
+        .agg(F.min_by(row, F.when(F.col("is_old"), order)).alias("old"), F.min_by(row, order).alias("new"))
+        .withColumn("in_new", F.explode(F.lit([True, False])))
+        .where(F.col("in_new") | (F.isnotnull("old") & ~is_shared))
+        .withColumns({"first": F.expr("if(in_new, new, old)"), "in_old": ~F.col("in_new") | is_shared})
+        .select("ndc", "first.*", "in_old", "in_new")
+    )

@@ -7,9 +7,9 @@ from dosekin.functions.codes import equivalence_code
 from dosekin.functions.ndc import normalize_ndc, possible_ndcs, valid_ndc
 from dosekin.functions.text import words
 from dosekin.operators.catalog import CatalogInputs, attach_keys
-from dosekin.operators.concepts import attach_own_concept, distinct_candidates
+from dosekin.operators.concepts import attach_own_concept, candidate_lists, distinct_candidates
 from dosekin.operators.hierarchy import concept_ingredients, current_concepts
-from dosekin.operators.keyed import lookup, most_frequent
+from dosekin.operators.keyed import large, lookup, most_frequent
 from dosekin.operators.pricing import clean_crosswalk, has_malformed_ndc
 from dosekin.operators.terminology import concept_dose_forms
 from dosekin.sources.workspace import materialize
@@ -72,20 +72,20 @@ def repair_links(inputs: CatalogInputs, listings: DataFrame) -> DataFrame:
 
 
 def compare_maps(inputs: CatalogInputs, listings: DataFrame, new_map: DataFrame) -> DataFrame:
-    """The listings whose concepts or class code differ under another map, with all votes counted afresh."""
+    """The listings whose concepts or class code differ under another map, with all votes counted afresh.
+
+    ``listings`` are stored with the ``rxcuis`` that the map of ``inputs`` gives them.
+    """
     dose_forms = materialize(concept_dose_forms(inputs.relations, inputs.names), "dose_forms")
+    relinked = materialize(listings.drop("rxcuis").join(large(candidate_lists(new_map)), "ndc", "left"), "relinked")
 
-    def outcome(ndc_map: DataFrame, side: str) -> DataFrame:
-        links = materialize(distinct_candidates(ndc_map), "concept_links")
-        concepts = links.groupBy("ndc").agg(F.sort_array(F.collect_list("rxcui")).alias("rxcuis"))
-        keyed = attach_keys(attach_own_concept(listings, links), dose_forms, inputs.rules)
-        return keyed.join(concepts, "ndc", "left").selectExpr(
-            "ndc", f"coalesce(rxcuis, array()) AS {side}_rxcuis", f"equivalence_key AS {side}_key"
-        )
+    def outcome(linked: DataFrame, side: str) -> DataFrame:
+        keyed = attach_keys(attach_own_concept(linked), dose_forms, inputs.rules)
+        return keyed.selectExpr("ndc", f"coalesce(rxcuis, array()) AS {side}_rxcuis", f"equivalence_key AS {side}_key")
 
     return (
-        outcome(inputs.ndc_map, "old")
-        .join(outcome(new_map, "new"), "ndc")
+        outcome(listings, "old")
+        .join(outcome(relinked, "new"), "ndc")
         .where("old_rxcuis != new_rxcuis OR NOT old_key <=> new_key")
         .withColumns({"old_code": equivalence_code("old_key"), "new_code": equivalence_code("new_key")})
         .selectExpr("ndc", "old_rxcuis", "new_rxcuis", "old_code", "new_code", "NOT old_code <=> new_code AS recoded")

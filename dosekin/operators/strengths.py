@@ -77,9 +77,9 @@ def strength_signature(listings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def profile_listings(packages: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
-    """The conformed listings with everything that the directory alone says about them."""
-    return classify_form(strength_signature(conform_directory(packages, products), rules))
+def profile_listings(packages: DataFrame, products: DataFrame, rules: DataFrame, **options) -> DataFrame:
+    """The listings, conformed with any ``options``, and everything that the directory alone says about them."""
+    return classify_form(strength_signature(conform_directory(packages, products, **options), rules))
 
 
 def _unfold(rows: DataFrame, key: str, ingredients: str) -> DataFrame:

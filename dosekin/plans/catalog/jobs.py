@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from dosekin.operators import catalog, concepts, strengths
-from dosekin.operators.directory import before_latest_month, conform_directory
+from dosekin.operators.directory import conform_directory, is_before_latest_month
+from dosekin.operators.terminology import concept_facts
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.plans.releases.jobs import diff_catalogs
 from dosekin.sources.outputs import choose_output, write_csv_table
 from dosekin.sources.schemas import NDC_MAP, PACKAGES, PRODUCTS, RULES
 from dosekin.sources.tables import Source, read_tables
-from dosekin.sources.workspace import discard, materialize_result
+from dosekin.sources.workspace import discard, freeing_tables, materialize, materialize_result
 
 logger = logging.getLogger(__name__)
 
@@ -34,11 +35,11 @@ def rebuild_and_diff(spark: SparkSession, source: Source, output: str | None = N
     """
     inputs = read_catalog_inputs(spark, source, PACKAGES.requiring("listed_at"))
     output = choose_output(spark, output, "release_cycle", inputs)
-    earlier = inputs._replace(packages=before_latest_month(inputs.packages))
-    terminology = catalog.Terminology.of(inputs).stored()
-    for name, own_inputs in (("old", earlier), ("new", inputs)):
-        discard(_build_and_publish(own_inputs, f"{output}/{name}", terminology=terminology))
-    discard(*terminology)
+    with freeing_tables():
+        facts = materialize(concept_facts(inputs.ndc_map, inputs.relations, inputs.names), "concept_facts")
+        editions = catalog.stored_editions(inputs, is_before_latest_month(inputs.packages), *catalog.DISPLAY_COLUMNS)
+        for name, listings in zip(("old", "new"), editions):
+            discard(_build_and_publish(inputs, f"{output}/{name}", listings=listings, facts=facts))
     return diff_catalogs(spark, f"{output}/old", f"{output}/new", f"{output}/changes", keep_markers=True)
 
 

@@ -141,7 +141,7 @@ def apply_link_repairs(spark: SparkSession, source: Source, output: str | None =
     output = choose_output(spark, output, "link_repairs", inputs)
 
     def repair_and_compare() -> DataFrame:
-        listings = stored_listings(inputs.packages, inputs.products, inputs.rules)
+        listings = stored_listings(inputs.packages, inputs.products, inputs.rules, ndc_map=inputs.ndc_map)
         rows = materialize(repairs.repair_links(inputs, listings), "repaired_links")
         write_table(rows.where(F.array_size("repairs") > 0), f"{output}/changes")
         kept = rows.where(~F.array_contains("repairs", "removed")).select(*NDC_MAP.columns)
