@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import normalize_ndc
 from dosekin.functions.numbers import is_positive
-from dosekin.operators.keyed import lookup
+from dosekin.operators.keyed import large, lookup
 from dosekin.operators.releases import CODE
+from dosekin.sources.workspace import materialize
 
 
 def match_ndcs(rows: DataFrame, column: str, entries: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the entry for the code in ``column`` as it is written, and failing that in its 5-4-2 form.
 
-    ``entries`` has two columns, a distinct code and its entry.
+    ``entries`` has two columns, a distinct code and its entry. The two forms can only compete for an entry
+    whose code is itself irregular. Those few decide which form to look up, so the rows meet the entries once.
     """
+    entries, conformed = entries.toDF("matched_ndc", name), normalize_ndc(column)
+    irregular = entries.select(F.col("matched_ndc").alias(column)).where(~conformed.eqNullSafe(F.col(column)))
     return (
-        lookup(rows, entries.toDF(column, "as_written"), [column])
-        .withColumn("conformed", normalize_ndc(column))
-        .transform(lookup, entries.toDF("conformed", "as_conformed"), ["conformed"])
-        .select(*rows.columns, F.coalesce("as_written", "as_conformed").alias(name))
+        lookup(rows, materialize(irregular, "irregular_ndcs").withColumn("as_written", F.col(column)), [column])
+        .withColumn("matched_ndc", F.coalesce("as_written", conformed))
+        .transform(lookup, large(entries), ["matched_ndc"])
+        .select(*rows.columns, name)
     )
 
 

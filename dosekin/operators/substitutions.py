@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from dosekin.functions.codes import key_parts
 from dosekin.functions.numbers import is_positive
 from dosekin.operators.catalog import KEY_COLUMNS
-from dosekin.operators.keyed import lookup
+from dosekin.operators.keyed import large, lookup
 from dosekin.operators.purchases import match_ndcs
 from dosekin.operators.supply import marketing_spans
 from dosekin.sources.workspace import materialize, materialize_and_measure
 
 # What decides which package stands in for an ordered one.
-NEED = ["equivalence_key", "package_count", "day"]
+WANTED = ["equivalence_key", "package_count"]
+NEED = [*WANTED, "day"]
 
 
 def check_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
@@ -75,13 +76,21 @@ def fill_orders(orders: DataFrame, listings: DataFrame, directory_packages: Data
         F.zeroifnull(F.min("day")),
         F.zeroifnull(F.max("day")),
     )
-    needs = lines.where("NOT is_available").select(NEED).dropna().distinct()
+    needs_offer = ~F.col("is_available") & F.isnotnull("equivalence_key") & F.isnotnull("day")
+    spans = materialize(_competing_spans(known, first_day, last_day), "competing_spans")
+    timelines = _offer_timelines(lines.where(needs_offer), spans, first_day, last_day)
+    so_far = F.filter("timeline", lambda turn: turn["day"] <= F.col("day"))
+    offered = (
+        lookup(lines.where(needs_offer), large(timelines), WANTED)
+        .select(*lines.columns, F.try_element_at(so_far, F.lit(-1))["offer"].alias("offer"))
+        .unionByName(lines.where(~needs_offer), allowMissingColumns=True)
+    )
 
     units = F.col("packages") * F.col("package_count") / F.col("offer.count")
     # Doubles beyond 2^53 are whole already, and too large for ceil.
     converted = F.when(units < 2**53, F.ceil(units).cast("double")).otherwise(units)
     outcome = F.when(F.col("is_available"), "as_ordered").when(F.isnull("offer"), "unfilled").otherwise("substituted")
-    return lookup(lines, _nearest_offers(needs, known, first_day, last_day), NEED).select(
+    return offered.select(
         *orders.drop("packages").columns,
         F.col("packages").alias("ordered_packages"),
         outcome.alias("outcome"),
@@ -90,22 +99,64 @@ def fill_orders(orders: DataFrame, listings: DataFrame, directory_packages: Data
     )
 
 
-def _nearest_offers(needs: DataFrame, known: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """The ``offer`` for each need that has one: of its class on sale that day, the nearest count, then the lowest code.
+def _competing_spans(known: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """The spans that could give an offer on one of these days.
+
+    A package that is on sale throughout always wins over the higher codes of its class and count.
+    """
+    spans = (
+        known.dropna(subset="equivalence_key")
+        .select("ndc", *WANTED, F.inline("spans"))
+        .withColumns({"start": F.greatest("start", F.lit(first_day)), "stop": F.least("stop", F.lit(last_day))})
+        .where("start <= stop")
+    )
+    throughout = spans.where((F.col("start") == first_day) & (F.col("stop") == last_day))
+    steady = throughout.groupBy(WANTED).agg(F.min("ndc").alias("steady_ndc"))
+    return lookup(spans, large(steady), WANTED).where("steady_ndc IS NULL OR ndc <= steady_ndc").drop("steady_ndc")
+
+
+def _offer_timelines(lines: DataFrame, spans: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """For each class and count that ``lines`` want, the ``timeline`` of days on which its offer changes.
+
+    It can only change on a day when a package of the class comes or goes. So offers are sought for those days
+    and the first wanted one, however many lines there are. A timeline has at most one entry per day.
+    """
+    turns = (
+        spans.withColumn("day", F.explode(F.array("start", F.col("stop") + 1)))
+        .where(F.col("day").between(first_day + 1, last_day))
+        .groupBy("equivalence_key")
+        .agg(F.collect_set("day").alias("turns"))
+    )
+    later = F.coalesce(F.filter("turns", lambda day: day.between(F.col("since") + 1, F.col("until"))), F.array())
+    needs = (
+        lines.groupBy(WANTED)
+        .agg(F.min("day").alias("since"), F.max("day").alias("until"))
+        .transform(lookup, large(turns), ["equivalence_key"])
+        .select(*WANTED, F.explode(F.array_append(later, F.col("since"))).alias("day"))
+    )
+    changes = F.filter("timeline", lambda turn, index: ~turn["offer"].eqNullSafe(F.get("timeline", index - 1)["offer"]))
+    return (
+        _nearest_offers(materialize(needs, "needs"), spans, first_day, last_day)
+        .groupBy(WANTED)
+        .agg(F.sort_array(F.collect_list(F.struct("day", "offer"))).alias("timeline"))
+        .withColumn("timeline", changes)
+    )
+
+
+def _nearest_offers(needs: DataFrame, spans: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """Each need's ``offer``, or null: of its class on sale that day, the nearest count, then the lowest code.
 
     Needs are never paired with packages. The days form blocks of 1, 2, 4 and so on. A span is made of at
     most two blocks of each size, a day lies in one of each, and a block keeps one package per count.
     """
     top_level = (last_day - first_day).bit_length()
     levels = F.explode(F.lit([1 << level for level in range(top_level + 1)]))
-    start = F.greatest(F.col("start") - first_day, F.lit(0))
+    start = F.col("start") - first_day
     end = F.when(F.col("stop") < last_day, F.col("stop") + 1 - first_day).otherwise(1 << top_level)
     low, high = F.ceil(start / F.col("n_days")), F.floor(end / F.col("n_days"))
     blocks = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
     offers = (
-        known.dropna(subset="equivalence_key")
-        .select("*", F.inline("spans"))
-        .withColumn("n_days", levels)
+        spans.withColumn("n_days", levels)
         .where(low < high)
         .withColumn("block", F.explode(F.array_compact(blocks)))
         .groupBy("equivalence_key", "n_days", "block", F.col("package_count").alias("count"))
@@ -121,7 +172,9 @@ def _nearest_offers(needs: DataFrame, known: DataFrame, first_day: int, last_day
     return (
         needs.withColumn("n_days", levels)
         .withColumn("block", F.floor((F.col("day") - first_day) / F.col("n_days")))
-        .transform(lookup, offers, ["equivalence_key", "n_days", "block"], how="inner")
+        .join(large(offers), ["equivalence_key", "n_days", "block"])
+        .select(*NEED, F.array_min(F.transform("offers", ranked)).alias("offer"))
+        .unionByName(needs, allowMissingColumns=True)
         .groupBy(NEED)
-        .agg(F.min(F.array_min(F.transform("offers", ranked))).alias("offer"))
+        .agg(F.min("offer").alias("offer"))
     )

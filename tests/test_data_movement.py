@@ -1,13 +1,17 @@
 """How often jobs store and shuffle their rows. The drugs, companies and orders are made up for the tests."""
 
+from datetime import date, timedelta
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from dosekin.operators import substitutions
 from dosekin.plans.catalog.jobs import rebuild_and_diff
+from dosekin.sources import schemas
 from tests.expected import assert_same_rows
-from tests.tables import product, write_tables
+from tests.tables import frame, product, write_tables
 
 CODES = [f"11111-0001-{number:02d}" for number in range(20)]
 
@@ -44,3 +48,22 @@ def test_a_release_cycle_stores_the_listings_of_both_catalogs_once(spark, source
     changes = rebuild_and_diff(spark, source).where("change_type != 'redescribed'").select("ndc", "change_type")
     assert_same_rows(changes, [(ndc, "recoded") for ndc in CODES[:-1]] + [(CODES[-1], "added")])
     assert count_stored("ndc", "strength_key") == len(CODES)
+
+
+def test_offers_are_sought_only_for_days_on_which_they_can_change(spark, monkeypatch):
+    n_needs, seek = [], substitutions._nearest_offers
+
+    def count_and_seek(needs: DataFrame, *args) -> DataFrame:
+        n_needs.append(needs.count())
+        return seek(needs, *args)
+
+    monkeypatch.setattr(substitutions, "_nearest_offers", count_and_seek)
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(100)]
+    ordered, passing, steady, outranked = CODES[:4]
+    spans = {passing: (days[30], days[59]), steady: (days[0], None), outranked: (days[10], days[80])}
+    packages = frame(spark, schemas.PACKAGES.ddl, [(1, None, ndc, None, *span) for ndc, span in spans.items()])
+    listings = frame(spark, "ndc string, equivalence_key string, package_count bigint", [(n, "x", 1) for n in CODES])
+    orders = frame(spark, schemas.ORDERS.ddl, [(None, day, ordered, 1.0) for day in days])
+    filled = substitutions.fill_orders(orders, listings, packages).select("order_date", "supplied_ndc")
+    assert_same_rows(filled, [(day, passing if 30 <= n < 60 else steady) for n, day in enumerate(days)])
+    assert n_needs == [3]
