@@ -53,6 +53,8 @@ def repair_links(inputs: CatalogInputs, listings: DataFrame) -> DataFrame:
     """
     packages, _, _, ndc_map, relations, names = inputs
     recovered = recover_ndcs(packages, ndc_map).selectExpr("raw_ndc AS old_ndc", "ndc AS recovered")
+    # Faults are few. Once they are stored Spark knows that, and brings them to the map instead of shuffling it.
+    recovered = materialize(recovered.dropna(), "recovered_ndcs")
     current = current_concepts(relations).selectExpr("rxcui AS old_rxcui", "current_rxcui")
     updated = materialize(
         lookup(ndc_map.selectExpr("ndc AS old_ndc", "rxcui AS old_rxcui"), recovered, ["old_ndc"])
@@ -65,6 +67,7 @@ def repair_links(inputs: CatalogInputs, listings: DataFrame) -> DataFrame:
         .where(F.array_size("foreign_ingredients") > 0)
         .selectExpr("ndc AS conformed", "rxcui", "true AS is_wrong")
     )
+    wrong = materialize(wrong, "wrong_links")
     causes = {"recovered_ndc": "recovered", "replaced_concept": "current_rxcui", "removed": "is_wrong"}
     repairs = F.array_compact(F.array(*(F.when(F.isnotnull(cause), repair) for repair, cause in causes.items())))
     judged = lookup(updated.withColumn("conformed", normalize_ndc("ndc")), wrong, ["conformed", "rxcui"])
@@ -101,7 +104,7 @@ def _check_ingredients(links: DataFrame, listings: DataFrame, ingredients: DataF
         .groupBy("rxcui")
         .agg(F.sort_array(F.collect_set("named")).alias("ingredients"))
     )
-    labels = listings.select("ndc", "substance", words("substance").alias("label")).where(F.array_size("label") > 0)
+    labels = listings.select("ndc", "substance").where(F.array_size(words("substance")) > 0)
     foreign = F.filter("ingredients", lambda one: F.array_size(F.array_except(one["words"], "label")) > 0)
-    checked = lookup(links.join(labels, "ndc"), named, ["rxcui"], how="inner")
-    return checked.withColumn("foreign_ingredients", foreign["ingredient"])
+    checked = lookup(links.join(large(labels), "ndc"), large(named), ["rxcui"], how="inner")
+    return checked.withColumn("label", words("substance")).withColumn("foreign_ingredients", foreign["ingredient"])

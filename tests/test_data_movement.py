@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dosekin.operators import substitutions
 from dosekin.plans.catalog.jobs import rebuild_and_diff
+from dosekin.plans.terminology.jobs import apply_link_repairs
 from dosekin.sources import schemas
 from tests.expected import assert_same_rows
 from tests.tables import frame, product, write_tables
@@ -67,3 +68,9 @@ def test_offers_are_sought_only_for_days_on_which_they_can_change(spark, monkeyp
     filled = substitutions.fill_orders(orders, listings, packages).select("order_date", "supplied_ndc")
     assert_same_rows(filled, [(day, passing if 30 <= n < 60 else steady) for n, day in enumerate(days)])
     assert n_needs == [3]
+
+
+def test_link_repairs_store_the_listings_once_per_map(spark, source, count_stored):
+    affected = apply_link_repairs(spark, source).select("ndc", "old_rxcuis", "new_rxcuis", "recoded")
+    assert_same_rows(affected, [(ndc, [], [], True) for ndc in CODES[:-1]] + [(CODES[-1], [100], [200], True)])
+    assert count_stored("ndc", "strength_key") == 2 * len(CODES)
