@@ -22,23 +22,28 @@ NEED = [*WANTED, "day"]
 def check_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """Each distinct pair with its ``n_lines``, its ``verdict``, and the parts of the key that make it different."""
     parts = key_parts(*KEY_COLUMNS)
-    entry = F.struct("ndc", "equivalence_key", *(text.alias(name) for name, text in parts.items()))
+    entry = F.struct("ndc", *(text.alias(name) for name, text in parts.items()))
     entries = materialize(listings.select("ndc", entry.alias("entry")), "key_parts")
 
     ordered, received = F.col("ordered"), F.col("received")
+    # A key is its parts end to end, so it need not travel with them.
+    ordered_key, received_key = (F.concat(*(side[name] for name in parts)) for side in (ordered, received))
     verdict = (
         F.when(F.coalesce(ordered["ndc"], "ordered_ndc") == F.coalesce(received["ndc"], "received_ndc"), "same")
-        .when(ordered["equivalence_key"] == received["equivalence_key"], "interchangeable")
-        .when(ordered["equivalence_key"] != received["equivalence_key"], "different")
+        .when(ordered_key == received_key, "interchangeable")
+        .when(ordered_key != received_key, "different")
         .otherwise("unknown")
     )
     is_different = F.col("verdict") == "different"
     differences = F.array(*(F.when(is_different & (ordered[name] != received[name]), name) for name in parts))
+    counted = pairs.groupBy("ordered_ndc", "received_ndc").agg(F.count("*").alias("n_lines"))
+    # No listing could change the verdict on two codes that are written alike.
+    is_alike = F.expr("ordered_ndc <=> received_ndc")
     return (
-        pairs.groupBy("ordered_ndc", "received_ndc")
-        .agg(F.count("*").alias("n_lines"))
+        counted.where(~is_alike)
         .transform(match_ndcs, "ordered_ndc", entries, "ordered")
         .transform(match_ndcs, "received_ndc", entries, "received")
+        .unionByName(counted.where(is_alike), allowMissingColumns=True)
         .withColumn("verdict", verdict)
         .select("ordered_ndc", "received_ndc", "n_lines", "verdict", F.array_compact(differences).alias("differences"))
     )
