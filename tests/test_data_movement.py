@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dosekin.operators import catalog, purchases, substitutions
 from dosekin.plans.catalog.jobs import rebuild_and_diff
+from dosekin.plans.review.jobs import explain_recodes
 from dosekin.plans.terminology.jobs import apply_link_repairs
 from dosekin.sources import schemas
 from tests.expected import assert_same_rows
@@ -93,3 +94,9 @@ def test_purchases_meet_the_catalog_once_however_their_codes_are_written(spark,
     coded.explain()
     assert capsys.readouterr().out.count("partial_max(") == 1
     assert_same_rows(coded.select("ndc", "equivalence_code"), list(codes.items()))
+
+
+def test_explaining_recodes_stores_the_listings_of_both_months_once(spark, source, count_stored):
+    explained = explain_recodes(spark, source).select("ndc", "cause", "old_rxcui", "new_rxcui")
+    assert_same_rows(explained, [(ndc, "consensus", None, 100) for ndc in CODES[:-1]])
+    assert count_stored("ndc", "strength_key") == len(CODES)
