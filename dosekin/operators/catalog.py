@@ -136,7 +136,9 @@ def build_catalog(
 
 def resolve_forms(listings: DataFrame, facts: DataFrame) -> DataFrame:
     """Join the ``facts`` of each listing's own concept, and settle ``dosage_form`` and ``dosage_route``."""
-    return lookup(listings, facts, ["rxcui"]).withColumns(
+    # In the join, all listings without a concept would meet in one task.
+    mapped = lookup(listings.where(F.isnotnull("rxcui")), large(facts), ["rxcui"])
+    return mapped.unionByName(listings.where(F.isnull("rxcui")), allowMissingColumns=True).withColumns(
         {
             "dosage_form": forms.resolve_dosage_form("dose_form", "container"),
             "dosage_route": forms.resolve_route("form_class", "dose_form_group"),

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from dosekin.operators import catalog, purchases, substitutions
 from dosekin.plans.catalog.jobs import rebuild_and_diff
@@ -100,3 +101,14 @@ def test_explaining_recodes_stores_the_listings_of_both_months_once(spark, sourc
     explained = explain_recodes(spark, source).select("ndc", "cause", "old_rxcui", "new_rxcui")
     assert_same_rows(explained, [(ndc, "consensus", None, 100) for ndc in CODES[:-1]])
     assert count_stored("ndc", "strength_key") == len(CODES)
+
+
+def test_listings_without_a_concept_stay_spread_over_tasks(spark, as_if_large):
+    listings = spark.range(800, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, id, NULL) AS rxcui", "'VIAL' AS container", "'INJECTABLE' AS form_class"
+    )
+    facts = spark.range(800).selectExpr("id AS rxcui", "string(id) AS dose_form", "string(id) AS dose_form_group")
+    tasks = catalog.resolve_forms(listings, facts).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) < 200
