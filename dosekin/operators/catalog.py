@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dosekin.functions import codes, descriptions, forms
 from dosekin.functions.text import title_case
 from dosekin.operators.concepts import attach_own_concept, candidate_lists, resolve_concepts
-from dosekin.operators.directory import count_package_units
+from dosekin.operators.directory import count_package_units, product_exceptions
 from dosekin.operators.keyed import large, lookup
 from dosekin.operators.strengths import profile_listings
 from dosekin.operators.terminology import concept_dose_forms, concept_facts
@@ -63,7 +63,8 @@ def stored_listings(
     All text parsing happens once, on the way into a table that the votes then read narrowly.
     """
     details, lists = (None, ()) if ndc_map is None else (candidate_lists(ndc_map), ("rxcuis",))
-    profiled = count_package_units(profile_listings(packages, products, rules, details=details))
+    exceptions = product_exceptions(packages, products)
+    profiled = count_package_units(profile_listings(packages, products, rules, details=details, exceptions=exceptions))
     return materialize(profiled.select(*CLASS_COLUMNS, *carry, *lists), "listings")
 
 
@@ -73,7 +74,8 @@ def stored_editions(inputs: CatalogInputs, is_old: Column, *carry: str) -> list[
     A listing that both editions have is joined, parsed and stored once.
     """
     packages, products, rules, ndc_map, *_ = inputs
-    profiled = profile_listings(packages, products, rules, details=candidate_lists(ndc_map), is_old=is_old)
+    details, exceptions = candidate_lists(ndc_map), product_exceptions(packages, products)
+    profiled = profile_listings(packages, products, rules, details=details, is_old=is_old, exceptions=exceptions)
     marks = ("in_old", "in_new")
     both = materialize(count_package_units(profiled).select(*CLASS_COLUMNS, *carry, "rxcuis", *marks), "listings")
     return [both.where(mark).drop(*marks) for mark in marks]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dosekin.functions import forms, packaging
 from dosekin.functions.ndc import is_valid_ndc, normalize_ndc
 from dosekin.functions.strength import DEFAULT_STRENGTH, DEFAULT_UNIT
-from dosekin.operators.keyed import large, lookup, top_per_key
+from dosekin.operators.keyed import FEW_KEYS, large, lookup, top_per_key
+from dosekin.sources.workspace import materialize_and_measure
 
 # The product file's columns under the names that listings use.
 PRODUCT_COLUMNS = {
@@ -48,6 +49,20 @@ def first_products(products: DataFrame) -> DataFrame:
     return top_per_key(clean_products(products), ["productndc"], F.asc_nulls_last("product_row"), 1)
 
 
+def product_exceptions(packages: DataFrame, products: DataFrame) -> DataFrame | None:
+    """The product codes whose ``n_rows`` among the products is not 1; none if they are too many to broadcast."""
+    exceptions, (n_codes,) = materialize_and_measure(
+        packages.select("productndc", F.lit(0).alias("n_rows"))
+        .union(products.select("productndc", F.lit(1)))
+        .groupBy("productndc")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where("n_rows != 1"),
+        "product_exceptions",
+        F.count("*"),
+    )
+    return exceptions if n_codes <= FEW_KEYS else None
+
+
 def before_latest_month(packages: DataFrame) -> DataFrame:
     """The package rows without those listed in the table's latest calendar month. Undated rows stay."""
     return packages.where(is_before_latest_month(packages))
@@ -66,7 +81,11 @@ def join_directory(packages: DataFrame, products: DataFrame, *carry: Column) ->
 
 
 def conform_directory(
-    packages: DataFrame, products: DataFrame, details: DataFrame | None = None, is_old: Column | None = None
+    packages: DataFrame,
+    products: DataFrame,
+    details: DataFrame | None = None,
+    is_old: Column | None = None,
+    exceptions: DataFrame | None = None,
 ) -> DataFrame:
     """One listing per package code: the first package row that has a product.
 
@@ -75,13 +94,23 @@ def conform_directory(
 
     With ``is_old``, two editions are conformed at once: the package rows that meet it, and all of them. Each has
     its own first rows. A listing that they share comes once, marked both ``in_old`` and ``in_new``.
+
+    Given the :func:`product_exceptions`, packages and products are each shuffled once less, with the same result.
     """
     marks = () if is_old is None else (is_old.alias("is_old"),)
-    rows = join_directory(packages, products, *marks).drop("product_row", *PRODUCT_COLUMNS.values())
+    if exceptions is None:
+        rows = join_directory(packages, products, *marks).drop("product_row", *PRODUCT_COLUMNS.values())
+        chosen = first_products(products)
+    else:
+        missing, repeated = (F.broadcast(exceptions.where(kind)) for kind in ("n_rows = 0", "n_rows > 1"))
+        coded = clean_packages(packages, *marks).where(F.isnotnull("ndc") & F.isnotnull("productndc"))
+        rows = coded.join(missing, "productndc", "left_anti")
+        single = clean_products(products.join(repeated, "productndc", "left_anti"))
+        chosen = single.unionByName(first_products(products.join(repeated, "productndc", "left_semi")))
     firsts = _first_per_edition(rows) if marks else top_per_key(rows, ["ndc"], F.asc_nulls_last("package_row"), 1)
     if details is not None:
         firsts = firsts.join(large(details), "ndc", "left")
-    listings = lookup(firsts, large(first_products(products)), ["productndc"]).drop("productndc")
+    listings = lookup(firsts, large(chosen), ["productndc"]).drop("productndc")
     columns = ("ndc", "package_row", "product_row", "packaging", *PRODUCT_COLUMNS.values())
     return listings.select(*columns, *listings.drop(*columns).columns)
 

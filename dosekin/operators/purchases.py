@@ -1,46 +1,57 @@
 """A purchase history in terms of equivalence classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosekin.functions.ndc import normalize_ndc
 from dosekin.functions.numbers import is_positive
-from dosekin.operators.keyed import large, lookup
+from dosekin.operators.keyed import FEW_KEYS, large, lookup
 from dosekin.operators.releases import CODE
 from dosekin.sources.workspace import materialize
 
 
-def match_ndcs(rows: DataFrame, column: str, entries: DataFrame, name: str) -> DataFrame:
+def match_ndcs(rows: DataFrame, column: str, entries: DataFrame, name: str, is_distinct: bool = False) -> DataFrame:
     """Add ``name``: the entry for the code in ``column`` as it is written, and failing that in its 5-4-2 form.
 
     ``entries`` has two columns, a distinct code and its entry. The two forms can only compete for an entry
     whose code is itself irregular. Those few decide which form to look up, so the rows meet the entries once.
+    A column that ``is_distinct`` has no hot key to split, so entries grouped by code are not shuffled again.
     """
     entries, conformed = entries.toDF("matched_ndc", name), normalize_ndc(column)
     irregular = entries.select(F.col("matched_ndc").alias(column)).where(~conformed.eqNullSafe(F.col(column)))
-    return (
-        lookup(rows, materialize(irregular, "irregular_ndcs").withColumn("as_written", F.col(column)), [column])
-        .withColumn("matched_ndc", F.coalesce("as_written", conformed))
-        .transform(lookup, large(entries), ["matched_ndc"])
-        .select(*rows.columns, name)
-    )
+    marked = lookup(rows, materialize(irregular, "irregular_ndcs").withColumn("as_written", F.col(column)), [column])
+    asking, on = marked.withColumn("matched_ndc", F.coalesce("as_written", conformed)), ["matched_ndc"]
+    matched = asking.join(large(entries), on, "left") if is_distinct else lookup(asking, large(entries), on)
+    return matched.select(*rows.columns, name)
 
 
-def code_purchases(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each line's ``catalog_ndc``, class code and ``units``, or the ``reason`` why it cannot be used."""
+def match_purchased_ndcs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct purchased ``ndc`` with its ``catalog_ndc``, class code and ``package_count``, or else nulls."""
     entries = catalog.groupBy("ndc").agg(F.max(F.struct(F.col("ndc").alias("catalog_ndc"), CODE, "package_count")))
-    is_complete = F.isnotnull("purchase_date") & is_positive("packages") & is_positive("total")
-    reason = (
-        F.when(~is_complete.eqNullSafe(True), "bad_line")
-        .when(F.isnull("catalog_ndc"), "unknown_ndc")
-        .when(F.isnull(CODE), "no_code")
-        .when(F.coalesce("package_count", F.lit(0)) <= 0, "no_package_count")
-    )
-    return (
-        match_ndcs(purchases, "ndc", entries, "entry")
-        .select(*purchases.columns, "entry.*")
-        .withColumns({"units": F.col("packages") * F.col("package_count"), "reason": reason})
-    )
+    ndcs = purchases.select("ndc").distinct()
+    return match_ndcs(ndcs, "ndc", entries, "entry", is_distinct=True).select("ndc", "entry.*")
+
+
+def code_purchases(purchases: DataFrame, catalog: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Add each line's ``catalog_ndc``, class code and ``units``, or the ``reason`` why it cannot be used.
+
+    ``matches`` is the stored :func:`match_purchased_ndcs`, where several steps share it.
+    """
+    if matches is None:
+        matches = match_purchased_ndcs(purchases, catalog)
+    units, reason = F.col("packages") * F.col("package_count"), F.coalesce(_line_fault(), _entry_fault())
+    return lookup(purchases, large(matches), ["ndc"]).withColumns({"units": units, "reason": reason})
+
+
+def unusable_purchases(purchases: DataFrame, matches: DataFrame) -> DataFrame:
+    """The lines to which :func:`code_purchases` gives a ``reason``, with it, from the same stored ``matches``.
+
+    Where few codes fail, those are brought to the lines, and no line is shuffled.
+    """
+    faults = matches.select("ndc", _entry_fault().alias("reason")).dropna(subset="reason")
+    faults = F.broadcast(faults) if faults.count() <= FEW_KEYS else large(faults)
+    judged = lookup(purchases, faults, ["ndc"], match_nulls=True)
+    return judged.withColumn("reason", F.coalesce(_line_fault(), "reason")).dropna(subset="reason")
 
 
 def class_spend(lines: DataFrame) -> DataFrame:
@@ -56,3 +67,16 @@ def class_spend(lines: DataFrame) -> DataFrame:
         .withColumns({"best_ndc": F.col("best.catalog_ndc"), "best_spend": F.col("best.unit_cost") * F.col("units")})
         .drop("best")
     )
+
+
+def _line_fault() -> Column:
+    is_complete = F.isnotnull("purchase_date") & is_positive("packages") & is_positive("total")
+    return F.when(~is_complete.eqNullSafe(True), "bad_line")
+
+
+def _entry_fault() -> Column:
+    return (
+        F.when(F.isnull("catalog_ndc"), "unknown_ndc")
+        .when(F.isnull(CODE), "no_code")
+        .when(F.coalesce("package_count", F.lit(0)) <= 0, "no_package_count")
+    )

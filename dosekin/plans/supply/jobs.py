@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dosekin.operators import substitutions, supply
 from dosekin.operators.catalog import keyed_listings
 from dosekin.operators.hierarchy import concept_ingredients
-from dosekin.operators.purchases import class_spend, code_purchases
+from dosekin.operators.purchases import class_spend, code_purchases, match_purchased_ndcs, unusable_purchases
 from dosekin.operators.releases import current_packages
 from dosekin.plans.inputs import read_catalog_inputs
 from dosekin.sources.outputs import choose_output, write_table
@@ -21,7 +21,7 @@ from dosekin.sources.schemas import (
     SUBSTITUTIONS,
 )
 from dosekin.sources.tables import Source, read_location, read_table, read_tables
-from dosekin.sources.workspace import discard, freeing_tables, materialize
+from dosekin.sources.workspace import freeing_shuffles, freeing_tables, materialize
 
 DATED_PACKAGES = PACKAGES.requiring("startmarketingdate", "endmarketingdate", "sample_package")
 
@@ -99,12 +99,13 @@ def purchase_spend(spark: SparkSession, purchases: str, catalog: str, output: st
     Under ``output`` lie ``lines``, with their class codes and units, and ``quarantine`` for the lines
     that cannot be used, with the reason. ``best_spend`` prices all units like those of ``best_ndc``.
     """
-    inputs = read_location(spark, purchases, PURCHASES), read_location(spark, catalog, COUNTED_CATALOG)
-    output = choose_output(spark, output, "purchases", inputs)
-    lines = materialize(code_purchases(*inputs), "purchase_lines")
-    write_table(lines.where("reason IS NOT NULL").select(*PURCHASES.columns, "reason"), f"{output}/quarantine")
-    accepted = write_table(lines.where("reason IS NULL").drop("reason"), f"{output}/lines")
-    discard(lines)
+    lines, entries = read_location(spark, purchases, PURCHASES), read_location(spark, catalog, COUNTED_CATALOG)
+    output = choose_output(spark, output, "purchases", [lines, entries])
+    with freeing_tables(), freeing_shuffles(spark):
+        matches = materialize(match_purchased_ndcs(lines, entries), "purchased_ndcs")
+        write_table(unusable_purchases(lines, matches), f"{output}/quarantine")
+        usable = code_purchases(lines, entries, matches).where("reason IS NULL").drop("reason")
+        accepted = write_table(usable, f"{output}/lines", compression="zstd")
     return class_spend(accepted)
 
 

@@ -53,10 +53,10 @@ def write_csv_table(rows: DataFrame, location: str) -> int:
     return written.get["n_rows"]
 
 
-def write_table(rows: DataFrame, location: str, rows_per_file: int = 0) -> DataFrame:
-    """Write a Parquet table and return it as stored. By default, each task writes one file."""
+def write_table(rows: DataFrame, location: str, rows_per_file: int = 0, compression: str | None = None) -> DataFrame:
+    """Write a Parquet table and return it as stored. By default, each task writes one file, in the session's codec."""
     _require_replaceable(rows.sparkSession, location)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location, mode="overwrite")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

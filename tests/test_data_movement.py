@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from dosekin.operators import catalog, purchases, substitutions
+from dosekin.operators import catalog, directory, purchases, substitutions
 from dosekin.plans.catalog.jobs import rebuild_and_diff
 from dosekin.plans.review.jobs import explain_recodes
+from dosekin.plans.supply.jobs import purchase_spend
 from dosekin.plans.terminology.jobs import apply_link_repairs
 from dosekin.sources import schemas
 from tests.expected import assert_same_rows
@@ -112,3 +113,39 @@ def test_listings_without_a_concept_stay_spread_over_tasks(spark, as_if_large):
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 800
     assert max(sizes) < 200
+
+
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_each_purchase_is_stored_once_as_accepted_or_with_its_reason(
+    spark, tmp_path, monkeypatch, count_stored, few_keys
+):
+    monkeypatch.setattr(purchases, "FEW_KEYS", few_keys, raising=False)
+    entries = [(CODES[1], "x", 2), (CODES[1], None, 9), (CODES[2], None, 1), (CODES[3], "y", 0), ("cut", "z", 1)]
+    faults = {CODES[2]: "no_code", CODES[3]: "no_package_count", CODES[4]: "unknown_ndc", None: "unknown_ndc"}
+    usable = [(ndc, 1.0) for ndc in (CODES[1], CODES[1], "11111000101", "cut")]
+    refused = [(ndc, 1.0, reason) for ndc, reason in faults.items()] * 2
+    refused += [(CODES[1], None, "bad_line"), (CODES[4], -1.0, "bad_line")]
+    lines = [(ndc, date(2025, 1, 1), packages, 5.0) for ndc, packages, *_ in usable + refused]
+    frame(spark, schemas.PURCHASES.ddl, lines).write.orc(history := str(tmp_path / "history"))
+    frame(spark, schemas.COUNTED_CATALOG.ddl, entries).write.orc(built := str(tmp_path / "catalog"))
+
+    spend = purchase_spend(spark, history, built, output := str(tmp_path / "out"))
+    assert_same_rows(spend.select("equivalence_code", "n_lines", "units"), [("x", 3, 6.0), ("z", 1, 1.0)])
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("ndc", "packages", "reason"), refused)
+    assert count_stored("purchase_date", "reason") == len(refused)
+    assert count_stored("purchase_date") == len(lines)
+
+
+def test_missing_and_repeated_products_are_settled_apart_with_the_same_listings(spark, monkeypatch):
+    links = [("gone", 0), ("single", 0), ("twice", 0), ("twice", 1), (None, 2), ("copied", 3), ("gone", 4)]
+    packages = frame(spark, schemas.PACKAGES.ddl, [(row, code, CODES[n]) for row, (code, n) in enumerate(links)])
+    listed = [(1, "single"), (3, "twice"), (2, "twice"), (4, None), (5, "copied"), (5, "copied")]
+    products = frame(spark, schemas.PRODUCTS.ddl, [product(*one) for one in listed])
+    exceptions = directory.product_exceptions(packages, products)
+    assert_same_rows(exceptions, [("gone", 0), ("twice", 2), ("copied", 2)])
+    expected = [(CODES[0], 1, 1), (CODES[1], 3, 2), (CODES[3], 5, 5)]
+    for known in (None, exceptions):
+        listings = directory.conform_directory(packages, products, exceptions=known)
+        assert_same_rows(listings.select("ndc", "package_row", "product_row"), expected)
+    monkeypatch.setattr(directory, "FEW_KEYS", 2)
+    assert directory.product_exceptions(packages, products) is None
