@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dosekin.errors import InputError, OutputError
 from dosekin.functions.csv_text import NULL_MARKERS
 from dosekin.operators import releases
+from dosekin.operators.keyed import greatest_per_key
 from dosekin.operators.timeline import Calendar
 from dosekin.sources.files import SharedPath
 from dosekin.sources.outputs import choose_output, digest, write_csv_table, write_table
@@ -107,7 +108,9 @@ def diff_archive(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], outpu
     dated = [rows.withColumn("release_date", F.lit(one.release_date)) for one, rows in zip(ordered, inputs)]
     none = spark.createDataFrame([], f"{OLD_CATALOG.ddl}, release_date date").limit(0)
     calendar = Calendar("release_date", tuple(one.release_date for one in ordered))
-    changes = materialize(releases.change_log(functools.reduce(DataFrame.union, dated, none), calendar), "changes")
+    parsed = materialize(functools.reduce(DataFrame.union, dated, none), "archived_catalogs")
+    changes = materialize(releases.change_log(parsed, calendar), "changes")
+    discard(parsed)
     write_csv_table(changes, output)
     return changes
 
