@@ -64,8 +64,7 @@ def add_releases(spark: SparkSession, catalogs: Sequence[ArchivedCatalog], outpu
         output = choose_output(spark, output, "releases", inputs)
         for one, rows in zip(catalogs, inputs):
             rows, partition = materialize(rows, "archived_catalog"), f"release_date={one.release_date}"
-            once = rows.dropna(subset="ndc").groupBy("ndc").agg(F.max(F.struct(rows.columns)).alias("row"))
-            _file_release(once.select("row.*"), one.location, f"{output}/{partition}")
+            _file_release(greatest_per_key(rows, "ndc"), one.location, f"{output}/{partition}")
             write_table(rows.where(F.isnull("ndc")), f"{output}/_quarantine/{partition}")
             discard(rows)
     history = read_location(spark, output, RELEASES) if catalogs else spark.createDataFrame([], RELEASES.ddl)

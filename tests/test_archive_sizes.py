@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dosekin.operators import keyed
-from dosekin.plans.releases.jobs import ArchivedCatalog, diff_archive, diff_catalogs
+from dosekin.plans.releases.jobs import ArchivedCatalog, add_releases, diff_archive, diff_catalogs
 from tests.expected import assert_same_rows
 
 HEADER = "ndc,equivalence_code,supplier,description,strength,measure"
@@ -56,3 +56,11 @@ def test_a_change_log_equals_the_comparisons_of_its_files_whenever_packages_come
     ]
     assert {change[2] for change in expected} == {"added", "deprecated", "recoded", "redescribed"}
     assert_same_rows(diff_archive(spark, archive), expected)
+
+
+def test_a_release_is_filed_by_as_many_tasks_as_it_needs(spark, tmp_path):
+    repeats = [f"{CODES[0]},y,,,,", "N/A,z,,,,"] * 2 * ROWS_PER_TASK
+    archive = write_archive(tmp_path, [f"{ndc},x,,,," for ndc in CODES] + repeats)
+    history = add_releases(spark, archive, str(tmp_path / "out"))
+    assert_same_rows(history.select("ndc", "equivalence_code"), [(CODES[0], "y")] + [(ndc, "x") for ndc in CODES[1:]])
+    assert most_rows_of_a_task(history) <= 1.5 * ROWS_PER_TASK
